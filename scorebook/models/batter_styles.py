@@ -21,9 +21,8 @@ def batter_clusters(log: DataFrame, styles: int = 4, min_plate_appearances: int
         .agg(F.count("*").alias("plate_appearances"), *(rate.alias(name) for name, rate in rates.items()))
         .where(F.col("plate_appearances") >= min_plate_appearances)
     )
-    spreads = batters.agg(*(F.stddev_pop(name).alias(name) for name in rates)).first()
-    if spreads[0] is None:
-        return batters.withColumn("cluster", F.lit(0))
+    spreads = batters.agg(*(F.stddev_pop(name).alias(name) for name in rates)).fillna(0.0).first()
     scaled = (F.col(name) / (spreads[name] if spreads[name] > 1e-12 else 1.0) for name in rates)
     points = batters.withColumn("features", array_to_vector(F.array(*scaled)))
-    return fit_k_means(points, styles).transform(points).drop("features")
+    model = fit_k_means(points, styles)
+    return batters.withColumn("cluster", F.lit(0)) if model is None else model.transform(points).drop("features")

@@ -10,12 +10,11 @@ from scorebook.concurrency import run_together
 STARTS = 4
 
 
-def fit_k_means(points: DataFrame, clusters: int, weight: str | None = None) -> KMeansModel:
-    """Cluster the ``features`` of a stored, non-empty frame, and keep the start that ends tightest."""
-
-    def fit(seed: int) -> KMeansModel:
-        learner = KMeans(k=clusters, seed=seed, maxIter=40, predictionCol="cluster")
-        return (learner.setWeightCol(weight) if weight else learner).fit(points)
-
-    models = run_together(points.sparkSession, [partial(fit, seed) for seed in range(STARTS)])
+def fit_k_means(points: DataFrame, clusters: int) -> KMeansModel | None:
+    """Cluster the ``features`` of a stored frame, keeping the tightest result; None if the points are all alike."""
+    clusters = len(points.select("features").distinct().take(clusters))
+    if clusters < 2:
+        return None
+    learners = (KMeans(k=clusters, seed=seed, maxIter=40, predictionCol="cluster") for seed in range(STARTS))
+    models = run_together(points.sparkSession, [partial(learner.fit, points) for learner in learners])
     return min(models, key=lambda model: model.summary.trainingCost)

@@ -34,6 +34,9 @@ def comment_topics(log: DataFrame, topics: int = 5) -> DataFrame:
     points = Normalizer(inputCol="counts", outputCol="features").transform(counted)
     has_known_word = F.arrays_overlap("words", F.split(F.lit(" ".join(vocabulary)), " "))
     model = fit_k_means(checkpoint(points.where(has_known_word).select("features")), topics)
+    if model is None:
+        only_topic = {"topic": 0, "topic_words": " ".join(vocabulary[:LABEL_WORDS])}
+        return texts.select(*shown, *(F.when(has_known_word, value).alias(name) for name, value in only_topic.items()))
 
     centres, sizes = model.clusterCenters(), model.summary.clusterSizes
     labels = [

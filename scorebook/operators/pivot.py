@@ -61,7 +61,7 @@ def pivot_attributes(
         return cells.groupBy(*entity).agg(*firsts)
 
     # Keys without a column collapse into one null key, so an entity's map is no larger than its row.
-    cells = cells.withColumn("_key", F.when(F.col("_key").isin(*keys), F.col("_key")))
+    cells = cells.withColumn("_key", F.when(F.col("_key").isin(list(keys)), F.col("_key")))
     firsts = cells.groupBy(*entity, "_key").agg(F.min_by("_value", "_rank").alias("_value"))
     entry = F.when(F.col("_key").isNotNull(), F.struct("_key", "_value"))
     maps = firsts.groupBy(*entity).agg(F.map_from_entries(F.collect_list(entry)).alias("_cells"))

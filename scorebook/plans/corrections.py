@@ -19,28 +19,34 @@ from scorebook.storage import checkpoint
 
 MERGED_LOG = "merged_log"
 
-_LOG_COLUMNS = ["record_id", "game_id", *FIELDS]
+_VERSION = ["modified_at", "delivery_id"]
 _MAX_RECORD_ID = 2**63 - 1
 
 
 class Corrections:
-    """The games in a set of deliveries. Building it decodes the files once, into shared storage."""
+    """What a set of deliveries does to a staged log. Building it decodes the files once, into shared storage.
 
-    def __init__(self, deliveries: DataFrame):
-        self._pieces = checkpoint(game_pieces(deliveries, ["delivery_id", "source_file", "modified_at"]))
-        newest = F.max(F.struct("modified_at", "delivery_id"))["delivery_id"].alias("delivery_id")
-        self._winners = checkpoint(self._pieces.where("game_id != ''").groupBy("game_id").agg(newest))
+    ``log`` may be the result of an earlier merge; a game that it has from a newer delivery is then left alone.
+    """
+
+    def __init__(self, log: DataFrame, deliveries: DataFrame):
+        self._log = log
+        self._pieces = checkpoint(game_pieces(deliveries, ["source_file", *_VERSION]))
+        winners = _newest_versions(self._pieces.where("game_id != ''"), "offered")
+        if set(_VERSION) <= set(log.columns):
+            winners = winners.join(_newest_versions(log, "stored"), "game_id", "left")
+            winners = winners.where("stored IS NULL OR offered >= stored")
+        self._winners = checkpoint(winners.select("game_id", "offered.delivery_id"))
         self._delivered_games = broadcast_if_small(self._winners.select("game_id"))
 
-    def merge_into(self, log: DataFrame, warehouse: Warehouse) -> DataFrame:
-        """Write ``log``, with the delivered games put in, as the next version of ``merged_log``, and return that.
+    def merge(self, warehouse: Warehouse) -> DataFrame:
+        """Write the log, with the delivered games put in, as the next version of ``merged_log``, and return that.
 
-        Other games keep their record ids. Delivered records get unused ids in log order, and
-        their ``delivery_id``. ``log`` may be the current version of the same table.
+        Other games keep their record ids. Delivered records get unused ids in log order, and carry
+        their delivery's ``modified_at`` and ``delivery_id``.
         """
-        kept = log.join(self._delivered_games, "game_id", "left_anti")
-        kept = kept.select(*_LOG_COLUMNS, *{"delivery_id"}.intersection(log.columns))
-        delivered = stage_pieces(self._pieces_of(self._winners), ["delivery_id"], first_id=self._first_free_id(log))
+        kept = self._log.join(self._delivered_games, "game_id", "left_anti").select(*self._log.columns)
+        delivered = stage_pieces(self._pieces_of(self._winners), _VERSION, first_id=self._first_free_id())
         merged = kept.unionByName(delivered.records.drop("record_no"), allowMissingColumns=True)
         table = KeyedTable(warehouse, MERGED_LOG, ["game_id"])
         writes = [
@@ -50,7 +56,7 @@ class Corrections:
         run_together(warehouse.spark, writes)
         return table.publish()
 
-    def merge_report(self, log: DataFrame, merged: DataFrame) -> DataFrame:
+    def merge_report(self, merged: DataFrame) -> DataFrame:
         """Say for each game of ``merged`` whether it was kept, replaced or inserted, and what it now holds."""
         attendance_rank = "if(event_type = 'info' AND col2 = 'attendance' AND col3 IS NOT NULL, record_id, NULL)"
         games = merged.groupBy("game_id").agg(
@@ -58,7 +64,7 @@ class Corrections:
             F.expr("count_if(event_type = 'play')").alias("play_count"),
             F.min_by("col3", F.expr(attendance_rank)).alias("attendance"),
         )
-        replaced = self._reissued_games(log).withColumn("was_staged", F.lit(True))
+        replaced = self._reissued_games().withColumn("was_staged", F.lit(True))
         action = "CASE WHEN was_staged THEN 'replaced' WHEN delivery_id IS NULL THEN 'kept' ELSE 'inserted' END"
         return (
             games.join(self._winners, "game_id", "left")
@@ -67,10 +73,10 @@ class Corrections:
             .select("game_id", "action", "delivery_id", "record_count", "play_count", "attendance")
         )
 
-    def differences(self, log: DataFrame) -> DataFrame:
-        """List, for the games that ``log`` already has, each record whose number of copies would change."""
-        winners = checkpoint(self._winners.join(self._reissued_games(log), "game_id", "left_semi"))
-        old = log.join(self._delivered_games, "game_id", "left_semi")
+    def differences(self) -> DataFrame:
+        """List, for the games that the log already has, each record whose number of copies would change."""
+        winners = checkpoint(self._winners.join(self._reissued_games(), "game_id", "left_semi"))
+        old = self._log.join(self._delivered_games, "game_id", "left_semi")
         new = game_records(spread(self._pieces_of(winners), ["delivery_id"]))
         both = old.select("game_id", *FIELDS, F.lit(False).alias("is_new")).union(
             new.select("game_id", *FIELDS, F.lit(True))
@@ -83,12 +89,12 @@ class Corrections:
     def _pieces_of(self, winners: DataFrame) -> DataFrame:
         return lookup(self._pieces, winners, ["game_id", "delivery_id"], "left_semi")
 
-    def _reissued_games(self, log: DataFrame) -> DataFrame:
-        return log.select("game_id").distinct().join(self._delivered_games, "game_id", "left_semi")
+    def _reissued_games(self) -> DataFrame:
+        return self._log.select("game_id").distinct().join(self._delivered_games, "game_id", "left_semi")
 
-    def _first_free_id(self, log: DataFrame) -> int:
+    def _first_free_id(self) -> int:
         """Start above the log's ids, or below them if they reach into the top of the range."""
-        lowest, highest = log.agg(F.min("record_id"), F.max("record_id")).first()
+        lowest, highest = self._log.agg(F.min("record_id"), F.max("record_id")).first()
         if highest is None or highest < _MAX_RECORD_ID // 2:
             return 0 if highest is None else highest + 1
         needed = self._pieces.agg(F.sum(F.size("lines"))).first()[0] or 1
@@ -97,3 +103,8 @@ class Corrections:
         if lowest - 2 * needed >= -_MAX_RECORD_ID:
             return lowest - needed
         raise OverflowError("the log's record ids span the whole range; stage it again to renumber them")
+
+
+def _newest_versions(rows: DataFrame, name: str) -> DataFrame:
+    versions = rows.where("delivery_id IS NOT NULL")
+    return versions.groupBy("game_id").agg(F.max(F.struct(*_VERSION)).alias(name))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from scorebook.concurrency import run_together
 from scorebook.operators.rows import union_labelled
 from scorebook.plans import tables
+from scorebook.sinks.warehouse import checked_table_name
 
 TableBuilder = Callable[[DataFrame], DataFrame]
 
@@ -25,7 +26,9 @@ class TableSet(Mapping[str, TableBuilder]):
     """The tables that a refresh builds, by name and in order."""
 
     def __init__(self, builders: Mapping[str, TableBuilder]):
-        self._builders = dict(builders)
+        self._builders = {}
+        for name, builder in builders.items():
+            self.register(builder, name)
 
     @classmethod
     def standard(cls) -> Self:
@@ -44,7 +47,7 @@ class TableSet(Mapping[str, TableBuilder]):
 
     def register(self, builder: TableBuilder, name: str | None = None) -> TableBuilder:
         """Add a table under ``name``, or under the function's own name. Also works as a decorator."""
-        name = name or builder.__name__
+        name = checked_table_name(name or builder.__name__)
         if name.lower() in map(str.lower, self._builders):
             raise ValueError(f"a table named {name} is already registered")
         self._builders[name] = builder

@@ -204,13 +204,13 @@ def publish_plays_by_season(spark: SparkSession, data_dir: str, output_dir: str
 
 def merge_corrected_games(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the staged log with the delivered games put in, and report what became of each game."""
-    log, corrections = read_staged_log(spark, data_dir), Corrections(read_table(spark, data_dir, "log_files"))
-    return corrections.merge_report(log, corrections.merge_into(log, Warehouse.at(spark, output_dir)))
+    corrections = Corrections(read_staged_log(spark, data_dir), read_table(spark, data_dir, "log_files"))
+    return corrections.merge_report(corrections.merge(Warehouse.at(spark, output_dir)))
 
 
 def diff_reissued_games(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the records that the delivered corrections add to or remove from games that are already staged."""
-    return Corrections(read_table(spark, data_dir, "log_files")).differences(read_staged_log(spark, data_dir))
+    return Corrections(read_staged_log(spark, data_dir), read_table(spark, data_dir, "log_files")).differences()
 
 
 def refresh_changed_files(

@@ -12,6 +12,13 @@ from scorebook.sources.tables import read_parquet
 from scorebook.storage import new_folder, qualified
 
 
+def checked_table_name(name: str) -> str:
+    """Return ``name`` if it is safe as a folder name, so that a table cannot lead outside its warehouse."""
+    if not re.fullmatch(r"\w[\w-]*", name):
+        raise ValueError(f"a table name may hold only letters, digits, underscores and hyphens: {name!r}")
+    return name
+
+
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace the Parquet table at ``path`` and return a frame that reads it."""
     if partition_by is None:
@@ -60,10 +67,8 @@ class Warehouse:
         return cls(spark, folder or new_folder(spark, "warehouse"))
 
     def path(self, name: str) -> str:
-        """Return where a table is stored. A name cannot lead outside the warehouse."""
-        if not re.fullmatch(r"\w[\w-]*", name):
-            raise ValueError(f"a table name may hold only letters, digits, underscores and hyphens: {name!r}")
-        return f"{self.folder}/{name}"
+        """Return where a table is stored."""
+        return f"{self.folder}/{checked_table_name(name)}"
 
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace a table and return its stored rows."""

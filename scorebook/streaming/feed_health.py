@@ -48,7 +48,12 @@ class FeedActivity:
             F.expr(f"bit_or(if(delay_ms > {LATE_AFTER_MS}, bit, 0)) AS late"),
             F.max("delay_ms").alias("max_delay_ms"),
         )
-        return start_stream(words, self._warehouse, "feed_activity", self._store, every)
+        return start_stream(words, self._warehouse, "feed_activity", self.store, every)
+
+    def store(self, words: DataFrame, batch_id: int) -> None:
+        """Upsert the words that one batch changed."""
+        # Spark saves its state only as the batch is consumed, which a repeated upsert would skip.
+        self._words.upsert(checkpoint(words), batch_id)
 
     def hours(self) -> DataFrame:
         """Give each feed's lines, late lines and longest delay per UTC hour of sending."""
@@ -62,10 +67,6 @@ class FeedActivity:
             )
         )
 
-    def _store(self, words: DataFrame, batch_id: int) -> None:
-        # Spark saves its state only as the batch is consumed, which a repeated upsert would skip.
-        self._words.upsert(checkpoint(words), batch_id)
-
 
 class FeedGaps:
     """Keeps the ranges of ``seq`` that each feed has skipped.

@@ -50,7 +50,8 @@ class FeedRecords:
         rows = checkpoint(arrived.selectExpr("*", "string(NULL) AS former_game_id", "true AS is_new"))
         new_headers = filter_tag(rows, HEADER_TAG)
         if (stored := self.table.read(as_of=batch_id - 1)) is not None:
-            rows = checkpoint(rows.unionByName(self._context(rows, stored, batch_id), allowMissingColumns=True))
+            known = self._context(rows, stored, batch_id)
+            rows = checkpoint(rows.join(known, _LINE, "left_anti").unionByName(known, allowMissingColumns=True))
 
         key = F.expr(f"if(event_type = '{HEADER_TAG}', struct(col2), NULL)")
         labelled = OrderedGroups.measure(rows, ["feed_id"], "seq").running(rows, header=latest(key, inclusive=True))
@@ -69,10 +70,9 @@ class FeedRecords:
         feeds = broadcast_if_small(checkpoint(arrived.groupBy("feed_id").agg(first_header)))
         headers = self._headers.read(as_of=batch_id - 1).join(feeds, "feed_id", "left_semi")
         overtaken = stored.join(feeds, "feed_id").where(f"seq > first_header AND NOT event_type <=> '{HEADER_TAG}'")
-        context = overtaken.selectExpr(*_LINE, *FIELDS, "game_id AS former_game_id").unionByName(
+        return overtaken.selectExpr(*_LINE, *FIELDS, "game_id AS former_game_id").unionByName(
             headers.withColumn("former_game_id", F.col("col2")), allowMissingColumns=True
         )
-        return context.join(arrived, _LINE, "left_anti")
 
 
 class Scoreboard:

@@ -102,9 +102,17 @@ def _game(draw, game_id):
         yield ["data", draw.choice(["er", "er", "ER", None]), draw.choice(PLAYERS), draw.choice(NUMBERS)]
 
 
+def _complete_game(draw, game_id, season):
+    header, *records = _game(draw, game_id)
+    yield from [header, ["info", "date", f"{season}-06-01"], ["info", "timeofgame", str(draw.randrange(1, 900))]]
+    yield from (["start", "p1", None, home, order, "2"] for home in "01" for order in "123456789")
+    yield from [*records, ["play", "9", "1", "p1", None, None, "HR"]]
+
+
 def _staged(draw):
     games = [list(_game(draw, f"G{number % 44}")) for number in range(48)]
     games += [[["id", name], *max(games, key=len)[1:-cut]] for name, cut in (("copy", 1), ("Copy", 2), ("é", 15))]
+    games += [list(_complete_game(draw, f"C{number}", 2018 + number % 2)) for number in range(6)]
     rows, record_id = [], -500
     for game in games:
         record_id += draw.choice([0, 0, 1 << 40])
