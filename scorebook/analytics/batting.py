@@ -7,7 +7,7 @@ the map side, so the placeholder id that holds a tenth of all plays loads no sin
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorebook.analytics.lineups import defended_plays
+from scorebook.analytics.lineups import pitched_plays
 from scorebook.analytics.plays import plate_appearances
 from scorebook.layout import UNKNOWN_PLAYER
 from scorebook.operators.joins import lookup
@@ -75,7 +75,7 @@ def season_leaders(log: DataFrame, places: int = 10) -> DataFrame:
 
 def batter_pitcher_matchups(log: DataFrame) -> DataFrame:
     """Sum up how every batter has fared against every pitcher they faced."""
-    turns = defended_plays(log).where("is_plate_appearance AND batter_id IS NOT NULL AND pitcher_id IS NOT NULL")
+    turns = pitched_plays(log).where("is_plate_appearance AND batter_id IS NOT NULL AND pitcher_id IS NOT NULL")
     per_game = turns.groupBy("game_id", "batter_id", "pitcher_id").agg(*tallies(*_BASIC))
     return (
         with_calendar(per_game, log, "game_date")

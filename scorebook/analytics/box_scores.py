@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.analytics.batting import PLAY_CREDITS
-from scorebook.analytics.lineups import FIELDERS
-from scorebook.analytics.records import game_order
-from scorebook.analytics.runners import scored_runs, trace_runners
-from scorebook.functions.notation import with_fielding
+from scorebook.analytics.records import per_game, typed_records
+from scorebook.analytics.runners import scored_runs, situations
+from scorebook.analytics.states import placeable
+from scorebook.functions.notation import with_fielding, with_moves, with_outcomes
+from scorebook.layout import ROSTER_TAGS
 from scorebook.operators.joins import lookup
+from scorebook.operators.ordered import OrderedGroups, latest
 from scorebook.plans.tables import game_rosters
 from scorebook.storage import checkpoint
 
@@ -39,11 +41,11 @@ _LINE = ["game_id", "is_home_team", "player_id"]
 
 def official_box_scores(log: DataFrame) -> DataFrame:
     """Give everyone who took part in a game a line, with ``decision`` W, L or S for its pitchers of record."""
-    plays = checkpoint(trace_runners(log, game_order(log), FIELDERS))
-    runs = checkpoint(scored_runs(plays))
-    credits, *more = [_roster_credits(log), *_play_credits(plays), *_run_credits(runs)]
-    for frame in more:
-        credits = credits.unionByName(frame, allowMissingColumns=True)
+    records = checkpoint(per_game(situations)(log))
+    plays, runs = records.where("event_type = 'play'"), checkpoint(per_game(scored_runs)(records))
+    credits = _roster_credits(log)
+    for more in (_batting_credits(plays), _pitching_credits(plays), _fielding_credits(log), _run_credits(runs)):
+        credits = credits.unionByName(more, allowMissingColumns=True)
     figures = [*BATTING, *SCORING, *FIELDING, *PITCHING, *CHARGED]
     lines = checkpoint(
         credits.where("player_id IS NOT NULL AND is_home_team IS NOT NULL")
@@ -51,8 +53,9 @@ def official_box_scores(log: DataFrame) -> DataFrame:
         .agg(
             F.expr("count_if(started) > 0 AS started"),
             F.expr("count_if(started_pitching) > 0 AS started_pitching"),
-            F.min("entry").alias("entry"),
-            F.max("entry.record_id").alias("last_pitched"),
+            F.min("pitched_at").alias("first_pitched"),
+            F.max("pitched_at").alias("last_pitched"),
+            F.expr("struct(min_by(lead, pitched_at) AS lead, min_by(runners_on, pitched_at) AS runners_on) AS entry"),
             *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in figures),
         )
     )
@@ -65,36 +68,49 @@ def _roster_credits(log: DataFrame) -> DataFrame:
     )
 
 
-def _play_credits(plays: DataFrame) -> list[DataFrame]:
-    in_the_field = ["game_id", "NOT is_home_team AS is_home_team"]
-    batting = plays.selectExpr(*_LINE, *(f"{PLAY_CREDITS[name]} AS {name}" for name in BATTING))
-    pitching = plays.where("outcome != 'no_play'").selectExpr(
-        *in_the_field,
+def _batting_credits(plays: DataFrame) -> DataFrame:
+    return plays.selectExpr(*_LINE, *(f"{PLAY_CREDITS[name]} AS {name}" for name in BATTING))
+
+
+def _pitching_credits(plays: DataFrame) -> DataFrame:
+    return plays.where("outcome != 'no_play'").selectExpr(
+        "game_id",
+        "NOT is_home_team AS is_home_team",
         "pitcher_id AS player_id",
-        "struct(record_id, if(is_home_team, -home_lead, home_lead) AS lead, runners_on) AS entry",
+        "record_id AS pitched_at",
+        "if(is_home_team, -home_lead, home_lead) AS lead",
+        "runners_on",
         *(f"{credit} AS {name}" for name, credit in PITCHING.items()),
     )
-    fielding = (
-        with_fielding(plays)
-        .selectExpr("*", "posexplode(concat(putouts, assists, errors)) AS (nth, position)")
-        .selectExpr(
-            *in_the_field,
-            f"elt(int(position), {', '.join(FIELDERS.values())}) AS player_id",
-            "int(nth < size(putouts)) AS putouts",
-            "int(nth - size(putouts) BETWEEN 0 AND size(assists) - 1) AS assists",
-            "int(nth >= size(putouts) + size(assists)) AS errors",
-        )
+
+
+@per_game
+def _fielding_credits(log: DataFrame, games: OrderedGroups) -> DataFrame:
+    """Give a play one row per position that took part in it, and look up who last entered at that position."""
+    records = games.gather(placeable(typed_records(log, ["play", *ROSTER_TAGS])))
+    records = with_fielding(with_moves(with_outcomes(records)))
+    involved = "array_distinct(concat(putouts, assists, errors))"
+    rows = records.selectExpr("*", f"explode(if(is_play, {involved}, array(string(fielding_position)))) AS position")
+    rows = rows.selectExpr(
+        "record_id",
+        "game_id",
+        "is_play",
+        "is_home_team != is_play AS is_home_team",
+        "position",
+        "if(is_play, NULL, struct(player_id)) AS holder",
+        *(f"size({name}) - size(array_remove({name}, position)) AS {name}" for name in FIELDING),
     )
-    return [batting, pitching, fielding]
+    rows = games.refine("is_home_team", "position").running(rows, holder=latest(F.col("holder")))
+    return rows.where("is_play").select("game_id", "is_home_team", "holder.player_id", *FIELDING)
 
 
-def _run_credits(runs: DataFrame) -> list[DataFrame]:
+def _run_credits(runs: DataFrame) -> DataFrame:
     credits = """stack(3,
         is_home_team, runner_id, 1, 0, 0, 0,
         is_home_team, batter_id, 0, int(is_batted_in), 0, 0,
         NOT is_home_team, charged_pitcher_id, 0, 0, 1, int(is_earned)
     ) AS (is_home_team, player_id, runs, runs_batted_in, runs_allowed, earned_runs)"""
-    return [runs.selectExpr("game_id", credits)]
+    return runs.selectExpr("game_id", credits)
 
 
 def _decisions(lines: DataFrame, runs: DataFrame) -> DataFrame:
@@ -111,11 +127,11 @@ def _decisions(lines: DataFrame, runs: DataFrame) -> DataFrame:
     )
     results = results.where("margin != 0").select("game_id", "decisive.*")
     staffs = (
-        lines.where("entry IS NOT NULL")
+        lines.where("first_pitched IS NOT NULL")
         .groupBy("game_id", "is_home_team")
         .agg(
             F.expr(f"min(if(started_pitching AND outs_pitched < {STARTER_WIN_OUTS}, player_id, NULL)) AS short_starter"),
-            F.expr("max_by(player_id, if(started_pitching, NULL, struct(outs_pitched, -entry.record_id))) AS reliever"),
+            F.expr("max_by(player_id, if(started_pitching, NULL, struct(outs_pitched, -first_pitched))) AS reliever"),
             F.expr("max_by(struct(player_id, started_pitching, outs_pitched, entry), last_pitched) AS closer"),
         )
     )

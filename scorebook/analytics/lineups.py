@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.analytics.players import current_register
-from scorebook.analytics.records import game_order, typed_records
+from scorebook.analytics.records import per_game, typed_records
 from scorebook.functions.notation import with_outcomes
 from scorebook.layout import ROSTER_TAGS
 from scorebook.operators.joins import lookup
@@ -29,51 +29,47 @@ FIELDERS = {
     8: "center_field_id",
     9: "right_field_id",
 }
-PITCHER = {1: FIELDERS[1]}
 
-_SIDES = {"home": "is_home_team", "away": "NOT is_home_team"}
 
+def with_pitchers(records: DataFrame, games: OrderedGroups, **folds: Fold) -> DataFrame:
+    """Give each play among typed records its ``pitcher_id``, and the batting side's ``own_pitcher_id``.
 
-def with_fielders(records: DataFrame, games: OrderedGroups, positions: Mapping[int, str], **folds: Fold) -> DataFrame:
-    """Give each play among typed records the other side's player at these positions.
-
-    Both sides' latest entries stay available as ``home_<position>`` and ``away_<position>``.
     Further ``folds`` are computed in the same pass.
     """
     entries = {
-        f"{side}_{position}": latest(F.expr(f"if({test} AND fielding_position = {position}, struct(player_id), NULL)"))
-        for side, test in _SIDES.items()
-        for position in positions
+        name: latest(F.expr(f"if({side} AND fielding_position = 1, struct(player_id), NULL)"))
+        for name, side in (("home_pitcher", "is_home_team"), ("away_pitcher", "NOT is_home_team"))
     }
-    in_the_field = (
-        f"CASE is_home_team WHEN true THEN away_{position}.player_id WHEN false THEN home_{position}.player_id END"
-        f" AS {name}"
-        for position, name in positions.items()
+    return games.running(records, **entries, **folds).selectExpr(
+        "* EXCEPT (home_pitcher, away_pitcher)",
+        "CASE is_home_team WHEN true THEN away_pitcher WHEN false THEN home_pitcher END.player_id AS pitcher_id",
+        "CASE is_home_team WHEN true THEN home_pitcher WHEN false THEN away_pitcher END.player_id AS own_pitcher_id",
     )
-    return games.running(records, **entries, **folds).selectExpr("*", *in_the_field)
 
 
-def defended_plays(log: DataFrame, positions: Mapping[int, str] = PITCHER, plate_umpire: bool = False) -> DataFrame:
-    """Return every decoded play with its ``batter_id``, the chosen fielders and, if asked, ``plate_umpire_id``."""
-    records = typed_records(log, ["play", *(ROSTER_TAGS if positions else ())], umpire_changes=plate_umpire)
-    umpire = {"new_plate_umpire": latest(F.col("new_plate_umpire"))} if plate_umpire else {}
-    plays = with_fielders(records, game_order(log), positions, **umpire).where("is_play")
-    if plate_umpire:
-        first_umpires = game_info(log.where("col2 = 'umphome'"), keys=["umphome"])
-        plays = lookup(plays, first_umpires, "game_id")
-        plays = plays.withColumn("plate_umpire_id", F.coalesce("new_plate_umpire", "umphome"))
-    return with_outcomes(plays).withColumnRenamed("player_id", "batter_id")
+@per_game
+def pitched_plays(log: DataFrame, games: OrderedGroups) -> DataFrame:
+    """Return every decoded play with its ``batter_id`` and ``pitcher_id``."""
+    records = typed_records(log, ["play", *ROSTER_TAGS]).where("is_play OR fielding_position = 1")
+    return with_outcomes(with_pitchers(records, games).where("is_play")).withColumnRenamed("player_id", "batter_id")
+
+
+def umpired_plays(log: DataFrame, positions: Mapping[int, str]) -> DataFrame:
+    """Return every play with its ``plate_umpire_id`` and, in the columns named, the fielders at ``positions``."""
+    first_umpires = game_info(log.where("col2 = 'umphome'"), keys=["umphome"])
+    plays = lookup(_plays_after_changes(log, positions), first_umpires, "game_id")
+    return plays.withColumn("plate_umpire_id", F.coalesce("new_plate_umpire", "umphome"))
 
 
 def plays_with_defense(log: DataFrame) -> DataFrame:
     """Give every play its pitcher, eight fielders and plate umpire."""
-    plays = defended_plays(log, FIELDERS, plate_umpire=True)
-    return plays.select("record_id", "game_id", "batter_id", *FIELDERS.values(), "plate_umpire_id")
+    plays = umpired_plays(log, FIELDERS)
+    return plays.selectExpr("record_id", "game_id", "player_id AS batter_id", *FIELDERS.values(), "plate_umpire_id")
 
 
-def lineup_stints(log: DataFrame) -> DataFrame:
+@per_game
+def lineup_stints(log: DataFrame, games: OrderedGroups) -> DataFrame:
     """Give each roster entry the entry that ended it and the number of plays for which it held its place."""
-    games = game_order(log)
     records = games.running(typed_records(log, ["play", *ROSTER_TAGS]), plays_left=sum_after(F.col("is_play")))
     stint = ["record_id", "game_id", "is_home_team", "batting_order", "player_id", "fielding_position"]
     entries = records.where("is_home_team IS NOT NULL AND batting_order IS NOT NULL").select(*stint, "plays_left")
@@ -109,12 +105,30 @@ def plate_appearance_hands(log: DataFrame, players: DataFrame) -> DataFrame:
     )
 
 
-def _turns_with_logged_hands(log: DataFrame) -> DataFrame:
+@per_game
+def _plays_after_changes(log: DataFrame, games: OrderedGroups, positions: Mapping[int, str]) -> DataFrame:
+    """Follow each side's time in the field on its own. An umpire change concerns them all, and is copied to each."""
+    records = typed_records(log, ["play", *(ROSTER_TAGS if positions else ())], umpire_changes=True)
+    records = records.selectExpr("*", "is_home_team != is_play AS own_side").selectExpr(
+        "*", "explode(if(new_plate_umpire IS NULL, array(own_side), array(true, false, NULL))) AS side"
+    )
+    fielders = {
+        name: latest(F.expr(f"if(fielding_position = {position} AND side = own_side, struct(player_id), NULL)"))
+        for position, name in positions.items()
+    }
+    records = games.refine("side").running(
+        games.gather(records), **fielders, new_plate_umpire=latest(F.col("new_plate_umpire"))
+    )
+    plays = records.where("is_play AND side <=> own_side")
+    return plays.withColumns({name: F.col(f"{name}.player_id") for name in fielders})
+
+
+@per_game
+def _turns_with_logged_hands(log: DataFrame, games: OrderedGroups) -> DataFrame:
     """Return the plate appearances with the hands that ``badj`` and ``padj`` records set for them."""
-    games = game_order(log)
     records = with_outcomes(typed_records(log, ["play", *ROSTER_TAGS, "badj", "padj"]))
     # An adjustment shares its turn number with the plate appearance that follows it.
-    records = with_fielders(records, games, PITCHER, turn=sum_before(F.col("is_plate_appearance")))
+    records = with_pitchers(records, games, turn=sum_before(F.col("is_plate_appearance")))
     rows = records.where("is_plate_appearance OR setting IN ('L', 'R') AND player_id IS NOT NULL").selectExpr(
         "record_id",
         "game_id",

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.analytics.records import game_order
+from scorebook.analytics.records import per_game
 from scorebook.functions.casts import to_integer
 from scorebook.layout import ADJUSTMENT_KINDS, ROSTER_TAGS
-from scorebook.operators.ordered import latest, segment_bits, sum_before
+from scorebook.operators.ordered import OrderedGroups, latest, segment_bits, sum_before
 from scorebook.plans.tables import is_comment, is_umpire_change
 
 
-def game_timeline(log: DataFrame) -> DataFrame:
+@per_game
+def game_timeline(log: DataFrame, games: OrderedGroups) -> DataFrame:
     """Interleave the five tables that have a ``record_id`` into numbered steps, each with the inning under way."""
     tag = F.col("event_type")
     labels = " ".join(f"WHEN '{name}' THEN '{label}'" for name, (label, *_) in ADJUSTMENT_KINDS.items())
@@ -29,7 +30,7 @@ def game_timeline(log: DataFrame) -> DataFrame:
         F.when(is_umpire_change(), F.get(F.split("col2", ","), 3)).alias("umpire_id"),
         F.when(tag == "play", to_integer(F.col("col2"), "smallint")).alias("inning"),
     ).where("table_name IS NOT NULL OR is_change")
-    numbered = game_order(log).running(
+    numbered = games.running(
         records,
         steps_before=sum_before(F.expr("int(table_name IS NOT NULL) + int(is_change)")),
         inning=latest(F.col("inning"), inclusive=True),
@@ -46,9 +47,9 @@ def game_timeline(log: DataFrame) -> DataFrame:
     )
 
 
-def play_comments(log: DataFrame) -> DataFrame:
+@per_game
+def play_comments(log: DataFrame, games: OrderedGroups) -> DataFrame:
     """Join comments that directly follow one another into notes, and attach each to the play before it."""
-    games = game_order(log)
     records = log.select(
         "game_id",
         "record_id",

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.analytics.batting import PLAY_CREDITS, totals
-from scorebook.analytics.lineups import defended_plays
-from scorebook.functions.notation import explode_pitches, pitch_letters, with_moves
+from scorebook.analytics.lineups import pitched_plays, umpired_plays
+from scorebook.functions.notation import explode_pitches, pitch_letters, with_moves, with_outcomes
 from scorebook.layout import UNKNOWN_PLAYER
 from scorebook.plans.seasons import with_calendar
 from scorebook.plans.tables import game_data
@@ -21,7 +21,7 @@ def pitching_lines(log: DataFrame) -> DataFrame:
         "outs": "outs_on_play",
         **{name: PLAY_CREDITS[name] for name in ("hits", "walks", "strikeouts")},
     }
-    plays = with_moves(defended_plays(log)).selectExpr(
+    plays = with_moves(pitched_plays(log)).selectExpr(
         "game_id", "pitcher_id", *(f"{credit} AS {name}" for name, credit in credits.items())
     )
     charged = game_data(log).where("metric_type = 'er'")
@@ -42,7 +42,7 @@ def pitcher_workload(log: DataFrame) -> DataFrame:
 
     The windows run over one row per calendar day, which bounds a pitcher's partition.
     """
-    turns = defended_plays(log).where(F.col("is_plate_appearance") & (F.col("pitcher_id") != UNKNOWN_PLAYER))
+    turns = pitched_plays(log).where(F.col("is_plate_appearance") & (F.col("pitcher_id") != UNKNOWN_PLAYER))
     per_game = turns.groupBy("game_id", "pitcher_id").agg(
         F.count("*").alias("batters_faced"), F.sum(F.length(pitch_letters())).alias("pitches")
     )
@@ -66,7 +66,7 @@ def pitcher_workload(log: DataFrame) -> DataFrame:
 
 def umpire_call_rates(log: DataFrame) -> DataFrame:
     """Compare each plate umpire's called strikes with what all umpires call on the same ball-strike counts."""
-    turns = defended_plays(log, positions={}, plate_umpire=True).withColumnRenamed("plate_umpire_id", "umpire_id")
+    turns = with_outcomes(umpired_plays(log, positions={})).withColumnRenamed("plate_umpire_id", "umpire_id")
     turns = turns.where("is_plate_appearance AND umpire_id IS NOT NULL")
     calls = explode_pitches(turns, "game_id", "umpire_id").where("code IN ('B', 'C')")
     count = ["balls_before", "strikes_before"]

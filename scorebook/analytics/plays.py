@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from scorebook.functions.notation import RUNNERS, explode_pitches, with_moves, with_outcomes
+from scorebook.functions.notation import OUTCOME_COLUMNS, RUNNERS, explode_pitches, with_moves, with_outcomes
 from scorebook.plans.tables import game_events
 
 
@@ -18,9 +18,7 @@ def plate_appearances(log: DataFrame) -> DataFrame:
 
 def play_outcomes(log: DataFrame) -> DataFrame:
     """Decode every play into its outcome, the bases of its hit and the runs it scored."""
-    return decoded_plays(log).select(
-        "record_id", "game_id", "player_id", "outcome", "is_plate_appearance", "is_at_bat", "hit_bases", "runs"
-    )
+    return decoded_plays(log).select("record_id", "game_id", "player_id", *OUTCOME_COLUMNS)
 
 
 def runner_moves(log: DataFrame) -> DataFrame:

@@ -4,20 +4,29 @@ Questions such as "who was pitching at this play?" need several tables in one or
 through this view takes a single scan of the log, where a union of the tables would take one each.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import wraps
+from typing import Concatenate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.functions.casts import to_boolean, to_integer
 from scorebook.layout import ADJUSTMENT_KINDS, ROSTER_TAGS
-from scorebook.operators.ordered import OrderedGroups
+from scorebook.operators.ordered import OrderedGroups, over_groups
 from scorebook.plans.tables import is_umpire_change
 
 
-def game_order(log: DataFrame) -> OrderedGroups:
-    """Measure the log's games, for running values in record order."""
-    return OrderedGroups.measure(log, ["game_id"], "record_id")
+def per_game[**P](
+    compute: Callable[Concatenate[DataFrame, OrderedGroups, P], DataFrame],
+) -> Callable[Concatenate[DataFrame, P], DataFrame]:
+    """Supply a function's second argument: the log's games, ready for running values in record order."""
+
+    @wraps(compute)
+    def apply(log: DataFrame, *args: P.args, **kwargs: P.kwargs) -> DataFrame:
+        return over_groups(log, "game_id", "record_id", lambda part, games: compute(part, games, *args, **kwargs))
+
+    return apply
 
 
 def typed_records(log: DataFrame, tags: Iterable[str] | None = None, umpire_changes: bool = False) -> DataFrame:

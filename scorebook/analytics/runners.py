@@ -13,70 +13,93 @@ through a half-inning, both as running values:
 Three passes over the same sorted rows thus replace a step-by-step replay.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.analytics.lineups import PITCHER, with_fielders
-from scorebook.analytics.records import game_order, typed_records
+from scorebook.analytics.lineups import with_pitchers
+from scorebook.analytics.records import per_game, typed_records
 from scorebook.analytics.states import HALF_INNING, base_occupancy, half_inning_of_next_play, placeable, with_base_moves
-from scorebook.functions.notation import BASES, BATTER, RUNNERS, with_outcomes
+from scorebook.functions.notation import BASES, BATTER, OUTCOME_COLUMNS, RUNNERS, with_outcomes
 from scorebook.layout import ROSTER_TAGS
-from scorebook.operators.ordered import OrderedGroups, latest, sum_before
+from scorebook.operators.ordered import OrderedGroups, latest, sum_after, sum_before
 
 PINCH_RUNNER = 12
 
 _PLAY = ["record_id", "game_id", *HALF_INNING]
+_MOVES = [f"to_{runner}" for runner in RUNNERS]
+
+# What a run takes over from the play on which it scored.
+_RUN_CONTEXT = ["player_id", "pitcher_id", "own_pitcher_id", "home_lead", "outs_before", "outcome", "play_description"]
 
 
-def trace_runners(log: DataFrame, games: OrderedGroups, positions: Mapping[int, str] = PITCHER) -> DataFrame:
-    """Return the decoded plays with the state before each.
+@per_game
+def charge_runs_to_pitchers(log: DataFrame, games: OrderedGroups) -> DataFrame:
+    """Give one row per run: who scored it, who was pitching, and which pitcher it is charged to.
 
-    ``runner_B`` to ``runner_3`` say who batted and who stood on each base, and ``charge_B`` to
-    ``charge_3`` who answers for them. There are also ``outs_before``, ``runners_on``,
-    ``home_lead``, the pinch runners' ``swaps``, the fielders at ``positions`` and the batting
-    side's own pitcher.
+    ``basis`` is ``own`` if that is the pitcher in the game, ``inherited`` if an earlier one left
+    the runner on base, and ``adjustment`` if a ``presadj`` record says so. Runs marked unearned,
+    and those of runners placed on base by a ``radj`` record, have ``is_earned`` false. The runner
+    is null where lost records leave no trace of anyone reaching that base.
     """
-    rows = with_base_moves(_with_context(log, games, positions))
-    halves = games.refine(*HALF_INNING)
-    occupancy = {**base_occupancy(), "outs_before": sum_before(F.col("outs_on_play"))}
-    rows = _with_queue_places(halves.running(games.checkpoint_if_split(rows), **occupancy))
-    rows = rows.withColumn("swaps", F.expr("slice(array(swap), 1, 0)"))
-    # Each pass also reaches one pinch runner further back, so that the latest three are known.
-    swaps = latest(F.expr("if(swap IS NULL, NULL, array_prepend(coalesce(swaps, array()), swap))"))
-    for base, place in zip(BASES, (3, 2, 1)):
-        folds = {f"runner_{base}": latest(_arrival(base)), f"queued_{place}": latest(_new_charge(place))}
-        rows = halves.running(games.checkpoint_if_split(rows), **folds, swaps=swaps)
-    charges = (
-        f"coalesce(get(array(queued_1, queued_2, queued_3), place_{runner} - 1), own_charge) AS charge_{runner}"
-        for runner in RUNNERS
-    )
-    scratch = [name for name in rows.columns if name.startswith(("queue", "place_", "on_"))]
-    return rows.where("event_type = 'play'").selectExpr("*", *charges).drop(*scratch, "own_charge", "swap", "setting")
+    return scored_runs(situations(log, games), games).drop("own_pitcher_id")
+
 
+def situations(log: DataFrame, games: OrderedGroups) -> DataFrame:
+    """Return the decoded plays, runner adjustments and pinch runners, each with the state of the game before it.
 
-def scored_runs(traced: DataFrame) -> DataFrame:
-    """Give one row per run in the output of :func:`trace_runners`."""
-    scores = "to_{0} = 'H'"
-    candidates = ", ".join(
-        f"'{name}', to_{name}, runner_{name}, charge_{name}, {_count_ahead(name, scores)}" for name in RUNNERS
+    That is the half-inning, ``outs_before``, ``on_1`` to ``on_3``, ``runners_on``, ``home_lead``
+    and both sides' pitchers.
+    """
+    records = games.gather(placeable(typed_records(log, ["play", *ROSTER_TAGS, "radj", "presadj"])))
+    replaced = latest(F.expr("if(batting_order IS NULL, NULL, player_id)"))
+    records = games.refine("is_home_team", "batting_order").running(records, replaced_id=replaced)
+    lead = sum_before(F.expr("if(is_home_team, runs, -runs)"))
+    records = with_outcomes(games.checkpoint_if_split(records.drop("pitches")))
+    records = with_pitchers(records, games, home_lead=lead, **half_inning_of_next_play())
+
+    is_swap = f"fielding_position = {PINCH_RUNNER}"
+    rows = records.where(f"is_play OR setting IN ('1', '2', '3') OR {is_swap}").selectExpr(
+        *_PLAY,
+        "event_type",
+        "player_id",
+        "setting",
+        "play_description",
+        "home_lead",
+        *OUTCOME_COLUMNS,
+        "pitcher_id",
+        "own_pitcher_id",
+        f"if({is_swap}, struct(record_id, replaced_id, player_id), NULL) AS swap",
+    )
+    rows = games.refine(*HALF_INNING).running(
+        with_base_moves(games.checkpoint_if_split(rows)),
+        **base_occupancy(),
+        outs_before=sum_before(F.col("outs_on_play")),
+        runs_to_end=sum_after(F.col("runs"), inclusive=True),
     )
-    play = [*_PLAY, "player_id", "pitcher_id", "own_pitcher_id", "home_lead", "outs_before", "swaps"]
+    return rows.selectExpr("*", f"{_count_ahead(BATTER, 'on_{0}')} AS runners_on")
+
+
+def scored_runs(rows: DataFrame, games: OrderedGroups) -> DataFrame:
+    """Give one row per run in the output of :func:`situations`."""
+
+    def candidate(runner: str) -> str:
+        charge = f"coalesce(get(array(queued_1, queued_2, queued_3), place_{runner} - 1), own_charge)"
+        scored_ahead = _count_ahead(runner, "to_{0} = 'H'")
+        return f"'{runner}', to_{runner}, runner_{runner}, {charge}, {scored_ahead}"
+
+    def marked(marks: str) -> str:
+        each = (rf"WHEN '{runner}' THEN play_description RLIKE r'{runner}-H[^;]*\((?:{marks})\)'" for runner in RUNNERS)
+        return f"CASE from_base {' '.join(each)} END"
+
+    candidates = f"stack(4, {', '.join(map(candidate, RUNNERS))}) AS (from_base, destination, runner, charge, ahead)"
     after_swaps = """aggregate(reverse(swaps), runner.player_id, (held, swap) ->
         if(swap.replaced_id = held AND swap.record_id > runner.record_id, swap.player_id, held))"""
-    marked = r"regexp_like(play_description, concat(from_base, r'-H[^;]*\((?:{})\)'))".format
     batted_in = f"""{marked("RBI")} OR NOT {marked("NR|NORBI")} AND NOT contains(play_description, '/GDP') AND (
         outcome NOT IN ('no_play', 'running', 'unknown', 'strikeout', 'error')
         OR outcome = 'error' AND from_base = '3' AND outs_before < 2)"""
     return (
-        traced.where("runs > 0")
-        .selectExpr(
-            *play,
-            "outcome",
-            "play_description",
-            f"stack(4, {candidates}) AS (from_base, destination, runner, charge, scored_ahead)",
-        )
+        _trace(rows, games)
+        .selectExpr(*_PLAY, *_RUN_CONTEXT, "swaps", candidates)
         .where("destination = 'H'")
         .selectExpr(
             *_PLAY,
@@ -90,46 +113,27 @@ def scored_runs(traced: DataFrame) -> DataFrame:
                 ELSE 'inherited' END AS basis""",
             f"NOT (runner.is_placed <=> true OR {marked('UR')}) AS is_earned",
             f"{batted_in} AS is_batted_in",
-            "if(is_home_team, home_lead, -home_lead) + scored_ahead = 0 AS takes_lead",
+            "if(is_home_team, home_lead, -home_lead) + ahead = 0 AS takes_lead",
             "own_pitcher_id",
         )
     )
 
 
-def charge_runs_to_pitchers(log: DataFrame) -> DataFrame:
-    """Give one row per run: who scored it, who was pitching, and which pitcher it is charged to.
+def _trace(rows: DataFrame, games: OrderedGroups) -> DataFrame:
+    """Add ``runner_1`` to ``runner_3``, the charges ``queued_1`` to ``queued_3``, and the pinch runners' ``swaps``.
 
-    ``basis`` is ``own`` if that is the pitcher in the game, ``inherited`` if an earlier one left
-    the runner on base, and ``adjustment`` if a ``presadj`` record says so. Runs marked unearned,
-    and those of runners placed on base by a ``radj`` record, have ``is_earned`` false. The runner
-    is null where lost records leave no trace of anyone reaching that base.
+    Only rows that change something on the bases before a run can matter; that is about one in five.
     """
-    return scored_runs(trace_runners(log, game_order(log))).drop("own_pitcher_id")
-
-
-def _with_context(log: DataFrame, games: OrderedGroups, positions: Mapping[int, str]) -> DataFrame:
-    """Return the plays, runner adjustments and pinch runners, each with its half-inning, defense and score."""
-    records = with_outcomes(games.gather(placeable(typed_records(log, ["play", *ROSTER_TAGS, "radj", "presadj"]))))
-    records = games.refine("is_home_team", "batting_order").running(records, replaced_id=latest(F.col("player_id")))
-    records = with_fielders(
-        games.checkpoint_if_split(records),
-        games,
-        positions,
-        home_lead=sum_before(F.expr("if(is_home_team, runs, -runs)")),
-        **half_inning_of_next_play(),
-    )
-    is_swap = f"fielding_position = {PINCH_RUNNER}"
-    return records.where(f"is_play OR setting IN ('1', '2', '3') OR {is_swap}").selectExpr(
-        *_PLAY,
-        "event_type",
-        "player_id",
-        "setting",
-        "play_description",
-        "home_lead",
-        *positions.values(),
-        "if(is_home_team, home_1, away_1).player_id AS own_pitcher_id",
-        f"if({is_swap}, struct(record_id, replaced_id, player_id), NULL) AS swap",
-    )
+    changes = "coalesce(nullif(to_B, 'X'), to_1, to_2, to_3, setting) IS NOT NULL OR swap IS NOT NULL"
+    state = ["event_type", "setting", "swap", "runners_on", *base_occupancy()]
+    rows = rows.where(f"runs_to_end > 0 AND ({changes})").select(*_PLAY, *_RUN_CONTEXT, *_MOVES, *state)
+    rows = _with_queue_places(rows).withColumn("swaps", F.expr("slice(array(swap), 1, 0)"))
+    # Each pass also reaches one pinch runner further back, so that the latest three are known.
+    swaps = latest(F.expr("if(swap IS NULL, NULL, array_prepend(coalesce(swaps, array()), swap))"))
+    for base, place in zip(BASES, (3, 2, 1)):
+        folds = {f"runner_{base}": latest(_arrival(base)), f"queued_{place}": latest(_new_charge(place))}
+        rows = games.refine(*HALF_INNING).running(games.checkpoint_if_split(rows), **folds, swaps=swaps)
+    return rows
 
 
 def _with_queue_places(rows: DataFrame) -> DataFrame:
@@ -148,7 +152,6 @@ def _with_queue_places(rows: DataFrame) -> DataFrame:
     return (
         rows.selectExpr(
             "*",
-            f"{_count_ahead(BATTER, 'on_{0}')} AS runners_on",
             "struct(player_id, record_id, event_type = 'radj' AS is_placed) AS runner_B",
             "struct(pitcher_id, false AS is_adjusted) AS own_charge",
         )

@@ -5,7 +5,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.analytics.records import game_order, typed_records
+from scorebook.analytics.records import per_game, typed_records
 from scorebook.functions.notation import BASES, RUNNERS, with_moves, with_outcomes
 from scorebook.operators.ordered import Fold, OrderedGroups, latest, sum_after, sum_before, upcoming
 from scorebook.plans.seasons import with_calendar
@@ -26,9 +26,9 @@ def placeable(records: DataFrame) -> DataFrame:
 
 
 def with_base_moves(records: DataFrame) -> DataFrame:
-    """Decode the moves of typed records; a ``radj`` record moves a new runner to its base, as if from the plate."""
+    """Add the moves to decoded records; a ``radj`` record moves a new runner to its base, as if from the plate."""
     placed = "if(event_type = 'radj' AND setting IN ('1', '2', '3'), setting, to_B)"
-    return with_moves(with_outcomes(records)).withColumn("to_B", F.expr(placed))
+    return with_moves(records).withColumn("to_B", F.expr(placed))
 
 
 def base_occupancy() -> dict[str, Fold]:
@@ -48,7 +48,8 @@ def replayed_plays(log: DataFrame, games: OrderedGroups) -> DataFrame:
     """Return the columns of :func:`base_out_states`, plus ``is_plate_appearance`` and the half-inning's ``outs``."""
     records = games.running(placeable(typed_records(log, ["play", "radj"])), **half_inning_of_next_play())
     records = records.select("record_id", "game_id", *HALF_INNING, "event_type", "setting", "play_description")
-    moves = with_base_moves(records).drop("setting", "play_description", "outcome", "is_at_bat", "hit_bases")
+    moves = with_base_moves(with_outcomes(records))
+    moves = moves.drop("setting", "play_description", "outcome", "is_at_bat", "hit_bases")
     outs, runs = F.col("outs_on_play"), F.col("runs")
     replayed = games.refine(*HALF_INNING).running(
         games.checkpoint_if_split(moves),
@@ -73,12 +74,12 @@ def replayed_plays(log: DataFrame, games: OrderedGroups) -> DataFrame:
 
 def base_out_states(log: DataFrame) -> DataFrame:
     """Give every play the outs and bases before it (1, 2 and 4 for first to third) and the runs still to come."""
-    return replayed_plays(log, game_order(log)).drop("is_plate_appearance", "outs")
+    return per_game(replayed_plays)(log).drop("is_plate_appearance", "outs")
 
 
 def run_expectancy(log: DataFrame) -> DataFrame:
     """Average, per season and state, the runs that followed a plate appearance in half-innings of three outs."""
-    turns = _in_whole_half_innings(replayed_plays(log, game_order(log))).where("is_plate_appearance")
+    turns = _in_whole_half_innings(per_game(replayed_plays)(log)).where("is_plate_appearance")
     return (
         with_calendar(turns, log, "season")
         .groupBy("season", *_STATE)
@@ -106,13 +107,8 @@ def markov_run_expectancy(log: DataFrame) -> DataFrame:
         expected = np.linalg.solve(system, totals.pop("runs").to_numpy(float))
         return totals.assign(season=moves["season"].iloc[0], expected_runs=expected.clip(min=0))
 
-    games = game_order(log)
-    plays = _in_whole_half_innings(replayed_plays(log, games)).selectExpr(
-        "record_id", "game_id", *HALF_INNING, "outs_before * 8 + bases_before AS state", "runs_on_play"
-    )
-    plays = games.refine(*HALF_INNING).running(games.checkpoint_if_split(plays), next_state=upcoming(F.col("state")))
     return (
-        with_calendar(plays, log, "season")
+        with_calendar(_transitions(log), log, "season")
         .groupBy("season", "state", "next_state")
         .agg(F.count("*").alias("transitions"), F.sum("runs_on_play").alias("runs"))
         .groupBy("season")
@@ -123,6 +119,14 @@ def markov_run_expectancy(log: DataFrame) -> DataFrame:
     )
 
 
+@per_game
+def _transitions(log: DataFrame, games: OrderedGroups) -> DataFrame:
+    plays = _in_whole_half_innings(replayed_plays(log, games)).selectExpr(
+        "record_id", "game_id", *HALF_INNING, "outs_before * 8 + bases_before AS state", "runs_on_play"
+    )
+    return games.refine(*HALF_INNING).running(games.checkpoint_if_split(plays), next_state=upcoming(F.col("state")))
+
+
 def _in_whole_half_innings(plays: DataFrame) -> DataFrame:
     """Leave out half-innings that were cut short or logged twice, and anything logged after the third out."""
     return plays.where("outs = 3 AND outs_before < 3")

@@ -2,7 +2,8 @@
 
 Results are the same with ANSI mode on or off and in any session time zone. Text is checked
 against a pattern before it is cast, because Spark reaches a null from a failed cast by way of
-an exception, which is some fifty times slower on columns that are full of junk.
+an exception, which is very slow on columns full of junk. Single digits, by far the most common
+values, skip the pattern.
 """
 
 from pyspark.sql import Column
@@ -31,13 +32,15 @@ def lenient_cast(text: Column, data_type: DataType) -> Column:
 def to_integer(text: Column, data_type: DataType | str = "int") -> Column:
     """Read a signed decimal number and cut off its fraction. Values out of range give null."""
     fractional = _padded(r"([+-]?)(?=\.?\d)(\d*)\.\d*")
-    whole = F.when(text.rlike(_padded(r"[+-]?\d+")), text)
+    is_digit = text.between("0", "9") & (F.octet_length(text) == 1)
+    whole = F.when(is_digit | text.rlike(_padded(r"[+-]?\d+")), text)
     return whole.when(text.rlike(fractional), F.regexp_replace(text, fractional, r"$1\0$2")).try_cast(data_type)
 
 
 def to_boolean(text: Column) -> Column:
     """Read 1, t, true, y, yes and 0, f, false, n, no, in any case."""
-    return F.when(text.rlike(_padded("(?i:1|0|true|false|t|f|yes|no|y|n)")), text).try_cast("boolean")
+    spelt_out = F.when(text.rlike(_padded("(?i:1|0|true|false|t|f|yes|no|y|n)")), text).try_cast("boolean")
+    return F.when(text == "1", True).when(text == "0", False).otherwise(spelt_out)
 
 
 def to_date(text: Column) -> Column:

@@ -35,6 +35,8 @@ PITCH_LETTERS = {
     "in_play": "X",
 }
 
+OUTCOME_COLUMNS = ("outcome", "is_plate_appearance", "is_at_bat", "hit_bases", "runs")
+
 BASES = ("1", "2", "3")
 BATTER = "B"
 RUNNERS = (BATTER, *BASES)
@@ -138,10 +140,9 @@ def explode_pitches(plays: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def count_before_last_pitch(letters: Column) -> Column:
-    """Return balls and strikes before the last of a play's pitch letters, as two digits."""
-    earlier = F.left(letters, F.length(letters) - 1)
-    balls, strikes = (F.length(F.regexp_replace(earlier, f"[^{kind}]+", "")) for kind in (_BALLS, _STRIKES))
+def count_before_last_pitch() -> Column:
+    """Return the balls and strikes that another pitch follows, as two digits."""
+    balls, strikes = (F.regexp_count("pitches", F.lit(f"[{kind}](?=[^A-Z]*+[A-Z])")) for kind in (_BALLS, _STRIKES))
     return F.concat(F.least(balls, F.lit(3)).cast("string"), F.least(strikes, F.lit(2)).cast("string"))
 
 

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.analytics.records import game_order
+from scorebook.analytics.records import per_game
 from scorebook.analytics.states import replayed_plays
 from scorebook.analytics.teams import game_scores
 from scorebook.models.linear import fit_logistic
 from scorebook.operators.joins import lookup
-from scorebook.operators.ordered import sum_before
+from scorebook.operators.ordered import OrderedGroups, sum_before
 from scorebook.plans.seasons import game_calendar
 from scorebook.storage import checkpoint
 
@@ -35,12 +35,8 @@ def win_probability_model(log: DataFrame) -> DataFrame:
     with the log. Without earlier seasons every chance is one half.
     """
     decided = game_scores(log).where("winner != 'tie'").join(game_calendar(log).where("season IS NOT NULL"), "game_id")
-    games = game_order(log)
-    plays = replayed_plays(log, games).select("record_id", "game_id", *STATE[:-1], "runs_on_play")
-    home_runs = F.expr("if(is_home_team, runs_on_play, -runs_on_play)")
-    plays = games.running(games.checkpoint_if_split(plays), home_lead=sum_before(home_runs)).drop("runs_on_play")
     results = decided.selectExpr("game_id", "season", "winner = 'home' AS home_won")
-    plays = checkpoint(lookup(plays, results, "game_id", "inner"))
+    plays = checkpoint(lookup(_game_states(log), results, "game_id", "inner"))
     latest_season = plays.agg(F.max("season")).first()[0]
 
     # States after a third out come from doubled records and would only add noise.
@@ -54,3 +50,10 @@ def win_probability_model(log: DataFrame) -> DataFrame:
         "home_won",
         (F.lit(0.5) if chance is None else chance).alias("win_probability"),
     )
+
+
+@per_game
+def _game_states(log: DataFrame, games: OrderedGroups) -> DataFrame:
+    plays = replayed_plays(log, games).select("record_id", "game_id", *STATE[:-1], "runs_on_play")
+    swing = F.expr("if(is_home_team, runs_on_play, -runs_on_play)")
+    return games.running(games.checkpoint_if_split(plays), home_lead=sum_before(swing)).drop("runs_on_play")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from scorebook.operators.joins import broadcast_if_small
 from scorebook.operators.numbering import with_offsets
 from scorebook.operators.ordered import OrderedGroups, latest, segment_bits
+from scorebook.storage import checkpoint
 
 
 class Place(NamedTuple):
@@ -52,16 +53,19 @@ class BlockIndex:
         self._segment_key = [place.source, "_segment"]
         self._rows = rows.withColumns({"_segment": segment, "_header": header})
 
-        header_position = F.when(F.col("_header").isNotNull(), F.col(place.position))
-        segments = self._rows.groupBy(*self._segment_key).agg(
-            F.count("*").alias("_rows"),
-            F.min(place.position).eqNullSafe(F.min(header_position)).alias("_opens_block"),
-            F.bool_or(F.col("_header") == "").alias("_has_empty_key"),
-            F.max_by("_header", header_position).alias("_last_key"),
+        # Grouping by header first keeps the pass over all rows a hash aggregate, which needs no sort.
+        headers = self._rows.groupBy(*self._segment_key, "_header").agg(
+            F.count("*").alias("_rows"), F.min(place.position).alias("_first"), F.max(place.position).alias("_last")
+        )
+        segments = headers.groupBy(*self._segment_key).agg(
+            F.expr("sum(_rows) AS _rows"),
+            F.expr("min_by(_header IS NOT NULL, _first) AS _opens_block"),
+            F.expr("bool_or(_header = '') AS _has_empty_key"),
+            F.expr("max_by(_header, if(_header IS NULL, NULL, _last)) AS _last_key"),
         )
         segments = with_offsets(segments, self._segment_key, "_first_id", size="_rows")
         sources = OrderedGroups.measure(segments, [place.source], "_segment")
-        self._segments = sources.running(segments, _inherited=latest(F.col("_last_key")))
+        self._segments = checkpoint(sources.running(segments, _inherited=latest(F.col("_last_key"))))
 
     def labelled(self) -> DataFrame:
         """Return all rows with ``block_key`` (see :func:`orphan_reason`) and ``record_id``."""

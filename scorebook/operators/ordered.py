@@ -14,11 +14,11 @@ Positions are unique within a group, so a segment's size is bounded by arithmeti
 the same result; the measurement only decides which is cheaper.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Literal, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from scorebook.storage import checkpoint
@@ -32,6 +32,9 @@ _EXTRA_SUMMARY_BITS = 6
 # A group that fills a segment shows up this often, on average, in the measuring sample.
 _SAMPLES_PER_SEGMENT = 128
 
+# Up to this many large groups are picked out by name. If there are more, all groups are split.
+_MAX_GROUPS_APART = 200
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -93,24 +96,8 @@ class OrderedGroups:
 
         The result also serves any frame made from ``rows`` by filtering or adding columns.
         """
-        bits = segment_bits(rows.sparkSession)
-        fraction = min(1.0, _SAMPLES_PER_SEGMENT / (1 << bits))
-        summary_bits = bits + _EXTRA_SUMMARY_BITS
-        segment = F.shiftright(position, bits)
-        widest = (
-            rows.select(*keys, position)
-            .sample(fraction, seed=0)
-            .groupBy(*keys)
-            .agg((F.count("*") / fraction).alias("size"), (F.max(segment) - F.min(segment)).alias("span"))
-            .where(f"size > {1 << bits}")
-            .selectExpr(f"if(size > {1 << summary_bits}, span, 0) AS span")
-            .orderBy(F.desc("span"))
-            .first()
-        )
-        if widest is None:
-            return cls(tuple(keys), position, ())
-        summary_levels = max(0, widest.span.bit_length() - 1) // summary_bits
-        return cls(tuple(keys), position, (bits, *[summary_bits] * summary_levels))
+        widest = _large_groups(rows, keys, position, limit=1)
+        return cls(tuple(keys), position, _splits(rows.sparkSession, widest[0].span) if widest else ())
 
     def refine(self, *keys: str) -> Self:
         """Divide the groups by further keys. Rows that are already grouped need no new shuffle."""
@@ -130,6 +117,51 @@ class OrderedGroups:
         return checkpoint(rows) if self.splits else rows
 
 
+def over_groups(
+    rows: DataFrame, key: str, position: str, compute: Callable[[DataFrame, OrderedGroups], DataFrame]
+) -> DataFrame:
+    """Apply a computation that treats each group on its own, splitting only the groups that need it.
+
+    A few large groups are computed apart from the rest, so that one huge group does not put the
+    whole table through the extra passes.
+    """
+    whole = OrderedGroups((key,), position, ())
+    large = _large_groups(rows, [key], position, limit=_MAX_GROUPS_APART + 1)
+    if not large:
+        return compute(rows, whole)
+    split = replace(whole, splits=_splits(rows.sparkSession, large[0].span))
+    names = [group[key] for group in large]
+    if len(names) > _MAX_GROUPS_APART or None in names:
+        return compute(rows, split)
+    is_large = F.col(key).isin(names)
+    others = rows.where(~is_large | F.col(key).isNull())
+    return compute(others, whole).unionByName(compute(rows.where(is_large), split))
+
+
+def _large_groups(rows: DataFrame, keys: Sequence[str], position: str, limit: int) -> list[Row]:
+    """Return groups with more rows than a segment, first those whose segments are too many for one task."""
+    bits = segment_bits(rows.sparkSession)
+    fraction = min(1.0, _SAMPLES_PER_SEGMENT / (1 << bits))
+    segment = F.shiftright(position, bits)
+    return (
+        rows.select(*keys, position)
+        .sample(fraction, seed=0)
+        .groupBy(*keys)
+        .agg((F.count("*") / fraction).alias("size"), (F.max(segment) - F.min(segment)).alias("span"))
+        .where(f"size > {1 << bits}")
+        .withColumn("span", F.expr(f"if(size > {1 << bits + _EXTRA_SUMMARY_BITS}, span, 0)"))
+        .orderBy(F.desc("span"))
+        .take(limit)
+    )
+
+
+def _splits(spark: SparkSession, span: int) -> tuple[int, ...]:
+    """Return the levels that bring a group spanning this many segments down to one task's worth of summaries."""
+    bits = segment_bits(spark)
+    summary_bits = bits + _EXTRA_SUMMARY_BITS
+    return (bits, *[summary_bits] * (max(0, span.bit_length() - 1) // summary_bits))
+
+
 def _run(
     rows: DataFrame, keys: Sequence[str], position: str, folds: Mapping[str, Fold], splits: Sequence[int]
 ) -> DataFrame:

@@ -180,5 +180,10 @@ def tagged_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_staged_log(spark, data_dir).select("record_id", F.explode(entries).alias("map_key", "map_value"))
 
 
+def map_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the adjustments table as a database or a CSV file stores it, with its map column as text."""
+    return columns.maps_as_text(tables.adjustments(read_staged_log(spark, data_dir)))
+
+
 def _log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return only_logs(read_table(spark, data_dir, "log_lines")).where(has_text(F.col("line")))

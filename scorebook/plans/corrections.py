@@ -58,18 +58,19 @@ class Corrections:
 
     def merge_report(self, merged: DataFrame) -> DataFrame:
         """Say for each game of ``merged`` whether it was kept, replaced or inserted, and what it now holds."""
-        attendance_rank = "if(event_type = 'info' AND col2 = 'attendance' AND col3 IS NOT NULL, record_id, NULL)"
+        is_crowd = F.expr("event_type = 'info' AND col2 = 'attendance' AND col3 IS NOT NULL")
+        crowd, rank = (F.when(is_crowd, value) for value in (to_integer(F.col("col3")), F.col("record_id")))
         games = merged.groupBy("game_id").agg(
             F.count("*").alias("record_count"),
             F.expr("count_if(event_type = 'play')").alias("play_count"),
-            F.min_by("col3", F.expr(attendance_rank)).alias("attendance"),
+            F.min_by(crowd, rank).alias("attendance"),
         )
         replaced = self._reissued_games().withColumn("was_staged", F.lit(True))
         action = "CASE WHEN was_staged THEN 'replaced' WHEN delivery_id IS NULL THEN 'kept' ELSE 'inserted' END"
         return (
             games.join(self._winners, "game_id", "left")
             .join(replaced, "game_id", "left")
-            .withColumns({"action": F.expr(action), "attendance": to_integer(F.col("attendance"))})
+            .withColumn("action", F.expr(action))
             .select("game_id", "action", "delivery_id", "record_count", "play_count", "attendance")
         )
 

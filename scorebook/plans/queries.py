@@ -67,7 +67,7 @@ def expand_archives(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Store every archived file's bytes, and list each file's status, size and checksum."""
     members = archives.expand_archives(read_table(spark, data_dir, "log_archives"))
     members = members.withColumn("sha256", F.sha2("content", 256))
-    return Warehouse.at(spark, output_dir).write("extracted_files", members).drop("content")
+    return Warehouse.at(spark, output_dir).write(staging.EXTRACTED_FILES, members).drop("content")
 
 
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +97,15 @@ def stage_log_files(
     return staging.write_staged_log(staged, Warehouse.at(spark, output_dir), strict)
 
 
+def events_initial(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Stage the logs in the downloaded archives and keep the staged log, which a full refresh deletes."""
+    warehouse = Warehouse.at(spark, output_dir)
+    staged = staging.stage_archives(read_table(spark, data_dir, "log_archives"), warehouse)
+    return staging.write_staged_log(staged, warehouse, strict)
+
+
 def check_orphans(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
     """Quarantine the lines that belong to no game, or with ``strict`` fail on the first of them."""
     orphans = staging.stage_lines(read_table(spark, data_dir, "log_lines")).orphans

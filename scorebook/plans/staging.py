@@ -18,11 +18,14 @@ from scorebook.layout import FIELDS
 from scorebook.operators.blocks import BlockIndex
 from scorebook.operators.numbering import with_offsets
 from scorebook.sinks.warehouse import Warehouse, write_parquet
+from scorebook.sources.archives import expand_archives
 from scorebook.sources.files import current_versions, game_pieces, game_records, orphan_lines, spread
 from scorebook.sources.lines import header_key, only_logs, split_fields
 
 STAGED_LOG = "events_initial"
+EXTRACTED_FILES = "extracted_files"
 ORPHAN_QUARANTINE = "quarantine_orphans"
+ARCHIVE_QUARANTINE = "quarantine_archives"
 
 
 class OrphanError(ValueError):
@@ -47,26 +50,33 @@ def label_lines(lines: DataFrame) -> DataFrame:
     return _records(_index(lines))
 
 
-def stage_files(
-    files: DataFrame, file_key: Sequence[str], chosen: DataFrame | None = None, first_id: int = 0
-) -> Staging:
-    """Stage logs given whole, as rows with ``source_file`` and ``content`` that ``file_key`` tells apart.
-
-    ``chosen`` lists the keys of the files to use, if not all.
-    """
-    return stage_pieces(game_pieces(files, file_key), file_key, chosen, first_id)
-
-
 def stage_current_files(deliveries: DataFrame) -> Staging:
     """Stage the current version of every delivered log."""
-    records, orphans = stage_files(deliveries, ["source_file", "delivery_id"], current_versions(deliveries))
+    file_key = ["source_file", "delivery_id"]
+    records, orphans = stage_pieces(game_pieces(deliveries, file_key), file_key, current_versions(deliveries))
     return Staging(records.drop("delivery_id"), orphans)
 
 
+def stage_archives(archives: DataFrame, warehouse: Warehouse, extract_to: str | None = None) -> Staging:
+    """Extract ZIP archives, quarantine what cannot be extracted, and stage the logs among the rest.
+
+    The files become the warehouse's table ``extracted_files`` unless ``extract_to`` gives another
+    path. Equal paths in different archives are different files.
+    """
+    members = write_parquet(expand_archives(archives), extract_to or warehouse.path(EXTRACTED_FILES))
+    warehouse.write(ARCHIVE_QUARANTINE, members.where("status != 'ok'").select("archive_id", "member", "status"))
+    files = members.where("status = 'ok'").withColumnRenamed("member", "source_file")
+    file_key = ["source_file", "archive_id"]
+    return stage_pieces(game_pieces(files, file_key), file_key)
+
+
 def stage_pieces(
     pieces: DataFrame, file_key: Sequence[str], chosen: DataFrame | None = None, first_id: int = 0
 ) -> Staging:
-    """Stage the output of :func:`~scorebook.sources.files.game_pieces`, numbering records from ``first_id``."""
+    """Stage the output of :func:`~scorebook.sources.files.game_pieces`, numbering records from ``first_id``.
+
+    ``chosen`` lists the keys of the files to use, if not all.
+    """
     page_key = [*file_key, "page"]
     pages = pieces.groupBy(*page_key).agg(
         F.min("first_record_no").alias("page_start"),

@@ -5,11 +5,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.analytics.records import game_order
 from scorebook.layout import FIELDS, HEADER_TAG
 from scorebook.operators.columns import filter_tag
 from scorebook.operators.joins import broadcast_if_small, lookup
-from scorebook.operators.ordered import latest, sum_before
+from scorebook.operators.ordered import OrderedGroups, latest, sum_before
 from scorebook.operators.similarity import SetIndex
 from scorebook.storage import checkpoint
 
@@ -34,7 +33,7 @@ def dedupe_game_blocks(log: DataFrame) -> Deduplication:
     repeated = broadcast_if_small(checkpoint(headers.where("count > 1").select("game_id")))
     records = checkpoint(log.join(repeated, "game_id", "left_semi"))
     is_header = F.col("event_type") == HEADER_TAG
-    records = game_order(records).running(
+    records = OrderedGroups.measure(records, ["game_id"], "record_id").running(
         records,
         copy_no=sum_before(is_header, inclusive=True),
         header_id=latest(F.when(is_header, F.col("record_id")), inclusive=True),

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.analytics.plays import plate_appearances
-from scorebook.analytics.records import game_order, typed_records
-from scorebook.functions.notation import count_before_last_pitch, pitch_letters
+from scorebook.analytics.records import per_game, typed_records
+from scorebook.functions.notation import count_before_last_pitch
 from scorebook.layout import HEADER_TAG, ROSTER_TAGS
-from scorebook.operators.ordered import max_before, upcoming
+from scorebook.operators.ordered import OrderedGroups, max_before, upcoming
 
 LINEUP_SIZE = 9
 REGULATION_INNINGS = 9
@@ -47,9 +47,9 @@ def grade_games(records: DataFrame, *more: Column) -> DataFrame:
     return games.withColumn("status", F.expr(status))
 
 
-def batters_not_in_lineup(log: DataFrame) -> DataFrame:
+@per_game
+def batters_not_in_lineup(log: DataFrame, games: OrderedGroups) -> DataFrame:
     """Find plays whose batter held no place in the side's order: ``replaced`` by then, or ``never_entered``."""
-    games = game_order(log)
     records = (
         typed_records(log, ["play", *ROSTER_TAGS])
         .where(f"is_home_team IS NOT NULL AND (is_play OR batting_order BETWEEN 1 AND {LINEUP_SIZE})")
@@ -70,11 +70,11 @@ def batters_not_in_lineup(log: DataFrame) -> DataFrame:
 def pitch_count_mismatches(log: DataFrame) -> DataFrame:
     """Find plate appearances whose recorded ball-strike count disagrees with their own pitches."""
     checked = plate_appearances(log).where(F.col("count").rlike(r"\A\d\d\z") & F.col("pitches").rlike("[A-Z]"))
-    counts = checked.withColumn("letters", pitch_letters()).select(
+    counts = checked.select(
         "record_id",
         "game_id",
         "pitches",
         F.col("count").alias("recorded_count"),
-        count_before_last_pitch(F.col("letters")).alias("derived_count"),
+        count_before_last_pitch().alias("derived_count"),
     )
     return counts.where("recorded_count != derived_count")

@@ -47,19 +47,25 @@ def members_by_loop(data_dir):
             yield (row["archive_id"], name, *(("unsafe", None) if unsafe else ("ok", content)))
 
 
-def table_sizes_by_loop(data_dir):
-    games = defaultdict(list)
-    for _, name, status, content in members_by_loop(data_dir):
+def records_by_loop(data_dir):
+    for archive_id, name, status, content in members_by_loop(data_dir):
         if status != "ok" or not re.fullmatch("(events|ngl_b|ngl_e|allstar)/[^/]+", name):
             continue
-        game = None
-        for line in re.split("[\r\n]", content.decode("utf-8-sig", "replace")):
-            tag, text, *_ = next(csv.reader([line], escapechar="\\")) + ["", ""]
-            game = text if tag == "id" else game
-            if game and "umpchange" in text:
-                games["umpire_change_events"].append(game)
-            if game and tag in TABLE_OF_TAG and (tag != "com" or text and "umpchange" not in text):
-                games[TABLE_OF_TAG[tag]].append(game)
+        game, lines = None, re.split("[\r\n]", content.decode("utf-8-sig", "replace"))
+        for record_no, line in enumerate(line for line in lines if max(line, default="") > " "):
+            fields = [field or None for field in next(csv.reader([line], escapechar="\\")) + [""] * 7][:7]
+            game = fields[1] if fields[0] == "id" else game
+            if game:
+                yield name, archive_id, record_no, *fields, game
+
+
+def table_sizes_by_loop(data_dir):
+    games = defaultdict(list)
+    for _, _, _, tag, text, *_, game in records_by_loop(data_dir):
+        if "umpchange" in (text or ""):
+            games["umpire_change_events"].append(game)
+        if tag in TABLE_OF_TAG and (tag != "com" or text and "umpchange" not in text):
+            games[TABLE_OF_TAG[tag]].append(game)
     games["game_info"] = set(games["game_info"])
     return sorted((name, len(games[name]), len(set(games[name]))) for name in TableSet.standard())
 
@@ -71,6 +77,7 @@ def test_archives_expand_and_refresh_like_a_loop(request, spark, data):
         (*member, *((None, None) if content is None else (len(content), hashlib.sha256(content).hexdigest())))
         for *member, content in members_by_loop(data_dir)
     }
+    assert rows_of(queries.events_initial(spark, data_dir).drop("record_id")) == sorted(records_by_loop(data_dir))
     assert rows_of(queries.full_refresh(spark, data_dir)) == table_sizes_by_loop(data_dir)
 
 
