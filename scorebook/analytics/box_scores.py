@@ -126,11 +126,12 @@ def _decisions(lines: DataFrame, runs: DataFrame) -> DataFrame:
         F.expr(f"max_by({decisive}, if(takes_lead, record_id, NULL)) AS decisive"),
     )
     results = results.where("margin != 0").select("game_id", "decisive.*")
+    left_early = f"started_pitching AND outs_pitched < {STARTER_WIN_OUTS}"
     staffs = (
         lines.where("first_pitched IS NOT NULL")
         .groupBy("game_id", "is_home_team")
         .agg(
-            F.expr(f"min(if(started_pitching AND outs_pitched < {STARTER_WIN_OUTS}, player_id, NULL)) AS short_starter"),
+            F.expr(f"min(if({left_early}, player_id, NULL)) AS short_starter"),
             F.expr("max_by(player_id, if(started_pitching, NULL, struct(outs_pitched, -first_pitched))) AS reliever"),
             F.expr("max_by(struct(player_id, started_pitching, outs_pitched, entry), last_pitched) AS closer"),
         )

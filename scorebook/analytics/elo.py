@@ -59,7 +59,7 @@ def _replay_in_tasks(meetings: DataFrame) -> DataFrame:
 def _replay_date_by_date(meetings: DataFrame) -> DataFrame:
     spark = meetings.sparkSession
     folder = new_folder(spark, "elo")
-    schedule = write_parquet(meetings, f"{folder}/schedule", partition_by="game_date")
+    schedule = write_parquet(meetings.hint("rebalance", "game_date"), f"{folder}/schedule", partition_by="game_date")
     ratings = checkpoint(meetings.select("team", F.lit(START_RATING).alias("rating")).distinct())
     surprise = F.expr(f"points - games / (1 + pow(10, (opposing - rating) / {TENFOLD_GAP}))")
     for (date,) in sorted(meetings.select("game_date").distinct().collect()):

@@ -120,22 +120,23 @@ def explode_pitches(plays: DataFrame, *keep: str) -> DataFrame:
     stand in the string. They are located once per play, and no window is needed.
     """
     kinds = "".join("b" if letter in _BALLS else "s" if letter in _STRIKES else "-" for letter in ascii_uppercase)
-    counted = {"balls_before": ["b1", "b2", "b3"], "strikes_before": ["s1", "s2"]}
-    marks = [mark for names in counted.values() for mark in names]
+    marks = ["b1", "b2", "b3", "s1", "s2"]
+    places = (f"length(substring_index(kinds, '{kind}', {nth})) AS {kind}{nth}" for kind, nth in marks)
     results = " ".join(
         f"WHEN code IN ({', '.join(map(repr, letters))}) THEN '{name}'" for name, letters in PITCH_LETTERS.items()
     )
     return (
         plays.select(*keep, pitch_letters().alias("letters"))
         .selectExpr("*", f"translate(letters, '{ascii_uppercase}', '{kinds}') AS kinds")
-        .selectExpr(*keep, "letters", *(f"length(substring_index(kinds, '{m[0]}', {m[1]})) AS {m}" for m in marks))
+        .selectExpr(*keep, "letters", *places)
         .selectExpr(*keep, *marks, "posexplode(split(nullif(letters, ''), '')) AS (earlier, code)")
         .selectExpr(
             *keep,
             "earlier + 1 AS pitch_no",
             "code",
             f"CASE {results} ELSE 'other' END AS result",
-            *(" + ".join(f"int(earlier > {mark})" for mark in names) + f" AS {name}" for name, names in counted.items()),
+            "int(earlier > b1) + int(earlier > b2) + int(earlier > b3) AS balls_before",
+            "int(earlier > s1) + int(earlier > s2) AS strikes_before",
         )
     )
 

@@ -9,7 +9,7 @@ from scorebook import storage
 from scorebook.functions import maps
 from scorebook.functions.text import has_text
 from scorebook.layout import ADJUSTMENT_KINDS, HEADER_TAG, INFO_TYPES, ROSTER_TAGS, UMPIRE_CHANGE_MARK
-from scorebook.operators import blocks, columns, pivot, rows
+from scorebook.operators import blocks, columns, rows
 from scorebook.plans import tables
 from scorebook.sinks import csv, warehouse
 from scorebook.sinks.jdbc import Database, alphabetical_slices

@@ -10,9 +10,9 @@ from scorebook.plans.tables import game_events
 from scorebook.sinks.keyed import KeyedTable
 from scorebook.sinks.warehouse import Warehouse
 from scorebook.sources.files import current_versions, game_pieces
-from scorebook.storage import checkpoint
+from scorebook.storage import checkpoint, materialize
 
-_VERSION = ["modified_at", "delivery_id", "sha256"]
+_VERSION = ["modified_at", "delivery_id"]
 
 
 class IncrementalPlays:
@@ -27,38 +27,45 @@ class IncrementalPlays:
     def refresh(self, deliveries: DataFrame) -> DataFrame:
         """Load what is new in ``deliveries``; return each path's ``change`` and current ``delivery_id``.
 
-        The list of loaded versions is written last, so a run that stops half-way is simply redone.
-        A run that finds nothing new writes nothing.
+        Only versions newer than the loaded ones are hashed, and only those whose hash differs are
+        parsed. The list of loaded versions is written last, so a run that stops half-way is simply
+        redone. A run that finds nothing new reads no file's bytes and writes nothing.
         """
         loaded = self.loaded_files.read()
-        files = checkpoint(_compare(current_versions(deliveries, sha256=F.sha2("content", 256)), loaded))
-        stale, newer = files.selectExpr("count_if(change != 'unchanged')", "count_if(is_newer)").first()
-        if stale or loaded is None:
-            self._reload(deliveries, files.where("change != 'unchanged'"))
-        if newer or loaded is None:
-            self.loaded_files.upsert(files.where("is_newer").select("source_file", *_VERSION))
-        return files.select("source_file", "change", "delivery_id")
+        versions = checkpoint(_compare(current_versions(deliveries), loaded))
+        as_loaded = versions.where("NOT is_newer").selectExpr("source_file", "'unchanged' AS change", "delivery_id")
+        newer = versions.where("is_newer").select("delivery_id", "loaded_sha256")
+        if loaded is not None and newer.isEmpty():
+            return as_loaded
 
-    def _reload(self, deliveries: DataFrame, stale: DataFrame) -> None:
-        files = deliveries.join(broadcast_if_small(stale.select("delivery_id")), "delivery_id", "left_semi")
+        files = deliveries.join(broadcast_if_small(newer), "delivery_id").withColumn("sha256", F.sha2("content", 256))
+        change = "CASE sha256 = loaded_sha256 WHEN true THEN 'unchanged' WHEN false THEN 'changed' ELSE 'added' END"
+        with materialize(files.withColumn("change", F.expr(change))) as files:
+            self._reload(files.where("change != 'unchanged'"))
+            self.loaded_files.upsert(files.select("source_file", *_VERSION, "sha256"))
+            return as_loaded.union(checkpoint(files.select(*as_loaded.columns)))
+
+    def _reload(self, files: DataFrame) -> None:
         stored = self.plays.read()
         first_id = 0 if stored is None else stored.selectExpr("coalesce(max(record_id) + 1, 0)").first()[0]
-        staging = stage_pieces(checkpoint(game_pieces(files, ["source_file"])), ["source_file"], first_id=first_id)
+        staging = stage_pieces(game_pieces(files, ["source_file"]), ["source_file"], first_id=first_id)
         writes = [
-            lambda: self.plays.upsert(game_events(staging.records, keep=["source_file"]), cleared=stale),
-            lambda: self.orphans.upsert(staging.orphans, cleared=stale),
+            lambda: self.plays.upsert(game_events(staging.records, keep=["source_file"]), cleared=files),
+            lambda: self.orphans.upsert(staging.orphans, cleared=files),
         ]
         run_together(self._spark, writes)
 
 
 def _compare(offered: DataFrame, loaded: DataFrame | None) -> DataFrame:
-    """Give each offered path its newer version of the two, and say how that differs from the loaded one."""
+    """Give each offered path the ``delivery_id`` that counts, whether that ``is_newer``, and the loaded hash."""
     if loaded is None:
-        return offered.withColumns({"is_newer": F.lit(True), "change": F.lit("added")})
+        return offered.selectExpr("source_file", "delivery_id", "true AS is_newer", "string(NULL) AS loaded_sha256")
     versions = offered.select("source_file", F.struct(*_VERSION).alias("offered")).join(
-        loaded.select("source_file", F.struct(*_VERSION).alias("loaded")), "source_file", "left"
+        loaded.select("source_file", F.struct(*_VERSION).alias("loaded"), "sha256"), "source_file", "left"
     )
-    change = "CASE WHEN loaded IS NULL THEN 'added' WHEN newest.sha256 != loaded.sha256 THEN 'changed' END"
-    return versions.withColumn("newest", F.greatest("offered", "loaded")).selectExpr(
-        "source_file", "newest.*", "NOT newest <=> loaded AS is_newer", f"coalesce({change}, 'unchanged') AS change"
+    return versions.selectExpr(
+        "source_file",
+        "greatest(offered, loaded).delivery_id AS delivery_id",
+        "loaded IS NULL OR offered > loaded AS is_newer",
+        "sha256 AS loaded_sha256",
     )

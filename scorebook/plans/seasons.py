@@ -14,6 +14,9 @@ from scorebook.sinks.warehouse import Warehouse, replace_partitions
 
 PLAYS_BY_SEASON = "plays_by_season"
 
+# A season is dealt into this many shares before adaptive execution splits the large ones further.
+_SHARES_PER_SEASON = 8
+
 
 def game_calendar(log: DataFrame, facts: Sequence[str] = ()) -> DataFrame:
     """Give each game with info records its date, season, time of entry, clubs and site.
@@ -59,11 +62,18 @@ def plays_with_seasons(log: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def publish_all_seasons(plays: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the table of plays, one folder per season, and publish a view over all of them."""
-    warehouse.write(PLAYS_BY_SEASON, plays, partition_by="season")
+    warehouse.write(PLAYS_BY_SEASON, _clustered(plays), partition_by="season")
     return warehouse.view(PLAYS_BY_SEASON, plays.schema).select(*plays.columns)
 
 
 def replace_season(plays: DataFrame, warehouse: Warehouse, season: int | None) -> DataFrame:
     """Rewrite one season's folder from ``plays``, leaving the others untouched, and renew the view."""
-    replace_partitions(plays.where(F.col("season").eqNullSafe(season)), warehouse.path(PLAYS_BY_SEASON), "season")
+    rows = _clustered(plays.where(F.col("season").eqNullSafe(season)))
+    replace_partitions(rows, warehouse.path(PLAYS_BY_SEASON), "season")
     return warehouse.view(PLAYS_BY_SEASON, plays.schema).select(*plays.columns)
+
+
+def _clustered(plays: DataFrame) -> DataFrame:
+    """Gather a season into few files, but never into one task. Neighbouring plays stay together and compress well."""
+    share = F.pmod(F.shiftright("record_id", 10), F.lit(_SHARES_PER_SEASON))
+    return plays.withColumn("share", share).hint("rebalance", "season", "share").drop("share")

@@ -1,7 +1,11 @@
 """What gets lost between the raw files and the typed tables without any error being raised."""
 
-from pyspark.sql import DataFrame
+from collections import defaultdict
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from scorebook.functions.casts import lenient_cast
 from scorebook.functions.text import csv_fields, has_text
@@ -64,13 +68,7 @@ def cast_failure_audit(log: DataFrame) -> DataFrame:
         .groupBy("table_name", "column_name", "raw_value")
         .agg(F.count("raw_value").alias("failures"), F.min("record_id").alias("first_record_id"))
     )
-    place, raw = F.concat_ws(".", "table_name", "column_name"), F.col("raw_value")
-    places_by_type = {}
-    for name, by_column in types.items():
-        for column, target in by_column.items():
-            places_by_type.setdefault(target, []).append(f"{name}.{column}")
-    failed = (F.when(place.isin(places), lenient_cast(raw, target).isNull()) for target, places in places_by_type.items())
-    return values.where(F.when(F.col("failures") > 0, F.coalesce(*failed)))
+    return values.where(F.when(F.col("failures") > 0, _converts_to_null(types)))
 
 
 def info_conflicts(log: DataFrame) -> DataFrame:
@@ -88,6 +86,16 @@ def info_conflicts(log: DataFrame) -> DataFrame:
     return keys.where("distinct_values > 1")
 
 
+def _converts_to_null(types: Mapping[str, Mapping[str, DataType]]) -> Column:
+    """Tell whether ``raw_value`` is unfit for the type of its ``table_name`` and ``column_name``."""
+    places = defaultdict(list)
+    for table, by_column in types.items():
+        for name, target in by_column.items():
+            places[target].append(f"{table}.{name}")
+    place, raw = F.concat_ws(".", "table_name", "column_name"), F.col("raw_value")
+    return F.coalesce(*(F.when(place.isin(places[target]), lenient_cast(raw, target).isNull()) for target in places))
+
+
 def _chosen_facts(log: DataFrame) -> DataFrame:
     """Return the record and text that ``game_info`` takes for each game and typed key."""
     facts = filter_tag(log, "info").where(F.col("col2").isin(*tables.TYPED_INFO_KEYS) & F.col("col3").isNotNull())

@@ -14,7 +14,8 @@ WITH lost (table_name, column_name, raw_value, record_id) AS (
     UNION ALL SELECT 'game_data', 'metric_value', col4, record_id
     FROM staged_records
     WHERE event_type = 'data'
-        AND TRY_CAST(trunc(TRY_CAST(regexp_extract(col4, '^\s*[+-]?(\d+\.?\d*|\.\d+)\s*$') AS DOUBLE)) AS SMALLINT) IS NULL
+        AND TRY_CAST(trunc(TRY_CAST(regexp_extract(col4, '^\s*[+-]?(\d+\.?\d*|\.\d+)\s*$') AS DOUBLE)) AS SMALLINT)
+            IS NULL
     UNION ALL SELECT 'game_info', key, value, record_id
     FROM first_facts
     WHERE key IN ('number', 'temp', 'timeofgame', 'windspeed', 'attendance', 'date', 'inputtime')

@@ -45,21 +45,30 @@ class KeyedTable:
         versions = self._live_versions()
         return versions[-1].number if versions else None
 
-    def read(self, as_of: int | None = None) -> DataFrame | None:
-        """Return the rows of the latest version, or the latest up to ``as_of``; None if there is none."""
-        versions = self._live_versions(as_of)
-        if not versions:
-            return None
-        full, *later = versions
-        rows = self._spark.read.parquet(self._path(full))
-        if not later:
-            return rows
-        changes = self._spark.read.parquet(*map(self._path, later))
-        untouched = rows.join(changes.select(*self._keys), self._keys, "left_anti").select(*rows.columns)
+    def read(self, as_of: int | None = None, since: int = 0, matching: DataFrame | None = None) -> DataFrame | None:
+        """Return the rows of the latest version, or of the latest up to ``as_of``; None if there is none.
+
+        Two arguments spare a job the whole table. With ``since``, keys that were last written
+        before that version may be left out. ``matching`` holds values of some key columns, and
+        other rows are dropped before the versions are merged.
+        """
+
+        def scan(*versions: _Version) -> DataFrame:
+            rows = self._spark.read.parquet(*map(self._path, versions))
+            return rows if matching is None else rows.join(matching, matching.columns, "left_semi").select(rows.columns)
+
+        live = self._live_versions(as_of)
+        if len(live) < 2:
+            return scan(*live) if live else None
+        full, later = live[0], [version for version in live[1:] if version.number >= min(since, live[-1].number)]
+        newest = changes = scan(*later)
         if len(later) > 1:
-            newest = changes.groupBy(*self._keys).agg(F.max("_version").alias("_version"))
-            changes = lookup(changes, newest, [*self._keys, "_version"], "left_semi")
-        return untouched.unionByName(changes.where("_is_row").drop("_version", "_is_row"))
+            last_writes = changes.groupBy(*self._keys).agg(F.max("_version").alias("_version"))
+            newest = lookup(changes, last_writes, [*self._keys, "_version"], "left_semi").select(changes.columns)
+        rows = newest.where("_is_row").drop("_version", "_is_row")
+        if since > full.number:
+            return rows
+        return rows.unionByName(scan(full).join(changes.select(*self._keys), self._keys, "left_anti"))
 
     def publish(self) -> DataFrame | None:
         """Point the session's view of the table's name at the latest version, and return its rows."""

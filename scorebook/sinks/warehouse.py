@@ -21,20 +21,13 @@ def checked_table_name(name: str) -> str:
 
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace the Parquet table at ``path`` and return a frame that reads it."""
-    if partition_by is None:
-        rows.write.parquet(path, mode="overwrite")
-    else:
-        _clustered(rows, partition_by).write.option("partitionOverwriteMode", "static").parquet(
-            path, mode="overwrite", partitionBy=partition_by
-        )
+    rows.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=partition_by)
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 
 def replace_partitions(rows: DataFrame, path: str, partition_by: str) -> None:
     """Replace only those partitions of a Parquet table for which ``rows`` has data."""
-    _clustered(rows, partition_by).write.option("partitionOverwriteMode", "dynamic").parquet(
-        path, mode="overwrite", partitionBy=partition_by
-    )
+    rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite", partitionBy=partition_by)
 
 
 def publish_view(
@@ -89,8 +82,3 @@ class Warehouse:
             self.spark.catalog.dropTempView(name)
         else:
             self.spark.sql(f"DROP VIEW IF EXISTS {quote_name(self.database)}.{quote_name(name)}")
-
-
-def _clustered(rows: DataFrame, partition_by: str) -> DataFrame:
-    """Gather each partition's rows into few files, while a large partition still gets many tasks."""
-    return rows.hint("rebalance", partition_by)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scorebook.concurrency import run_together
+from scorebook.operators.joins import broadcast_if_small
 from scorebook.plans.publish import TableSet
 from scorebook.plans.staging import ORPHAN_QUARANTINE
 from scorebook.plans.tables import game_info
@@ -75,7 +76,9 @@ class CurrentGameInfo:
         version = F.struct("modified_at", "delivery_id")
         newest = versions.groupBy("game_id").agg(F.max_by(F.struct(*versions.columns[1:]), version).alias("row"))
         rows = newest.select("game_id", "row.*")
-        if (stored := self.table.read()) is not None:
+        if self.table.version() is not None:
+            rows = checkpoint(rows)
+            stored = self.table.read(matching=broadcast_if_small(rows.select("game_id")))
             rows = rows.join(stored.select("game_id", version.alias("stored")), "game_id", "left")
             rows = rows.where(F.col("stored").isNull() | (version > F.col("stored"))).drop("stored")
         self.table.upsert(rows, batch_id)

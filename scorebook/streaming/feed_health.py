@@ -86,9 +86,9 @@ class FeedGaps:
     def store(self, lines: DataFrame, batch_id: int) -> None:
         """Merge one batch into the received ranges of its feeds, and replace those feeds' gaps."""
         ranges = checkpoint(_received_ranges(lines))
-        if (stored := self._received.read(as_of=batch_id - 1)) is not None:
+        if self._received.version() is not None:
             feeds = broadcast_if_small(ranges.select("feed_id").distinct())
-            both = ranges.unionByName(stored.join(feeds, "feed_id", "left_semi"))
+            both = ranges.unionByName(self._received.read(matching=feeds))
             ranges = checkpoint(both.groupBy("feed_id", "first_seq").agg(F.max("last_seq").alias("last_seq")))
 
         feeds = OrderedGroups.measure(ranges, ["feed_id"], "first_seq")

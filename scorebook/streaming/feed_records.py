@@ -2,7 +2,8 @@
 
 No line is ever too late: an ``id`` line that turns up days after its plays moves them to its game.
 A watermark could not allow that, and keeping every line in Spark's state would tie a whole feed to
-one task. The stored tables are the state instead, and each batch rewrites only the rows it changes.
+one task. The stored tables are the state instead. A batch rewrites only the rows it changes, and
+reads back only the earlier batches that hold the games it touches.
 """
 
 from functools import partial
@@ -15,7 +16,7 @@ from scorebook.concurrency import run_together
 from scorebook.functions.notation import with_outcomes
 from scorebook.layout import FIELDS, HEADER_TAG
 from scorebook.operators.columns import filter_tag
-from scorebook.operators.joins import broadcast_if_small
+from scorebook.operators.joins import broadcast_if_small, lookup
 from scorebook.operators.ordered import OrderedGroups, latest
 from scorebook.plans.tables import game_events
 from scorebook.sinks.keyed import KeyedTable
@@ -27,14 +28,22 @@ from scorebook.streaming.runner import start_stream
 _LINE = ["feed_id", "seq"]
 _GAME = ["feed_id", "game_id"]
 
+# A page is 128 consecutive lines of a feed, named by the last seq that it can hold.
+_PAGE = ["feed_id", "page_end"]
+_PAGE_END = "seq | 127 AS page_end"
+
 
 class FeedRecords:
-    """Keeps one record per feed and ``seq``, labelled with the game of the feed's latest ``id`` line."""
+    """Keeps one record per feed and ``seq``, labelled with the game of the feed's latest ``id`` line.
+
+    Two small tables index the records: their ``id`` lines, and the first batch that wrote to each page.
+    """
 
     def __init__(self, warehouse: Warehouse, name: str = "feed_records"):
         self._warehouse = warehouse
         self._name = name
         self._headers = KeyedTable(warehouse, f"{name}_headers", _LINE)
+        self._pages = KeyedTable(warehouse, f"{name}_pages", _PAGE)
         self.table = KeyedTable(warehouse, name, _LINE)
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -47,32 +56,41 @@ class FeedRecords:
         Stored rows are read as they were before this batch, so repeating it gives the same changes.
         """
         arrived = read_records(lines.select(*_LINE, "line").distinct())
-        rows = checkpoint(arrived.selectExpr("*", "string(NULL) AS former_game_id", "true AS is_new"))
-        new_headers = filter_tag(rows, HEADER_TAG)
-        if (stored := self.table.read(as_of=batch_id - 1)) is not None:
-            known = self._context(rows, stored, batch_id)
-            rows = checkpoint(rows.join(known, _LINE, "left_anti").unionByName(known, allowMissingColumns=True))
+        rows = arrived = checkpoint(arrived.selectExpr("*", "string(NULL) AS game_id", "true AS is_new"))
+        pages = arrived.selectExpr("feed_id", _PAGE_END, f"{batch_id}L AS first_batch").distinct()
+        if (known_pages := self._pages.read(as_of=batch_id - 1)) is not None:
+            pages = pages.join(known_pages, _PAGE, "left_anti")
+            known = self._context(arrived, as_of=batch_id - 1)
+            rows = checkpoint(arrived.join(known, _LINE, "left_anti").unionByName(known, allowMissingColumns=True))
 
         key = F.expr(f"if(event_type = '{HEADER_TAG}', struct(col2), NULL)")
         labelled = OrderedGroups.measure(rows, ["feed_id"], "seq").running(rows, header=latest(key, inclusive=True))
-        changed = labelled.where("is_new OR NOT header.col2 <=> former_game_id")
-        changes = checkpoint(changed.selectExpr(*_LINE, *FIELDS, "header.col2 AS game_id", "former_game_id"))
-        writes = [
-            partial(self.table.upsert, changes.drop("former_game_id"), batch_id),
-            partial(self._headers.upsert, new_headers.select(*_LINE, "event_type", "col2"), batch_id),
-        ]
-        run_together(lines.sparkSession, writes)
+        changed = labelled.where("is_new OR NOT header.col2 <=> game_id")
+        changes = checkpoint(changed.selectExpr(*_LINE, *FIELDS, "header.col2 AS game_id", "game_id AS former_game_id"))
+        headers = filter_tag(arrived, HEADER_TAG).selectExpr(*_LINE, "event_type", "col2", "col2 AS game_id")
+        writes = {self.table: changes.drop("former_game_id"), self._headers: headers, self._pages: pages}
+        run_together(lines.sparkSession, [partial(table.upsert, new, batch_id) for table, new in writes.items()])
         return changes
 
-    def _context(self, arrived: DataFrame, stored: DataFrame, batch_id: int) -> DataFrame:
+    def records_of(self, games: DataFrame, as_of: int) -> DataFrame:
+        """Return the stored records of some games, given by ``feed_id`` and ``game_id``."""
+        headers = self._headers.read(as_of).join(games, _GAME, "left_semi")
+        return self._records_after(headers, as_of).join(games, _GAME, "left_semi")
+
+    def _context(self, arrived: DataFrame, as_of: int) -> DataFrame:
         """Return the stored ``id`` lines of the batch's feeds, and the stored records behind a new ``id`` line."""
-        first_header = F.expr(f"min(if(event_type = '{HEADER_TAG}', seq, NULL)) AS first_header")
-        feeds = broadcast_if_small(checkpoint(arrived.groupBy("feed_id").agg(first_header)))
-        headers = self._headers.read(as_of=batch_id - 1).join(feeds, "feed_id", "left_semi")
-        overtaken = stored.join(feeds, "feed_id").where(f"seq > first_header AND NOT event_type <=> '{HEADER_TAG}'")
-        return overtaken.selectExpr(*_LINE, *FIELDS, "game_id AS former_game_id").unionByName(
-            headers.withColumn("former_game_id", F.col("col2")), allowMissingColumns=True
-        )
+        headers = self._headers.read(as_of, matching=broadcast_if_small(arrived.select("feed_id").distinct()))
+        overtaken = self._records_after(filter_tag(arrived, HEADER_TAG), as_of)
+        return checkpoint(overtaken.unionByName(headers, allowMissingColumns=True))
+
+    def _records_after(self, headers: DataFrame, as_of: int) -> DataFrame:
+        """Return each feed's stored records, other than ``id`` lines, from the first of ``headers`` onward."""
+        starts = checkpoint(headers.groupBy("feed_id").agg(F.min("seq").alias("start")))
+        feeds = broadcast_if_small(starts.select("feed_id"))
+        pages = lookup(self._pages.read(as_of, matching=feeds), starts, "feed_id").where("page_end > start")
+        since = pages.selectExpr(f"coalesce(min(first_batch), {as_of})").first()[0]
+        records = lookup(self.table.read(as_of, since, matching=feeds), starts, "feed_id")
+        return records.where(f"seq > start AND NOT event_type <=> '{HEADER_TAG}'").drop("start")
 
 
 class Scoreboard:
@@ -95,7 +113,7 @@ class Scoreboard:
             return
         touched = changes.selectExpr("feed_id", "explode(array_compact(array(game_id, former_game_id))) AS game_id")
         touched = checkpoint(touched.distinct())
-        records = self._records.table.read(as_of=batch_id).join(broadcast_if_small(touched), _GAME, "left_semi")
+        records = self._records.records_of(broadcast_if_small(touched), as_of=batch_id)
         self.table.upsert(score_games(records), batch_id, cleared=touched)
 
 

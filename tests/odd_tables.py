@@ -191,9 +191,9 @@ def _feed(draw):
 
 
 def _register(draw):
+    details = [["Vale", "Odüya", None], ["Kim"], [*"LRBBl?", None], [*"LRr", None]]
     rows = [
-        (player, draw.choice(["Vale", "Odüya", None]), "Kim", draw.choice([*"LRBBl?", None]), draw.choice([*"LRr", None]))
-        + (datetime(2020 + revision, 1, 1, tzinfo=UTC),)
+        (player, *map(draw.choice, details), datetime(2020 + revision, 1, 1, tzinfo=UTC))
         for player in PLAYERS[:11]
         for revision in range(draw.randint(1, 3))
     ]

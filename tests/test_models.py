@@ -33,7 +33,7 @@ def complete_game(game_id, season):
 
 
 def with_latest_results_changed(data_dir):
-    """Return the staged records with other crowds, times and strikeouts, and the odd extra run, in the latest season."""
+    """Return the staged records with other crowds, times, strikeouts and winners in the latest season."""
     calendar = run_statement("game_calendar", data_dir).to_pandas()
     latest = set(calendar.game_id[calendar.season == calendar.season.max()])
     for record_id, game_id, tag, *fields in rows_of(pq.read_table(f"{data_dir}/staged_records.parquet")):

@@ -58,7 +58,8 @@ def test_folds_equal_a_loop_however_groups_are_split(spark, splits):
 
 
 @pytest.mark.parametrize(
-    ("hot_rows", "stride", "levels"), [(0, 1, 0), (4, 1, 0), (200, 1, 1), (200, 1 << 30, 1), (3000, 1, 2), (3000, 256, 3)]
+    ("hot_rows", "stride", "levels"),
+    [(0, 1, 0), (4, 1, 0), (200, 1, 1), (200, 1 << 30, 1), (3000, 1, 2), (3000, 256, 3)],
 )
 def test_groups_are_split_just_as_far_as_their_size_demands(spark, hot_rows, stride, levels):
     spark.conf.set(SEGMENT_BITS_SETTING, "2")
@@ -71,9 +72,9 @@ def test_a_group_with_a_third_of_the_rows_is_spread_over_tasks(spark):
     rows = spark.range(1_200_000).selectExpr("if(id % 3 = 0, -1, id div 200) AS key", "id")
     counted = OrderedGroups.measure(rows, ["key"], "id").running(rows, earlier=sum_before(F.lit(1)))
     hot = counted.withColumn("task", F.spark_partition_id()).where("key = -1")
-    per_task = hot.groupBy("task").agg(F.count("*").alias("size"), F.expr("bool_and(earlier * 3 = id) AS right")).collect()
-    assert all(row.right for row in per_task)
-    assert max(row.size for row in per_task) < 400_000 / 3
+    per_task = hot.groupBy("task").agg(F.count("*"), F.expr("bool_and(earlier * 3 = id)")).collect()
+    assert all(is_right for _, _, is_right in per_task)
+    assert max(size for _, size, _ in per_task) < 400_000 / 3
 
 
 @pytest.mark.parametrize("partitions", ["1", "7"])

@@ -37,7 +37,8 @@ def test_staging_uses_neither_python_nor_a_single_partition(spark, odd_dir, stag
 @pytest.mark.parametrize(
     ("name", "expected"),
     [
-        *((name, 0) for name in ("read_records", "play_outcomes", "runner_moves", "pitch_events", "sample_whole_games")),
+        *((name, 0) for name in ("read_records", "sample_whole_games")),
+        *((name, 0) for name in ("play_outcomes", "runner_moves", "pitch_events")),
         *((name, 1) for name in ("base_out_states", "lineup_stints", "play_comments", "charge_runs_to_pitchers")),
         *((name, 1) for name in ("game_timeline", "batters_not_in_lineup", "game_completeness", "game_scores")),
     ],
@@ -49,7 +50,8 @@ def test_the_log_is_scanned_once_and_shuffled_at_most_once(spark, odd_dir, name,
 
 
 def test_leaders_are_cut_down_before_the_shuffle(spark, odd_dir):
-    assert re.search(r"WindowGroupLimit .*, 10, Partial", executed_plan(entry_points()["season_leaders"](spark, odd_dir)))
+    plan = executed_plan(entry_points()["season_leaders"](spark, odd_dir))
+    assert re.search(r"WindowGroupLimit .*, 10, Partial", plan)
 
 
 def test_a_lookup_splits_a_hot_key_where_a_plain_join_cannot(spark):

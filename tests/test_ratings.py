@@ -19,7 +19,8 @@ def elo_by_loop(games):
     for date, todays in groupby(sorted(games), key=lambda game: game[0]):
         surprises = defaultdict(list)
         for _, home, away, winner in todays:
-            surprise = {"home": 1, "tie": 0.5, "away": 0}[winner] - 1 / (1 + 10 ** ((rating[away] - rating[home]) / 400))
+            expected = 1 / (1 + 10 ** ((rating[away] - rating[home]) / 400))
+            surprise = {"home": 1, "tie": 0.5, "away": 0}[winner] - expected
             surprises[home].append(surprise)
             surprises[away].append(-surprise)
         for team, each in surprises.items():
@@ -55,7 +56,8 @@ def test_elo_equals_a_loop(request, spark, data):
 def test_strengths_solve_their_equations(request, spark, data):
     data_dir = request.getfixturevalue(data)
     games = rows_of(run_statement("league_games", data_dir), "season", "home_team", "away_team", "winner")
-    wins = [(season, *(teams if winner == "home" else teams[::-1])) for season, *teams, winner in games if winner != "tie"]
+    wins = [(season, home, away) for season, home, away, winner in games if winner == "home"]
+    wins += [(season, away, home) for season, home, away, winner in games if winner == "away"]
     assert_strengths_solve_their_equations(rows_of(queries.team_strength(spark, data_dir)), wins)
 
 
@@ -75,7 +77,8 @@ def test_a_league_too_large_for_one_task_gets_the_same_ratings(spark, rate):
 @pytest.mark.parametrize("data", DATA)
 def test_markov_values_are_the_mean_of_runs_plus_the_next_value(request, spark, data):
     data_dir = request.getfixturevalue(data)
-    columns = ["game_id", "inning", "is_home_team", "record_id", "runs_on_play", "season", "outs_before", "bases_before"]
+    columns = ["game_id", "inning", "is_home_team", "record_id", "runs_on_play"]
+    columns += ["season", "outs_before", "bases_before"]
     plays = rows_of(run_statement("states_in_whole_half_innings", data_dir), *columns)
     rows = rows_of(queries.markov_run_expectancy(spark, data_dir))
     value, worth = {row[:3]: row[4] for row in rows}, defaultdict(list)

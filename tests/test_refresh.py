@@ -121,7 +121,8 @@ def test_a_staged_log_that_another_process_wrote_is_reused_but_not_removed(spark
     with pytest.raises(ValueError, match="game_events has 1 row"):
         Refresh(warehouse, plays_only, audit=reject).from_lines(lines_of(spark, GAME))
     monkeypatch.setattr(storage, "_own_folders", set())
-    assert Refresh(warehouse, plays_only, resume=True).from_lines(lines_of(spark, [])).tables["game_events"].count() == 1
+    resumed = Refresh(warehouse, plays_only, resume=True).from_lines(lines_of(spark, []))
+    assert resumed.tables["game_events"].count() == 1
     assert list(tmp_path.glob("_staging*")) and "no longer needed" in caplog.text
 
 

@@ -45,15 +45,16 @@ def records(steps, inning=1, home=0):
     return [step if " " not in step else "play,{},{},{},00,X,{}".format(inning, home, *step.split()) for step in steps]
 
 
-def opening(game_id):
+def log_of_games(spark, games):
     lineup = [f"start,{name},N,0,{order},{order + 1}" for order, name in enumerate("abcde", start=1)]
-    return [f"id,{game_id}", "start,first,F,1,0,1", "start,guest,G,0,0,1", *lineup]
+    opening = ["start,first,F,1,0,1", "start,guest,G,0,0,1", *lineup]
+    return log_of(spark, "\n".join(line for name, lines in games.items() for line in [f"id,{name}", *opening, *lines]))
 
 
 @pytest.mark.parametrize("segment_bits", ["14", "2"])
 def test_runs_are_charged_as_the_scoring_rules_say(spark, segment_bits):
     spark.conf.set(SEGMENT_BITS_SETTING, segment_bits)
-    log = log_of(spark, "\n".join(line for name, (steps, _) in CASES.items() for line in opening(name) + records(steps)))
+    log = log_of_games(spark, {name: records(steps) for name, (steps, _) in CASES.items()})
     runs = rows_of(charge_runs_to_pitchers(log), "game_id", "runner_id", "charged_pitcher_id", "basis", "is_earned")
     assert {name: [run[1:4] for run in runs if run[0] == name] for name in CASES} == {
         name: expected for name, (_, expected) in CASES.items()
@@ -129,7 +130,8 @@ FIELDING = {
 
 def test_putouts_assists_and_errors_follow_the_notation(spark):
     plays = spark.createDataFrame([(description,) for description in FIELDING], "play_description string")
-    credited = with_fielding(with_moves(with_outcomes(plays))).select("play_description", "putouts", "assists", "errors")
+    credited = with_fielding(with_moves(with_outcomes(plays)))
+    credited = credited.select("play_description", "putouts", "assists", "errors")
     assert {description: tuple(map("".join, rest)) for description, *rest in credited.collect()} == FIELDING
 
 
@@ -145,7 +147,7 @@ def test_decisions_go_to_the_pitchers_of_record(spark):
         "blown": [*lead, *outs(1, 8), *records(["a W", RELIEF, "b HR.1-H"], 9), *records(["h K"] * 3, 9, 1)],
         "tied": [*lead, *records(["a HR"], 2)],
     }
-    lines = official_box_scores(log_of(spark, "\n".join(line for name in games for line in opening(name) + games[name])))
+    lines = official_box_scores(log_of_games(spark, games))
     decisions = rows_of(lines.where("decision IS NOT NULL"), "game_id", "decision", "player_id")
     assert {name: {kind: player for game, kind, player in decisions if game == name} for name in games} == {
         "saved": {"W": "first", "L": "guest", "S": "second"},
@@ -175,7 +177,8 @@ def test_box_scores_add_up_to_the_plays(request, spark, data):
     assert set(Counter(row for row in rows_of(lines, "game_id", "decision") if row[1]).values()) <= {1}
 
     columns = ["game_id", "inning", "is_home_team", "hit_bases", "batter_id", "pitcher_id"]
-    hits = [play for play in rows_of(run_statement("pitched_plays", data_dir), *columns) if None not in play[:3] and play[3]]
+    plays = rows_of(run_statement("pitched_plays", data_dir), *columns)
+    hits = [play for play in plays if None not in play[:3] and play[3]]
     for figure, player in (("hits", 4), ("hits_allowed", 5)):
         credited = Counter()
         for game, name, amount in rows_of(lines, "game_id", "player_id", figure):

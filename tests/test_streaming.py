@@ -71,6 +71,16 @@ def test_a_late_id_line_takes_its_plays_from_the_game_before(spark, tmp_path):
     assert rows_of(board.table.read(), "game_id", "away_score") == [("SECOND", 1)]
 
 
+def test_a_batch_reads_back_only_the_batches_that_hold_its_games(spark, tmp_path):
+    records, home_run = FeedRecords(Warehouse(spark, str(tmp_path))), "play,1,0,p1,00,X,HR"
+    batches = [{0: "id,OLD", 1: home_run}, {501: home_run}, {500: "id,NEW", 502: home_run}]
+    for batch_id, lines in enumerate(batches):
+        records.store(batch(spark, lines), batch_id)
+    recent = records.records_of(spark.sql("SELECT 1L AS feed_id, 'NEW' AS game_id"), as_of=2)
+    assert rows_of(recent, "seq") == [(501,), (502,)]
+    assert not any("-full" in file for file in recent.inputFiles())
+
+
 def test_gaps_open_split_and_close(spark, tmp_path):
     gaps = FeedGaps(Warehouse(spark, str(tmp_path)))
     steps = [([62, 63, 64, 70], [(0, 61), (65, 69)]), ([67, *range(62)], [(65, 66), (68, 69)]), (range(60, 72), [])]
