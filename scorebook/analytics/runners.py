@@ -51,24 +51,23 @@ def situations(log: DataFrame, games: OrderedGroups) -> DataFrame:
     and both sides' pitchers.
     """
     records = games.gather(placeable(typed_records(log, ["play", *ROSTER_TAGS, "radj", "presadj"])))
-    replaced = latest(F.expr("if(batting_order IS NULL, NULL, player_id)"))
-    records = games.refine("is_home_team", "batting_order").running(records, replaced_id=replaced)
+    own_slot = latest(F.col("batting_order"), inclusive=True)
+    records = games.refine("player_id").running(records, batting_order=own_slot)
     lead = sum_before(F.expr("if(is_home_team, runs, -runs)"))
     records = with_outcomes(games.checkpoint_if_split(records.drop("pitches")))
     records = with_pitchers(records, games, home_lead=lead, **half_inning_of_next_play())
 
-    is_swap = f"fielding_position = {PINCH_RUNNER}"
-    rows = records.where(f"is_play OR setting IN ('1', '2', '3') OR {is_swap}").selectExpr(
+    rows = records.where(f"is_play OR setting IN ('1', '2', '3') OR fielding_position = {PINCH_RUNNER}").selectExpr(
         *_PLAY,
         "event_type",
         "player_id",
+        "batting_order",
         "setting",
         "play_description",
         "home_lead",
         *OUTCOME_COLUMNS,
         "pitcher_id",
         "own_pitcher_id",
-        f"if({is_swap}, struct(record_id, replaced_id, player_id), NULL) AS swap",
     )
     rows = games.refine(*HALF_INNING).running(
         with_base_moves(games.checkpoint_if_split(rows)),
@@ -87,55 +86,55 @@ def scored_runs(rows: DataFrame, games: OrderedGroups) -> DataFrame:
         scored_ahead = _count_ahead(runner, "to_{0} = 'H'")
         return f"'{runner}', to_{runner}, runner_{runner}, {charge}, {scored_ahead}"
 
-    def marked(marks: str) -> str:
-        each = (rf"WHEN '{runner}' THEN play_description RLIKE r'{runner}-H[^;]*\((?:{marks})\)'" for runner in RUNNERS)
-        return f"CASE from_base {' '.join(each)} END"
-
     candidates = f"stack(4, {', '.join(map(candidate, RUNNERS))}) AS (from_base, destination, runner, charge, ahead)"
-    after_swaps = """aggregate(reverse(swaps), runner.player_id, (held, swap) ->
-        if(swap.replaced_id = held AND swap.record_id > runner.record_id, swap.player_id, held))"""
-    batted_in = f"""{marked("RBI")} OR NOT {marked("NR|NORBI")} AND NOT contains(play_description, '/GDP') AND (
+    runners = _trace(rows, games).selectExpr(*_PLAY, *_RUN_CONTEXT, "event_type", candidates)
+    marks = "substring_index(split_part(play_description, concat(from_base, '-H'), 2), ';', 1) AS marks"
+    batted_in = """contains(marks, '(RBI)') OR NOT (marks RLIKE 'NR|NORBI' OR contains(play_description, '/GDP')) AND (
         outcome NOT IN ('no_play', 'running', 'unknown', 'strikeout', 'error')
         OR outcome = 'error' AND from_base = '3' AND outs_before < 2)"""
-    return (
-        _trace(rows, games)
-        .selectExpr(*_PLAY, *_RUN_CONTEXT, "swaps", candidates)
-        .where("destination = 'H'")
-        .selectExpr(
-            *_PLAY,
-            "from_base",
-            f"if(swaps IS NULL, runner.player_id, {after_swaps}) AS runner_id",
-            "runner.record_id AS reached_record_id",
-            "player_id AS batter_id",
-            "pitcher_id",
-            "charge.pitcher_id AS charged_pitcher_id",
-            """CASE WHEN charge.is_adjusted THEN 'adjustment' WHEN charge.pitcher_id <=> pitcher_id THEN 'own'
-                ELSE 'inherited' END AS basis""",
-            f"NOT (runner.is_placed <=> true OR {marked('UR')}) AS is_earned",
-            f"{batted_in} AS is_batted_in",
-            "if(is_home_team, home_lead, -home_lead) + ahead = 0 AS takes_lead",
-            "own_pitcher_id",
-        )
+    runs = _runs_with_scorers(runners, games).selectExpr("*", marks)
+    return runs.selectExpr(
+        *_PLAY,
+        "from_base",
+        "runner_id",
+        "runner.record_id AS reached_record_id",
+        "player_id AS batter_id",
+        "pitcher_id",
+        "charge.pitcher_id AS charged_pitcher_id",
+        """CASE WHEN charge.is_adjusted THEN 'adjustment' WHEN charge.pitcher_id <=> pitcher_id THEN 'own'
+            ELSE 'inherited' END AS basis""",
+        "NOT (runner.is_placed <=> true OR contains(marks, '(UR)')) AS is_earned",
+        f"{batted_in} AS is_batted_in",
+        "if(is_home_team, home_lead, -home_lead) + ahead = 0 AS takes_lead",
+        "own_pitcher_id",
     )
 
 
 def _trace(rows: DataFrame, games: OrderedGroups) -> DataFrame:
-    """Add ``runner_1`` to ``runner_3``, the charges ``queued_1`` to ``queued_3``, and the pinch runners' ``swaps``.
+    """Add who stands on the bases, ``runner_1`` to ``runner_3``, and the charges ``queued_1`` to ``queued_3``.
 
     Only rows that change something on the bases before a run can matter; that is about one in five.
     """
-    changes = "coalesce(nullif(to_B, 'X'), to_1, to_2, to_3, setting) IS NOT NULL OR swap IS NOT NULL"
-    state = ["event_type", "setting", "swap", "runners_on", *base_occupancy()]
-    rows = rows.where(f"runs_to_end > 0 AND ({changes})").select(*_PLAY, *_RUN_CONTEXT, *_MOVES, *state)
-    rows = _with_queue_places(rows).withColumn("swaps", F.expr("slice(array(swap), 1, 0)"))
-    # Each pass also reaches one pinch runner further back, so that the latest three are known.
-    swaps = latest(F.expr("if(swap IS NULL, NULL, array_prepend(coalesce(swaps, array()), swap))"))
+    changes = "coalesce(nullif(to_B, 'X'), to_1, to_2, to_3) IS NOT NULL OR event_type != 'play'"
+    state = ["event_type", "setting", "batting_order", "runners_on", *base_occupancy()]
+    rows = rows.where("runs_to_end > 0").where(changes).select(*_PLAY, *_RUN_CONTEXT, *_MOVES, *state)
+    rows = _with_queue_places(rows)
     for base, place in zip(BASES, (3, 2, 1)):
         folds = {f"runner_{base}": latest(_arrival(base)), f"queued_{place}": latest(_new_charge(place))}
-        rows = games.refine(*HALF_INNING).running(games.checkpoint_if_split(rows), **folds, swaps=swaps)
+        rows = games.refine(*HALF_INNING).running(games.checkpoint_if_split(rows), **folds)
     return rows
 
 
+def _runs_with_scorers(runners: DataFrame, games: OrderedGroups) -> DataFrame:
+    """Keep the runners who scored. ``runner_id`` is the pinch runner, if one took over their place in the order."""
+    is_pinch_runner = f"event_type = 'sub' AND from_base = '{BATTER}'"
+    rows = runners.where(f"destination = 'H' OR {is_pinch_runner}").selectExpr("*", "runner.batting_order")
+    substitute = latest(F.expr(f"if({is_pinch_runner}, runner, NULL)"))
+    rows = games.refine(*HALF_INNING, "batting_order").running(games.checkpoint_if_split(rows), substitute=substitute)
+    scorer = "if(substitute.record_id > runner.record_id, substitute, runner).player_id AS runner_id"
+    return rows.where("destination = 'H'").selectExpr("*", scorer)
+
+
 def _with_queue_places(rows: DataFrame) -> DataFrame:
     """Add the place in the old queue whose charge each runner carries on, 0 for a new one, and the new ``queue``."""
     by_batter = "outcome IN ('field_out', 'fielders_choice')"
@@ -152,7 +151,7 @@ def _with_queue_places(rows: DataFrame) -> DataFrame:
     return (
         rows.selectExpr(
             "*",
-            "struct(player_id, record_id, event_type = 'radj' AS is_placed) AS runner_B",
+            "struct(player_id, record_id, batting_order, event_type = 'radj' AS is_placed) AS runner_B",
             "struct(pitcher_id, false AS is_adjusted) AS own_charge",
         )
         .selectExpr("*", *map(place, RUNNERS))
@@ -164,7 +163,7 @@ def _arrival(base: str) -> Column:
     """Return the runner who comes to a base on this row. One who goes backward cannot be followed."""
     behind = " ".join(f"WHEN to_{runner} = '{base}' THEN runner_{runner}" for runner in RUNNERS[: int(base)])
     went_back = _count_ahead(base, f"to_{{0}} <=> '{base}'")
-    nobody = "named_struct('player_id', NULL, 'record_id', NULL, 'is_placed', false)"
+    nobody = "named_struct('player_id', NULL, 'record_id', NULL, 'batting_order', NULL, 'is_placed', false)"
     return F.expr(f"CASE {behind} WHEN {went_back} > 0 THEN {nobody} END")
 
 

@@ -16,6 +16,7 @@ the same result; the measurement only decides which is cheaper.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cache
 from typing import Literal, Self
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
@@ -179,26 +180,30 @@ def _run(
 
 
 def _run_windows(rows: DataFrame, keys: Sequence[str], position: str, folds: Mapping[str, Fold]) -> DataFrame:
-    sides = {(fold.backward, fold.inclusive) for fold in folds.values()}
-    windows = {side: _window(keys, position, *side) for side in sides}
-    return rows.withColumns(
-        {name: _over(fold, name, windows[fold.backward, fold.inclusive]) for name, fold in folds.items()}
-    )
-
-
-def _window(keys: Sequence[str], position: str, backward: bool, inclusive: bool) -> WindowSpec:
-    # Seed rows have no position and must come first either way. Looking ahead reverses the order,
-    # because Spark recomputes a frame that is unbounded at its end for every row.
-    order = F.desc_nulls_first(position) if backward else F.asc_nulls_first(position)
-    return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-
-
-def _over(fold: Fold, name: str, window: WindowSpec) -> Column:
-    if fold.combine == "sum":
-        return F.coalesce(F.sum(name).over(window), F.lit(0))
-    if fold.combine == "max":
-        return F.max(name).over(window)
-    return F.last(name, ignorenulls=True).over(window)
+    # Seed rows have no position and come first either way. Frames never start at the current row,
+    # because Spark would recompute such a frame for every row.
+    @cache
+    def frame(end: int, backward: bool = False) -> WindowSpec:
+        order = F.desc_nulls_first(position) if backward else F.asc_nulls_first(position)
+        return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, end)
+
+    def running_value(name: str, fold: Fold) -> Column:
+        end = 0 if fold.inclusive else -1
+        if fold.combine == "nearest":
+            return F.last(name, ignorenulls=True).over(frame(end, fold.backward))
+        if fold.combine == "max":
+            return F.max(name).over(frame(end, fold.backward))
+        if not fold.backward:
+            return _sum_over(F.col(name), frame(end))
+        # What lies ahead is the total less what lies behind, which saves sorting the other way.
+        behind = _sum_over(F.when(F.col(position).isNotNull(), F.col(name)), frame(-1 if fold.inclusive else 0))
+        return _sum_over(F.col(name), frame(Window.unboundedFollowing)) - behind
+
+    return rows.withColumns({name: running_value(name, fold) for name, fold in folds.items()})
+
+
+def _sum_over(value: Column, window: WindowSpec) -> Column:
+    return F.coalesce(F.sum(value).over(window), F.lit(0))
 
 
 def _summary(fold: Fold, value: Column, position: Column) -> Column:

@@ -1,13 +1,32 @@
 import os
+import sys
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
 
-pytest.register_assert_rewrite("tests.support")
-
-# Thousands of tiny jobs gain nothing from the JVM's optimising compiler, which would only compete with them.
-QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Djdk.lang.Process.launchMechanism=VFORK"
+from tests.odd_tables import write_odd_tables
+from tests.support import write_tables
+
+# The suite runs thousands of tiny jobs, whose time goes into compiling, forking and describing plans.
+JVM_OPTIONS = [
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    "-Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else "",
+]
+SETTINGS = {
+    "spark.driver.memory": "6g",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "10000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
 
 
 @pytest.fixture(scope="session")
@@ -15,16 +34,9 @@ def application(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     session = (
         SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "UTC")
+        .config(map=SETTINGS)
         .config("spark.sql.warehouse.dir", str(scratch / "catalog"))
-        .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", f"{QUICK_START} -Dderby.stream.error.file={scratch / 'derby.log'}")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.artifact.isolation.enabled", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "10000")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.extraJavaOptions", " ".join([*JVM_OPTIONS, f"-Dderby.system.home={scratch}"]))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -47,15 +59,11 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
-    from tests.odd_tables import write_odd_tables
-
     return write_odd_tables(tmp_path_factory.mktemp("odd"))
 
 
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
-    from tests.support import write_tables
-
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 

@@ -160,7 +160,7 @@ def test_decisions_go_to_the_pitchers_of_record(spark):
 
 def test_runs_are_batted_in_unless_a_misplay_or_double_play_brought_them_home(spark):
     steps = ["a T9", "b 8/SF.3-H", "a T9", "c WP.3-H", "a T9", "a W", "d 64(1)3/GDP.3-H", "a D7", "e E5.2-H(UR)"]
-    lines = official_box_scores(log_of(spark, "\n".join(opening("G") + records(steps))))
+    lines = official_box_scores(log_of_games(spark, {"G": records(steps)}))
     figures = {row[0]: row[1:] for row in rows_of(lines, "player_id", "runs", "runs_batted_in", "earned_runs")}
     assert {name: line for name, line in figures.items() if any(line)} == {
         "a": (4, 0, 0),

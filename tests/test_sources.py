@@ -89,8 +89,15 @@ def test_archive_members_become_rows_and_unsafe_ones_are_refused(spark):
 
 
 STORED = zip_of(("good", b"fine"), ("bad", b"payload"), compression=zipfile.ZIP_STORED)
+BROKEN = {
+    "empty": b"",
+    "error page": b"<html>busy</html>",
+    "cut off": STORED[:-9],
+    "cut off after an inner archive": zip_of(("inner.zip", STORED), compression=zipfile.ZIP_STORED)[:-40],
+    "damaged member": STORED.replace(b"payload", b"paYload"),
+}
 
 
-@pytest.mark.parametrize("content", [b"", b"<html>busy</html>", STORED[:-9], STORED.replace(b"payload", b"paYload")])
-def test_a_broken_archive_gives_one_unreadable_row(spark, content):
-    assert expanded(spark, content) == [(None, "unreadable", None)]
+@pytest.mark.parametrize("fault", BROKEN)
+def test_a_broken_archive_gives_one_unreadable_row(spark, fault):
+    assert expanded(spark, BROKEN[fault]) == [(None, "unreadable", None)]
