@@ -11,12 +11,12 @@ from scorebook.analytics.batting import PLAY_CREDITS
 from scorebook.analytics.records import per_game, typed_records
 from scorebook.analytics.runners import scored_runs, situations
 from scorebook.analytics.states import placeable
-from scorebook.functions.notation import with_fielding, with_moves, with_outcomes
+from scorebook.functions.notation import with_fielding
 from scorebook.layout import ROSTER_TAGS
 from scorebook.operators.joins import lookup
 from scorebook.operators.ordered import OrderedGroups, latest
 from scorebook.plans.tables import game_rosters
-from scorebook.storage import checkpoint
+from scorebook.storage import checkpoint, scratch_table
 
 BATTING = ("plate_appearances", "at_bats", "hits", "doubles", "triples", "home_runs", "walks", "strikeouts")
 SCORING = ("runs", "runs_batted_in")
@@ -41,7 +41,7 @@ _LINE = ["game_id", "is_home_team", "player_id"]
 
 def official_box_scores(log: DataFrame) -> DataFrame:
     """Give everyone who took part in a game a line, with ``decision`` W, L or S for its pitchers of record."""
-    records = checkpoint(per_game(situations)(log))
+    records = scratch_table(per_game(situations)(log))
     plays, runs = records.where("event_type = 'play'"), checkpoint(per_game(scored_runs)(records))
     credits = _roster_credits(log)
     for more in (_batting_credits(plays), _pitching_credits(plays), _fielding_credits(log), _run_credits(runs)):
@@ -87,8 +87,7 @@ def _pitching_credits(plays: DataFrame) -> DataFrame:
 @per_game
 def _fielding_credits(log: DataFrame, games: OrderedGroups) -> DataFrame:
     """Give a play one row per position that took part in it, and look up who last entered at that position."""
-    records = games.gather(placeable(typed_records(log, ["play", *ROSTER_TAGS])))
-    records = with_fielding(with_moves(with_outcomes(records)))
+    records = with_fielding(games.gather(placeable(typed_records(log, ["play", *ROSTER_TAGS]))))
     involved = "array_distinct(concat(putouts, assists, errors))"
     rows = records.selectExpr("*", f"explode(if(is_play, {involved}, array(string(fielding_position)))) AS position")
     rows = rows.selectExpr(

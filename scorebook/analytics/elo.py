@@ -15,7 +15,7 @@ from scorebook.analytics.teams import team_games
 from scorebook.operators.joins import lookup
 from scorebook.sinks.warehouse import write_parquet
 from scorebook.sources.tables import read_parquet
-from scorebook.storage import checkpoint, new_folder
+from scorebook.storage import checkpoint, scratch_folder
 
 START_RATING = 1500.0
 POINTS_AT_STAKE = 20
@@ -58,7 +58,7 @@ def _replay_in_tasks(meetings: DataFrame) -> DataFrame:
 
 def _replay_date_by_date(meetings: DataFrame) -> DataFrame:
     spark = meetings.sparkSession
-    folder = new_folder(spark, "elo")
+    folder = scratch_folder(spark)
     schedule = write_parquet(meetings.hint("rebalance", "game_date"), f"{folder}/schedule", partition_by="game_date")
     ratings = checkpoint(meetings.select("team", F.lit(START_RATING).alias("rating")).distinct())
     surprise = F.expr(f"points - games / (1 + pow(10, (opposing - rating) / {TENFOLD_GAP}))")

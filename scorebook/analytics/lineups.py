@@ -75,7 +75,7 @@ def lineup_stints(log: DataFrame, games: OrderedGroups) -> DataFrame:
     entries = records.where("is_home_team IS NOT NULL AND batting_order IS NOT NULL").select(*stint, "plays_left")
     places = games.refine("is_home_team", "batting_order")
     successor = upcoming(F.struct("record_id", "player_id", "plays_left"))
-    return places.running(games.checkpoint_if_split(entries), successor=successor).selectExpr(
+    return places.running(games.store_if_split(entries), successor=successor).selectExpr(
         *stint,
         "successor.record_id AS end_record_id",
         "successor.player_id AS next_player_id",
@@ -140,5 +140,5 @@ def _turns_with_logged_hands(log: DataFrame, games: OrderedGroups) -> DataFrame:
         "if(event_type = 'padj', setting, NULL) AS padj",
     )
     for tag, player in (("badj", "batter_id"), ("padj", "pitcher_id")):
-        rows = games.refine("turn", player).running(games.checkpoint_if_split(rows), **{tag: latest(F.col(tag))})
+        rows = games.refine("turn", player).running(games.store_if_split(rows), **{tag: latest(F.col(tag))})
     return rows.where("is_play")

@@ -47,14 +47,14 @@ def charge_runs_to_pitchers(log: DataFrame, games: OrderedGroups) -> DataFrame:
 def situations(log: DataFrame, games: OrderedGroups) -> DataFrame:
     """Return the decoded plays, runner adjustments and pinch runners, each with the state of the game before it.
 
-    That is the half-inning, ``outs_before``, ``on_1`` to ``on_3``, ``runners_on``, ``home_lead``
-    and both sides' pitchers.
+    That is the half-inning, ``outs_before``, ``on_1`` to ``on_3``, ``runners_on``, ``home_lead``,
+    both sides' pitchers and the player's ``batting_order``.
     """
     records = games.gather(placeable(typed_records(log, ["play", *ROSTER_TAGS, "radj", "presadj"])))
     own_slot = latest(F.col("batting_order"), inclusive=True)
     records = games.refine("player_id").running(records, batting_order=own_slot)
     lead = sum_before(F.expr("if(is_home_team, runs, -runs)"))
-    records = with_outcomes(games.checkpoint_if_split(records.drop("pitches")))
+    records = with_outcomes(games.store_if_split(records.drop("pitches")))
     records = with_pitchers(records, games, home_lead=lead, **half_inning_of_next_play())
 
     rows = records.where(f"is_play OR setting IN ('1', '2', '3') OR fielding_position = {PINCH_RUNNER}").selectExpr(
@@ -70,7 +70,7 @@ def situations(log: DataFrame, games: OrderedGroups) -> DataFrame:
         "own_pitcher_id",
     )
     rows = games.refine(*HALF_INNING).running(
-        with_base_moves(games.checkpoint_if_split(rows)),
+        with_base_moves(games.store_if_split(rows)),
         **base_occupancy(),
         outs_before=sum_before(F.col("outs_on_play")),
         runs_to_end=sum_after(F.col("runs"), inclusive=True),
@@ -121,7 +121,7 @@ def _trace(rows: DataFrame, games: OrderedGroups) -> DataFrame:
     rows = _with_queue_places(rows)
     for base, place in zip(BASES, (3, 2, 1)):
         folds = {f"runner_{base}": latest(_arrival(base)), f"queued_{place}": latest(_new_charge(place))}
-        rows = games.refine(*HALF_INNING).running(games.checkpoint_if_split(rows), **folds)
+        rows = games.refine(*HALF_INNING).running(games.store_if_split(rows), **folds)
     return rows
 
 
@@ -130,13 +130,17 @@ def _runs_with_scorers(runners: DataFrame, games: OrderedGroups) -> DataFrame:
     is_pinch_runner = f"event_type = 'sub' AND from_base = '{BATTER}'"
     rows = runners.where(f"destination = 'H' OR {is_pinch_runner}").selectExpr("*", "runner.batting_order")
     substitute = latest(F.expr(f"if({is_pinch_runner}, runner, NULL)"))
-    rows = games.refine(*HALF_INNING, "batting_order").running(games.checkpoint_if_split(rows), substitute=substitute)
+    rows = games.refine(*HALF_INNING, "batting_order").running(games.store_if_split(rows), substitute=substitute)
     scorer = "if(substitute.record_id > runner.record_id, substitute, runner).player_id AS runner_id"
     return rows.where("destination = 'H'").selectExpr("*", scorer)
 
 
 def _with_queue_places(rows: DataFrame) -> DataFrame:
-    """Add the place in the old queue whose charge each runner carries on, 0 for a new one, and the new ``queue``."""
+    """Add the place in the old queue whose charge each runner carries on, 0 for a new one, and the new ``queue``.
+
+    The queue lists those places for the runners left on base, lead runner first: after a single
+    that scores the first of two runners it is ``"20"``.
+    """
     by_batter = "outcome IN ('field_out', 'fielders_choice')"
 
     def place(runner: str) -> str:

@@ -52,7 +52,7 @@ def replayed_plays(log: DataFrame, games: OrderedGroups) -> DataFrame:
     moves = moves.drop("setting", "play_description", "outcome", "is_at_bat", "hit_bases")
     outs, runs = F.col("outs_on_play"), F.col("runs")
     replayed = games.refine(*HALF_INNING).running(
-        games.checkpoint_if_split(moves),
+        games.store_if_split(moves),
         **base_occupancy(),
         outs_before=sum_before(outs),
         outs_to_end=sum_after(outs, inclusive=True),
@@ -124,7 +124,7 @@ def _transitions(log: DataFrame, games: OrderedGroups) -> DataFrame:
     plays = _in_whole_half_innings(replayed_plays(log, games)).selectExpr(
         "record_id", "game_id", *HALF_INNING, "outs_before * 8 + bases_before AS state", "runs_on_play"
     )
-    return games.refine(*HALF_INNING).running(games.checkpoint_if_split(plays), next_state=upcoming(F.col("state")))
+    return games.refine(*HALF_INNING).running(games.store_if_split(plays), next_state=upcoming(F.col("state")))
 
 
 def _in_whole_half_innings(plays: DataFrame) -> DataFrame:

@@ -82,16 +82,16 @@ def with_moves(plays: DataFrame) -> DataFrame:
 
 
 def with_fielding(plays: DataFrame) -> DataFrame:
-    """Add the position numbers credited with ``putouts``, ``assists`` and ``errors``, to plays that have their moves.
+    """Add the position numbers credited with ``putouts``, ``assists`` and ``errors``.
 
     The notation lists the fielders who handled the ball: the last has the putout and those before
     an assist each. ``99`` stands for a play that nobody recorded, and credits no one.
     """
     # All sequences of fielders are brought into one text, with a * after every putout.
     on_the_event = r"""CASE
-        WHEN outcome = 'field_out' AND NOT startswith(play_description, '99') THEN regexp_replace(
+        WHEN play_description RLIKE r'\A(?!99)\d' THEN regexp_replace(
             regexp_extract(play_description, r'\A(?:[0-9E]|\([B123]\))*+', 0), r'\(.\)|(?<=\d)\z', '*')
-        WHEN outcome = 'strikeout' AND to_B = 'X' AND NOT contains(play_description, 'BX') THEN concat(
+        WHEN startswith(play_description, 'K') AND NOT play_description RLIKE '[.;]B[-X]' THEN concat(
             coalesce(nullif(regexp_extract(play_description, r'\AK(\d+)'), ''), '2'), '*')
         END"""
     on_the_bases = r"regexp_extract_all(play_description, r'(?:CS|PO|X)[123H]\((\d+(?:E\d)?)[)/]')"

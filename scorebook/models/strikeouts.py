@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from scorebook.analytics.lineups import pitched_plays
 from scorebook.operators.joins import lookup
 from scorebook.plans.seasons import with_calendar
-from scorebook.storage import checkpoint
+from scorebook.storage import checkpoint, scratch_table
 
 ROLES = ("batter_id", "pitcher_id")
 
@@ -23,7 +23,7 @@ MIN_PRIOR, MAX_PRIOR = 10, 2000
 def matchup_strikeout_model(log: DataFrame) -> DataFrame:
     """Learn from all seasons but the latest, and predict every plate appearance of the latest."""
     turns = with_calendar(pitched_plays(log).where("is_plate_appearance"), log, "season").where("season IS NOT NULL")
-    turns = checkpoint(turns.selectExpr("record_id", *ROLES, "outcome = 'strikeout' AS struck_out", "season"))
+    turns = scratch_table(turns.selectExpr("record_id", *ROLES, "outcome = 'strikeout' AS struck_out", "season"))
     latest_season = turns.agg(F.max("season")).first()[0]
     records = checkpoint(
         turns.where(F.col("season") < latest_season)

@@ -10,7 +10,7 @@ from scorebook.models.linear import fit_logistic
 from scorebook.operators.joins import lookup
 from scorebook.operators.ordered import OrderedGroups, sum_before
 from scorebook.plans.seasons import game_calendar
-from scorebook.storage import checkpoint
+from scorebook.storage import scratch_table
 
 STATE = ("inning", "is_home_team", "outs_before", "bases_before", "home_lead")
 
@@ -36,7 +36,7 @@ def win_probability_model(log: DataFrame) -> DataFrame:
     """
     decided = game_scores(log).where("winner != 'tie'").join(game_calendar(log).where("season IS NOT NULL"), "game_id")
     results = decided.selectExpr("game_id", "season", "winner = 'home' AS home_won")
-    plays = checkpoint(lookup(_game_states(log), results, "game_id", "inner"))
+    plays = scratch_table(lookup(_game_states(log), results, "game_id", "inner"))
     latest_season = plays.agg(F.max("season")).first()[0]
 
     # States after a third out come from doubled records and would only add noise.
@@ -56,4 +56,4 @@ def win_probability_model(log: DataFrame) -> DataFrame:
 def _game_states(log: DataFrame, games: OrderedGroups) -> DataFrame:
     plays = replayed_plays(log, games).select("record_id", "game_id", *STATE[:-1], "runs_on_play")
     swing = F.expr("if(is_home_team, runs_on_play, -runs_on_play)")
-    return games.running(games.checkpoint_if_split(plays), home_lead=sum_before(swing)).drop("runs_on_play")
+    return games.running(games.store_if_split(plays), home_lead=sum_before(swing)).drop("runs_on_play")

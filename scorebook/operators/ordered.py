@@ -22,7 +22,7 @@ from typing import Literal, Self
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from scorebook.storage import checkpoint
+from scorebook.storage import scratch_table
 
 SEGMENT_BITS_SETTING = "spark.scorebook.segmentBits"
 DEFAULT_SEGMENT_BITS = 14
@@ -113,9 +113,9 @@ class OrderedGroups:
         inputs = rows.withColumns({name: fold.value for name, fold in folds.items()})
         return _run(inputs, self.keys, self.position, folds, self.splits)
 
-    def checkpoint_if_split(self, rows: DataFrame) -> DataFrame:
+    def store_if_split(self, rows: DataFrame) -> DataFrame:
         """Call between two runs: a split run reads its input twice, which must not repeat the run before."""
-        return checkpoint(rows) if self.splits else rows
+        return scratch_table(rows) if self.splits else rows
 
 
 def over_groups(

@@ -102,7 +102,7 @@ def write_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 
 def materialize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute the plays table once into shared storage, for any number of readers."""
-    return storage.checkpoint(tables.game_events(read_staged_log(spark, data_dir)))
+    return storage.scratch_table(tables.game_events(read_staged_log(spark, data_dir)))
 
 
 def filter_tag(spark: SparkSession, data_dir: str, tag: str = "play") -> DataFrame:

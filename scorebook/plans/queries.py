@@ -116,7 +116,8 @@ def check_orphans(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def explore_log_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the records, games and orphans in the extracted lines, and the rows that each table would get."""
-    with materialize(staging.label_lines(read_table(spark, data_dir, "log_lines"))) as records:
+    labelled = staging.label_lines(read_table(spark, data_dir, "log_lines"))
+    with materialize(staging.for_table_builders(labelled)) as records:
         log = records.where("game_id IS NOT NULL")
         counts = {
             "records": count_rows(records),

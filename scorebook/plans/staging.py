@@ -92,6 +92,11 @@ def stage_pieces(
     return Staging(records.select(*file_key, "record_no", *FIELDS, "game_id", record_id), orphans)
 
 
+def for_table_builders(records: DataFrame) -> DataFrame:
+    """Lay out a log that is stored only to build tables from: sorted by tag, each scan skips the other tags' pages."""
+    return records.select("record_id", "game_id", *FIELDS).sortWithinPartitions("event_type", "record_id")
+
+
 def require_no_orphans(orphans: DataFrame) -> None:
     """Raise :class:`OrphanError`, naming the file and line of the first orphan, if there is any."""
     place = [name for name in orphans.columns if name not in ("line", "reason")]

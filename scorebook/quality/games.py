@@ -60,7 +60,7 @@ def batters_not_in_lineup(log: DataFrame, games: OrderedGroups) -> DataFrame:
     )
     held_until = max_before(F.expr(f"if(is_play, NULL, coalesce(next_entry, {_END_OF_LOG}))"))
     records = games.refine("is_home_team", "player_id").running(
-        games.checkpoint_if_split(records), held_until=held_until
+        games.store_if_split(records), held_until=held_until
     )
     strays = records.where("is_play AND player_id IS NOT NULL AND (held_until IS NULL OR held_until < record_id)")
     reason = "if(held_until IS NULL, 'never_entered', 'replaced') AS reason"

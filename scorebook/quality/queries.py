@@ -7,7 +7,7 @@ from scorebook.plans.staging import Staging, stage_lines, write_staged_log
 from scorebook.quality import duplicates, games, losses
 from scorebook.sinks.warehouse import Warehouse
 from scorebook.sources.tables import read_staged_log, read_table
-from scorebook.storage import checkpoint
+from scorebook.storage import scratch_table
 
 
 def file_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def pitch_count_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_game_blocks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stage each game of the extracted lines once, quarantine its later blocks, and report all of them."""
     warehouse, staging = Warehouse.at(spark, output_dir), stage_lines(read_table(spark, data_dir, "log_lines"))
-    kept, later_blocks, report = duplicates.dedupe_game_blocks(checkpoint(staging.records))
+    kept, later_blocks, report = duplicates.dedupe_game_blocks(scratch_table(staging.records))
     writes = [
         lambda: write_staged_log(Staging(kept, staging.orphans), warehouse),
         lambda: warehouse.write("quarantine_repeated_blocks", later_blocks),

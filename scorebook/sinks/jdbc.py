@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from scorebook.operators.columns import maps_as_text
+from scorebook.storage import is_local
 
 BATCH_ROWS = 1000
 URL_SETTING = "spark.scorebook.jdbc.url"
@@ -33,7 +34,7 @@ class Database:
         """
         if url := spark.conf.get(URL_SETTING, None):
             return cls(url)
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise RuntimeError(f"set {URL_SETTING} to a database that all executors can reach")
         return cls(f"jdbc:derby:memory:scorebook{uuid.uuid4().hex};create=true")
 

@@ -19,34 +19,53 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session that has no such setting falls back to a temporary folder.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    current = context.getCheckpointDir()
+    if configured and not (current or "").startswith(qualified(spark, configured)):
+        context.setCheckpointDir(configured)
+    elif current is None:
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="scorebook-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="scorebook-"))
     return context.getCheckpointDir()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Tell whether all tasks run inside the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into shared storage and cut its lineage."""
+    """Compute ``frame`` once into shared storage and cut its lineage. Best for aggregates and the steps of a loop."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
 
-@contextmanager
-def materialize(frame: DataFrame) -> Iterator[DataFrame]:
-    """Hold ``frame`` as a Parquet copy for the length of a ``with`` block, then release the copy.
+def scratch_table(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once into Parquet that lasts until the application ends.
 
-    All readers inside the block see the same rows, and read only the columns they use.
+    This starts more slowly than a checkpoint, but takes a fraction of the space and lets each
+    reader skip the columns it does not use, so it suits frames that grow with the log.
     """
-    spark = frame.sparkSession
-    folder = new_folder(spark, "materialized")
+    return _stored(frame, scratch_folder(frame.sparkSession))
+
+
+@contextmanager
+def materialize(frame: DataFrame) -> Iterator[DataFrame]:
+    """Hold ``frame`` as a :func:`scratch_table` for the length of a ``with`` block, then release it."""
+    folder = scratch_folder(frame.sparkSession)
     try:
-        frame.write.parquet(f"{folder}/rows")
-        yield spark.read.schema(frame.schema).parquet(f"{folder}/rows")
+        yield _stored(frame, folder)
     finally:
-        remove_own_folder(spark, folder)
+        remove_own_folder(frame.sparkSession, folder)
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a folder in shared storage that is removed when the application ends."""
+    folder = new_folder(spark, "scratch")
+    filesystem, location = _locate(spark, folder)
+    filesystem.deleteOnExit(location)
+    return folder
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -100,6 +119,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def _stored(frame: DataFrame, folder: str) -> DataFrame:
+    frame.write.parquet(f"{folder}/rows")
+    return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -94,7 +94,7 @@ class FeedGaps:
         feeds = OrderedGroups.measure(ranges, ["feed_id"], "first_seq")
         ranges = feeds.running(ranges, reached=max_before(F.col("last_seq"))).fillna(-1, ["reached"])
         opens = F.expr("if(first_seq - 1 > reached OR first_seq = 0, struct(first_seq, reached), NULL)")
-        ranges = feeds.running(feeds.checkpoint_if_split(ranges), opening=latest(opens, inclusive=True))
+        ranges = feeds.running(feeds.store_if_split(ranges), opening=latest(opens, inclusive=True))
         merged = checkpoint(ranges.groupBy("feed_id", "opening").agg(F.max("last_seq").alias("last_seq")))
         merged = merged.select("feed_id", "opening.*", "last_seq")
         gaps = merged.where("first_seq > 0").selectExpr(

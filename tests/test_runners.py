@@ -8,7 +8,7 @@ import pytest
 from scorebook.analytics import queries
 from scorebook.analytics.box_scores import official_box_scores
 from scorebook.analytics.runners import charge_runs_to_pitchers
-from scorebook.functions.notation import with_fielding, with_moves, with_outcomes
+from scorebook.functions.notation import with_fielding
 from scorebook.operators.ordered import SEGMENT_BITS_SETTING
 from tests.support import log_of, rows_of, run_statement
 
@@ -130,8 +130,7 @@ FIELDING = {
 
 def test_putouts_assists_and_errors_follow_the_notation(spark):
     plays = spark.createDataFrame([(description,) for description in FIELDING], "play_description string")
-    credited = with_fielding(with_moves(with_outcomes(plays)))
-    credited = credited.select("play_description", "putouts", "assists", "errors")
+    credited = with_fielding(plays).select("play_description", "putouts", "assists", "errors")
     assert {description: tuple(map("".join, rest)) for description, *rest in credited.collect()} == FIELDING
 
 
