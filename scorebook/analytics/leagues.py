@@ -10,7 +10,8 @@ from scorebook.operators.graph import connected_components
 from scorebook.operators.joins import lookup
 from scorebook.storage import checkpoint
 
-MAX_ROWS_PER_TASK = 500_000
+# This many rows take a few hundred megabytes in pandas.
+MAX_ROWS_PER_TASK = 2_000_000
 
 
 class Leagues(NamedTuple):

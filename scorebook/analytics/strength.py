@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from scorebook.analytics.leagues import MAX_ROWS_PER_TASK, split_into_leagues
 from scorebook.analytics.teams import team_games
-from scorebook.storage import checkpoint
+from scorebook.storage import scratch_table
 
 # A club is settled when its wins and expected wins differ by less than this share of the imaginary
 # club's pull on it, which bounds the relative error of its strength, plus the noise of summing its games.
@@ -65,9 +65,9 @@ def _solve_in_tasks(meetings: DataFrame) -> DataFrame:
 
 def _solve_across_tasks(meetings: DataFrame) -> DataFrame:
     clubs = meetings.select("season", "team").distinct()
-    clubs = checkpoint(clubs.selectExpr("*", "0D AS skill", "0D AS step", "0D AS last_surplus"))
+    clubs = scratch_table(clubs.selectExpr("*", "0D AS skill", "0D AS step", "0D AS last_surplus"))
     for _ in range(MAX_ITERATIONS):
-        fitted = checkpoint(_with_surplus(clubs, meetings))
+        fitted = scratch_table(_with_surplus(clubs, meetings))
         unsettled, response, moved = fitted.selectExpr(
             f"count_if(abs(surplus) > {TOLERANCE} * pull + {NOISE_PER_GAME} * games)",
             "sum(step * (last_surplus - surplus))",

@@ -1,4 +1,4 @@
-"""Connected components and hop counts. Every step is checkpointed, so a lost executor costs one step."""
+"""Connected components and hop counts. Every step is stored, so a lost executor costs one step."""
 
 from collections.abc import Iterator
 from itertools import batched, count
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from scorebook.operators.joins import lookup
 from scorebook.operators.rows import union_all
-from scorebook.storage import checkpoint
+from scorebook.storage import checkpoint, scratch_table
 
 # A task contracts this many Arrow batches of edges at a time, which bounds its memory.
 _BATCHES_PER_CONTRACTION = 200
@@ -29,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         stars = checkpoint(_local_stars(edges.toDF("node", "other"), step))
         parents.append(stars.groupBy("node").agg(F.min("other").alias("component")))
         shared = lookup(stars, parents[-1], "node", "inner").where("other != component")
-        edges = checkpoint(shared.select("other", "component").distinct())
+        edges = scratch_table(shared.select("other", "component").distinct())
         if edges.isEmpty():
             break
     labels = parents.pop()

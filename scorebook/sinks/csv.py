@@ -5,7 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from scorebook.operators.columns import maps_as_text
-from scorebook.sinks.warehouse import Warehouse
+from scorebook.sinks.warehouse import checked_table_name
+from scorebook.storage import require_replaceable
 
 # RFC 4180 quoting, with the spaces around a value kept.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false", "lineSep": "\n"}
@@ -16,6 +17,7 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
 
     Maps are written as JSON text. Nulls and empty strings both come back as null.
     """
+    require_replaceable(rows.sparkSession, path)
     flat = maps_as_text(rows)
     flat.write.options(**_DIALECT).csv(path, mode="overwrite")
     return rows.sparkSession.read.options(**_DIALECT).csv(path, flat.schema, multiLine=True)
@@ -29,4 +31,4 @@ class CsvFolder:
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return its stored rows."""
-        return write_csv(rows, Warehouse(rows.sparkSession, self.folder).path(name))
+        return write_csv(rows, f"{self.folder}/{checked_table_name(name)}")

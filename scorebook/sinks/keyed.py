@@ -70,11 +70,12 @@ class KeyedTable:
             return rows
         return rows.unionByName(scan(full).join(changes.select(*self._keys), self._keys, "left_anti"))
 
-    def publish(self) -> DataFrame | None:
+    def publish(self) -> DataFrame:
         """Point the session's view of the table's name at the latest version, and return its rows."""
         rows = self.read()
-        if rows is not None:
-            rows.createOrReplaceTempView(self._name)
+        if rows is None:
+            raise FileNotFoundError(f"nothing has been written to {self._folder} yet")
+        rows.createOrReplaceTempView(self._name)
         return rows
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -85,16 +86,18 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, version: int | None = None, cleared: DataFrame | None = None) -> None:
         """Replace the stored rows of every key found in ``rows`` or in ``cleared``.
 
-        A stream passes its batch id as ``version``; a version that is already stored is skipped,
-        which makes a replayed batch harmless.
+        A stream passes its batch id as ``version``; writing the latest version again does
+        nothing, which makes a replayed batch harmless.
         """
         versions = self._live_versions()
         if not versions:
             self._commit(rows, _Version(version or 0, is_full=True))
             return
         number = versions[-1].number + 1 if version is None else version
-        if number <= versions[-1].number:
+        if number == versions[-1].number:
             return
+        if number < versions[-1].number:
+            raise ValueError(f"{self._folder} is already past version {number}; did its stream lose its progress?")
         changes = rows.withColumn("_is_row", F.lit(True))
         if cleared is not None:
             changes = changes.unionByName(cleared.select(*self._keys), allowMissingColumns=True)

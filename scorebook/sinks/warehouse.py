@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from scorebook.operators.columns import quote_name
 from scorebook.sources.tables import read_parquet
-from scorebook.storage import new_folder, qualified
+from scorebook.storage import new_folder, qualified, require_replaceable
 
 
 def checked_table_name(name: str) -> str:
@@ -21,6 +21,7 @@ def checked_table_name(name: str) -> str:
 
 def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Replace the Parquet table at ``path`` and return a frame that reads it."""
+    require_replaceable(rows.sparkSession, path)
     rows.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=partition_by)
     return read_parquet(rows.sparkSession, path, rows.schema)
 

@@ -36,7 +36,11 @@ def is_local(spark: SparkSession) -> bool:
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into shared storage and cut its lineage. Best for aggregates and the steps of a loop."""
+    """Compute ``frame`` once into shared storage and cut its lineage.
+
+    The result keeps the size that Spark had estimated for ``frame``. A join multiplies estimates,
+    so a loop of joins must use :func:`scratch_table`, or planning drowns in ever longer numbers.
+    """
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
@@ -44,8 +48,8 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 def scratch_table(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into Parquet that lasts until the application ends.
 
-    This starts more slowly than a checkpoint, but takes a fraction of the space and lets each
-    reader skip the columns it does not use, so it suits frames that grow with the log.
+    This starts more slowly than a checkpoint, but takes a fraction of the space, has a true
+    size and lets each reader skip the columns it does not use, so it suits frames as large as the log.
     """
     return _stored(frame, scratch_folder(frame.sparkSession))
 
@@ -93,6 +97,15 @@ def remove_own_folder(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds something other than a table, so that a mistyped output folder costs no data."""
+    filesystem, location = _locate(spark, path)
+    if filesystem.exists(location) and len(filesystem.listStatus(location)):
+        _, table_files = _locate(spark, f"{path}/{{_SUCCESS,_temporary,part-*,*=*}}")
+        if not filesystem.globStatus(table_files):
+            raise FileExistsError(f"{path} is not a table that Spark wrote, and is left as it is")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Return the sorted names directly inside a folder; none if it does not exist."""
     filesystem, location = _locate(spark, folder)

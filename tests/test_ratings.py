@@ -69,7 +69,7 @@ def test_strengths_settle_for_unbeaten_clubs_chains_and_lopsided_schedules(spark
 
 @pytest.mark.parametrize("rate", [team_elo, team_strength])
 def test_a_league_too_large_for_one_task_gets_the_same_ratings(spark, rate):
-    pairs = ["AB", "AB", "BC", "CA", "AC", "XY"]
+    pairs = ["AB", "AB", "AB", "BC", "CA", "AC", "CD", "BD", "XY"]
     log = log_of_wins(spark, [(2019, *pair) for pair in pairs])
     assert_same_rows(rows_of(rate(log, max_rows_per_task=2)), rows_of(rate(log)), tolerance=1e-8)
 

@@ -65,6 +65,15 @@ def test_a_table_name_cannot_lead_outside_its_own_folder(spark, tmp_path, name):
         Warehouse(spark, str(tmp_path)).path(name)
 
 
+def test_a_folder_that_is_no_table_is_never_overwritten(spark, tmp_path):
+    (tmp_path / "events").mkdir()
+    (tmp_path / "events" / "2019.EVN").write_text("id,G")
+    for sink in (Warehouse(spark, str(tmp_path)), CsvFolder(str(tmp_path))):
+        with pytest.raises(FileExistsError):
+            sink.publish("events", spark.range(1))
+    assert (tmp_path / "events" / "2019.EVN").exists()
+
+
 def test_materialized_rows_are_fixed_and_then_released(spark):
     with storage.materialize(spark.range(9).select(F.expr("uuid()").alias("key"))) as fixed:
         assert fixed.intersect(fixed).count() == 9
@@ -89,6 +98,8 @@ def test_a_keyed_table_replaces_groups_skips_replays_and_hides_unfinished_writes
     table.upsert(pairs(spark, (1, "a"), (2, "a"), (3, "b"), (4, "c")), 0)
     table.upsert(pairs(spark, (5, "a")), 1, cleared=pairs(spark, (0, "b")))
     table.upsert(pairs(spark, (6, "replayed")), 1)
+    with pytest.raises(ValueError, match="already past"):
+        table.upsert(pairs(spark, (6, "restarted from scratch")), 0)
     with pytest.raises(Exception, match="disk full"):
         table.upsert(pairs(spark, (7, "c")).where(F.raise_error("disk full").isNull()), 2)
     assert rows_of(table.read()) == [(4, "c"), (5, "a")]
