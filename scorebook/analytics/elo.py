@@ -63,9 +63,9 @@ def _replay_date_by_date(meetings: DataFrame) -> DataFrame:
     ratings = checkpoint(meetings.select("team", F.lit(START_RATING).alias("rating")).distinct())
     surprise = F.expr(f"points - games / (1 + pow(10, (opposing - rating) / {TENFOLD_GAP}))")
     for (date,) in sorted(meetings.select("game_date").distinct().collect()):
-        today = lookup(schedule.where(F.col("game_date") == date), ratings.toDF("opponent", "opposing"), "opponent")
+        today = lookup(schedule.where(F.col("game_date") == date), ratings, "team")
         moved = (
-            lookup(today, ratings, "team")
+            lookup(today, ratings.toDF("opponent", "opposing"), "opponent")
             .groupBy("team", "game_date", F.col("rating").alias("rating_before"))
             .agg(F.sum("games").alias("games"), (POINTS_AT_STAKE * F.sum(surprise)).alias("change"))
             .selectExpr("* EXCEPT (change)", "rating_before + change AS rating_after")

@@ -14,8 +14,8 @@ from scorebook.analytics.records import per_game, typed_records
 from scorebook.functions.notation import with_outcomes
 from scorebook.layout import ROSTER_TAGS
 from scorebook.operators.joins import lookup
-from scorebook.operators.ordered import Fold, OrderedGroups, latest, sum_after, sum_before, upcoming
-from scorebook.plans.tables import game_info
+from scorebook.operators.ordered import Fold, OrderedGroups, group_min, latest, sum_after, sum_before, upcoming
+from scorebook.plans.tables import is_umpire_change
 
 # The column for each fielding position, by its number in the rosters.
 FIELDERS = {
@@ -54,11 +54,36 @@ def pitched_plays(log: DataFrame, games: OrderedGroups) -> DataFrame:
     return with_outcomes(with_pitchers(records, games).where("is_play")).withColumnRenamed("player_id", "batter_id")
 
 
-def umpired_plays(log: DataFrame, positions: Mapping[int, str]) -> DataFrame:
-    """Return every play with its ``plate_umpire_id`` and, in the columns named, the fielders at ``positions``."""
-    first_umpires = game_info(log.where("col2 = 'umphome'"), keys=["umphome"])
-    plays = lookup(_plays_after_changes(log, positions), first_umpires, "game_id")
-    return plays.withColumn("plate_umpire_id", F.coalesce("new_plate_umpire", "umphome"))
+@per_game
+def umpired_plays(log: DataFrame, games: OrderedGroups, positions: Mapping[int, str]) -> DataFrame:
+    """Return every play with its ``plate_umpire_id`` and, in the columns named, the fielders at ``positions``.
+
+    Each side's time in the field is followed on its own. A record that names the plate umpire
+    concerns them all, and is copied to each.
+    """
+    replacement = F.expr(r"nullif(regexp_extract(col2, r'\A[^,]*,[^,]*,umphome,([^,]*)'), '')")
+    is_listed = F.expr("event_type = 'info' AND col2 = 'umphome' AND col3 IS NOT NULL")
+    umpires = {
+        "new_umpire": F.when(is_umpire_change(), replacement),
+        "listed_umpire": F.when(is_listed, F.struct("record_id", "col3")),
+    }
+    tags = ["play", *(ROSTER_TAGS if positions else ())]
+    records = log.where(F.col("event_type").isin(tags) | is_listed | is_umpire_change()).withColumns(umpires)
+    sides = "if(new_umpire IS NULL AND listed_umpire IS NULL, array(own_side), array(true, false, NULL))"
+    records = typed_records(records, keep=umpires).selectExpr("*", "is_home_team != is_play AS own_side")
+    fielders = {
+        name: latest(F.expr(f"if(fielding_position = {position} AND side = own_side, struct(player_id), NULL)"))
+        for position, name in positions.items()
+    }
+    records = games.refine("side").running(
+        games.gather(records.selectExpr("*", f"explode({sides}) AS side")),
+        **fielders,
+        new_umpire=latest(F.col("new_umpire")),
+        listed_umpire=group_min(F.col("listed_umpire")),
+    )
+    named = {name: F.col(f"{name}.player_id") for name in fielders}
+    plays = records.where("is_play AND side <=> own_side")
+    return plays.withColumns({**named, "plate_umpire_id": F.coalesce("new_umpire", "listed_umpire.col3")})
 
 
 def plays_with_defense(log: DataFrame) -> DataFrame:
@@ -105,24 +130,6 @@ def plate_appearance_hands(log: DataFrame, players: DataFrame) -> DataFrame:
     )
 
 
-@per_game
-def _plays_after_changes(log: DataFrame, games: OrderedGroups, positions: Mapping[int, str]) -> DataFrame:
-    """Follow each side's time in the field on its own. An umpire change concerns them all, and is copied to each."""
-    records = typed_records(log, ["play", *(ROSTER_TAGS if positions else ())], umpire_changes=True)
-    records = records.selectExpr("*", "is_home_team != is_play AS own_side").selectExpr(
-        "*", "explode(if(new_plate_umpire IS NULL, array(own_side), array(true, false, NULL))) AS side"
-    )
-    fielders = {
-        name: latest(F.expr(f"if(fielding_position = {position} AND side = own_side, struct(player_id), NULL)"))
-        for position, name in positions.items()
-    }
-    records = games.refine("side").running(
-        games.gather(records), **fielders, new_plate_umpire=latest(F.col("new_plate_umpire"))
-    )
-    plays = records.where("is_play AND side <=> own_side")
-    return plays.withColumns({name: F.col(f"{name}.player_id") for name in fielders})
-
-
 @per_game
 def _turns_with_logged_hands(log: DataFrame, games: OrderedGroups) -> DataFrame:
     """Return the plate appearances with the hands that ``badj`` and ``padj`` records set for them."""

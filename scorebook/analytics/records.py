@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from scorebook.functions.casts import to_boolean, to_integer
 from scorebook.layout import ADJUSTMENT_KINDS, ROSTER_TAGS
+from scorebook.operators.columns import filter_tags
 from scorebook.operators.ordered import OrderedGroups, over_groups
-from scorebook.plans.tables import is_umpire_change
 
 
 def per_game[**P](
@@ -29,17 +29,15 @@ def per_game[**P](
     return apply
 
 
-def typed_records(log: DataFrame, tags: Iterable[str] | None = None, umpire_changes: bool = False) -> DataFrame:
+def typed_records(log: DataFrame, tags: Iterable[str] | None = None, keep: Iterable[str] = ()) -> DataFrame:
     """Give all records, or those of some tags, the columns of their tables; null where one does not apply.
 
-    ``setting`` is an adjustment's hand or base, and ``new_plate_umpire`` is filled where an umpire
-    change names one. With ``umpire_changes``, those records are included whatever their tag.
+    ``setting`` is an adjustment's hand or base. ``keep`` names further columns of the log to carry along.
     """
     tag = F.col("event_type")
     is_play, is_entry = tag.eqNullSafe("play"), tag.isin(*ROSTER_TAGS)
     if tags is not None:
-        log = log.where(tag.isin(*tags) | is_umpire_change() if umpire_changes else tag.isin(*tags))
-    plate_umpire = F.expr(r"nullif(regexp_extract(col2, r'\A[^,]*,[^,]*,umphome,([^,]*)'), '')")
+        log = filter_tags(log, tags)
     return log.select(
         "record_id",
         "game_id",
@@ -53,5 +51,5 @@ def typed_records(log: DataFrame, tags: Iterable[str] | None = None, umpire_chan
         F.when(is_entry, to_integer(F.col("col5"), "smallint")).alias("batting_order"),
         F.when(is_entry, to_integer(F.col("col6"), "smallint")).alias("fielding_position"),
         F.when(tag.isin(*ADJUSTMENT_KINDS), F.col("col3")).alias("setting"),
-        F.when(is_umpire_change(), plate_umpire).alias("new_plate_umpire"),
+        *keep,
     )

@@ -13,7 +13,8 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
 
     Adaptive execution splits a hot key's partition over several tasks, but only if both sides
     come straight out of a shuffle. A table that was just aggregated by the key does not, and
-    would pin the hot key to one task; rebalancing it first restores the split.
+    would pin the hot key to one task; rebalancing it first restores the split. Grouping the
+    result by the same key pins it too, so aggregate before the lookup instead.
     """
     return rows.join(table.hint("rebalance"), on if isinstance(on, str) else list(on), how)
 

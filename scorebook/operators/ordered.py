@@ -39,9 +39,9 @@ _MAX_GROUPS_APART = 200
 
 @dataclass(frozen=True)
 class Fold:
-    """How the values on one side of a row combine into a running value. Null values are skipped."""
+    """How the values around a row combine into a running value. Null values are skipped."""
 
-    combine: Literal["nearest", "sum", "max"]
+    combine: Literal["nearest", "sum", "max", "group_min"]
     value: Column
     backward: bool
     inclusive: bool
@@ -72,6 +72,11 @@ def max_before(value: Column, inclusive: bool = False) -> Fold:
     return Fold("max", value, backward=False, inclusive=inclusive)
 
 
+def group_min(value: Column) -> Fold:
+    """The least value in the whole group, before or after the row."""
+    return Fold("group_min", value, backward=False, inclusive=True)
+
+
 def segment_bits(spark: SparkSession) -> int:
     """Return n such that a segment spans 2**n positions."""
     bits = int(spark.conf.get(SEGMENT_BITS_SETTING, str(DEFAULT_SEGMENT_BITS)))
@@ -193,6 +198,8 @@ def _run_windows(rows: DataFrame, keys: Sequence[str], position: str, folds: Map
             return F.last(name, ignorenulls=True).over(frame(end, fold.backward))
         if fold.combine == "max":
             return F.max(name).over(frame(end, fold.backward))
+        if fold.combine == "group_min":
+            return F.min(name).over(frame(Window.unboundedFollowing))
         if not fold.backward:
             return _sum_over(F.col(name), frame(end))
         # What lies ahead is the total less what lies behind, which saves sorting the other way.
@@ -207,9 +214,7 @@ def _sum_over(value: Column, window: WindowSpec) -> Column:
 
 
 def _summary(fold: Fold, value: Column, position: Column) -> Column:
-    if fold.combine == "sum":
-        return F.sum(value)
-    if fold.combine == "max":
-        return F.max(value)
+    if fold.combine != "nearest":
+        return {"sum": F.sum, "max": F.max, "group_min": F.min}[fold.combine](value)
     outermost = F.min_by if fold.backward else F.max_by
     return outermost(value, F.when(value.isNotNull(), position))

@@ -19,6 +19,8 @@ _BANDS_PER_AGGREGATE = 8
 
 # A task pairs at most about this many members of a group with as many others.
 _TILE = 256
+_OWN_TILE = "pmod(xxhash64(id), tiles)"
+_EVERY_TILE = "explode(sequence(0, tiles - 1))"
 
 
 class SetIndex:
@@ -36,17 +38,23 @@ class SetIndex:
         hashed = elements.toDF("id", "element").select("id", F.xxhash64("element").alias("element"))
         self._elements = checkpoint(hashed.distinct())
         content = "struct(count(*) AS size, bit_xor(element) AS low, bit_xor(xxhash64(element)) AS high) AS content"
-        sets = checkpoint(self._elements.groupBy("id").agg(F.expr(content)))
+        sets = self._elements.groupBy("id").agg(F.expr(content))
         groups = sets.groupBy("content").agg(F.min("id").alias("leader"), F.count("*").alias("copies"))
         self._sets = checkpoint(lookup(sets, groups, "content").select("id", "leader", "copies", "content.size"))
 
+        buckets = checkpoint(self._min_hash_buckets())
+        crowds = buckets.groupBy("bucket").count().where("count > 1")
+        crowds = crowds.selectExpr("bucket", f"ceil(count / {_TILE}) AS tiles")
+        self._buckets = checkpoint(lookup(buckets, crowds, "bucket", "inner"))
+
     def similar_pairs(self) -> DataFrame:
         """Return ``id_a`` < ``id_b`` and their true ``similarity``. No pair of equal sets is missed.
 
         The result itself grows with the square of a set's copies; :meth:`clusters` does not.
         """
+        similar = self._verified(_bucket_mates(self._buckets, self._buckets).where("a.id < b.id"))
         copied = self._sets.where("id = leader AND copies > 1").selectExpr("id AS a", "id AS b", "1D AS similarity")
-        pairs = self._similar_leaders().union(copied).selectExpr("*", "a = b AS are_copies")
+        pairs = similar.union(copied).selectExpr("*", "a = b AS are_copies")
         for side in ("a", "b"):
             pairs = self._to_members(pairs, side)
         return pairs.where("a < b OR NOT are_copies").selectExpr(
@@ -54,58 +62,75 @@ class SetIndex:
         )
 
     def clusters(self) -> DataFrame:
-        """Return each ``id`` that has a similar set, the ``first_id`` linked to it by any chain, and their number."""
+        """Return each ``id`` that has a similar set, the ``first_id`` linked to it by any chain, and their number.
+
+        Each set is first compared with one anchor per bucket, which links a crowd of near copies
+        in linear work. Only sets that end up outside their bucket's main cluster meet all its members.
+        """
+        anchors = self._buckets.groupBy("bucket").agg(F.min(F.struct("id", "size")).alias("a"))
+        spokes = lookup(self._buckets, anchors, "bucket").selectExpr("a", "struct(id, size) AS b").where("a != b")
         copies = self._sets.where("id != leader").select("id", "leader")
-        labels = connected_components(copies.union(self._similar_leaders().select("a", "b")))
+        labels = checkpoint(connected_components(copies.union(self._verified(spokes).select("a", "b"))))
+
+        placed = lookup(self._buckets, labels.toDF("id", "cluster"), "id")
+        placed = checkpoint(placed.withColumn("cluster", F.coalesce("cluster", "id")))
+        shares = placed.groupBy("bucket", "cluster").count()
+        main = shares.groupBy("bucket").agg(F.expr("max(struct(count, cluster)).cluster AS cluster"))
+        strays = checkpoint(lookup(placed, main, ["bucket", "cluster"], "left_anti"))
+        if not strays.isEmpty():
+            bridges = self._verified(_bucket_mates(strays, placed).where("a.cluster != b.cluster"))
+            labels = connected_components(labels.union(bridges.select("a", "b")))
         groups = labels.groupBy("component").agg(F.min("node").alias("first_id"), F.count("*").alias("size"))
         return lookup(labels, groups, "component").selectExpr("node AS id", "first_id", "size")
 
-    def _similar_leaders(self) -> DataFrame:
-        leaders = self._sets.where("id = leader").select("id", "size")
-        buckets = checkpoint(self._buckets(self._elements.join(leaders, "id")))
-        candidates = _pairs_in_buckets(buckets).where(
-            F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= self._threshold
+    def _min_hash_buckets(self) -> DataFrame:
+        """Put one set of each group of copies into one bucket per band."""
+
+        def band_key(band: int) -> str:
+            seeds = range(band * HASHES_PER_BAND, (band + 1) * HASHES_PER_BAND)
+            return "xxhash64(" + ", ".join(f"min(xxhash64(element, {seed}))" for seed in seeds) + ")"
+
+        bands = math.log(MISS_RATE) / math.log1p(-(self._threshold**HASHES_PER_BAND))
+        salts = math.ceil(bands / _BANDS_PER_AGGREGATE)
+        signatures = (
+            self._elements.selectExpr("*", f"explode(sequence(1, {salts})) AS salt")
+            .withColumn("element", F.xxhash64("salt", "element"))
+            .groupBy("id", "salt")
+            .agg(F.expr(f"array({', '.join(map(band_key, range(_BANDS_PER_AGGREGATE)))}) AS buckets"))
         )
-        offered = self._elements.toDF("a", "element").join(candidates.distinct(), "a")
-        shared = offered.join(self._elements.toDF("b", "element"), ["b", "element"], "left_semi")
+        leaders = signatures.join(self._sets.where("id = leader"), "id")
+        return leaders.select("id", "size", F.explode("buckets").alias("bucket"))
+
+    def _verified(self, candidates: DataFrame) -> DataFrame:
+        """Count the shared elements of sets ``a`` and ``b``, and keep the pairs that reach the threshold."""
+        possible = candidates.where(F.least("a.size", "b.size") / F.greatest("a.size", "b.size") >= self._threshold)
+        pairs = possible.selectExpr("a.id AS a", "b.id AS b", "a.size + b.size AS sizes").distinct()
+        offered = self._elements.toDF("a", "element").join(pairs, "a")
         return (
-            shared.groupBy("a", "b", "size_a", "size_b")
+            offered.join(self._elements.toDF("b", "element"), ["b", "element"], "left_semi")
+            .groupBy("a", "b", "sizes")
             .count()
-            .selectExpr("a", "b", "count / (size_a + size_b - count) AS similarity")
+            .selectExpr("a", "b", "count / (sizes - count) AS similarity")
             .where(F.col("similarity") >= self._threshold)
         )
 
-    def _buckets(self, elements: DataFrame) -> DataFrame:
-        bands = math.log(MISS_RATE) / math.log1p(-(self._threshold**HASHES_PER_BAND))
-        passes = math.ceil(bands / _BANDS_PER_AGGREGATE)
-        salted = elements.selectExpr("*", f"explode(sequence(1, {passes})) AS salt")
-        salted = salted.withColumn("element", F.xxhash64("salt", "element"))
-        band_keys = (
-            "xxhash64("
-            + ", ".join(f"min(xxhash64(element, {band * HASHES_PER_BAND + row}))" for row in range(HASHES_PER_BAND))
-            + ")"
-            for band in range(_BANDS_PER_AGGREGATE)
-        )
-        signatures = salted.groupBy("id", "size", "salt").agg(F.expr(f"array({', '.join(band_keys)}) AS buckets"))
-        return signatures.select("id", "size", F.explode("buckets").alias("bucket"))
-
     def _to_members(self, pairs: DataFrame, side: str) -> DataFrame:
         """Replace the leader on one side of each pair by each of its copies, tile by tile."""
-        groups = self._sets.where("id = leader").selectExpr(f"leader AS {side}", f"ceil(copies / {_TILE}) AS tiles")
-        members = self._sets.selectExpr(
-            f"leader AS {side}", f"pmod(xxhash64(id), ceil(copies / {_TILE})) AS tile", "id AS member"
-        )
-        tiled = pairs.join(groups, side).selectExpr("* EXCEPT (tiles)", "explode(sequence(0, tiles - 1)) AS tile")
-        joined = tiled.hint("rebalance").join(members, [side, "tile"])
-        return joined.drop(side, "tile").withColumnRenamed("member", side)
-
-
-def _pairs_in_buckets(buckets: DataFrame) -> DataFrame:
-    """Pair the sets that share a bucket. A crowded bucket is cut into tiles that go to different tasks."""
-    crowds = buckets.groupBy("bucket").count().where("count > 1")
-    tiled = lookup(buckets, crowds.selectExpr("bucket", f"ceil(count / {_TILE}) AS tiles"), "bucket", "inner")
-    own, every = "pmod(xxhash64(id), tiles)", "explode(sequence(0, tiles - 1))"
-    tiled = checkpoint(tiled)
-    left = tiled.selectExpr("bucket", "id AS a", "size AS size_a", f"{own} AS tile_a", f"{every} AS tile_b")
-    right = tiled.selectExpr("bucket", "id AS b", "size AS size_b", f"{every} AS tile_a", f"{own} AS tile_b")
-    return left.join(right, ["bucket", "tile_a", "tile_b"]).where("a < b").select("a", "b", "size_a", "size_b")
+        sets = self._sets.selectExpr("id", f"leader AS {side}", f"ceil(copies / {_TILE}) AS tiles")
+        members = sets.selectExpr(side, f"{_OWN_TILE} AS tile", "id")
+        tiled = pairs.join(sets.where(f"id = {side}").drop("id"), side)
+        tiled = tiled.selectExpr("* EXCEPT (tiles)", f"{_EVERY_TILE} AS tile")
+        return _multiplying_join(tiled, members, [side, "tile"]).drop(side, "tile").withColumnRenamed("id", side)
+
+
+def _bucket_mates(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Pair rows that share a bucket, as structs ``a`` and ``b``. A crowded bucket's tiles go to different tasks."""
+    rows = left.selectExpr("bucket", "struct(*) AS a", f"{_OWN_TILE} AS tile_a", f"{_EVERY_TILE} AS tile_b")
+    columns = right.selectExpr("bucket", "struct(*) AS b", f"{_EVERY_TILE} AS tile_a", f"{_OWN_TILE} AS tile_b")
+    return _multiplying_join(rows, columns, ["bucket", "tile_a", "tile_b"]).select("a", "b")
+
+
+def _multiplying_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Join in a fixed number of tasks. Adaptive execution would merge them, judging by their small input."""
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return left.repartition(tasks, *keys).join(right.hint("merge"), keys)

@@ -114,7 +114,7 @@ class Scoreboard:
         touched = changes.selectExpr("feed_id", "explode(array_compact(array(game_id, former_game_id))) AS game_id")
         touched = checkpoint(touched.distinct())
         records = self._records.records_of(broadcast_if_small(touched), as_of=batch_id)
-        self.table.upsert(score_games(records), batch_id, cleared=touched)
+        self.table.upsert(score_games(records.hint("rebalance")), batch_id, cleared=touched)
 
 
 def score_games(records: DataFrame) -> DataFrame:

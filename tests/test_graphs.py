@@ -57,6 +57,17 @@ def test_similar_sets_equal_brute_force_when_groups_span_several_tiles(spark, mo
     assert rows_of(index.clusters()) == [(name, "copy0", 19) for name in sorted(sets.keys() - {"under", "alone"})]
 
 
+def test_clusters_link_sets_that_do_not_resemble_their_buckets_anchor(spark, monkeypatch):
+    def one_bucket(index):
+        return index._sets.selectExpr("id", "size", "0L AS bucket")
+
+    monkeypatch.setattr(SetIndex, "_min_hash_buckets", one_bucket)
+    sets = {"anchor": range(10), "b": range(20, 30), "c": range(21, 31), "d": range(22, 32), "e": range(1, 10)}
+    rows = [(name, element) for name, elements in sets.items() for element in elements]
+    clusters = SetIndex(spark.createDataFrame(rows, "name string, element int"), 0.7).clusters()
+    assert rows_of(clusters) == [("anchor", "anchor", 2), *((name, "b", 3) for name in "bcd"), ("e", "anchor", 2)]
+
+
 def test_hardly_any_pair_right_at_the_threshold_is_missed(spark):
     elements = spark.range(4000).selectExpr("id div 10 AS pair", "id", "explode(array('a', 'b')) AS side")
     elements = elements.where("side = 'a' OR id % 10 < 7").selectExpr("concat(pair, side)", "id")

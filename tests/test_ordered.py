@@ -10,6 +10,7 @@ from scorebook.operators.numbering import with_offsets
 from scorebook.operators.ordered import (
     SEGMENT_BITS_SETTING,
     OrderedGroups,
+    group_min,
     latest,
     max_before,
     sum_after,
@@ -39,6 +40,7 @@ def by_loop(rows):
             sum(before),
             sum(after) + (own or 0),
             max(before, default=None),
+            ordered[0][0],
         )
 
 
@@ -53,6 +55,7 @@ def test_folds_equal_a_loop_however_groups_are_split(spark, splits):
         so_far=sum_before(value),
         from_here=sum_after(value, inclusive=True),
         peak=max_before(value),
+        first_filled=group_min(F.when(value.isNotNull(), F.col("place"))),
     )
     assert rows_of(result.drop("key", "value")) == sorted(by_loop(rows))
 

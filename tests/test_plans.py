@@ -41,6 +41,7 @@ def test_staging_uses_neither_python_nor_a_single_partition(spark, odd_dir, stag
         *((name, 0) for name in ("play_outcomes", "runner_moves", "pitch_events")),
         *((name, 1) for name in ("base_out_states", "lineup_stints", "play_comments", "charge_runs_to_pitchers")),
         *((name, 1) for name in ("game_timeline", "batters_not_in_lineup", "game_completeness", "game_scores")),
+        ("plays_with_defense", 1),
     ],
 )
 def test_the_log_is_scanned_once_and_shuffled_at_most_once(spark, odd_dir, name, expected):
