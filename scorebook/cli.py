@@ -25,7 +25,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
         return
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    result = options.action(SparkSession.builder.appName("scorebook").getOrCreate(), options)
+    builder = SparkSession.builder.appName("scorebook").config("spark.cleaner.referenceTracking.cleanCheckpoints", True)
+    result = options.action(builder.getOrCreate(), options)
     if options.save:
         result.write.parquet(options.save)
     else:

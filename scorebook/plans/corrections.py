@@ -4,6 +4,8 @@ A game is always taken whole from one delivery: of those that hold it, the one m
 then the one delivered last. The outcome thus does not depend on the order of arrival.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,21 +41,22 @@ class Corrections:
         self._winners = checkpoint(winners.select("game_id", "offered.delivery_id"))
         self._delivered_games = broadcast_if_small(self._winners.select("game_id"))
 
-    def merge(self, warehouse: Warehouse) -> DataFrame:
+    def merge(self, warehouse: Warehouse, in_place: bool = False) -> DataFrame:
         """Write the log, with the delivered games put in, as the next version of ``merged_log``, and return that.
 
         Other games keep their record ids. Delivered records get unused ids in log order, and carry
-        their delivery's ``modified_at`` and ``delivery_id``.
+        their delivery's ``modified_at`` and ``delivery_id``. If the log is that table's current
+        version, ``in_place`` writes only the delivered games instead of a whole copy.
         """
-        kept = self._log.join(self._delivered_games, "game_id", "left_anti").select(*self._log.columns)
-        delivered = stage_pieces(self._pieces_of(self._winners), _VERSION, first_id=self._first_free_id())
-        merged = kept.unionByName(delivered.records.drop("record_no"), allowMissingColumns=True)
-        table = KeyedTable(warehouse, MERGED_LOG, ["game_id"])
-        writes = [
-            lambda: table.overwrite(merged),
-            lambda: warehouse.write(ORPHAN_QUARANTINE, orphan_lines(self._pieces)),
-        ]
-        run_together(warehouse.spark, writes)
+        staging = stage_pieces(self._pieces_of(self._winners), _VERSION, first_id=self._first_free_id())
+        delivered, table = staging.records.drop("record_no"), KeyedTable(warehouse, MERGED_LOG, ["game_id"])
+        if in_place:
+            write_log = partial(table.upsert, self._log.limit(0).unionByName(delivered, allowMissingColumns=True))
+        else:
+            kept = self._log.join(self._delivered_games, "game_id", "left_anti").select(*self._log.columns)
+            write_log = partial(table.overwrite, kept.unionByName(delivered, allowMissingColumns=True))
+        write_orphans = partial(warehouse.write, ORPHAN_QUARANTINE, orphan_lines(self._pieces))
+        run_together(warehouse.spark, [write_log, write_orphans])
         return table.publish()
 
     def merge_report(self, merged: DataFrame) -> DataFrame:

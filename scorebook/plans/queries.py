@@ -133,7 +133,7 @@ def union_staged_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     logs = {
         "staged_records": read_staged_log(spark, data_dir),
         "log_lines": staging.stage_lines(read_table(spark, data_dir, "log_lines")).records,
-        "log_files": staging.stage_current_files(read_table(spark, data_dir, "log_files")).records,
+        "log_files": files.current_game_records(read_table(spark, data_dir, "log_files")),
     }
     return union_labelled({origin: log.select("game_id", *FIELDS) for origin, log in logs.items()}, "origin")
 

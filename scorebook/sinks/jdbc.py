@@ -64,7 +64,7 @@ class Database:
 
 
 def alphabetical_slices(name: str, initials: str = "DGKNQTW") -> list[str]:
-    """Return SQL conditions that divide a table's rows, each exactly once, by the initial of a text column."""
+    """Return standard SQL conditions that divide a table's rows, each exactly once, by the initial of a text column."""
     initial = f"""CAST(SUBSTR("{name}" || ' ', 1, 1) AS CHAR(1))"""
     middle = [f"{initial} >= '{low}' AND {initial} < '{high}'" for low, high in pairwise(initials)]
     return [f"""{initial} < '{initials[0]}' OR "{name}" IS NULL""", *middle, f"{initial} >= '{initials[-1]}'"]

@@ -2,8 +2,8 @@
 
 Each write goes to a new numbered folder and counts only once its marker file exists, so readers
 see a version whole or not at all. A write holds just the changed keys, and costs what changed;
-once the changes rival the table in size they are folded into a new full copy. Folders of older
-versions stay in place for readers that are still using them.
+once the changes are many, or rival the table in size, they are folded into a new full copy. Folders
+of older versions stay in place for readers that are still using them.
 """
 
 from collections.abc import Sequence
@@ -17,6 +17,7 @@ from scorebook.sinks.warehouse import Warehouse
 from scorebook.storage import list_names, stored_bytes, write_marker
 
 MIN_CHANGES_TO_FOLD = 8
+MAX_UNFOLDED_CHANGES = 256
 
 
 class _Version(NamedTuple):
@@ -101,16 +102,20 @@ class KeyedTable:
         changes = rows.withColumn("_is_row", F.lit(True))
         if cleared is not None:
             changes = changes.unionByName(cleared.select(*self._keys), allowMissingColumns=True)
-        self._commit(changes.withColumn("_version", F.lit(number).cast("long")), _Version(number, is_full=False))
+        changes = changes.withColumn("_version", F.lit(number).cast("long"))
+        self._commit(changes, _Version(number, is_full=False), f"after-{versions[0].number}")
         if self._is_worth_folding():
             self._commit(self.read(), _Version(number, is_full=True))
 
-    def _commit(self, rows: DataFrame, version: _Version) -> None:
+    def _commit(self, rows: DataFrame, version: _Version, group: str = "full") -> None:
+        """Markers of changes are grouped under their full copy, so that listings stay short in a long stream."""
         rows.write.parquet(self._path(version), mode="overwrite")
-        write_marker(self._spark, f"{self._folder}/_complete/{version.name}")
+        write_marker(self._spark, f"{self._folder}/_complete/{group}/{version.number}")
 
     def _is_worth_folding(self) -> bool:
         full, *later = self._live_versions()
+        if len(later) >= MAX_UNFOLDED_CHANGES:
+            return True
         if len(later) % MIN_CHANGES_TO_FOLD:
             return False
         changed_bytes = sum(stored_bytes(self._spark, self._path(version)) for version in later)
@@ -118,13 +123,15 @@ class KeyedTable:
 
     def _live_versions(self, as_of: int | None = None) -> list[_Version]:
         """Return the latest full copy, followed by the changes made since."""
-        live = []
-        for marker in list_names(self._spark, f"{self._folder}/_complete"):
-            number, kind = marker.split("-")
-            version = _Version(int(number), kind == "full")
-            if as_of is None or version.number <= as_of:
-                live = [version] if version.is_full else [*live, version]
-        return live
+
+        def complete(group: str) -> list[int]:
+            numbers = sorted(map(int, list_names(self._spark, f"{self._folder}/_complete/{group}")))
+            return [number for number in numbers if as_of is None or number <= as_of]
+
+        if (base := max(complete("full"), default=None)) is None:
+            return []
+        changes = (_Version(number, is_full=False) for number in complete(f"after-{base}"))
+        return [_Version(base, is_full=True), *changes]
 
     def _path(self, version: _Version) -> str:
         return f"{self._folder}/{version.name}"

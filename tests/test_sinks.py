@@ -82,6 +82,13 @@ def test_materialized_rows_are_fixed_and_then_released(spark):
     assert not file.parent.exists()
 
 
+def test_a_listing_gives_names_as_they_are(spark, tmp_path):
+    assert storage.list_names(spark, str(tmp_path)) == storage.list_names(spark, str(tmp_path / "missing")) == []
+    for name in ("b, c", "a%20z"):
+        (tmp_path / name).touch()
+    assert storage.list_names(spark, str(tmp_path)) == ["a%20z", "b, c"]
+
+
 def test_only_folders_made_by_this_process_are_removed(spark, tmp_path):
     with pytest.raises(FileExistsError):
         storage.make_own_folder(spark, str(tmp_path))

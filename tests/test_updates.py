@@ -53,11 +53,12 @@ def test_a_merge_replaces_games_whole_and_gives_new_records_unused_ids(spark, tm
     assert rows_of(spark.read.parquet(str(tmp_path / "quarantine_orphans")), "line") == [("com,orphan",)]
 
 
-@pytest.mark.parametrize("order", [(0, 1, 2, 0), (2, 1, 0)])
-def test_merging_one_delivery_at_a_time_gives_the_same_games_in_any_order(spark, tmp_path, order):
+@pytest.mark.parametrize(("order", "in_place"), [((0, 1, 2, 0), False), ((2, 1, 0), True)])
+def test_merging_one_delivery_at_a_time_gives_the_same_games_in_any_order(spark, tmp_path, order, in_place):
     log, warehouse, versions = log_of(spark, LOG), Warehouse(spark, str(tmp_path)), []
     for index in order:
-        log = Corrections(log, frame(spark, "log_files", [DELIVERIES[index]])).merge(warehouse)
+        corrections = Corrections(log, frame(spark, "log_files", [DELIVERIES[index]]))
+        log = corrections.merge(warehouse, in_place and bool(versions))
         versions.append((log, games_in(log)))
     assert games_in(log) == MERGED
     assert all(games_in(earlier) == games for earlier, games in versions)
