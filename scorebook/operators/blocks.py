@@ -30,9 +30,8 @@ def orphan_reason(block_key: Column) -> Column:
 
 def fill_block_key(rows: DataFrame, header: Column, name: str, place: Place = Place()) -> DataFrame:
     """Add ``name``: the key of the source's latest header at or before each row; null for orphans."""
-    sources = OrderedGroups.measure(rows, [place.source], place.position)
-    filled = sources.running(rows, **{name: latest(header, inclusive=True)})
-    return filled.withColumn(name, F.nullif(F.col(name), F.lit("")))
+    labelled = BlockIndex(rows, header, place, numbered=False).labelled().drop("record_id")
+    return labelled.withColumn("block_key", F.expr("nullif(block_key, '')")).withColumnRenamed("block_key", name)
 
 
 def assign_record_ids(rows: DataFrame, place: Place = Place()) -> DataFrame:
@@ -45,9 +44,10 @@ class BlockIndex:
 
     Building the index reads the rows once and keeps one row per segment of each source: the id
     of the segment's first record and the key that it inherits from the segments before it.
+    A caller that needs no ids can switch ``numbered`` off, which leaves them null.
     """
 
-    def __init__(self, rows: DataFrame, header: Column, place: Place = Place()):
+    def __init__(self, rows: DataFrame, header: Column, place: Place = Place(), numbered: bool = True):
         segment = F.shiftright(place.position, segment_bits(rows.sparkSession))
         self._position = place.position
         self._segment_key = [place.source, "_segment"]
@@ -63,7 +63,10 @@ class BlockIndex:
             F.expr("bool_or(_header = '') AS _has_empty_key"),
             F.expr("max_by(_header, if(_header IS NULL, NULL, _last)) AS _last_key"),
         )
-        segments = with_offsets(segments, self._segment_key, "_first_id", size="_rows")
+        if numbered:
+            segments = with_offsets(segments, self._segment_key, "_first_id", size="_rows")
+        else:
+            segments = checkpoint(segments.withColumn("_first_id", F.lit(None).cast("long")))
         sources = OrderedGroups.measure(segments, [place.source], "_segment")
         self._segments = checkpoint(sources.running(segments, _inherited=latest(F.col("_last_key"))))
 

@@ -108,7 +108,7 @@ def events_initial(
 
 def check_orphans(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
     """Quarantine the lines that belong to no game, or with ``strict`` fail on the first of them."""
-    orphans = staging.stage_lines(read_table(spark, data_dir, "log_lines")).orphans
+    orphans = staging.stage_lines(read_table(spark, data_dir, "log_lines"), numbered=False).orphans
     if strict:
         staging.require_no_orphans(orphans)
     return Warehouse.at(spark, output_dir).write(staging.ORPHAN_QUARANTINE, orphans)
@@ -132,7 +132,7 @@ def union_staged_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine the staged log with those of the extracted lines and the delivered files, keeping every record."""
     logs = {
         "staged_records": read_staged_log(spark, data_dir),
-        "log_lines": staging.stage_lines(read_table(spark, data_dir, "log_lines")).records,
+        "log_lines": staging.stage_lines(read_table(spark, data_dir, "log_lines"), numbered=False).records,
         "log_files": files.current_game_records(read_table(spark, data_dir, "log_files")),
     }
     return union_labelled({origin: log.select("game_id", *FIELDS) for origin, log in logs.items()}, "origin")

@@ -39,15 +39,18 @@ class Staging(NamedTuple):
     orphans: DataFrame
 
 
-def stage_lines(lines: DataFrame) -> Staging:
-    """Stage logs given as rows of ``source_file``, ``line_no`` and ``line``, in any order and of any size."""
-    index = _index(lines)
+def stage_lines(lines: DataFrame, numbered: bool = True) -> Staging:
+    """Stage logs given as rows of ``source_file``, ``line_no`` and ``line``, in any order and of any size.
+
+    Without ``numbered`` the record ids are left null, which saves ranking the files.
+    """
+    index = _index(lines, numbered)
     return Staging(_records(index).where("game_id IS NOT NULL"), index.orphans())
 
 
 def label_lines(lines: DataFrame) -> DataFrame:
     """Stage logs like :func:`stage_lines`, but keep the orphans among the records, with a null ``game_id``."""
-    return _records(_index(lines))
+    return _records(_index(lines, numbered=True))
 
 
 def stage_current_files(deliveries: DataFrame) -> Staging:
@@ -123,9 +126,9 @@ def write_staged_log(
     return run_together(warehouse.spark, writes)[0]
 
 
-def _index(lines: DataFrame) -> BlockIndex:
+def _index(lines: DataFrame, numbered: bool) -> BlockIndex:
     line = F.col("line")
-    return BlockIndex(only_logs(lines).where(has_text(line)), header_key(line))
+    return BlockIndex(only_logs(lines).where(has_text(line)), header_key(line), numbered=numbered)
 
 
 def _records(index: BlockIndex) -> DataFrame:
