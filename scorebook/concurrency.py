@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -12,13 +13,13 @@ MAX_CONCURRENT_ACTIONS = 8
 
 @contextmanager
 def started(spark: SparkSession, actions: Iterable[Callable]) -> Iterator[list[Future]]:
-    """Start the actions in the caller's job group and yield their futures.
+    """Start the actions in the caller's job group and scratch scope, and yield their futures.
 
     Leaving the block waits for those that are running, so no write outlives its job.
     """
     pool = ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS)
     try:
-        yield [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        yield [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     finally:
         pool.shutdown(cancel_futures=True)
 

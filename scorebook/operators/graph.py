@@ -1,7 +1,6 @@
 """Connected components and hop counts. Every step is stored, so a lost executor costs one step."""
 
 from collections.abc import Iterator
-from itertools import batched, count
 
 import numpy as np
 import pandas as pd
@@ -10,33 +9,37 @@ from pyspark.sql import functions as F
 
 from scorebook.operators.joins import lookup
 from scorebook.operators.rows import union_all
-from scorebook.storage import checkpoint, scratch_table
+from scorebook.storage import checkpoint, scratch_scope, scratch_table
 
-# A task contracts this many Arrow batches of edges at a time, which bounds its memory.
-_BATCHES_PER_CONTRACTION = 200
+EDGES_PER_TASK = 500_000
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Give each ``node`` of a two-column frame of non-null edges a ``component``: some node of that component.
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """Give each ``node`` of a two-column frame of non-null edges its ``component``: the smallest node it reaches.
 
     Each step lets every task collapse the edges it holds into stars. Where stars of different
     tasks share a node, their centres are linked, and those links are the next step's much smaller
     graph. Centres are drawn by a hash that changes with the step, so even a long chain shrinks by
-    a constant factor each time. A node without neighbours needs an edge to itself.
+    a constant factor each time. The last step is the one whose counted edges fit a single task.
+    A node without neighbours needs an edge to itself.
     """
-    parents = []
-    for step in count():
-        stars = checkpoint(_local_stars(edges.toDF("node", "other"), step))
-        parents.append(stars.groupBy("node").agg(F.min("other").alias("component")))
-        shared = lookup(stars, parents[-1], "node", "inner").where("other != component")
-        edges = scratch_table(shared.select("other", "component").distinct())
-        if edges.isEmpty():
-            break
-    labels = parents.pop()
-    while parents:
-        merged = lookup(parents.pop(), labels.toDF("component", "merged"), "component")
-        labels = checkpoint(merged.select("node", F.coalesce("merged", "component").alias("component")))
-    return labels
+    with scratch_scope(edges.sparkSession) as keep:
+        edges, parents = scratch_table(edges.toDF("node", "other")), []
+        while edges.count() > edges_per_task:
+            both_ways = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
+            # Rebalancing brings a node's edges together, but still splits those of a hub over many tasks.
+            stars = scratch_table(_local_stars(both_ways.hint("rebalance", "node"), edges_per_task, len(parents) + 1))
+            parents.append(stars.groupBy("node").agg(F.min("other").alias("component")))
+            shared = lookup(stars, parents[-1], "node", "inner").where("other != component")
+            edges = scratch_table(shared.select("other", "component").distinct().toDF("node", "other"))
+        labels = _local_stars(edges.coalesce(1), edges_per_task).toDF("node", "component")
+        if not parents:
+            return keep(labels)
+        for parent in reversed(parents):
+            merged = lookup(parent, labels.toDF("component", "merged"), "component")
+            labels = scratch_table(merged.select("node", F.coalesce("merged", "component").alias("component")))
+        smallest = labels.groupBy("component").agg(F.min("node").alias("smallest"))
+        return keep(lookup(labels, smallest, "component").select("node", F.col("smallest").alias("component")))
 
 
 def hop_counts(memberships: DataFrame, sources: DataFrame) -> DataFrame:
@@ -55,15 +58,29 @@ def hop_counts(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     return union_all([level.withColumn("distance", F.lit(hops)) for hops, level in enumerate(levels)])
 
 
-def _local_stars(edges: DataFrame, step: int) -> DataFrame:
-    """Replace the edges of each task by edges from every node to the centre of its component in that task."""
-    chunk_batches = _BATCHES_PER_CONTRACTION
+def _local_stars(edges: DataFrame, chunk_edges: int, draw: int | None = None) -> DataFrame:
+    """Replace the edges of each task by edges from every node to the centre of its component in that task.
+
+    The centre is the smallest node, or the first in the hash order numbered ``draw``. A task holds
+    only about ``chunk_edges`` edges at a time.
+    """
+
+    def chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) > chunk_edges:
+                yield pd.concat(held)
+                held = []
+        if held:
+            yield pd.concat(held)
 
     def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for chunk in batched(batches, chunk_batches):
-            codes, nodes = pd.factorize(pd.concat(chunk).to_numpy().ravel())
-            by_draw = np.argsort(pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(step)))
-            nodes, ends = nodes[by_draw], np.argsort(by_draw)[codes].reshape(-1, 2)
+        for chunk in chunks(batches):
+            codes, nodes = pd.factorize(chunk.to_numpy().ravel())
+            rank = nodes if draw is None else pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(draw))
+            by_rank = np.argsort(rank)
+            nodes, ends = nodes[by_rank], np.argsort(by_rank)[codes].reshape(-1, 2)
             centre = np.arange(len(nodes))
             while len(ends):
                 np.minimum.at(centre, ends.max(axis=1), ends.min(axis=1))
@@ -73,6 +90,4 @@ def _local_stars(edges: DataFrame, step: int) -> DataFrame:
                 ends = ends[ends[:, 0] != ends[:, 1]]
             yield pd.DataFrame({"node": nodes, "other": nodes[centre]})
 
-    both_ways = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
-    # Rebalancing brings a node's edges together, but still splits those of a hub over many tasks.
-    return both_ways.hint("rebalance", "node").mapInPandas(contract, both_ways.schema)
+    return edges.mapInPandas(contract, edges.schema)

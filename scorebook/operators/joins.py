@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorebook.storage import scratch_table
+
 MAX_BROADCAST_BYTES = 32 << 20
 
 
@@ -25,5 +27,13 @@ def broadcast_if_small(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -
     Adaptive execution would find the same broadcast, but only after it has shuffled the other
     side. This reads ``table`` once more, so pass one that is stored or cheap to compute.
     """
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(table) if size <= max_bytes else table
+    return F.broadcast(table) if _measured_bytes(table) <= max_bytes else table
+
+
+def lookup_table(table: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Store a costly table once, for any number of joins, and mark it for broadcast if it is small."""
+    return broadcast_if_small(scratch_table(table), max_bytes)
+
+
+def _measured_bytes(table: DataFrame) -> int:
+    return table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0

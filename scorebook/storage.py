@@ -6,12 +6,14 @@ so that losing an executor never loses data.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
 _own_folders: set[str] = set()
+_scope: ContextVar[list[str] | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,11 +44,15 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     so a loop of joins must use :func:`scratch_table`, or planning drowns in ever longer numbers.
     """
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    stored = frame.checkpoint()
+    folder = stored._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+    _own_folders.add(folder)
+    _release_later(frame.sparkSession, folder)
+    return stored
 
 
 def scratch_table(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into Parquet that lasts until the application ends.
+    """Compute ``frame`` once into Parquet that lasts as long as its :func:`scratch_scope`, or the application.
 
     This starts more slowly than a checkpoint, but takes a fraction of the space, has a true
     size and lets each reader skip the columns it does not use, so it suits frames as large as the log.
@@ -64,11 +70,26 @@ def materialize(frame: DataFrame) -> Iterator[DataFrame]:
         remove_own_folder(frame.sparkSession, folder)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Release every checkpoint and scratch table that is made inside a ``with`` block when the block ends.
+
+    The block is given a function that stores a frame in the enclosing scope, for its result.
+    """
+    outside, folders = copy_context(), []
+    token = _scope.set(folders)
+    try:
+        yield lambda frame: outside.copy().run(scratch_table, frame)
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            remove_own_folder(spark, folder)
+
+
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a folder in shared storage that is removed when the application ends."""
+    """Make a folder in shared storage that is removed with its :func:`scratch_scope`, or with the application."""
     folder = new_folder(spark, "scratch")
-    filesystem, location = _locate(spark, folder)
-    filesystem.deleteOnExit(location)
+    _release_later(spark, folder)
     return folder
 
 
@@ -132,6 +153,14 @@ def qualified(spark: SparkSession, path: str) -> str:
     return filesystem.makeQualified(location).toString()
 
 
+def _release_later(spark: SparkSession, folder: str) -> None:
+    if (folders := _scope.get()) is not None:
+        folders.append(folder)
+    else:
+        filesystem, location = _locate(spark, folder)
+        filesystem.deleteOnExit(location)
+
+
 def _stored(frame: DataFrame, folder: str) -> DataFrame:
     frame.write.parquet(f"{folder}/rows")
     return frame.sparkSession.read.schema(frame.schema).parquet(f"{folder}/rows")
