@@ -3,6 +3,9 @@
 # Folders whose direct children are logs.
 LOG_FOLDERS = ("events", "ngl_b", "ngl_e", "allstar")
 
+# The warehouse table that holds the staged log, where a job keeps it.
+STAGED_LOG = "events_initial"
+
 # The text fields of a record. The first is a tag that decides what the others mean.
 FIELDS = ("event_type", "col2", "col3", "col4", "col5", "col6", "col7")
 

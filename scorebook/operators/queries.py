@@ -12,7 +12,7 @@ from scorebook.layout import ADJUSTMENT_KINDS, HEADER_TAG, INFO_TYPES, ROSTER_TA
 from scorebook.operators import blocks, columns, rows
 from scorebook.plans import tables
 from scorebook.sinks import csv, warehouse
-from scorebook.sinks.jdbc import Database, alphabetical_slices
+from scorebook.sinks.jdbc import Database
 from scorebook.sinks.warehouse import Warehouse
 from scorebook.sources.lines import header_key, is_header, only_logs
 from scorebook.sources.tables import read_staged_log, read_table
@@ -76,9 +76,9 @@ def read_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_parquet(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the rosters as Parquet, replacing an earlier copy, and read them back."""
+    """Export the rosters as a plain Parquet folder, replacing an earlier copy, and read them back."""
     rosters = tables.game_rosters(read_staged_log(spark, data_dir))
-    return warehouse.write_parquet(rosters, Warehouse.at(spark, output_dir).path("game_rosters"))
+    return warehouse.write_parquet(rosters, Warehouse.at(spark, output_dir).path("game_rosters_parquet"))
 
 
 def publish_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,8 +90,7 @@ def publish_view(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_jdbc(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Load the adjustments into a database, their maps as JSON text, and read them back."""
     database = database or Database.for_session(spark)
-    stored = database.publish("adjustments", tables.adjustments(read_staged_log(spark, data_dir)))
-    return database.read(spark, "adjustments", stored.schema, alphabetical_slices("game_id"))
+    return database.publish("adjustments", tables.adjustments(read_staged_log(spark, data_dir)))
 
 
 def write_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -52,3 +52,9 @@ def with_blank_row(rows: DataFrame) -> DataFrame:
     """Append one row of nulls. A rollup over no rows has no grand total; over this row it has one."""
     blank = rows.sparkSession.range(0, 1, 1, 1).selectExpr(*["NULL"] * len(rows.columns))
     return rows.union(blank)
+
+
+def fan_out(rows: DataFrame, scan: DataFrame) -> DataFrame:
+    """Deal large ``rows`` over all cores if the ``scan`` they come from has too few splits to keep them busy."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if scan.rdd.getNumPartitions() < cores else rows

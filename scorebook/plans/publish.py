@@ -6,21 +6,26 @@ from typing import Protocol, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from scorebook.concurrency import run_together
+from scorebook.concurrency import run_together, started
 from scorebook.operators.rows import union_labelled
 from scorebook.plans import tables
-from scorebook.sinks.warehouse import checked_table_name
+from scorebook.sinks.warehouse import Warehouse, checked_table_name
+from scorebook.versions import Version
 
 TableBuilder = Callable[[DataFrame], DataFrame]
 
 
 class Sink(Protocol):
-    """A place for finished tables: a warehouse, a database or a CSV folder."""
+    """A place for finished tables outside the warehouse, such as a database or a CSV folder."""
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table ``name`` and return its stored rows."""
 
+    def reopen(self, name: str, rows: DataFrame) -> DataFrame:
+        """Return the stored rows of a table that was published from ``rows`` earlier."""
+
 
 class TableSet(Mapping[str, TableBuilder]):
     """The tables that a refresh builds, by name and in order."""
@@ -67,17 +72,34 @@ class TableSet(Mapping[str, TableBuilder]):
         return len(self._builders)
 
 
-def publish_tables(log: DataFrame, sink: Sink, table_set: TableSet | None = None) -> dict[str, DataFrame]:
+def publish_tables(log: DataFrame, sink: Warehouse | Sink, table_set: TableSet | None = None) -> dict[str, DataFrame]:
     """Rebuild the tables side by side, replacing earlier ones, and return each as the sink holds it.
 
-    Every table scans ``log``, so it should be a stored table.
+    In a warehouse no table is replaced unless all could be written. Every table scans ``log``, so
+    it should be a stored table.
     """
-    table_set = TableSet.standard() if table_set is None else table_set
+    spark, table_set = log.sparkSession, TableSet.standard() if table_set is None else table_set
 
-    def publish(name: str) -> DataFrame:
+    def deliver(name: str) -> DataFrame:
         return sink.publish(name, table_set[name](log))
 
-    return dict(zip(table_set, run_together(log.sparkSession, [partial(publish, name) for name in table_set])))
+    def draft(name: str) -> tuple[str, Version, StructType]:
+        rows = table_set[name](log)
+        return name, sink.table(name).draft(rows), rows.schema
+
+    def switch(name: str, version: Version, schema: StructType) -> DataFrame:
+        sink.table(name).commit(version)
+        return sink.view(name, schema)
+
+    if not isinstance(sink, Warehouse):
+        return dict(zip(table_set, run_together(spark, [partial(deliver, name) for name in table_set])))
+    with started(spark, [partial(draft, name) for name in table_set]) as writes:
+        drafts = [write.result() for write in writes if write.exception() is None]
+    if len(drafts) < len(writes):
+        for name, version, _ in drafts:
+            sink.table(name).discard(version)
+        raise next(write.exception() for write in writes if write.exception())
+    return dict(zip(table_set, run_together(spark, [partial(switch, *written) for written in drafts])))
 
 
 def table_sizes(published: Mapping[str, DataFrame]) -> DataFrame:

@@ -69,7 +69,8 @@ def publish_all_seasons(plays: DataFrame, warehouse: Warehouse) -> DataFrame:
 def replace_season(plays: DataFrame, warehouse: Warehouse, season: int | None) -> DataFrame:
     """Rewrite one season's folder from ``plays``, leaving the others untouched, and renew the view."""
     rows = _clustered(plays.where(F.col("season").eqNullSafe(season)))
-    replace_partitions(rows, warehouse.path(PLAYS_BY_SEASON), "season")
+    table = warehouse.table(PLAYS_BY_SEASON)
+    replace_partitions(rows, table.path(table.live_versions()[0]), "season")
     return warehouse.view(PLAYS_BY_SEASON, plays.schema).select(*plays.columns)
 
 

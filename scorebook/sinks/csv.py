@@ -18,9 +18,8 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
     Maps are written as JSON text. Nulls and empty strings both come back as null.
     """
     require_replaceable(rows.sparkSession, path)
-    flat = maps_as_text(rows)
-    flat.write.options(**_DIALECT).csv(path, mode="overwrite")
-    return rows.sparkSession.read.options(**_DIALECT).csv(path, flat.schema, multiLine=True)
+    maps_as_text(rows).write.options(**_DIALECT).csv(path, mode="overwrite")
+    return _read_back(rows, path)
 
 
 @dataclass(frozen=True)
@@ -32,3 +31,11 @@ class CsvFolder:
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return its stored rows."""
         return write_csv(rows, f"{self.folder}/{checked_table_name(name)}")
+
+    def reopen(self, name: str, rows: DataFrame) -> DataFrame:
+        """Return the stored rows of a table that was published from ``rows`` earlier."""
+        return _read_back(rows, f"{self.folder}/{checked_table_name(name)}")
+
+
+def _read_back(rows: DataFrame, path: str) -> DataFrame:
+    return rows.sparkSession.read.options(**_DIALECT).csv(path, maps_as_text(rows).schema, multiLine=True)

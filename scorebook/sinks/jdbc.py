@@ -1,21 +1,24 @@
 """Load tables into a relational database, from the executors and in batches."""
 
+import math
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import pairwise
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType, StructType
 
-from scorebook.operators.columns import maps_as_text
+from scorebook.operators.columns import column, maps_as_text
 from scorebook.storage import is_local
 
 BATCH_ROWS = 1000
 URL_SETTING = "spark.scorebook.jdbc.url"
 
 _LOAD_ATTEMPTS = 3
+_SAMPLES_PER_SLICE = 200
+_BOUND_CHARACTERS = 32
 
 
 @dataclass(frozen=True)
@@ -25,6 +28,7 @@ class Database:
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 32
+    rows_per_slice: int = 50_000
 
     @classmethod
     def for_session(cls, spark: SparkSession) -> Self:
@@ -50,21 +54,50 @@ class Database:
             self._insert(name, flat)
             counter = spark.read.format("jdbc").options(url=self.url, **self.properties)
             if counter.load(query=f"SELECT COUNT(*) AS loaded FROM {name}").first()[0] == expected:
-                return self.read(spark, name, flat.schema)
+                return self._read_in_slices(name, flat, expected)
         raise RuntimeError(f"{name} does not hold the {expected} rows sent to it after {_LOAD_ATTEMPTS} loads")
 
+    def reopen(self, name: str, rows: DataFrame) -> DataFrame:
+        """Return the stored rows of a table that was published from ``rows`` earlier."""
+        return self._read_in_slices(name, maps_as_text(rows), rows.count())
+
     def read(self, spark: SparkSession, name: str, schema: StructType, slices: Sequence[str] = ()) -> DataFrame:
         """Read a table with the given types, over one connection per SQL condition in ``slices``."""
         properties = {**self.properties, "fetchsize": str(BATCH_ROWS), "customSchema": schema.toDDL()}
         return spark.read.jdbc(self.url, name, predicates=list(slices) or None, properties=properties)
 
+    def _read_in_slices(self, name: str, source: DataFrame, row_count: int) -> DataFrame:
+        count = min(math.ceil(row_count / self.rows_per_slice), self.max_connections)
+        return self.read(source.sparkSession, name, source.schema, balanced_slices(source, row_count, count))
+
     def _insert(self, name: str, rows: DataFrame) -> None:
         writer = rows.write.options(batchsize=BATCH_ROWS, numPartitions=self.max_connections)
         writer.jdbc(self.url, name, "overwrite", dict(self.properties))
 
 
-def alphabetical_slices(name: str, initials: str = "DGKNQTW") -> list[str]:
-    """Return standard SQL conditions that divide a table's rows, each exactly once, by the initial of a text column."""
-    initial = f"""CAST(SUBSTR("{name}" || ' ', 1, 1) AS CHAR(1))"""
-    middle = [f"{initial} >= '{low}' AND {initial} < '{high}'" for low, high in pairwise(initials)]
-    return [f"""{initial} < '{initials[0]}' OR "{name}" IS NULL""", *middle, f"{initial} >= '{initials[-1]}'"]
+def balanced_slices(source: DataFrame, row_count: int, count: int) -> list[str]:
+    """Return standard SQL conditions that divide a copy of ``source`` into about ``count`` equal parts.
+
+    The bounds are quantiles of a sample of its first text or whole-number column. Each row meets
+    exactly one condition, however the database collates text.
+    """
+    key = next((one for one in source.schema if isinstance(one.dataType, (StringType, IntegralType))), None)
+    if key is None or count < 2:
+        return []
+    quoted = '"' + key.name.replace('"', '""') + '"'
+    value, compared = column(key.name), quoted
+    if isinstance(key.dataType, StringType):
+        # Any text serves as a bound, so only a start that needs no escaping is taken.
+        value = F.regexp_extract(value, rf"\A[\w-]{{0,{_BOUND_CHARACTERS}}}", 0)
+        padded = f"{quoted} || '{' ' * _BOUND_CHARACTERS}'"
+        compared = f"CAST(SUBSTR({padded}, 1, {_BOUND_CHARACTERS}) AS CHAR({_BOUND_CHARACTERS}))"
+    drawn = source.select(value.alias("bound")).sample(
+        min(1.0, _SAMPLES_PER_SLICE * count / row_count), seed=0
+    ).dropna()
+    sample = sorted(row[0] for row in drawn.take(2 * _SAMPLES_PER_SLICE * count))
+    bounds = sorted({sample[len(sample) * part // count] for part in range(1, count) if sample})
+    below = [f"({quoted} IS NULL OR {compared} < {bound!r})" for bound in bounds]
+    return [
+        " AND ".join([*(f"NOT {test}" for test in below[:part]), *below[part:][:1]])
+        for part in range(len(below) + 1) if below
+    ]

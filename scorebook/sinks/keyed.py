@@ -1,44 +1,33 @@
-"""A Parquet table whose rows can be replaced by key, safely under crashes and replays.
+"""Replace a warehouse table's rows by key, safely under crashes and replays.
 
-Each write goes to a new numbered folder and counts only once its marker file exists, so readers
-see a version whole or not at all. A write holds just the changed keys, and costs what changed;
-once the changes are many, or rival the table in size, they are folded into a new full copy. Folders
-of older versions stay in place for readers that are still using them.
+A write holds just the changed keys, and costs what changed. Once the changes are many, or rival the
+table in size, they are folded into a new full version.
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.operators.joins import lookup
 from scorebook.sinks.warehouse import Warehouse
-from scorebook.storage import list_names, stored_bytes, write_marker
+from scorebook.storage import stored_bytes
+from scorebook.versions import Version, keyed_by
 
 MIN_CHANGES_TO_FOLD = 8
 MAX_UNFOLDED_CHANGES = 256
 
 
-class _Version(NamedTuple):
-    number: int
-    is_full: bool
-
-    @property
-    def name(self) -> str:
-        return f"{self.number:010d}-{'full' if self.is_full else 'changes'}"
-
-
 class KeyedTable:
     """A table in a warehouse in which all rows that share ``keys`` are replaced together.
 
-    Keys must not be null, and only one job may write at a time.
+    Keys must not be null. A table of the same name that another kind of job wrote counts as absent,
+    and the first write replaces it.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, keys: Sequence[str]):
-        self._spark = warehouse.spark
+        self._warehouse = warehouse
         self._name = name
-        self._folder = warehouse.path(name)
+        self._stored = warehouse.table(name)
         self._keys = list(keys)
 
     def version(self) -> int | None:
@@ -53,36 +42,19 @@ class KeyedTable:
         before that version may be left out. ``matching`` holds values of some key columns, and
         other rows are dropped before the versions are merged.
         """
-
-        def scan(*versions: _Version) -> DataFrame:
-            rows = self._spark.read.parquet(*map(self._path, versions))
-            return rows if matching is None else rows.join(matching, matching.columns, "left_semi").select(rows.columns)
-
-        live = self._live_versions(as_of)
-        if len(live) < 2:
-            return scan(*live) if live else None
-        full, later = live[0], [version for version in live[1:] if version.number >= min(since, live[-1].number)]
-        newest = changes = scan(*later)
-        if len(later) > 1:
-            last_writes = changes.groupBy(*self._keys).agg(F.max("_version").alias("_version"))
-            newest = lookup(changes, last_writes, [*self._keys, "_version"], "left_semi").select(changes.columns)
-        rows = newest.where("_is_row").drop("_version", "_is_row")
-        if since > full.number:
-            return rows
-        return rows.unionByName(scan(full).join(changes.select(*self._keys), self._keys, "left_anti"))
+        if not (live := self._live_versions(as_of)):
+            return None
+        later = [version for version in live[1:] if version.number >= min(since, live[-1].number)]
+        return self._stored.merged(None if later and since > live[0].number else live[0], *later, matching=matching)
 
     def publish(self) -> DataFrame:
-        """Point the session's view of the table's name at the latest version, and return its rows."""
-        rows = self.read()
-        if rows is None:
-            raise FileNotFoundError(f"nothing has been written to {self._folder} yet")
-        rows.createOrReplaceTempView(self._name)
-        return rows
+        """Point the view of the table's name at the latest version, and return its rows."""
+        return self._warehouse.view(self._name)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table. ``rows`` may be computed from its current version."""
         latest = self.version()
-        self._commit(rows, _Version(0 if latest is None else latest + 1, is_full=True))
+        self._write(rows, 0 if latest is None else latest + 1)
 
     def upsert(self, rows: DataFrame, version: int | None = None, cleared: DataFrame | None = None) -> None:
         """Replace the stored rows of every key found in ``rows`` or in ``cleared``.
@@ -92,46 +64,33 @@ class KeyedTable:
         """
         versions = self._live_versions()
         if not versions:
-            self._commit(rows, _Version(version or 0, is_full=True))
+            if version and self._stored.live_versions():
+                raise ValueError(f"another job has replaced {self._stored.folder} since version {version - 1}")
+            self._write(rows, version or 0)
             return
         number = versions[-1].number + 1 if version is None else version
         if number == versions[-1].number:
             return
         if number < versions[-1].number:
-            raise ValueError(f"{self._folder} is already past version {number}; did its stream lose its progress?")
+            raise ValueError(f"{self._stored.folder} is already past version {number}; has its stream lost its place?")
         changes = rows.withColumn("_is_row", F.lit(True))
         if cleared is not None:
             changes = changes.unionByName(cleared.select(*self._keys), allowMissingColumns=True)
-        changes = changes.withColumn("_version", F.lit(number).cast("long"))
-        self._commit(changes, _Version(number, is_full=False), f"after-{versions[0].number}")
+        self._write(changes.withColumn("_version", F.lit(number).cast("long")), number, changing=versions[0])
         if self._is_worth_folding():
-            self._commit(self.read(), _Version(number, is_full=True))
+            self._write(self.read(), number)
 
-    def _commit(self, rows: DataFrame, version: _Version, group: str = "full") -> None:
-        """Markers of changes are grouped under their full copy, so that listings stay short in a long stream."""
-        rows.write.parquet(self._path(version), mode="overwrite")
-        write_marker(self._spark, f"{self._folder}/_complete/{group}/{version.number}")
+    def _write(self, rows: DataFrame, number: int, changing: Version | None = None) -> None:
+        self._stored.commit(self._stored.draft(rows, keyed_by(self._keys), number, changing))
 
     def _is_worth_folding(self) -> bool:
-        full, *later = self._live_versions()
+        full, *later = map(self._stored.path, self._live_versions())
         if len(later) >= MAX_UNFOLDED_CHANGES:
             return True
         if len(later) % MIN_CHANGES_TO_FOLD:
             return False
-        changed_bytes = sum(stored_bytes(self._spark, self._path(version)) for version in later)
-        return 2 * changed_bytes >= stored_bytes(self._spark, self._path(full))
-
-    def _live_versions(self, as_of: int | None = None) -> list[_Version]:
-        """Return the latest full copy, followed by the changes made since."""
-
-        def complete(group: str) -> list[int]:
-            numbers = sorted(map(int, list_names(self._spark, f"{self._folder}/_complete/{group}")))
-            return [number for number in numbers if as_of is None or number <= as_of]
-
-        if (base := max(complete("full"), default=None)) is None:
-            return []
-        changes = (_Version(number, is_full=False) for number in complete(f"after-{base}"))
-        return [_Version(base, is_full=True), *changes]
+        spark = self._warehouse.spark
+        return 2 * sum(stored_bytes(spark, path) for path in later) >= stored_bytes(spark, full)
 
-    def _path(self, version: _Version) -> str:
-        return f"{self._folder}/{version.name}"
+    def _live_versions(self, as_of: int | None = None) -> list[Version]:
+        return [version for version in self._stored.live_versions(as_of) if version.kind == keyed_by(self._keys)]

@@ -1,6 +1,7 @@
 """A folder of Parquet tables, each of which can be queried by name in Spark SQL."""
 
 import re
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Self
 
@@ -9,20 +10,26 @@ from pyspark.sql.types import StructType
 
 from scorebook.operators.columns import quote_name
 from scorebook.sources.tables import read_parquet
-from scorebook.storage import new_folder, qualified, require_replaceable
+from scorebook.storage import list_names, new_output_folder, qualified, require_replaceable
+from scorebook.versions import APPENDED, StoredTable
+
+FOLDER_SETTING = "spark.scorebook.warehouse"
+DATABASE_SETTING = "spark.scorebook.database"
+
+_TABLE_NAME = re.compile(r"\w[\w-]*")
 
 
 def checked_table_name(name: str) -> str:
     """Return ``name`` if it is safe as a folder name, so that a table cannot lead outside its warehouse."""
-    if not re.fullmatch(r"\w[\w-]*", name):
+    if not _TABLE_NAME.fullmatch(name):
         raise ValueError(f"a table name may hold only letters, digits, underscores and hyphens: {name!r}")
     return name
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
-    """Replace the Parquet table at ``path`` and return a frame that reads it."""
+def write_parquet(rows: DataFrame, path: str) -> DataFrame:
+    """Replace the plain Parquet folder at ``path``, for other tools to read, and return a frame that reads it."""
     require_replaceable(rows.sparkSession, path)
-    rows.write.option("partitionOverwriteMode", "static").parquet(path, mode="overwrite", partitionBy=partition_by)
+    rows.write.parquet(path, mode="overwrite")
     return read_parquet(rows.sparkSession, path, rows.schema)
 
 
@@ -49,37 +56,80 @@ def publish_view(
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The output folder of a job. Each table is the subfolder of its name."""
+    """The output folder of a job, and the catalog of its tables: each is a subfolder of :mod:`~scorebook.versions`."""
 
     spark: SparkSession
     folder: str
     database: str | None = None
 
     @classmethod
-    def at(cls, spark: SparkSession, folder: str | None = None) -> Self:
-        """Use ``folder``, or else a new one in the cluster's shared storage."""
-        return cls(spark, folder or new_folder(spark, "warehouse"))
+    def at(cls, spark: SparkSession, folder: str | None = None, database: str | None = None) -> Self:
+        """Use the arguments, or else the session's settings, or else a new folder under Spark's own warehouse."""
+        folder = folder or spark.conf.get(FOLDER_SETTING, None) or new_output_folder(spark)
+        return cls(spark, folder, database or spark.conf.get(DATABASE_SETTING, None))
 
     def path(self, name: str) -> str:
-        """Return where a table is stored."""
+        """Return the subfolder of a name."""
         return f"{self.folder}/{checked_table_name(name)}"
 
+    def table(self, name: str) -> StoredTable:
+        """Return the versions of a table."""
+        return StoredTable(self.spark, self.path(name))
+
+    def read(self, name: str) -> DataFrame:
+        """Return a table's current rows, whichever job wrote them."""
+        return self.table(name).read()
+
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Replace a table and return its stored rows."""
-        return write_parquet(rows, self.path(name), partition_by)
+        """Replace a table and return its stored rows. If the write fails, the table stays as it was."""
+        table = self.table(name)
+        version = table.draft(rows, partition_by=partition_by)
+        table.commit(version)
+        return table.scan(version, schema=rows.schema)
+
+    def append(self, name: str, rows: DataFrame, batch_id: int) -> None:
+        """Add one batch of a stream to a table, unless it is there already. Batch 0 starts the table afresh."""
+        table = self.table(name)
+        versions = [version for version in table.live_versions() if version.kind == APPENDED]
+        expected = versions[-1].number + 1 if versions else 0
+        if batch_id == expected:
+            table.commit(table.draft(rows, APPENDED, batch_id, changing=versions[0] if versions else None))
+        elif batch_id != expected - 1:
+            raise ValueError(f"{table.folder} expects batch {expected}, not {batch_id}; did another job write to it?")
 
     def view(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """Publish the view of a table that is already written."""
-        return publish_view(self.spark, name, self.path(name), schema, self.database)
+        """Point a table's view at its current rows, and return them as read through the view."""
+        table = self.table(name)
+        if self.database is None:
+            table.read(schema).createOrReplaceTempView(quote_name(name))
+            return self.spark.table(quote_name(name))
+        versions = table.live_versions()
+        if len(versions) > 1 and versions[0].kind != APPENDED:
+            # A catalog view lists files, so changes by key must first be applied.
+            versions = [table.draft(table.read(), versions[0].kind, versions[-1].number)]
+            table.commit(versions[0])
+        names = ",".join(version.name for version in versions)
+        return publish_view(self.spark, name, f"{table.folder}/{{{names}}}", schema, self.database)
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and its view, and return the rows as read through the view."""
         self.write(name, rows)
         return self.view(name, rows.schema)
 
+    def attach(self) -> dict[str, DataFrame]:
+        """Find every stored table, from the folder alone, and make it queryable by name in this session."""
+        return {name: self.view(name) for name, table in self._subfolders().items() if table.live_versions()}
+
+    def superseded(self) -> list[str]:
+        """List the folders that no table reads any more, for their owner to remove once no job is running."""
+        return [path for table in self._subfolders().values() for path in table.superseded()]
+
     def withdraw(self, name: str) -> None:
         """Drop a table's view, if it has one. The files stay."""
         if self.database is None:
             self.spark.catalog.dropTempView(name)
         else:
             self.spark.sql(f"DROP VIEW IF EXISTS {quote_name(self.database)}.{quote_name(name)}")
+
+    def _subfolders(self) -> Mapping[str, StoredTable]:
+        return {name: self.table(name) for name in list_names(self.spark, self.folder) if _TABLE_NAME.fullmatch(name)}

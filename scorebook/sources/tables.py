@@ -3,7 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from scorebook.layout import FIELDS
+from scorebook.layout import FIELDS, STAGED_LOG
+from scorebook.storage import exists
+from scorebook.versions import StoredTable
+
+FILES_PER_BATCH_SETTING = "spark.scorebook.filesPerBatch"
+FILES_PER_BATCH = 256
 
 SCHEMAS = {
     "log_archives": "archive_id bigint, archive_name string, fetched_at timestamp, content binary",
@@ -29,14 +34,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_staged_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the staged log: untyped records, each with its ``game_id`` and a unique ``record_id``."""
+    """Read the staged log: untyped records, each with its ``game_id`` and a unique ``record_id``.
+
+    ``data_dir`` holds the input table ``staged_records``, or is a warehouse in which a job has kept its staged log.
+    """
+    kept = f"{data_dir}/{STAGED_LOG}"
+    if exists(spark, kept) and not exists(spark, f"{data_dir}/staged_records.parquet"):
+        return StoredTable(spark, kept).read().select("record_id", "game_id", *FIELDS)
     return read_table(spark, data_dir, "staged_records")
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read an input table as a stream that picks up Parquet files as they are added to it."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """Read an input table as a stream that picks up Parquet files as they are added to it.
+
+    A backlog is worked off ``files_per_batch`` files at a time, or as many as the session's setting says.
+    """
+    files_per_batch = files_per_batch or spark.conf.get(FILES_PER_BATCH_SETTING, str(FILES_PER_BATCH))
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
     # A stream takes a folder or a pattern; as a pattern, the name matches a single file too.
     return reader.parquet(f"{data_dir}/{{{name}}}.parquet")

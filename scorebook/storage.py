@@ -9,7 +9,9 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 _own_folders: set[str] = set()
@@ -88,14 +90,20 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a folder in shared storage that is removed with its :func:`scratch_scope`, or with the application."""
-    folder = new_folder(spark, "scratch")
+    folder = make_own_folder(spark, f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}")
     _release_later(spark, folder)
     return folder
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """Make a uniquely named folder in shared storage."""
-    return make_own_folder(spark, f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}")
+def new_output_folder(spark: SparkSession) -> str:
+    """Name a new folder for lasting results under ``spark.sql.warehouse.dir``.
+
+    A local session that has left that setting alone gets a temporary folder instead of one in its working directory.
+    """
+    parent = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if is_local(spark) and qualified(spark, parent) == qualified(spark, "spark-warehouse"):
+        return tempfile.mkdtemp(prefix="scorebook-tables-")
+    return f"{parent}/scorebook-{uuid.uuid4().hex}"
 
 
 def make_own_folder(spark: SparkSession, path: str) -> str:
@@ -127,6 +135,18 @@ def require_replaceable(spark: SparkSession, path: str) -> None:
             raise FileExistsError(f"{path} is not a table that Spark wrote, and is left as it is")
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Tell whether there is a file or folder at a path."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.exists(location)
+
+
+def matching_files(spark: SparkSession, pattern: str) -> list[str]:
+    """Return the full paths of the files that match a glob pattern, hidden ones included."""
+    filesystem, location = _locate(spark, pattern)
+    return [status.getPath().toString() for status in filesystem.globStatus(location) or () if status.isFile()]
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Return the sorted names directly inside a folder; none if it does not exist."""
     filesystem, location = _locate(spark, folder)
@@ -167,5 +187,11 @@ def _stored(frame: DataFrame, folder: str) -> DataFrame:
 
 
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    hadoop_path, configuration = _hadoop(spark.sparkContext)
+    location = hadoop_path(path)
+    return location.getFileSystem(configuration), location
+
+
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext):
+    return getattr(context._jvm, "org.apache.hadoop.fs.Path"), context._jsc.hadoopConfiguration()

@@ -30,7 +30,8 @@ def test_components_of_chains_and_hubs_that_span_many_tasks(spark):
     draw = random.Random(2)
     edges = [*pairwise(range(300)), *((1000, spoke) for spoke in range(1001, 1200)), (5000, 5000)]
     edges += [(draw.randrange(2000, 2200), draw.randrange(2000, 2200)) for _ in range(120)]
-    labels = rows_of(connected_components(spark.createDataFrame(edges, "a long, b long")))
+    labels = rows_of(connected_components(spark.createDataFrame(edges, "a long, b long"), edges_per_task=10))
+    assert {label for _, label in labels} == set(map(min, groups_by_loop(edges)))
     assert groups_of(labels) == groups_by_loop(edges)
     assert len(labels) == len({node for edge in edges for node in edge})
 

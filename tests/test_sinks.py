@@ -1,5 +1,6 @@
 """Sinks and shared storage."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,7 @@ from scorebook import storage
 from scorebook.plans.publish import TableSet, publish_tables
 from scorebook.sinks import keyed
 from scorebook.sinks.csv import CsvFolder, write_csv
-from scorebook.sinks.jdbc import Database, alphabetical_slices
+from scorebook.sinks.jdbc import Database
 from scorebook.sinks.keyed import KeyedTable
 from scorebook.sinks.warehouse import Warehouse
 from tests.support import log_of, rows_of
@@ -27,9 +28,18 @@ def test_csv_gives_text_back_unchanged(spark, tmp_path):
 
 def test_a_database_gives_text_back_unchanged_over_several_connections(spark):
     database, rows = Database.for_session(spark), texts(spark).union(spark.sql("SELECT '', 1S"))
-    database.publish("notes", rows)
-    stored = database.read(spark, "notes", rows.schema, alphabetical_slices("text"))
+    stored = replace(database, rows_per_slice=2).publish("notes", rows)
     assert (stored.dtypes, rows_of(stored)) == (rows.dtypes, rows_of(rows))
+    assert stored.rdd.getNumPartitions() > 2
+
+
+@pytest.mark.parametrize("key", ["concat('AAA2019', id) AS game_id", "id * id AS record_id"])
+def test_reading_back_is_balanced_when_ids_share_an_initial_or_bunch_up(spark, key):
+    stored = replace(
+        Database.for_session(spark), rows_per_slice=500
+    ).publish("games", spark.range(2000).selectExpr(key))
+    sizes = [size for _, size in stored.groupBy(F.spark_partition_id()).count().collect()]
+    assert (len(sizes), sum(sizes)) == (4, 2000) and max(sizes) < 650
 
 
 def test_a_load_whose_task_ran_twice_is_repeated(spark, monkeypatch):
@@ -82,6 +92,34 @@ def test_materialized_rows_are_fixed_and_then_released(spark):
     assert not file.parent.exists()
 
 
+def test_a_scope_releases_its_scratch_data_but_not_its_result(spark):
+    with storage.scratch_scope(spark) as keep:
+        checkpointed = storage.checkpoint(spark.range(5))
+        stored = storage.scratch_table(checkpointed)
+        folders = [
+            checkpointed._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get(), stored.inputFiles()[0]
+        ]
+        result = keep(stored)
+    assert result.count() == 5 and not any(storage.exists(spark, folder) for folder in folders)
+
+
+def test_only_the_last_two_versions_stay_of_those_that_this_process_wrote(spark, tmp_path, monkeypatch):
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.write("numbers", spark.range(1))
+    monkeypatch.setattr(storage, "_own_folders", set())
+    for size in (2, 3, 4, 5):
+        warehouse.write("numbers", spark.range(size))
+    assert warehouse.read("numbers").count() == 5
+    assert [spark.read.parquet(folder).count() for folder in warehouse.superseded()] == [1, 4]
+
+
+def test_the_default_warehouse_follows_its_settings_and_is_not_among_the_checkpoints(spark, tmp_path):
+    assert Warehouse.at(spark).folder.startswith(spark.conf.get("spark.sql.warehouse.dir"))
+    spark.conf.set("spark.scorebook.warehouse", str(tmp_path))
+    spark.conf.set("spark.scorebook.database", "default")
+    assert Warehouse.at(spark) == Warehouse(spark, str(tmp_path), "default")
+
+
 def test_a_listing_gives_names_as_they_are(spark, tmp_path):
     assert storage.list_names(spark, str(tmp_path)) == storage.list_names(spark, str(tmp_path / "missing")) == []
     for name in ("b, c", "a%20z"):
@@ -113,6 +151,9 @@ def test_a_keyed_table_replaces_groups_skips_replays_and_hides_unfinished_writes
     table.upsert(pairs(spark, (8, "b")), 2)
     assert rows_of(table.read()) == [(4, "c"), (5, "a"), (8, "b")]
     assert rows_of(table.read(as_of=0), "value") == [(1,), (2,), (3,), (4,)]
+    for database in (None, "default"):
+        reopened = Warehouse(spark.newSession(), str(tmp_path), database)
+        assert rows_of(reopened.attach()["pairs"]) == [(4, "c"), (5, "a"), (8, "b")]
 
 
 def test_a_keyed_table_folds_its_changes_into_a_full_copy(spark, tmp_path, monkeypatch):
