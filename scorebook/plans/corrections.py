@@ -13,10 +13,11 @@ from scorebook.concurrency import run_together
 from scorebook.functions.casts import to_integer
 from scorebook.layout import FIELDS
 from scorebook.operators.joins import broadcast_if_small, lookup
+from scorebook.operators.rows import fan_out
 from scorebook.plans.staging import ORPHAN_QUARANTINE, stage_pieces
 from scorebook.sinks.keyed import KeyedTable
 from scorebook.sinks.warehouse import Warehouse
-from scorebook.sources.files import game_pieces, game_records, orphan_lines, spread
+from scorebook.sources.files import game_records, orphan_lines, spread, stored_pieces
 from scorebook.storage import checkpoint
 
 MERGED_LOG = "merged_log"
@@ -26,18 +27,23 @@ _MAX_RECORD_ID = 2**63 - 1
 
 
 class Corrections:
-    """What a set of deliveries does to a staged log. Building it decodes the files once, into shared storage.
+    """What a set of deliveries does to a staged log.
 
+    Building it decodes the files once and lists the log's games in one pass, both into scratch storage.
     ``log`` may be the result of an earlier merge; a game that it has from a newer delivery is then left alone.
     """
 
     def __init__(self, log: DataFrame, deliveries: DataFrame):
         self._log = log
-        self._pieces = checkpoint(game_pieces(deliveries, ["source_file", *_VERSION]))
-        winners = _newest_versions(self._pieces.where("game_id != ''"), "offered")
-        if set(_VERSION) <= set(log.columns):
-            winners = winners.join(_newest_versions(log, "stored"), "game_id", "left")
-            winners = winners.where("stored IS NULL OR offered >= stored")
+        steps = [
+            lambda: stored_pieces(fan_out(deliveries, deliveries), ["source_file", *_VERSION]),
+            lambda: checkpoint(_staged_games(log)),
+        ]
+        self._pieces, self._staged_games = run_together(log.sparkSession, steps)
+        offers = self._pieces.where("game_id != ''").groupBy("game_id")
+        winners = offers.agg(F.max(F.struct(*_VERSION)).alias("offered"))
+        if "stored" in self._staged_games.columns:
+            winners = winners.join(self._staged_games, "game_id", "left").where("stored IS NULL OR offered >= stored")
         self._winners = checkpoint(winners.select("game_id", "offered.delivery_id"))
         self._delivered_games = broadcast_if_small(self._winners.select("game_id"))
 
@@ -55,7 +61,7 @@ class Corrections:
         else:
             kept = self._log.join(self._delivered_games, "game_id", "left_anti").select(*self._log.columns)
             write_log = partial(table.overwrite, kept.unionByName(delivered, allowMissingColumns=True))
-        write_orphans = partial(warehouse.write, ORPHAN_QUARANTINE, orphan_lines(self._pieces))
+        write_orphans = partial(warehouse.write, ORPHAN_QUARANTINE, orphan_lines(self._pieces.drop("line_count")))
         run_together(warehouse.spark, [write_log, write_orphans])
         return table.publish()
 
@@ -94,14 +100,14 @@ class Corrections:
         return lookup(self._pieces, winners, ["game_id", "delivery_id"], "left_semi")
 
     def _reissued_games(self) -> DataFrame:
-        return self._log.select("game_id").distinct().join(self._delivered_games, "game_id", "left_semi")
+        return self._staged_games.select("game_id").join(self._delivered_games, "game_id", "left_semi")
 
     def _first_free_id(self) -> int:
         """Start above the log's ids, or below them if they reach into the top of the range."""
-        lowest, highest = self._log.agg(F.min("record_id"), F.max("record_id")).first()
+        lowest, highest = self._staged_games.agg(F.min("lowest_id"), F.max("highest_id")).first()
         if highest is None or highest < _MAX_RECORD_ID // 2:
             return 0 if highest is None else highest + 1
-        needed = self._pieces.agg(F.sum(F.size("lines"))).first()[0] or 1
+        needed = self._pieces.agg(F.sum("line_count")).first()[0] or 1
         if highest + needed <= _MAX_RECORD_ID:
             return highest + 1
         if lowest - 2 * needed >= -_MAX_RECORD_ID:
@@ -109,6 +115,9 @@ class Corrections:
         raise OverflowError("the log's record ids span the whole range; stage it again to renumber them")
 
 
-def _newest_versions(rows: DataFrame, name: str) -> DataFrame:
-    versions = rows.where("delivery_id IS NOT NULL")
-    return versions.groupBy("game_id").agg(F.max(F.struct(*_VERSION)).alias(name))
+def _staged_games(log: DataFrame) -> DataFrame:
+    """Give each game its range of ids and, in a log that was merged before, the version that is ``stored``."""
+    facts = [F.min("record_id").alias("lowest_id"), F.max("record_id").alias("highest_id")]
+    if set(_VERSION) <= set(log.columns):
+        facts.append(F.max(F.when(F.col("delivery_id").isNotNull(), F.struct(*_VERSION))).alias("stored"))
+    return log.groupBy("game_id").agg(*facts)

@@ -9,8 +9,10 @@ from scorebook.plans.staging import ORPHAN_QUARANTINE, stage_pieces
 from scorebook.plans.tables import game_events
 from scorebook.sinks.keyed import KeyedTable
 from scorebook.sinks.warehouse import Warehouse
-from scorebook.sources.files import current_versions, game_pieces
-from scorebook.storage import checkpoint, materialize
+from scorebook.sources.files import current_versions, stored_pieces
+from scorebook.storage import checkpoint, scratch_scope, scratch_table
+
+LOADED_FILES = "loaded_files"
 
 _VERSION = ["modified_at", "delivery_id"]
 
@@ -22,16 +24,20 @@ class IncrementalPlays:
         self._spark = warehouse.spark
         self.plays = KeyedTable(warehouse, "game_events", ["source_file"])
         self.orphans = KeyedTable(warehouse, ORPHAN_QUARANTINE, ["source_file"])
-        self.loaded_files = KeyedTable(warehouse, "loaded_files", ["source_file"])
+        self.loaded_files = KeyedTable(warehouse, LOADED_FILES, ["source_file"])
 
     def refresh(self, deliveries: DataFrame) -> DataFrame:
         """Load what is new in ``deliveries``; return each path's ``change`` and current ``delivery_id``.
 
         Only versions newer than the loaded ones are hashed, and only those whose hash differs are
         parsed. The list of loaded versions is written last, so a run that stops half-way is simply
-        redone. A run that finds nothing new reads no file's bytes and writes nothing.
+        redone. A run that finds nothing new reads no file's bytes and writes nothing. If another
+        job has replaced the plays or the quarantine since, every file counts as new.
         """
         loaded = self.loaded_files.read()
+        if loaded is not None and None in (self.plays.version(), self.orphans.version()):
+            self.loaded_files.overwrite(loaded.limit(0))
+            loaded = None
         versions = checkpoint(_compare(current_versions(deliveries), loaded))
         as_loaded = versions.where("NOT is_newer").selectExpr("source_file", "'unchanged' AS change", "delivery_id")
         newer = versions.where("is_newer").select("delivery_id", "loaded_sha256")
@@ -40,15 +46,16 @@ class IncrementalPlays:
 
         files = deliveries.join(broadcast_if_small(newer), "delivery_id").withColumn("sha256", F.sha2("content", 256))
         change = "CASE sha256 = loaded_sha256 WHEN true THEN 'unchanged' WHEN false THEN 'changed' ELSE 'added' END"
-        with materialize(files.withColumn("change", F.expr(change))) as files:
+        with scratch_scope(self._spark) as keep:
+            files = scratch_table(files.withColumn("change", F.expr(change)))
             self._reload(files.where("change != 'unchanged'"))
             self.loaded_files.upsert(files.select("source_file", *_VERSION, "sha256"))
-            return as_loaded.union(checkpoint(files.select(*as_loaded.columns)))
+            return as_loaded.union(keep(files.select(*as_loaded.columns)))
 
     def _reload(self, files: DataFrame) -> None:
         stored = self.plays.read()
         first_id = 0 if stored is None else stored.selectExpr("coalesce(max(record_id) + 1, 0)").first()[0]
-        staging = stage_pieces(game_pieces(files, ["source_file"]), ["source_file"], first_id=first_id)
+        staging = stage_pieces(stored_pieces(files, ["source_file"]), ["source_file"], first_id=first_id)
         writes = [
             lambda: self.plays.upsert(game_events(staging.records, keep=["source_file"]), cleared=files),
             lambda: self.orphans.upsert(staging.orphans, cleared=files),

@@ -14,15 +14,15 @@ from pyspark.sql import functions as F
 
 from scorebook.concurrency import run_together
 from scorebook.functions.text import has_text
-from scorebook.layout import FIELDS
+from scorebook.layout import FIELDS, STAGED_LOG
 from scorebook.operators.blocks import BlockIndex
 from scorebook.operators.numbering import with_offsets
-from scorebook.sinks.warehouse import Warehouse, write_parquet
-from scorebook.sources.archives import expand_archives
-from scorebook.sources.files import current_versions, game_pieces, game_records, orphan_lines, spread
+from scorebook.sinks.warehouse import Warehouse
+from scorebook.sources.archives import CHUNK_BYTES, inflate_archives, without_damaged
+from scorebook.sources.files import current_deliveries, game_records, join_chunks, orphan_lines, spread, stored_pieces
 from scorebook.sources.lines import header_key, only_logs, split_fields
+from scorebook.versions import Version
 
-STAGED_LOG = "events_initial"
 EXTRACTED_FILES = "extracted_files"
 ORPHAN_QUARANTINE = "quarantine_orphans"
 ARCHIVE_QUARANTINE = "quarantine_archives"
@@ -39,6 +39,13 @@ class Staging(NamedTuple):
     orphans: DataFrame
 
 
+class Extraction(NamedTuple):
+    """The stored chunks of archived files, and whether any file has more than one."""
+
+    chunks: DataFrame
+    has_split_files: bool
+
+
 def stage_lines(lines: DataFrame, numbered: bool = True) -> Staging:
     """Stage logs given as rows of ``source_file``, ``line_no`` and ``line``, in any order and of any size.
 
@@ -56,43 +63,56 @@ def label_lines(lines: DataFrame) -> DataFrame:
 def stage_current_files(deliveries: DataFrame) -> Staging:
     """Stage the current version of every delivered log."""
     file_key = ["source_file", "delivery_id"]
-    records, orphans = stage_pieces(game_pieces(deliveries, file_key), file_key, current_versions(deliveries))
+    records, orphans = stage_pieces(stored_pieces(current_deliveries(deliveries), file_key), file_key)
     return Staging(records.drop("delivery_id"), orphans)
 
 
-def stage_archives(archives: DataFrame, warehouse: Warehouse, extract_to: str | None = None) -> Staging:
+def extract_archives(archives: DataFrame, warehouse: Warehouse, chunk_bytes: int = CHUNK_BYTES) -> Extraction:
+    """Replace the table ``extracted_files`` by the archives' files, in chunks, and the rows that report the rest."""
+    table, inflated = warehouse.table(EXTRACTED_FILES), inflate_archives(archives, chunk_bytes)
+    version = table.draft(inflated)
+    chunks = table.scan(version, schema=inflated.schema)
+    lowest, highest = chunks.agg(F.min("chunk_no"), F.max("chunk_no")).first()
+    if lowest == -1:
+        with_damage, version = version, table.draft(without_damaged(chunks))
+        table.discard(with_damage)
+    table.commit(version)
+    return Extraction(table.scan(version, schema=inflated.schema), has_split_files=(highest or 0) > 0)
+
+
+def stage_archives(archives: DataFrame, warehouse: Warehouse, chunk_bytes: int = CHUNK_BYTES) -> Staging:
     """Extract ZIP archives, quarantine what cannot be extracted, and stage the logs among the rest.
 
-    The files become the warehouse's table ``extracted_files`` unless ``extract_to`` gives another
-    path. Equal paths in different archives are different files.
+    Equal paths in different archives are different files. A log may be of any size, but a single line
+    of hundreds of megabytes fails the job.
     """
-    members = write_parquet(expand_archives(archives), extract_to or warehouse.path(EXTRACTED_FILES))
-    warehouse.write(ARCHIVE_QUARANTINE, members.where("status != 'ok'").select("archive_id", "member", "status"))
-    files = members.where("status = 'ok'").withColumnRenamed("member", "source_file")
+    chunks, has_split_files = extract_archives(archives, warehouse, chunk_bytes)
+    files = only_logs(chunks.where("status = 'ok'").withColumnRenamed("member", "source_file"))
+    starts_a_line = F.expr("chunk_no = 0 OR substring(content, 1, 1) IN (X'0A', X'0D')")
+    too_long = F.raise_error(F.concat("source_file", F.lit(" has a line that is too long to be a record")))
+    files = files.withColumn("content", F.when(starts_a_line, F.col("content")).otherwise(too_long))
     file_key = ["source_file", "archive_id"]
-    return stage_pieces(game_pieces(files, file_key), file_key)
-
+    refused = chunks.where("status != 'ok'").select("archive_id", "member", "status")
+    steps = [
+        lambda: stored_pieces(files, [*file_key, "chunk_no"]), lambda: warehouse.write(ARCHIVE_QUARANTINE, refused)
+    ]
+    pieces = run_together(warehouse.spark, steps)[0]
+    return stage_pieces(join_chunks(pieces, file_key) if has_split_files else pieces.drop("chunk_no"), file_key)
 
-def stage_pieces(
-    pieces: DataFrame, file_key: Sequence[str], chosen: DataFrame | None = None, first_id: int = 0
-) -> Staging:
-    """Stage the output of :func:`~scorebook.sources.files.game_pieces`, numbering records from ``first_id``.
 
-    ``chosen`` lists the keys of the files to use, if not all.
-    """
+def stage_pieces(pieces: DataFrame, file_key: Sequence[str], first_id: int = 0) -> Staging:
+    """Stage the output of :func:`~scorebook.sources.files.stored_pieces`, numbering records from ``first_id``."""
     page_key = [*file_key, "page"]
     pages = pieces.groupBy(*page_key).agg(
         F.min("first_record_no").alias("page_start"),
-        F.expr("max(first_record_no + size(lines)) - min(first_record_no)").alias("page_size"),
+        F.expr("max(first_record_no + line_count) - min(first_record_no)").alias("page_size"),
     )
-    orphans = orphan_lines(pieces)
-    if chosen is not None:
-        pages, orphans = (frame.join(chosen, list(file_key), "left_semi") for frame in (pages, orphans))
+    pieces = pieces.drop("line_count")
     pages = with_offsets(pages, page_key, "page_offset", size="page_size")
     shifts = pages.select(*page_key, (F.expr("page_offset - page_start") + first_id).alias("id_shift"))
     records = game_records(spread(pieces, file_key).join(shifts, page_key))
     record_id = F.expr("id_shift + record_no AS record_id")
-    return Staging(records.select(*file_key, "record_no", *FIELDS, "game_id", record_id), orphans)
+    return Staging(records.select(*file_key, "record_no", *FIELDS, "game_id", record_id), orphan_lines(pieces))
 
 
 def for_table_builders(records: DataFrame) -> DataFrame:
@@ -109,23 +129,27 @@ def require_no_orphans(orphans: DataFrame) -> None:
         raise OrphanError(f"the record at {where} belongs to no game ({first.reason})")
 
 
-def write_staged_log(
-    staging: Staging, warehouse: Warehouse, strict: bool = False, path: str | None = None
-) -> DataFrame:
-    """Write the staged log and quarantine its orphans, replacing earlier ones, and return the stored log.
+def draft_staged_log(staging: Staging, warehouse: Warehouse, strict: bool = False) -> Version:
+    """Quarantine the orphans, and write the log as a draft of ``events_initial``.
 
-    With ``strict``, any orphan stops the load before anything is written. The log becomes the
-    warehouse's table ``events_initial`` unless another ``path`` is given.
+    With ``strict``, any orphan stops the load before either is written.
     """
     if strict:
         require_no_orphans(staging.orphans)
     writes = [
-        lambda: write_parquet(staging.records, path or warehouse.path(STAGED_LOG)),
+        lambda: warehouse.table(STAGED_LOG).draft(staging.records),
         lambda: warehouse.write(ORPHAN_QUARANTINE, staging.orphans),
     ]
     return run_together(warehouse.spark, writes)[0]
 
 
+def write_staged_log(staging: Staging, warehouse: Warehouse, strict: bool = False) -> DataFrame:
+    """Replace the table ``events_initial`` by a :func:`draft_staged_log`, and return the stored log."""
+    table, version = warehouse.table(STAGED_LOG), draft_staged_log(staging, warehouse, strict)
+    table.commit(version)
+    return table.scan(version, schema=staging.records.schema)
+
+
 def _index(lines: DataFrame, numbered: bool) -> BlockIndex:
     line = F.col("line")
     return BlockIndex(only_logs(lines).where(has_text(line)), header_key(line), numbered=numbered)

@@ -1,17 +1,26 @@
 """Read archives and logs that lie as plain files in storage, in the shape of the input tables."""
 
 import re
+from collections.abc import Iterator
+from fnmatch import fnmatchcase
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from scorebook.functions.text import decode_utf8
 from scorebook.layout import LOG_FOLDERS
 from scorebook.operators.ordered import OrderedGroups, sum_before
 from scorebook.sources.tables import read_table
-from scorebook.storage import checkpoint, list_names, qualified
+from scorebook.storage import checkpoint, list_names, matching_files, qualified
 
 _SCHEME_AND_HOST = r"\A[^/]*:(//[^/]*)?"
 
+# What Hadoop and desktop file managers leave beside the files of a folder.
+_SIDECARS = re.compile(r"_SUCCESS|\..+\.crc|\.DS_Store")
+
 
 def read_archive_folder(spark: SparkSession, path: str) -> DataFrame:
     """Read one ZIP file, or all under a folder, like the table ``log_archives``. Ids are hashes of the paths."""
@@ -30,13 +39,12 @@ def read_file_tree(spark: SparkSession, root: str, name_pattern: str = "*") -> D
     Each file must fit in a row; :func:`read_line_tree` takes files of any size.
     """
     files = _load_log_folders(spark, spark.read.format("binaryFile"), root, name_pattern)
-    source_file = _path_below(spark, root)
-    return files.select(
-        F.xxhash64(source_file).alias("delivery_id"),
-        source_file.alias("source_file"),
-        F.col("modificationTime").alias("modified_at"),
-        "content",
-    )
+    files = files.select(
+        _path_below(spark, root), "modificationTime", "content"
+    ).toDF("source_file", "modified_at", "content")
+    if (hidden := _hidden_logs(spark, root, name_pattern)) is not None:
+        files = files.union(hidden)
+    return files.select(F.xxhash64("source_file").alias("delivery_id"), "*")
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,7 +74,33 @@ def read_line_tree(spark: SparkSession, root: str, name_pattern: str = "*") -> D
     files = OrderedGroups.measure(splits, ["source_file"], "split_start")
     splits = files.running(splits, lines_before=sum_before(F.col("size")))
     line_no = F.col("lines_before") + F.col("scan_order") - F.col("first_scanned")
-    return lines.join(splits, split).select("source_file", line_no.alias("line_no"), "line")
+    numbered = lines.join(splits, split).select("source_file", line_no.alias("line_no"), "line")
+    if (hidden := _hidden_logs(spark, root, name_pattern)) is None:
+        return numbered
+    return numbered.union(
+        hidden.select("source_file", F.posexplode(F.split(decode_utf8(F.col("content")), r"\r\n?|\n")))
+    )
+
+
+def _hidden_logs(spark: SparkSession, root: str, name_pattern: str) -> DataFrame | None:
+    """Read any logs whose names start with ``_`` or ``.``. Spark's scans skip them, so tasks open them whole."""
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for location in (location for batch in batches for location in batch["path"].to_pylist()):
+            filesystem, path = fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", location), safe="/:@"))
+            modified = pa.array([filesystem.get_file_info(path).mtime], pa.timestamp("us", "UTC"))
+            with filesystem.open_input_stream(path, compression=None) as stream:
+                name = "/".join(location.split("/")[-2:])
+                yield pa.record_batch({"source_file": [name], "modified_at": modified, "content": [stream.read()]})
+
+    def is_wanted(name: str) -> bool:
+        return fnmatchcase(name, name_pattern) and not _SIDECARS.fullmatch(name)
+
+    found = matching_files(spark, f"{root}/{{{','.join(LOG_FOLDERS)}}}/[._]*")
+    if not (paths := [(path,) for path in found if is_wanted(path.rpartition("/")[2])]):
+        return None
+    schema = "source_file string, modified_at timestamp, content binary"
+    return spark.createDataFrame(paths, "path string").mapInArrow(fetch, schema)
 
 
 def _load_log_folders(spark: SparkSession, reader: DataFrameReader, root: str, name_pattern: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Reading lines, files and archives. The damaged bytes and hostile paths here are made up for the tests."""
 
+import hashlib
 import zipfile
 
 import pytest
@@ -8,8 +9,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from scorebook.layout import FIELDS
-from scorebook.sources.archives import expand_archives
+from scorebook.plans.staging import extract_archives, stage_archives
+from scorebook.sinks.warehouse import Warehouse
+from scorebook.sources.archives import list_members
 from scorebook.sources.files import read_log_files
+from scorebook.sources.folders import read_file_tree, read_line_tree
 from scorebook.sources.lines import header_key, read_records
 from tests.support import day, frame, rows_of, zip_of
 
@@ -70,19 +74,23 @@ def test_encodings_and_line_endings_do_not_change_the_records(spark):
     ]
 
 
+def archive_of(spark, content):
+    return frame(spark, "log_archives", [(1, "a.zip", day(1), content)])
+
+
 def expanded(spark, content, **options):
-    members = expand_archives(frame(spark, "log_archives", [(1, "a.zip", day(1), content)]), **options)
-    return rows_of(members, "member", "status", "content")
+    chunks = extract_archives(archive_of(spark, content), Warehouse.at(spark), **options).chunks
+    return rows_of(chunks, "member", "status", "content")
 
 
 def test_archive_members_become_rows_and_unsafe_ones_are_refused(spark):
     inner = zip_of(("x", b"x"))
     members = [("d/", b""), ("d/é", b"old"), ("../up", b"x"), ("/abs", b"x"), ("a..b", b""), ("d/é", b"new")]
-    assert expanded(spark, zip_of(*members, ("in.zip", inner), ("big", b"0" * 999)), max_member_bytes=500) == [
+    assert expanded(spark, zip_of(*members, ("in.zip", inner), ("big", b"0" * 999))) == [
         ("../up", "unsafe", None),
         ("/abs", "unsafe", None),
         ("a..b", "ok", b""),
-        ("big", "oversized", None),
+        ("big", "ok", b"0" * 999),
         ("d/é", "ok", b"new"),
         ("in.zip", "ok", inner),
     ]
@@ -101,3 +109,35 @@ BROKEN = {
 @pytest.mark.parametrize("fault", BROKEN)
 def test_a_broken_archive_gives_one_unreadable_row(spark, fault):
     assert expanded(spark, BROKEN[fault]) == [(None, "unreadable", None)]
+
+
+def test_damage_that_shows_after_chunks_have_left_the_task_still_voids_the_archive(spark):
+    assert expanded(spark, BROKEN["damaged member"], chunk_bytes=2) == [(None, "unreadable", None)]
+
+
+@pytest.mark.parametrize("chunk_bytes", [1, 13])
+def test_a_member_of_many_chunks_has_the_size_hash_and_records_of_the_whole(spark, chunk_bytes):
+    lines = [
+        "\ufeffcom,orphan", "id,G", *["com,加油é"] * 9, "", "\ufeffcom,kept", "id,", "com,lost", "id,H", "com," + "é" * 99
+    ]
+    content, warehouse = "\r\n".join(lines).encode(), Warehouse.at(spark)
+    archives = archive_of(spark, zip_of(("events/a", content)))
+    whole, chunked = stage_archives(archives, Warehouse.at(spark)), stage_archives(archives, warehouse, chunk_bytes)
+    assert [rows_of(rows) for rows in chunked] == [rows_of(rows) for rows in whole]
+    assert rows_of(chunked.records.groupBy("game_id").count()) == [("G", 11), ("H", 2)]
+    chunks = warehouse.read("extracted_files")
+    assert rows_of(list_members(chunks)) == [(1, "events/a", "ok", len(content), hashlib.sha256(content).hexdigest())]
+    assert chunks.count() > 9 and b"".join(part for _, part in rows_of(chunks, "chunk_no", "content")) == content
+
+
+def test_logs_with_names_that_spark_hides_are_read_too(spark, tmp_path):
+    (tmp_path / "events").mkdir()
+    for name in ("a.EVN", "_b 1%.EVN", ".c.EVN", "_SUCCESS"):
+        (tmp_path / "events" / name).write_bytes(b"id,G\r\ncom,x")
+    names = ["events/.c.EVN", "events/_b 1%.EVN", "events/a.EVN"]
+    assert rows_of(
+        read_file_tree(spark, str(tmp_path)), "source_file", "content"
+    ) == [(n, b"id,G\r\ncom,x") for n in names]
+    assert rows_of(read_line_tree(spark, str(tmp_path))) == [
+        (n, *line) for n in names for line in enumerate(["id,G", "com,x"])
+    ]

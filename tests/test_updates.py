@@ -3,12 +3,13 @@
 import pytest
 from pyspark.sql import functions as F
 
-from scorebook.plans import seasons
+from scorebook.plans import queries, seasons
 from scorebook.plans.corrections import Corrections
 from scorebook.plans.incremental import IncrementalPlays
-from scorebook.plans.staging import stage_current_files
+from scorebook.plans.staging import stage_current_files, write_staged_log
 from scorebook.plans.tables import game_events
 from scorebook.sinks.warehouse import Warehouse
+from scorebook.sources import files
 from scorebook.sources.tables import read_table
 from tests.support import day, frame, log_of, rows_of
 
@@ -50,7 +51,7 @@ def test_a_merge_replaces_games_whole_and_gives_new_records_unused_ids(spark, tm
         (first_id, "KEPT"),
         (first_id + 1, "KEPT"),
     ]
-    assert rows_of(spark.read.parquet(str(tmp_path / "quarantine_orphans")), "line") == [("com,orphan",)]
+    assert rows_of(Warehouse(spark, str(tmp_path)).read("quarantine_orphans"), "line") == [("com,orphan",)]
 
 
 @pytest.mark.parametrize(("order", "in_place"), [((0, 1, 2, 0), False), ((2, 1, 0), True)])
@@ -61,7 +62,44 @@ def test_merging_one_delivery_at_a_time_gives_the_same_games_in_any_order(spark,
         log = corrections.merge(warehouse, in_place and bool(versions))
         versions.append((log, games_in(log)))
     assert games_in(log) == MERGED
-    assert all(games_in(earlier) == games for earlier, games in versions)
+    kept = versions if in_place else versions[-2:]
+    assert all(games_in(earlier) == games for earlier, games in kept)
+    assert len(warehouse.table("merged_log").superseded()) == (0 if in_place else 1)
+
+
+def test_full_and_incremental_refreshes_take_turns_in_one_folder(spark, odd_dir, tmp_path):
+    deliveries = read_table(spark, odd_dir, "log_files")
+    from_files = game_events(stage_current_files(deliveries).records).count()
+
+    def stored_plays():
+        session = spark.newSession()
+        Warehouse(session, str(tmp_path)).attach()
+        return session.sql("SELECT count(*) FROM game_events").first()[0]
+
+    first = rows_of(queries.refresh_changed_files(spark, odd_dir, str(tmp_path)))
+    assert stored_plays() == from_files
+    sizes = dict(rows_of(queries.full_refresh(spark, odd_dir, str(tmp_path)), "table_name", "row_count"))
+    assert stored_plays() == sizes["game_events"] != from_files
+    assert rows_of(queries.refresh_changed_files(spark, odd_dir, str(tmp_path))) == first
+    assert stored_plays() == from_files
+
+
+def test_current_deliveries_are_decoded_once_and_superseded_ones_never(spark, monkeypatch):
+    decode, decoded = files.decode_utf8, spark.sparkContext.accumulator(0)
+
+    def counted(content):
+        decoded.add(len(content))
+        return content
+
+    monkeypatch.setattr(
+        files, "decode_utf8", lambda content: decode(F.udf(counted, "binary").asNondeterministic()(content))
+    )
+    current = b"com,orphan\nid,G\ncom,new"
+    deliveries = frame(
+        spark, "log_files", [(1, "events/a", day(1), b"id,OLD\n" * 50), (2, "events/a", day(2), current)]
+    )
+    assert write_staged_log(stage_current_files(deliveries), Warehouse.at(spark)).count() == 2
+    assert decoded.value == len(current)
 
 
 def test_incremental_loads_equal_a_rebuild_and_an_idle_run_writes_nothing(spark, odd_dir, tmp_path):
@@ -95,7 +133,8 @@ def test_replacing_a_season_leaves_the_other_folders_untouched(spark, tmp_path):
     log = log_of(spark, "\n".join(f"id,{game}\ninfo,date,{date}\nplay,1,0,p1,00,X,K" for game, date in games.items()))
     plays, warehouse = seasons.plays_with_seasons(log, seasons.game_calendar(log)), Warehouse(spark, str(tmp_path))
     seasons.publish_all_seasons(plays, warehouse)
-    older = files_in(tmp_path / "plays_by_season" / "season=2018")
+    (older_folder,) = tmp_path.glob("plays_by_season/*/season=2018")
+    older = files_in(older_folder)
     view = seasons.replace_season(plays.withColumn("player_id", F.lit("p2")), warehouse, 2019)
     assert rows_of(view, "season", "player_id") == [(None, "p1"), (2018, "p1"), (2019, "p2")]
-    assert older and files_in(tmp_path / "plays_by_season" / "season=2018") == older
+    assert older and files_in(older_folder) == older
