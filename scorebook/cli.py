@@ -12,9 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scorebook.catalog import entry_points
 from scorebook.plans.publish import TableSet
-from scorebook.plans.refresh import Refresh, attach
-from scorebook.sinks.warehouse import Warehouse
+from scorebook.plans.refresh import Refresh
+from scorebook.sinks.csv import CsvFolder
+from scorebook.sinks.jdbc import Database
+from scorebook.sinks.warehouse import DATABASE_SETTING, Warehouse
 from scorebook.sources.folders import read_archive_folder, read_deliveries, read_line_tree
+from scorebook.storage import scratch_scope
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -26,11 +29,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     builder = SparkSession.builder.appName("scorebook").config("spark.cleaner.referenceTracking.cleanCheckpoints", True)
-    result = options.action(builder.getOrCreate(), options)
-    if options.save:
-        result.write.parquet(options.save)
-    else:
-        result.show(options.rows, truncate=60)
+    spark = builder.getOrCreate()
+    with scratch_scope(spark):
+        result = options.action(spark, options)
+        if options.save:
+            result.write.parquet(options.save)
+        else:
+            result.show(options.rows, truncate=options.action is not _superseded and 60)
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -39,6 +44,8 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
         TableSet.standard().only(*options.tables),
         resume=options.resume,
         strict=options.strict,
+        keep_log=options.keep_log,
+        sink=options.sink,
     )
     if options.archives:
         return refresh.from_archives(read_archive_folder(spark, options.archives)).report()
@@ -48,12 +55,20 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    attach(Warehouse(spark, options.warehouse))
+    Warehouse(spark, options.warehouse).attach()
     return spark.sql(options.statement)
 
 
+def _superseded(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return spark.createDataFrame(
+        [(path,) for path in Warehouse(spark, options.warehouse).superseded()], "folder string"
+    )
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     job = entry_points()[options.job]
+    if options.database:
+        spark.conf.set(DATABASE_SETTING, options.database)
     if options.warehouse is None:
         return job(spark, options.data_dir)
     if "output_dir" not in inspect.signature(job).parameters:
@@ -81,16 +96,25 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--database", help="keep the views in this catalog database")
     refresh.add_argument("--resume", action="store_true", help="continue an unfinished refresh")
     refresh.add_argument("--strict", action="store_true", help="stop at a record that belongs to no game")
+    refresh.add_argument("--keep-log", action="store_true", help="keep the staged log, so that 'run' can analyse it")
+    sink = refresh.add_mutually_exclusive_group()
+    sink.add_argument("--jdbc", dest="sink", type=Database, metavar="URL", help="deliver the tables to a database")
+    sink.add_argument("--csv", dest="sink", type=CsvFolder, metavar="FOLDER", help="deliver the tables as CSV")
     refresh.set_defaults(action=_refresh)
 
-    sql = commands.add_parser("sql", parents=[output], help="query a refreshed warehouse's tables by name")
+    sql = commands.add_parser("sql", parents=[output], help="query a warehouse's tables by name")
     sql.add_argument("warehouse")
     sql.add_argument("statement")
     sql.set_defaults(action=_sql)
 
-    run = commands.add_parser("run", parents=[output], help="run one job over a folder of input tables")
+    superseded = commands.add_parser("superseded", parents=[output], help="list the folders that no table reads")
+    superseded.add_argument("warehouse")
+    superseded.set_defaults(action=_superseded)
+
+    run = commands.add_parser("run", parents=[output], help="run one job over input tables or a kept staged log")
     run.add_argument("job", choices=sorted(entry_points()), metavar="job")
     run.add_argument("data_dir")
     run.add_argument("--warehouse", metavar="FOLDER", help="where the job stores its tables")
+    run.add_argument("--database", help="keep the views in this catalog database")
     run.set_defaults(action=_run)
     return parser

@@ -1,10 +1,9 @@
 """The load jobs as entry points over a folder of input tables.
 
 A job that stores tables writes them under ``output_dir``, replacing earlier ones; without it, the
-job takes a new folder in the cluster's shared storage. What it returns is read from what it stored.
+job uses the session's default warehouse. What it returns is read from what it stored.
 """
 
-from contextlib import suppress
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,19 +13,20 @@ from scorebook.functions.maps import map_to_text
 from scorebook.layout import FIELDS, HEADER_TAG
 from scorebook.operators.columns import column, project, rename_columns
 from scorebook.operators.rows import count_blocks, count_rows, first_rows, sample_groups, union_labelled
-from scorebook.plans import publish, seasons, staging, tables
+from scorebook.plans import publish, reports, seasons, staging, tables
 from scorebook.plans.corrections import Corrections
 from scorebook.plans.ejections import ejections
 from scorebook.plans.incremental import IncrementalPlays
 from scorebook.plans.publish import TableSet
 from scorebook.plans.refresh import Refresh
+from scorebook.plans.rehearsal import failing_write
 from scorebook.sinks.csv import write_csv
-from scorebook.sinks.jdbc import Database, alphabetical_slices
+from scorebook.sinks.jdbc import Database
 from scorebook.sinks.warehouse import Warehouse
 from scorebook.sources import archives, files, lines
 from scorebook.sources.folders import read_deliveries
 from scorebook.sources.tables import read_staged_log, read_table
-from scorebook.storage import checkpoint, materialize
+from scorebook.storage import checkpoint, materialize, scratch_scope
 
 # The facts that nearly every game has. The stored table also has a column for each rarer key.
 COMMON_FACTS = sorted([*tables.TYPED_INFO_KEYS, "daynight", "hometeam", "site", "umphome", "usedh", "visteam"])
@@ -51,23 +51,42 @@ def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def resume_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, stop_at: str = "game_rosters"
 ) -> DataFrame:
-    """Rehearse a restart: stop a refresh before one table is published, resume it, and report who built what."""
-
-    def halt(name: str, _: DataFrame) -> None:
-        if name == stop_at:
-            raise InterruptedError(name)
-
+    """Rehearse a restart: let a refresh fail while it writes one table, resume it, and report who built what."""
     warehouse, log_lines = Warehouse.at(spark, output_dir), read_table(spark, data_dir, "log_lines")
-    with suppress(InterruptedError):
-        Refresh(warehouse, audit=halt).from_lines(log_lines)
+    with failing_write(TableSet.standard(), stop_at) as interrupted:
+        Refresh(warehouse, interrupted, tables_per_step=1).from_lines(log_lines)
     return Refresh(warehouse, resume=True).from_lines(log_lines).report()
 
 
+def archives_to_season_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Refresh from the archives, publish batting, pitching and standings from the kept log, and total each season."""
+    warehouse = Warehouse.at(spark, output_dir)
+    Refresh(warehouse, keep_log=True).from_archives(read_table(spark, data_dir, "log_archives"))
+    return reports.league_totals(reports.publish_season_tables(warehouse))
+
+
+def refresh_into_database(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: Database | None = None
+) -> DataFrame:
+    """Deliver the seven tables from the archives to a database, and count each game's rows and text there."""
+    refresh = Refresh(Warehouse.at(spark, output_dir), sink=database or Database.for_session(spark))
+    return reports.delivery_checks(refresh.from_archives(read_table(spark, data_dir, "log_archives")).tables)
+
+
+def reopen_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish eight tables, rehearse a publication that fails, and describe what a new session then finds."""
+    log, warehouse, table_set = read_staged_log(spark, data_dir), Warehouse.at(spark, output_dir), TableSet.standard()
+    table_set.register(ejections)
+    publish.publish_tables(log, warehouse, table_set)
+    with failing_write(table_set, "game_events") as interrupted:
+        publish.publish_tables(log, warehouse, interrupted)
+    return reports.describe_tables(Warehouse(spark.newSession(), warehouse.folder))
+
+
 def expand_archives(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every archived file's bytes, and list each file's status, size and checksum."""
-    members = archives.expand_archives(read_table(spark, data_dir, "log_archives"))
-    members = members.withColumn("sha256", F.sha2("content", 256))
-    return Warehouse.at(spark, output_dir).write(staging.EXTRACTED_FILES, members).drop("content")
+    extraction = staging.extract_archives(read_table(spark, data_dir, "log_archives"), Warehouse.at(spark, output_dir))
+    return archives.list_members(extraction.chunks)
 
 
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,16 +104,18 @@ def stage_log_lines(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Stage the extracted lines as ``events_initial``, and quarantine the records that have no game."""
-    staged = staging.stage_lines(read_table(spark, data_dir, "log_lines"))
-    return staging.write_staged_log(staged, Warehouse.at(spark, output_dir), strict)
+    with scratch_scope(spark):
+        staged = staging.stage_lines(read_table(spark, data_dir, "log_lines"))
+        return staging.write_staged_log(staged, Warehouse.at(spark, output_dir), strict)
 
 
 def stage_log_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False
 ) -> DataFrame:
     """Stage each log's current version as ``events_initial``, from the delivered files or a tree of log folders."""
-    staged = staging.stage_current_files(read_deliveries(spark, data_dir))
-    return staging.write_staged_log(staged, Warehouse.at(spark, output_dir), strict)
+    with scratch_scope(spark):
+        staged = staging.stage_current_files(read_deliveries(spark, data_dir))
+        return staging.write_staged_log(staged, Warehouse.at(spark, output_dir), strict)
 
 
 def events_initial(
@@ -102,8 +123,9 @@ def events_initial(
 ) -> DataFrame:
     """Stage the logs in the downloaded archives and keep the staged log, which a full refresh deletes."""
     warehouse = Warehouse.at(spark, output_dir)
-    staged = staging.stage_archives(read_table(spark, data_dir, "log_archives"), warehouse)
-    return staging.write_staged_log(staged, warehouse, strict)
+    with scratch_scope(spark):
+        staged = staging.stage_archives(read_table(spark, data_dir, "log_archives"), warehouse)
+        return staging.write_staged_log(staged, warehouse, strict)
 
 
 def check_orphans(spark: SparkSession, data_dir: str, output_dir: str | None = None, strict: bool = False) -> DataFrame:
@@ -214,8 +236,9 @@ def publish_plays_by_season(spark: SparkSession, data_dir: str, output_dir: str
 
 def merge_corrected_games(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the staged log with the delivered games put in, and report what became of each game."""
-    corrections = Corrections(read_staged_log(spark, data_dir), read_table(spark, data_dir, "log_files"))
-    return corrections.merge_report(corrections.merge(Warehouse.at(spark, output_dir)))
+    with scratch_scope(spark) as keep:
+        corrections = Corrections(read_staged_log(spark, data_dir), read_table(spark, data_dir, "log_files"))
+        return keep(corrections.merge_report(corrections.merge(Warehouse.at(spark, output_dir))))
 
 
 def diff_reissued_games(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -248,8 +271,7 @@ def load_database(
     database = database or Database.for_session(spark)
     figures = tables.game_data(read_staged_log(spark, data_dir))
     database.publish(table, figures)
-    database.publish(table, figures)
-    return database.read(spark, table, figures.schema, alphabetical_slices("game_id"))
+    return database.publish(table, figures)
 
 
 def export_csv_sample(spark: SparkSession, data_dir: str, output_dir: str | None = None, size: int = 1000) -> DataFrame:

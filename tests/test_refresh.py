@@ -5,19 +5,22 @@ import hashlib
 import io
 import re
 import zipfile
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from scorebook import storage
+from scorebook.analytics.batting import batting_lines
 from scorebook.cli import main
 from scorebook.plans import queries
 from scorebook.plans.publish import TableSet, publish_tables
-from scorebook.plans.refresh import Refresh, attach
+from scorebook.plans.refresh import Refresh
+from scorebook.sinks.csv import CsvFolder
+from scorebook.sinks.jdbc import Database
 from scorebook.sinks.warehouse import Warehouse
-from tests.support import frame, log_of, rows_of, zip_of
+from tests.support import assert_same_rows, frame, log_of, rows_of, run_statement, staged_rows, write_tables, zip_of
 
 GAME = ["id,G", "info,temp,70", "start,p1,Kim,0,1,8", "play,1,0,p1,00,X,63", "data,er,p1,0", 'com,"ej,p1,P,u1,words"']
 
@@ -85,10 +88,14 @@ def test_a_second_refresh_replaces_the_first_and_removes_only_its_staged_log(spa
     (tmp_path / "notes.txt").write_text("keep me")
     first = rows_of(queries.full_refresh(spark, odd_dir, str(tmp_path))), rows_of(spark.table("game_events"))
     assert (rows_of(queries.full_refresh(spark, odd_dir, str(tmp_path))), rows_of(spark.table("game_events"))) == first
-    others = {"notes.txt", "_journal", "quarantine_archives", "quarantine_orphans"}
+    others = {"notes.txt", "_journal", "extracted_files", "quarantine_archives", "quarantine_orphans"}
     assert {path.name for path in tmp_path.iterdir()} == {*TableSet.standard(), *others}
-    refused = spark.read.parquet(str(tmp_path / "quarantine_archives")).groupBy("status").count()
-    assert rows_of(refused) == [("unreadable", 3), ("unsafe", 2)]
+    warehouse = Warehouse(spark, str(tmp_path))
+    assert rows_of(
+        warehouse.read("quarantine_archives").groupBy("status").count()
+    ) == [("unreadable", 3), ("unsafe", 2)]
+    extracted = rows_of(warehouse.read("extracted_files"), "archive_id", "member", "status", "content")
+    assert set(extracted) == set(members_by_loop(odd_dir))
 
 
 def failing_at(name):
@@ -96,21 +103,99 @@ def failing_at(name):
     return TableSet({**standard, name: lambda log: standard[name](log).where(F.raise_error("disk full").isNull())})
 
 
-def test_a_restart_keeps_finished_tables_and_never_shows_an_unfinished_one(spark, application, tmp_path):
+def games_in(tables):
+    return {
+        game for name in ("game_events", "game_rosters", "comments") for (game,) in rows_of(tables(name), "game_id")
+    }
+
+
+def test_a_failed_refresh_leaves_the_old_tables_and_a_restart_writes_no_table_twice(spark, application, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     Refresh(warehouse).from_lines(lines_of(spark, ["id,OLD", *GAME[1:]]))
     with pytest.raises(Exception, match="disk full"):
         Refresh(warehouse, failing_at("game_rosters")).from_lines(lines_of(spark, GAME))
-    assert not spark.catalog.tableExists("game_rosters")
-
     restarted = Warehouse(application.newSession(), str(tmp_path))
-    assert set(attach(restarted)) == {"game_events", "game_info", "game_data"}
-    finished = files_in(tmp_path / "game_events")
+    assert games_in(spark.table) == games_in(restarted.attach().get) == {"OLD"}
+
+    finished = {name: files_in(tmp_path / name) for name in TableSet.standard() if name != "game_rosters"}
     result = Refresh(restarted, resume=True).from_lines(lines_of(restarted.spark, []))
-    assert [result.built_in_run[name] for name in TableSet.standard()] == [1, 1, 1, 2, 2, 2, 2]
-    assert files_in(tmp_path / "game_events") == finished
+    assert [result.built_in_run[name] for name in TableSet.standard()] == [1, 1, 1, 2, 1, 1, 1]
+    assert {name: files_in(tmp_path / name) for name in finished} == finished
+    assert games_in(restarted.spark.table) == {"G"}
     assert rows_of(result.tables["game_rosters"], "game_id", "record_id") == [("G", 2)]
-    assert not list(tmp_path.glob("_staging*"))
+    assert not (tmp_path / "events_initial").exists()
+
+
+def test_a_rejected_refresh_leaves_the_old_rows_and_views(spark, tmp_path):
+    def require_plays(name, rows):
+        if name == "game_events" and rows.isEmpty():
+            raise ValueError("no plays")
+
+    refresh = Refresh(Warehouse(spark, str(tmp_path)), audit=require_plays)
+    refresh.from_lines(lines_of(spark, GAME))
+    with pytest.raises(ValueError, match="no plays"):
+        refresh.from_lines(lines_of(spark, ["id,EMPTY", "com,nothing happened"]))
+    assert games_in(spark.table) == games_in(refresh.warehouse.read) == {"G"}
+
+
+def test_a_refresh_in_steps_starts_no_write_after_a_stop_and_resumes_into_another_sink(spark, tmp_path):
+    warehouse, sink = Warehouse(spark, str(tmp_path / "work")), CsvFolder(str(tmp_path / "csv"))
+    with pytest.raises(Exception, match="disk full"):
+        Refresh(warehouse, failing_at("game_rosters"), tables_per_step=1, sink=sink).from_lines(lines_of(spark, GAME))
+    assert {path.name for path in (tmp_path / "csv").iterdir()} == {"game_events", "game_info", "game_data"}
+    result = Refresh(warehouse, resume=True, sink=sink).from_lines(lines_of(spark, []))
+    assert list(result.built_in_run.values()) == [1, 1, 1, 2, 2, 2, 2]
+    assert games_in(result.tables.get) == {"G"}
+    assert {path.name for path in (tmp_path / "work").iterdir()} == {"_journal", "quarantine_orphans"}
+
+
+def test_a_refresh_into_a_database_delivers_every_row_and_character_once(spark, odd_dir):
+    database, texts = Database.for_session(spark), defaultdict(list)
+    queries.refresh_into_database(spark, odd_dir, database=database)
+    delivered = queries.refresh_into_database(spark, odd_dir, database=database)
+    sizes = delivered.groupBy("table_name").agg(F.sum("row_count"), F.count("*"))
+    assert rows_of(sizes) == [size for size in table_sizes_by_loop(odd_dir) if size[1]]
+    for _, _, _, tag, *_, description, game in records_by_loop(odd_dir):
+        if tag == "play":
+            texts[game].append(description or "")
+    expected = sorted(("game_events", game, len(own), len("".join(own))) for game, own in texts.items())
+    assert rows_of(delivered.where("table_name = 'game_events'")) == expected
+
+
+def test_the_season_report_adds_up_the_analyses_of_the_kept_log(spark, sample_dir, tmp_path):
+    log = [
+        (number, game, *fields) for number, (_, _, _, *fields, game) in enumerate(sorted(records_by_loop(sample_dir)))
+    ]
+    data_dir, totals = write_tables(tmp_path, staged_records=log), defaultdict(Counter)
+    figures = {
+        "batting_lines": ["plate_appearances", "at_bats", "hits", "home_runs"],
+        "pitching_lines": ["outs", "earned_runs"],
+        "team_standings": ["wins", "runs_for"],
+    }
+    for table, names in figures.items():
+        for season, *values in rows_of(run_statement(table, data_dir), "season", *names):
+            totals[season].update({table: 1, **dict(zip(names, values))})
+    columns = [*figures, *(name for names in figures.values() for name in names)]
+    expected = [
+        (season, *(own[name] for name in columns), own["hits"] / own["at_bats"], 27 * own["earned_runs"] / own["outs"])
+        for season, own in sorted(totals.items(), key=lambda item: item[0] or 0)
+    ]
+    assert_same_rows(rows_of(queries.archives_to_season_report(spark, sample_dir, str(tmp_path / "out"))), expected)
+    assert rows_of(spark.table("batting_lines")) == rows_of(batting_lines(spark.table("events_initial")))
+
+
+def test_a_new_session_describes_the_tables_that_outlived_a_failed_publication(spark, tmp_path):
+    data_dir = write_tables(tmp_path, staged_records=staged_rows("\n".join([*GAME, "play,x,1,p2", "info,sheet.no,7"])))
+    described = rows_of(queries.reopen_catalog(spark, data_dir, str(tmp_path / "out")))
+    assert {row[0] for row in described} == {*TableSet.standard(), "ejections"}
+    assert {
+        ("game_events", "record_id", "bigint", 2, 2),
+        ("game_events", "inning", "smallint", 2, 1),
+        ("game_info", "sheet.no", "string", 1, 1),
+        ("game_info", "inputtime", "timestamp", 1, 0),
+        ("adjustments", "adjustment_events_map", "map<string,string>", 0, 0),
+        ("ejections", "reason", "string", 1, 1),
+    } <= set(described)
 
 
 def test_a_staged_log_that_another_process_wrote_is_reused_but_not_removed(spark, tmp_path, monkeypatch, caplog):
@@ -123,14 +208,16 @@ def test_a_staged_log_that_another_process_wrote_is_reused_but_not_removed(spark
     monkeypatch.setattr(storage, "_own_folders", set())
     resumed = Refresh(warehouse, plays_only, resume=True).from_lines(lines_of(spark, []))
     assert resumed.tables["game_events"].count() == 1
-    assert list(tmp_path.glob("_staging*")) and "no longer needed" in caplog.text
+    (left,) = warehouse.superseded()
+    assert f"{left} is no longer needed" in caplog.text and "events_initial" not in warehouse.attach()
 
 
 def test_refreshing_some_tables_leaves_the_others_queryable(spark, application, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     Refresh(warehouse, TableSet.standard().only("game_events", "comments")).from_lines(lines_of(spark, GAME))
     Refresh(warehouse, TableSet.standard().only("comments")).from_lines(lines_of(spark, ["id,H", "com,new"]))
-    tables = attach(Warehouse(application.newSession(), str(tmp_path)))
+    tables = Warehouse(application.newSession(), str(tmp_path)).attach()
+    assert tables.pop("quarantine_orphans").isEmpty()
     assert {name: rows_of(table, "game_id") for name, table in tables.items()} == {
         "game_events": [("G",)],
         "comments": [("H",)],
@@ -154,10 +241,16 @@ def test_a_registered_table_is_published_beside_the_built_in_ones(spark, tmp_pat
 
 def test_the_command_line_refreshes_queries_and_runs_jobs(application, odd_dir, tmp_path, capsys):
     (tmp_path / "all.zip").write_bytes(zip_of(("events/a", "\n".join(GAME))))
-    main(["refresh", str(tmp_path / "out"), "--archives", str(tmp_path), "--tables", "game_info"])
+    main(["refresh", str(tmp_path / "out"), "--archives", str(tmp_path), "--tables", "game_info", "--keep-log"])
+    main(["run", "batting_lines", str(tmp_path / "out"), "--save", str(tmp_path / "batting")])
+    main(["run", "comments", str(tmp_path / "out"), "--warehouse", str(tmp_path / "out")])
+    application.catalog.dropTempView("comments")
+    main(["sql", str(tmp_path / "out"), "SELECT upper(comment) FROM comments"])
+    main(["superseded", str(tmp_path / "out")])
     main(["sql", str(tmp_path / "out"), "SELECT temp * 100 FROM game_info"])
     main(["run", "count_rows", odd_dir, "--save", str(tmp_path / "counted")])
     main(["list"])
     printed = capsys.readouterr().out
-    assert "7000" in printed and "team_elo: " in printed
+    assert rows_of(pq.read_table(tmp_path / "batting"), "player_id", "at_bats") == [("p1", 1)]
+    assert "7000" in printed and "WORDS" in printed and "team_elo: " in printed
     assert pq.read_table(tmp_path / "counted").num_rows == 1
