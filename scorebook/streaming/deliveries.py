@@ -8,13 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from scorebook.concurrency import run_together
 from scorebook.operators.joins import broadcast_if_small
+from scorebook.operators.rows import fan_out
 from scorebook.plans.publish import TableSet
-from scorebook.plans.staging import ORPHAN_QUARANTINE
+from scorebook.plans.staging import ORPHAN_QUARANTINE, stage_pieces
 from scorebook.plans.tables import game_info
 from scorebook.sinks.keyed import KeyedTable
-from scorebook.sinks.warehouse import Warehouse, write_parquet
-from scorebook.sources.files import game_pieces, game_records, orphan_lines, spread
-from scorebook.storage import checkpoint
+from scorebook.sinks.warehouse import Warehouse
+from scorebook.sources.files import game_pieces, game_records, spread, stored_pieces
+from scorebook.storage import checkpoint, scratch_table
 from scorebook.streaming.runner import start_stream
 
 # The tables with one row per record. game_info is kept current by an upsert instead.
@@ -22,12 +23,15 @@ APPENDED_TABLES = ("game_events", "game_data", "game_rosters", "umpire_change_ev
 
 CURRENT_FACTS = ("hometeam", "visteam", "date", "attendance", "temp", "timeofgame")
 
+# A record id is its batch's id followed by this many bits for its rank in the batch.
+_RANK_BITS = 40
+
 
 class FileIngest:
     """Appends every delivery's records to the typed tables exactly once.
 
-    Each micro-batch owns one partition of every table, so a batch that is repeated after a crash
-    replaces its own rows. A record is identified by ``delivery_id`` and ``record_id`` together.
+    Each table keeps the ids of the batches that it holds, so a batch that is repeated after a crash adds
+    only what is missing. ``record_id`` is unique over all batches, and a repeated batch gets the same ids.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -38,18 +42,16 @@ class FileIngest:
         return start_stream(deliveries, self._warehouse, "file_ingest", self.store, every)
 
     def store(self, deliveries: DataFrame, batch_id: int) -> None:
-        """Parse one batch of deliveries and write its partition of each table."""
-        pieces = game_pieces(deliveries, ["delivery_id", "source_file"])
-        records = game_records(spread(pieces.drop("source_file"), ["delivery_id"]))
-        log = checkpoint(records.withColumnRenamed("record_no", "record_id"))
+        """Parse one batch of deliveries and add its rows to each table."""
+        file_key = ["delivery_id", "source_file"]
+        pieces = stored_pieces(fan_out(deliveries, deliveries), file_key)
+        records, orphans = stage_pieces(pieces, file_key, first_id=batch_id << _RANK_BITS)
+        log = scratch_table(records.drop("source_file", "record_no"))
         builders = TableSet.standard().only(*APPENDED_TABLES)
         outputs = {name: build(log, keep=["delivery_id"]) for name, build in builders.items()}
-        outputs[ORPHAN_QUARANTINE] = orphan_lines(pieces)
-        writes = [
-            partial(write_parquet, rows, f"{self._warehouse.path(name)}/batch_id={batch_id}")
-            for name, rows in outputs.items()
-        ]
-        run_together(deliveries.sparkSession, writes)
+        outputs[ORPHAN_QUARANTINE] = orphans
+        appends = [partial(self._warehouse.append, name, rows, batch_id) for name, rows in outputs.items()]
+        run_together(deliveries.sparkSession, appends)
 
     def publish(self) -> dict[str, DataFrame]:
         """Publish a view of each table as it stands, and return their rows."""

@@ -26,7 +26,8 @@ _BIT = "shiftleft(1L, int(seq & 63))"
 class FeedActivity:
     """Counts each feed's lines per hour, exactly, however late or often a line arrives.
 
-    The stored state has one row per 64 lines, with a bit for each line seen and each line late.
+    The stored state has one row per 64 lines, with a bit for each line seen and each line late. Spark
+    keeps no state of its own: a batch merges its words with the stored ones that it touches.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -35,6 +36,10 @@ class FeedActivity:
 
     def start(self, lines: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the stream."""
+        return start_stream(lines.drop("line"), self._warehouse, "feed_activity", self.store, every)
+
+    def store(self, lines: DataFrame, batch_id: int) -> None:
+        """Set the bits of one batch of lines."""
         sent = "unix_micros(coalesce(sent_at, received_at))"
         timed = lines.selectExpr(
             "feed_id",
@@ -43,17 +48,13 @@ class FeedActivity:
             f"{_BIT} AS bit",
             f"greatest(unix_micros(received_at) - {sent}, 0) div 1000 AS delay_ms",
         )
-        words = timed.groupBy(*_HOUR, "word").agg(
-            F.bit_or("bit").alias("seen"),
-            F.expr(f"bit_or(if(delay_ms > {LATE_AFTER_MS}, bit, 0)) AS late"),
-            F.max("delay_ms").alias("max_delay_ms"),
-        )
-        return start_stream(words, self._warehouse, "feed_activity", self.store, every)
-
-    def store(self, words: DataFrame, batch_id: int) -> None:
-        """Upsert the words that one batch changed."""
-        # Spark saves its state only as the batch is consumed, which a repeated upsert would skip.
-        self._words.upsert(checkpoint(words), batch_id)
+        late = f"if(delay_ms > {LATE_AFTER_MS}, bit, 0) AS late"
+        words = _merged_words(timed.selectExpr(*_HOUR, "word", "bit AS seen", late, "delay_ms AS max_delay_ms"))
+        if self._words.version() is not None:
+            words = checkpoint(words)
+            stored = self._words.read(matching=broadcast_if_small(words.select(*_HOUR, "word")))
+            words = _merged_words(words.unionByName(stored))
+        self._words.upsert(words, batch_id)
 
     def hours(self) -> DataFrame:
         """Give each feed's lines, late lines and longest delay per UTC hour of sending."""
@@ -110,6 +111,12 @@ class FeedGaps:
         run_together(lines.sparkSession, writes)
 
 
+def _merged_words(words: DataFrame) -> DataFrame:
+    return words.groupBy(*_HOUR, "word").agg(
+        F.bit_or("seen").alias("seen"), F.bit_or("late").alias("late"), F.max("max_delay_ms").alias("max_delay_ms")
+    )
+
+
 def _received_ranges(lines: DataFrame) -> DataFrame:
     """Reduce lines to runs of consecutive ``seq`` within each word, so that only words are shuffled."""
     words = lines.where("seq >= 0").groupBy("feed_id", F.expr(_WORD)).agg(F.expr(f"bit_or({_BIT}) AS seen"))

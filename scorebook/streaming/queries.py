@@ -1,7 +1,7 @@
 """The streaming jobs as entry points over a folder of input tables.
 
-Each works off the files that have arrived and returns the stored result. Called again with the
-same ``output_dir``, it resumes from its saved progress and reads only newer files.
+Each works off the files that have arrived, in bounded batches, and returns the stored result. Called
+again with the same ``output_dir``, it resumes from its saved progress and reads only newer files.
 """
 
 from pyspark.sql import DataFrame, SparkSession

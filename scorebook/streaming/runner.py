@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from scorebook.sinks.warehouse import Warehouse
+from scorebook.storage import scratch_scope
 
 
 def start_stream(
@@ -15,11 +16,16 @@ def start_stream(
     store: Callable[[DataFrame, int], None],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Hand each micro-batch of new or changed rows, with its id, to ``store``.
+    """Hand each micro-batch of new rows, with its id, to ``store``, and then release its scratch data.
 
     After a crash the last batch comes again under the same id, so ``store`` must be idempotent.
     The stream polls at the interval ``every``; without one it works off its backlog and ends.
     """
-    writer = rows.writeStream.outputMode("update").foreachBatch(store)
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            store(batch, batch_id)
+
+    writer = rows.writeStream.foreachBatch(run_batch)
     writer = writer.option("checkpointLocation", f"{warehouse.path('_progress')}/{name}")
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

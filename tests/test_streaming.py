@@ -1,11 +1,14 @@
 """Streams must end where the batch SQL does, whatever the arrival order, batch boundaries and crashes."""
 
+from concurrent.futures import wait
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from scorebook.sinks.warehouse import Warehouse
-from scorebook.sources.tables import stream_table
+from scorebook.sources.tables import FILES_PER_BATCH_SETTING, stream_table
+from scorebook.storage import list_names, shared_folder
 from scorebook.streaming import queries
 from scorebook.streaming.deliveries import CurrentGameInfo, FileIngest
 from scorebook.streaming.feed_health import FeedActivity, FeedGaps
@@ -43,7 +46,12 @@ def run_with_a_crash(spark, name, data_dir, folder):
     with pytest.raises(StreamingQueryException, match="power cut"):
         Crashing(Warehouse(spark, str(folder / "out"))).start(stream).awaitTermination()
     deliver(2)
-    return getattr(queries, name)(spark, str(folder), str(folder / "out")).toArrow()
+    result = getattr(queries, name)(spark, str(folder), str(folder / "out")).toArrow()
+    if job_type is FileIngest:
+        ids = rows_of(spark.sql("SELECT record_id FROM game_events UNION ALL SELECT record_id FROM game_rosters"))
+        assert len(set(ids)) == len(ids) > 0
+    assert not list((folder / "out").glob("_progress/*/state"))
+    return result
 
 
 @pytest.fixture(scope="module")
@@ -59,6 +67,19 @@ def test_a_crashed_stream_resumes_without_losing_or_doubling_anything(outcomes,
     assert_same_table(outcomes[name].result(), run_statement(name, odd_dir))
 
 
+def test_a_backlog_runs_as_several_batches_that_leave_no_scratch_data(spark, outcomes, tmp_path):
+    wait(outcomes.values())
+    deliveries = [(number, "events/a", day(1), b"id,G\nplay,1,0,p1,00,X,K") for number in range(2)]
+    frame(spark, "log_files", deliveries).coalesce(1).write.option("maxRecordsPerFile", 1).parquet(
+        f"{tmp_path}/log_files.parquet"
+    )
+    spark.conf.set(FILES_PER_BATCH_SETTING, "1")
+    scratch = list_names(spark, shared_folder(spark))
+    queries.stream_ingest_files(spark, str(tmp_path), str(tmp_path / "out"))
+    assert rows_of(spark.table("game_events"), "record_id") == [(1,), (2**40 + 1,)]
+    assert list_names(spark, shared_folder(spark)) == scratch
+
+
 def batch(spark, lines):
     return frame(spark, "feed_lines", [(1, seq, day(1), day(1), line) for seq, line in lines.items()])
 
