@@ -1,21 +1,21 @@
 """Elo ratings from day to day.
 
-A day's ratings depend on all earlier days, but only within a league. Leagues of a checked size are
-replayed side by side, each inside a task. Larger ones advance one date per Spark job, so that no
-task ever holds a whole league.
+Spark reduces the plays to one row per date, club and opponent, and sorts those. A day's ratings depend
+on all earlier days of its league, so each league is then replayed in order by one task. The task
+streams the rows and holds only one rating per club, however many games and dates there are.
 """
 
-import numpy as np
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+from itertools import batched, groupby
+from operator import attrgetter
+
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.analytics.leagues import MAX_ROWS_PER_TASK, split_into_leagues
+from scorebook.analytics.leagues import with_leagues
 from scorebook.analytics.teams import team_games
-from scorebook.operators.joins import lookup
-from scorebook.sinks.warehouse import write_parquet
-from scorebook.sources.tables import read_parquet
-from scorebook.storage import checkpoint, scratch_folder
 
 START_RATING = 1500.0
 POINTS_AT_STAKE = 20
@@ -23,55 +23,36 @@ POINTS_AT_STAKE = 20
 TENFOLD_GAP = 400
 
 _SCHEMA = "team string, game_date date, games bigint, rating_before double, rating_after double"
+_BATCH_ROWS = 10_000
 
 
-def team_elo(log: DataFrame, max_rows_per_task: int = MAX_ROWS_PER_TASK) -> DataFrame:
+def team_elo(log: DataFrame) -> DataFrame:
     """Give each club's rating before and after every date on which it played. Seasons do not reset it."""
+
+    def replay_league(meetings: Iterator[tuple]) -> Iterator[tuple]:
+        rating = defaultdict(lambda: START_RATING)
+        for date, todays in groupby(meetings, attrgetter("game_date")):
+            games, surprise = Counter(), Counter()
+            for met in todays:
+                chance = 1 / (1 + 10 ** ((rating[met.opponent] - rating[met.team]) / TENFOLD_GAP))
+                games[met.team] += met.games
+                surprise[met.team] += met.points - met.games * chance
+            for team in games:
+                before = rating[team]
+                rating[team] += POINTS_AT_STAKE * surprise[team]
+                yield team, date, games[team], before, rating[team]
+
+    def replay(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        leagues = groupby((row for batch in batches for row in batch.itertuples()), attrgetter("league"))
+        rated = (row for _, meetings in leagues for row in replay_league(meetings))
+        return map(pd.DataFrame, batched(rated, _BATCH_ROWS))
+
     meetings = (
         team_games(log)
         .groupBy("game_date", "team", "opponent")
         .agg(F.count("*").alias("games"), F.expr("sum(sign(runs_for - runs_against) + 1) / 2 AS points"))
     )
-    small, large = split_into_leagues(meetings, max_rows_per_task)
-    ratings = _replay_in_tasks(small)
-    return ratings if large is None else ratings.unionByName(_replay_date_by_date(large))
-
-
-def _replay_in_tasks(meetings: DataFrame) -> DataFrame:
-    def replay(league: pd.DataFrame) -> pd.DataFrame:
-        league = league.sort_values(["game_date", "team", "opponent"], ignore_index=True)
-        team, clubs = pd.factorize(league["team"])
-        opponent = clubs.get_indexer(league["opponent"])
-        games, points = league["games"].to_numpy(), league["points"].to_numpy()
-        rating = np.full(len(clubs), START_RATING)
-        before, after = np.empty((2, len(league)))
-        for day in league.groupby("game_date").indices.values():
-            before[day] = rating[team[day]]
-            expected = games[day] / (1 + 10 ** ((rating[opponent[day]] - before[day]) / TENFOLD_GAP))
-            np.add.at(rating, team[day], POINTS_AT_STAKE * (points[day] - expected))
-            after[day] = rating[team[day]]
-        rated = league.assign(rating_before=before, rating_after=after)
-        return rated.groupby(["team", "game_date", "rating_before", "rating_after"], as_index=False)["games"].sum()
-
-    return meetings.groupBy("league").applyInPandas(replay, _SCHEMA)
-
-
-def _replay_date_by_date(meetings: DataFrame) -> DataFrame:
-    spark = meetings.sparkSession
-    folder = scratch_folder(spark)
-    schedule = write_parquet(meetings.hint("rebalance", "game_date"), f"{folder}/schedule", partition_by="game_date")
-    ratings = checkpoint(meetings.select("team", F.lit(START_RATING).alias("rating")).distinct())
-    surprise = F.expr(f"points - games / (1 + pow(10, (opposing - rating) / {TENFOLD_GAP}))")
-    for (date,) in sorted(meetings.select("game_date").distinct().collect()):
-        today = lookup(schedule.where(F.col("game_date") == date), ratings, "team")
-        moved = (
-            lookup(today, ratings.toDF("opponent", "opposing"), "opponent")
-            .groupBy("team", "game_date", F.col("rating").alias("rating_before"))
-            .agg(F.sum("games").alias("games"), (POINTS_AT_STAKE * F.sum(surprise)).alias("change"))
-            .selectExpr("* EXCEPT (change)", "rating_before + change AS rating_after")
-        )
-        moved = write_parquet(moved, f"{folder}/ratings/{date}")
-        ratings = checkpoint(
-            ratings.join(moved, "team", "left").selectExpr("team", "coalesce(rating_after, rating) AS rating")
-        )
-    return read_parquet(spark, f"{folder}/ratings/*", _SCHEMA)
+    ordered = with_leagues(meetings).repartition("league").sortWithinPartitions(
+        "league", "game_date", "team", "opponent"
+    )
+    return ordered.mapInPandas(replay, _SCHEMA)

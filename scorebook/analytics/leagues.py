@@ -1,34 +1,14 @@
 """Divide games into leagues: sets of clubs that never meet a club outside, and can be rated on their own."""
 
-from collections.abc import Sequence
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from scorebook.operators.graph import connected_components
 from scorebook.operators.joins import lookup
-from scorebook.storage import checkpoint
-
-# This many rows take a few hundred megabytes in pandas.
-MAX_ROWS_PER_TASK = 2_000_000
-
-
-class Leagues(NamedTuple):
-    """Meetings with their ``league``: in groups that fit in a task, and in those that do not, if any."""
-
-    small: DataFrame
-    large: DataFrame | None
+from scorebook.storage import scratch_table
 
 
-def split_into_leagues(meetings: DataFrame, max_rows: int, within: Sequence[str] = ()) -> Leagues:
-    """Label rows of ``team`` and ``opponent`` with their league, and count each group of league and ``within``."""
-    meetings = checkpoint(meetings)
+def with_leagues(meetings: DataFrame) -> DataFrame:
+    """Label rows of ``team`` and ``opponent`` with their ``league``, which is named after its first club."""
+    meetings = scratch_table(meetings)
     clubs = connected_components(meetings.where("team < opponent").select("team", "opponent").distinct())
-    labelled = checkpoint(lookup(meetings, clubs.toDF("team", "league"), "team", "inner"))
-    group = ["league", *within]
-    oversized = labelled.groupBy(*group).count().where(F.col("count") > max_rows).drop("count")
-    if oversized.isEmpty():
-        return Leagues(labelled, None)
-    large = checkpoint(lookup(labelled, oversized, group, "left_semi"))
-    return Leagues(lookup(labelled, oversized, group, "left_anti"), large)
+    return lookup(meetings, clubs.toDF("team", "league"), "team", "inner")

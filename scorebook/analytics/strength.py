@@ -1,102 +1,127 @@
 """Bradley-Terry strengths: a club of strength s beats one of strength t with chance s / (s + t).
 
 Every club is also given one win and one loss against an imaginary club of strength 1, which makes
-the solution unique and keeps unbeaten clubs finite. It is found by gradient ascent on the log
-strengths, scaled by each club's curvature, with the step length of Barzilai and Borwein (1988).
-A league's season of a checked size is solved inside a task; larger ones take the same steps as
-Spark joins and aggregates.
+the solution unique and keeps unbeaten clubs finite.
+
+Each season's clubs are dealt into blocks of bounded size. A step joins every meeting to both clubs'
+current log strengths, their *skills*, and lets each block solve its own clubs' equations while all
+other clubs stand still. The last few steps are then combined as in Anderson (1965), from sums that
+Spark aggregates. A league takes tens of steps however many blocks it spans, and one if it has one.
 """
 
+from itertools import combinations_with_replacement
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.analytics.leagues import MAX_ROWS_PER_TASK, split_into_leagues
+from scorebook.analytics.leagues import with_leagues
 from scorebook.analytics.teams import team_games
-from scorebook.storage import scratch_table
+from scorebook.operators.joins import lookup
+from scorebook.storage import scratch_scope, scratch_table
 
 # A club is settled when its wins and expected wins differ by less than this share of the imaginary
 # club's pull on it, which bounds the relative error of its strength, plus the noise of summing its games.
 TOLERANCE = 1e-10
 NOISE_PER_GAME = 1e-14
 
-MAX_STEP = 1.0
+MEETINGS_PER_BLOCK = 200_000
+MAX_MOVE = 1.0
 MAX_ITERATIONS = 20_000
 
-_SCHEMA = "season int, team string, games bigint, wins bigint, strength double"
+_REMEMBERED_STEPS = 8
+_CLUB = ["season", "team"]
 
 
-def team_strength(log: DataFrame, max_rows_per_task: int = MAX_ROWS_PER_TASK) -> DataFrame:
+def team_strength(log: DataFrame, meetings_per_block: int = MEETINGS_PER_BLOCK) -> DataFrame:
     """Rate every club per season by its decided games, allowing for the strength of its opponents."""
-    meetings = (
+    with scratch_scope(log.sparkSession) as keep:
+        meetings = scratch_table(_in_blocks(log, meetings_per_block))
+        clubs = meetings.select(*_CLUB).distinct()
+        clubs = clubs.selectExpr(
+            "*", "0D AS skill", "CAST(array() AS array<struct<fit: double, move: double>>) AS past"
+        )
+        remembered, least_move = 0, np.inf
+        for _ in range(MAX_ITERATIONS):
+            remembered = min(remembered + 1, _REMEMBERED_STEPS)
+            latest = "struct(fit, if(meets_other_blocks, fit - skill, 0) AS move)"
+            fitted = _solve_blocks(meetings, clubs).join(clubs, _CLUB)
+            fitted = scratch_table(
+                fitted.withColumn("past", F.expr(f"slice(array_prepend(past, {latest}), 1, {remembered})"))
+            )
+            move, products = _measure_moves(fitted, remembered)
+            if move <= TOLERANCE:
+                return keep(fitted.selectExpr(*_CLUB, "games", "wins", "exp(fit) AS strength"))
+            # Plain steps always approach the solution, so a combination that led away from it is forgotten.
+            remembered, least_move = 1 if move > 4 * least_move else remembered, min(move, least_move)
+            weights = _anderson_weights(products[:remembered, :remembered])
+            combined = sum(float(weight) * F.col("past")[step].fit for step, weight in enumerate(weights))
+            skill = F.when(F.col("meets_other_blocks"), combined).otherwise(F.col("fit"))
+            clubs = fitted.select(*_CLUB, skill.alias("skill"), "past")
+    raise ArithmeticError(f"strengths did not settle in {MAX_ITERATIONS} steps")
+
+
+def _in_blocks(log: DataFrame, meetings_per_block: int) -> DataFrame:
+    meetings = with_leagues(
         team_games(log)
         .where("runs_for != runs_against")
-        .groupBy("season", "team", "opponent")
+        .groupBy(*_CLUB, "opponent")
         .agg(F.count("*").alias("games"), F.expr("count_if(runs_for > runs_against) AS wins"))
     )
-    small, large = split_into_leagues(meetings, max_rows_per_task, within=["season"])
-    strengths = _solve_in_tasks(small)
-    return strengths if large is None else strengths.unionByName(_solve_across_tasks(large))
-
-
-def _solve_in_tasks(meetings: DataFrame) -> DataFrame:
-    def solve(season: pd.DataFrame) -> pd.DataFrame:
-        season = season.sort_values(["team", "opponent"])
-        clubs = season.groupby(["season", "team"], as_index=False)[["games", "wins"]].sum()
-        team, opponent = (pd.Index(clubs["team"]).get_indexer(season[side]) for side in ("team", "opponent"))
-        met, games, wins = season["games"].to_numpy(), clubs["games"].to_numpy(), clubs["wins"].to_numpy()
-        skill, step, last_surplus = np.zeros((3, len(clubs)))
+    sizes = meetings.groupBy("season", "league").agg(F.ceil(F.count("*") / meetings_per_block).alias("blocks"))
+    return lookup(meetings, sizes, ["season", "league"]).selectExpr(
+        "* EXCEPT (blocks)",
+        "pmod(xxhash64(team), blocks) AS block",
+        "pmod(xxhash64(team), blocks) != pmod(xxhash64(opponent), blocks) AS meets_other_blocks",
+    )
+
+
+def _solve_blocks(meetings: DataFrame, clubs: DataFrame) -> DataFrame:
+    """Give each club its ``fit``, by gradient ascent with the step length of Barzilai and Borwein (1988)."""
+
+    def solve(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values(["team", "opponent"])
+        totals = {"games": "sum", "wins": "sum", "meets_other_blocks": "any", "skill": "first"}
+        own = block.groupby(["season", "team"], as_index=False).agg(totals)
+        team, opponent = (pd.Index(own["team"]).get_indexer(block[side]) for side in ("team", "opponent"))
+        met, outside = block["games"].to_numpy(), block["opposing"].to_numpy()
+        games, wins, skill = own["games"].to_numpy(), own["wins"].to_numpy(), own.pop("skill").to_numpy()
+        step, last_surplus = np.zeros((2, len(own)))
         for _ in range(MAX_ITERATIONS):
-            chance, anchor = 1 / (1 + np.exp(skill[opponent] - skill[team])), 1 / (1 + np.exp(-skill))
+            chance = 1 / (1 + np.exp(np.where(opponent < 0, outside, skill[opponent]) - skill[team]))
+            anchor = 1 / (1 + np.exp(-skill))
             pull = 2 * anchor * (1 - anchor)
             surplus = wins + 1 - 2 * anchor - np.bincount(team, met * chance)
             curvature = pull + np.bincount(team, met * chance * (1 - chance))
             if (np.abs(surplus) <= TOLERANCE * pull + NOISE_PER_GAME * games).all():
-                return clubs.assign(strength=np.exp(skill))
+                return own.assign(fit=skill)
             response = step @ (last_surplus - surplus)
             rate = step @ (curvature * step) / response if response > 0 else 1.0
-            step, last_surplus = np.clip(rate * surplus / curvature, -MAX_STEP, MAX_STEP), surplus
+            step, last_surplus = np.clip(rate * surplus / curvature, -MAX_MOVE, MAX_MOVE), surplus
             skill = skill + step
-        raise ArithmeticError(f"strengths did not settle in {MAX_ITERATIONS} iterations")
-
-    return meetings.groupBy("league", "season").applyInPandas(solve, _SCHEMA)
-
-
-def _solve_across_tasks(meetings: DataFrame) -> DataFrame:
-    clubs = meetings.select("season", "team").distinct()
-    clubs = scratch_table(clubs.selectExpr("*", "0D AS skill", "0D AS step", "0D AS last_surplus"))
-    for _ in range(MAX_ITERATIONS):
-        fitted = scratch_table(_with_surplus(clubs, meetings))
-        unsettled, response, moved = fitted.selectExpr(
-            f"count_if(abs(surplus) > {TOLERANCE} * pull + {NOISE_PER_GAME} * games)",
-            "sum(step * (last_surplus - surplus))",
-            "sum(step * curvature * step)",
-        ).first()
-        if not unsettled:
-            return fitted.selectExpr("season", "team", "games", "wins", "exp(skill) AS strength")
-        rate = moved / response if response > 0 else 1.0
-        step = F.greatest(F.least(rate * F.expr("surplus / curvature"), F.lit(MAX_STEP)), F.lit(-MAX_STEP))
-        clubs = fitted.select("season", "team", F.col("skill") + step, step, "surplus").toDF(*clubs.columns)
-    raise ArithmeticError(f"strengths did not settle in {MAX_ITERATIONS} iterations")
-
-
-def _with_surplus(clubs: DataFrame, meetings: DataFrame) -> DataFrame:
-    """Add each club's wins above expectation, and how fast that surplus falls as its skill rises."""
-    chances = (
-        meetings.join(clubs.selectExpr("season", "team", "skill"), ["season", "team"])
-        .join(clubs.selectExpr("season", "team AS opponent", "skill AS opposing"), ["season", "opponent"])
-        .selectExpr("*", "1 / (1 + exp(opposing - skill)) AS chance")
-    )
-    sums = chances.groupBy("season", "team").agg(
-        F.sum("games").alias("games"),
-        F.sum("wins").alias("wins"),
-        F.expr("sum(games * chance) AS expected"),
-        F.expr("sum(games * chance * (1 - chance)) AS variance"),
-    )
-    return (
-        clubs.join(sums, ["season", "team"])
-        .selectExpr("*", "1 / (1 + exp(-skill)) AS anchor")
-        .selectExpr("*", "2 * anchor * (1 - anchor) AS pull", "wins + 1 - 2 * anchor - expected AS surplus")
-        .selectExpr("*", "pull + variance AS curvature")
-    )
+        raise ArithmeticError(f"a block's strengths did not settle in {MAX_ITERATIONS} iterations")
+
+    skills = clubs.select(*_CLUB, "skill")
+    rows = meetings.join(skills, _CLUB).join(skills.toDF("season", "opponent", "opposing"), ["season", "opponent"])
+    schema = "season int, team string, games bigint, wins bigint, meets_other_blocks boolean, fit double"
+    return rows.groupBy("season", "league", "block").applyInPandas(solve, schema)
+
+
+def _measure_moves(fitted: DataFrame, steps: int) -> tuple[float, np.ndarray]:
+    """Return the largest move of the latest step, and the inner products of the remembered steps' moves."""
+    pairs = list(combinations_with_replacement(range(steps), 2))
+    sums = (f"sum(past[{one}].move * past[{other}].move)" for one, other in pairs)
+    largest, *values = fitted.selectExpr("max(abs(past[0].move))", *sums).first()
+    products = np.zeros((steps, steps))
+    for (one, other), value in zip(pairs, values):
+        products[one, other] = products[other, one] = value or 0
+    return largest or 0, products
+
+
+def _anderson_weights(products: np.ndarray) -> np.ndarray:
+    """Return the weights, adding up to 1, under which the remembered moves cancel best."""
+    lengths = np.sqrt(np.diag(products))
+    cosines = products / np.outer(lengths, lengths) + 1e-12 * np.eye(len(lengths))
+    weights = np.linalg.solve(cosines, 1 / lengths) / lengths
+    return weights / weights.sum()

@@ -1,6 +1,8 @@
 """Iterative figures against plain loops and against their defining equations."""
 
+import random
 from collections import Counter, defaultdict
+from datetime import date, timedelta
 from itertools import groupby, zip_longest
 from statistics import fmean
 
@@ -16,7 +18,7 @@ DATA = ["sample_dir", "odd_dir", "empty_dir"]
 
 def elo_by_loop(games):
     rating = defaultdict(lambda: 1500.0)
-    for date, todays in groupby(sorted(games), key=lambda game: game[0]):
+    for game_date, todays in groupby(sorted(games), key=lambda game: game[0]):
         surprises = defaultdict(list)
         for _, home, away, winner in todays:
             expected = 1 / (1 + 10 ** ((rating[away] - rating[home]) / 400))
@@ -24,7 +26,7 @@ def elo_by_loop(games):
             surprises[home].append(surprise)
             surprises[away].append(-surprise)
         for team, each in surprises.items():
-            yield team, date, len(each), rating[team], rating[team] + 20 * sum(each)
+            yield team, game_date, len(each), rating[team], rating[team] + 20 * sum(each)
             rating[team] += 20 * sum(each)
 
 
@@ -67,11 +69,34 @@ def test_strengths_settle_for_unbeaten_clubs_chains_and_lopsided_schedules(spark
     assert_strengths_solve_their_equations(rows_of(team_strength(log_of_wins(spark, wins))), wins)
 
 
-@pytest.mark.parametrize("rate", [team_elo, team_strength])
-def test_a_league_too_large_for_one_task_gets_the_same_ratings(spark, rate):
-    pairs = ["AB", "AB", "AB", "BC", "CA", "AC", "CD", "BD", "XY"]
-    log = log_of_wins(spark, [(2019, *pair) for pair in pairs])
-    assert_same_rows(rows_of(rate(log, max_rows_per_task=2)), rows_of(rate(log)), tolerance=1e-8)
+@pytest.fixture
+def connected_league(spark):
+    """Thirty clubs that all meet over 360 dates: the log, and each game's date, clubs and winner."""
+    draw, clubs = random.Random(0), [f"T{number:02d}" for number in range(30)]
+    pairs = [(date(2019, 1, 1) + timedelta(number // 3), *draw.sample(clubs, 2)) for number in range(1080)]
+    games = [(*pair, "home" if draw.random() < (0.7 if pair[1] < pair[2] else 0.3) else "away") for pair in pairs]
+    text = "id,G{}\ninfo,date,{}\ninfo,hometeam,{}\ninfo,visteam,{}\nplay,1,{},p1,00,X,HR"
+    return log_of(
+        spark, "\n".join(text.format(n, *game[:3], int(game[3] == "home")) for n, game in enumerate(games))
+    ), games
+
+
+def test_elo_streams_a_connected_league_without_a_job_per_date(spark, connected_league):
+    log, games = connected_league
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "connected league")
+    ratings = rows_of(team_elo(log))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert_same_rows(ratings, sorted(elo_by_loop(games)))
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("connected league")) < 30
+
+
+def test_a_league_that_spans_many_blocks_solves_the_same_equations(connected_league):
+    log, games = connected_league
+    wins = [(2019, *((home, away) if winner == "home" else (away, home))) for _, home, away, winner in games]
+    in_blocks = rows_of(team_strength(log, meetings_per_block=150))
+    assert_strengths_solve_their_equations(in_blocks, wins)
+    assert_same_rows(in_blocks, rows_of(team_strength(log)), tolerance=1e-8)
 
 
 @pytest.mark.parametrize("data", DATA)
