@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from scorebook.analytics.records import typed_records
 from scorebook.functions.notation import pitch_letters, with_outcomes
-from scorebook.models.linear import fit_linear
+from scorebook.models.linear import fit_huber
 from scorebook.plans.seasons import game_calendar
 from scorebook.quality.games import grade_games
 from scorebook.storage import checkpoint
@@ -13,12 +13,12 @@ from scorebook.storage import checkpoint
 # Turns without recorded pitches are counted apart, so that they stand in for the pitches they lack.
 FEATURES = ("pitches", "pitched_turns", "unpitched_turns", "other_plays", "pitching_changes", "other_changes")
 
-# A logged time beyond this is a slip of the pen, and pulls on the fit no harder than this one would.
-LONGEST_MINUTES = 500
-
 
 def game_duration_model(log: DataFrame) -> DataFrame:
-    """Learn from the timed, complete games of all seasons but the latest, and estimate every complete game."""
+    """Learn from the timed, complete games of all seasons but the latest, and estimate every complete game.
+
+    Logged times are taken as they are. The Huber loss keeps a slip of the pen from pulling on the fit.
+    """
     records = with_outcomes(typed_records(log))
     records = records.withColumn("thrown", F.when(F.col("is_plate_appearance"), F.length(pitch_letters())))
     contents = grade_games(
@@ -36,6 +36,6 @@ def game_duration_model(log: DataFrame) -> DataFrame:
     latest_season = games.agg(F.max("season")).first()[0]
 
     games = games.withColumn("is_training", F.col("minutes").isNotNull() & (F.col("season") < latest_season))
-    estimate = fit_linear(games.where("is_training"), FEATURES, f"least(minutes, {LONGEST_MINUTES})")
+    estimate = fit_huber(games.where("is_training"), FEATURES, "minutes")
     predicted = F.lit(None).cast("double") if estimate is None else F.greatest(estimate, F.lit(1.0))
     return games.select("game_id", "season", "minutes", "is_training", predicted.alias("predicted_minutes"))

@@ -12,25 +12,43 @@ from scorebook.storage import checkpoint
 # Enough of a ridge penalty to keep constant or redundant features harmless.
 _RIDGE = 1e-3
 
+# Huber's bend lies at 1.345 standard deviations, which is about two median absolute errors.
+_HUBER_BEND = 2.0
+_REWEIGHTINGS = 3
+
 
 def fit_linear(rows: DataFrame, features: Sequence[str], label: str) -> Column | None:
     """Fit least squares to SQL expressions and return the prediction; None if there are no rows."""
-    return _fit(rows, features, label, "1", "gaussian")
+    return _fit(rows, features, label, F.lit(1), "gaussian")
+
+
+def fit_huber(rows: DataFrame, features: Sequence[str], label: str) -> Column | None:
+    """Fit like :func:`fit_linear`, but let large errors count only in proportion, by reweighting from the median."""
+    if (median := rows.agg(F.percentile_approx(F.expr(label), 0.5)).first()[0]) is None:
+        return None
+    estimate = F.lit(float(median))
+    for _ in range(_REWEIGHTINGS):
+        error = F.abs(F.expr(label) - estimate)
+        bend = _HUBER_BEND * rows.agg(F.percentile_approx(error, 0.5)).first()[0]
+        if not bend:
+            break
+        estimate = _fit(rows, features, label, bend / F.greatest(error, F.lit(bend)), "gaussian")
+    return estimate
 
 
 def fit_logistic(rows: DataFrame, features: Sequence[str], share: str, weight: str) -> Column | None:
     """Fit the chance of success to rows that each give its ``share`` in ``weight`` trials; None if there are none."""
-    log_odds = _fit(rows, features, share, weight, "binomial")
+    log_odds = _fit(rows, features, share, F.expr(weight), "binomial")
     return None if log_odds is None else 1 / (1 + F.exp(-log_odds))
 
 
-def _fit(rows: DataFrame, features: Sequence[str], label: str, weight: str, family: str) -> Column | None:
+def _fit(rows: DataFrame, features: Sequence[str], label: str, weight: Column, family: str) -> Column | None:
     terms = [F.expr(f"double({feature})") for feature in features]
     training = checkpoint(
         rows.select(
             array_to_vector(F.array(*terms)).alias("features"),
             F.expr(f"double({label}) AS label"),
-            F.expr(f"double({weight}) AS weight"),
+            weight.cast("double").alias("weight"),
         )
     )
     lowest, highest = training.agg(F.min("label"), F.max("label")).first()

@@ -1,52 +1,50 @@
 """The themes of scorers' comments, found by clustering the words they use."""
 
-from pyspark.ml.feature import CountVectorizerModel, Normalizer, StopWordsRemover
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import HashingTF, Normalizer, StopWordsRemover
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorebook.models.clustering import fit_k_means
 from scorebook.plans.tables import comments
-from scorebook.storage import checkpoint
+from scorebook.storage import checkpoint, scratch_scope, scratch_table
 
-# The model knows this many of the most widely used words, which bounds what is sent to each task.
-VOCABULARY_SIZE = 1024
+# All words are hashed into this many dimensions, which bounds the model without leaving any word out.
+HASHED_DIMENSIONS = 1 << 14
 
 LABEL_WORDS = 5
 
 
 def comment_topics(log: DataFrame, topics: int = 5) -> DataFrame:
-    """Tag every comment with a ``topic``, numbered from the largest, and the words that stand for it.
+    """Tag every comment with a ``topic``, numbered from the largest, and the words most used in it.
 
     A comment is the set of its words, scaled to length one so that a long one weighs no more than
-    a short one. Ids, numbers and English stop words are ignored. A comment that has no word in
-    common use gets no topic.
+    a short one. Ids, numbers and English stop words are no words. Comments that have none form one
+    more topic, numbered last, whose ``topic_words`` is empty.
     """
     stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
     words = F.array_except(F.regexp_extract_all(F.lower("comment"), F.lit(r"(?U)\b\p{L}{2,}+\b"), 0), stop_words)
-    texts = checkpoint(comments(log).withColumn("words", words))
-    usage = texts.select(F.explode("words").alias("word")).groupBy("word").count().where("count > 1")
-    vocabulary = [row.word for row in usage.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)]
-    shown = ["record_id", "game_id", "comment"]
-    if not vocabulary:
-        return texts.selectExpr(*shown, "int(NULL) AS topic", "string(NULL) AS topic_words")
-
-    counted = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="counts").transform(texts)
-    points = Normalizer(inputCol="counts", outputCol="features").transform(counted)
-    has_known_word = F.arrays_overlap("words", F.split(F.lit(" ".join(vocabulary)), " "))
-    model = fit_k_means(checkpoint(points.where(has_known_word).select("features")), topics)
-    if model is None:
-        only_topic = {"topic": 0, "topic_words": " ".join(vocabulary[:LABEL_WORDS])}
-        return texts.select(*shown, *(F.when(has_known_word, value).alias(name) for name, value in only_topic.items()))
-
-    centres, sizes = model.clusterCenters(), model.summary.clusterSizes
-    labels = [
-        " ".join(vocabulary[word] for word in (-centre).argsort(kind="stable")[:LABEL_WORDS] if centre[word] > 0)
-        for centre in centres
-    ]
-    by_size = sorted(range(len(centres)), key=lambda cluster: (-sizes[cluster], labels[cluster]))
-    cluster = F.when(has_known_word, F.col("cluster"))
-    return model.transform(points).select(
-        *shown,
-        (F.array_position(F.lit(by_size), cluster) - 1).cast("int").alias("topic"),
-        F.get(F.lit(labels), cluster).alias("topic_words"),
-    )
+    has_words = F.size("words") > 0
+    with scratch_scope(log.sparkSession) as keep:
+        texts = scratch_table(comments(log).withColumn("words", words))
+        hashed = HashingTF(numFeatures=HASHED_DIMENSIONS, inputCol="words", outputCol="counts").transform(texts)
+        points = Normalizer(inputCol="counts", outputCol="features").transform(hashed)
+        model = fit_k_means(checkpoint(points.where(has_words).select("features")), topics)
+        clustered = points.withColumn("cluster", F.lit(0)) if model is None else model.transform(points)
+        tagged = keep(
+            clustered.select(*texts.columns, F.when(has_words, F.col("cluster")).otherwise(-1).alias("cluster"))
+        )
+
+    sizes, labels = dict(tagged.groupBy("cluster").count().collect()), _label_words(tagged)
+    in_order = sorted(sizes, key=lambda cluster: (cluster < 0, -sizes[cluster], labels.get(cluster)))
+    topic = (F.array_position(F.lit(in_order).cast("array<int>"), F.col("cluster")) - 1).cast("int")
+    topic_words = F.get(F.lit([labels.get(cluster, "") for cluster in in_order]).cast("array<string>"), topic)
+    return tagged.select("record_id", "game_id", "comment", topic.alias("topic"), topic_words.alias("topic_words"))
+
+
+def _label_words(tagged: DataFrame) -> dict[int, str]:
+    """Return each cluster's heaviest words, weighing a word as the clustering did."""
+    uses = tagged.select("cluster", F.explode("words").alias("word"), F.pow(F.size("words"), -0.5).alias("weight"))
+    weights = uses.groupBy("cluster", "word").agg(F.round(F.sum("weight"), 6).alias("weight"))
+    rank = F.row_number().over(Window.partitionBy("cluster").orderBy(F.desc("weight"), "word"))
+    best = weights.withColumn("rank", rank).where(F.col("rank") <= LABEL_WORDS).groupBy("cluster")
+    return dict(best.agg(F.expr("array_join(sort_array(collect_list(struct(rank, word))).word, ' ')")).collect())
