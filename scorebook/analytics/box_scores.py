@@ -8,15 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.analytics.batting import PLAY_CREDITS
-from scorebook.analytics.records import per_game, typed_records
+from scorebook.analytics.decisions import decide
+from scorebook.analytics.records import per_game
 from scorebook.analytics.runners import scored_runs, situations
-from scorebook.analytics.states import placeable
 from scorebook.functions.notation import with_fielding
-from scorebook.layout import ROSTER_TAGS
-from scorebook.operators.joins import lookup
-from scorebook.operators.ordered import OrderedGroups, latest
+from scorebook.operators.ordered import OrderedGroups
 from scorebook.plans.tables import game_rosters
-from scorebook.storage import checkpoint, scratch_table
+from scorebook.storage import scratch_table
 
 BATTING = ("plate_appearances", "at_bats", "hits", "doubles", "triples", "home_runs", "walks", "strikeouts")
 SCORING = ("runs", "runs_batted_in")
@@ -30,42 +28,29 @@ PITCHING = {
 }
 CHARGED = ("runs_allowed", "earned_runs")
 
-# The scoring rules' thresholds for a starter's win and for a save.
-STARTER_WIN_OUTS = 15
-CLOSE_LEAD = 3
-CLOSE_SAVE_OUTS = 3
-LONG_SAVE_OUTS = 9
-
 _LINE = ["game_id", "is_home_team", "player_id"]
+_DECISIONS = "WLS"
 
 
-def official_box_scores(log: DataFrame) -> DataFrame:
-    """Give everyone who took part in a game a line, with ``decision`` W, L or S for its pitchers of record."""
-    records = scratch_table(per_game(situations)(log))
-    plays, runs = records.where("event_type = 'play'"), checkpoint(per_game(scored_runs)(records))
-    credits = _roster_credits(log)
-    for more in (_batting_credits(plays), _pitching_credits(plays), _fielding_credits(log), _run_credits(runs)):
-        credits = credits.unionByName(more, allowMissingColumns=True)
-    figures = [*BATTING, *SCORING, *FIELDING, *PITCHING, *CHARGED]
-    lines = checkpoint(
-        credits.where("player_id IS NOT NULL AND is_home_team IS NOT NULL")
-        .groupBy(*_LINE)
-        .agg(
-            F.expr("count_if(started) > 0 AS started"),
-            F.expr("count_if(started_pitching) > 0 AS started_pitching"),
-            F.min("pitched_at").alias("first_pitched"),
-            F.max("pitched_at").alias("last_pitched"),
-            F.expr("struct(min_by(lead, pitched_at) AS lead, min_by(runners_on, pitched_at) AS runners_on) AS entry"),
-            *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in figures),
-        )
-    )
-    return lookup(lines, _decisions(lines, runs), _LINE).select(*_LINE, "started", *figures, "decision")
-
+@per_game
+def official_box_scores(log: DataFrame, games: OrderedGroups) -> DataFrame:
+    """Give everyone who took part in a game a line, with ``decision`` W, L or S for its pitchers of record.
 
-def _roster_credits(log: DataFrame) -> DataFrame:
-    return game_rosters(log).selectExpr(
-        *_LINE, "event_type = 'start' AS started", "event_type = 'start' AND fielding_position = 1 AS started_pitching"
+    Every play counts whose side is logged, whether or not its inning is.
+    """
+    records = scratch_table(situations(log, games, fielders=True))
+    plays = records.where("event_type = 'play' AND logged_side IS NOT NULL")
+    runs = scratch_table(scored_runs(records, games))
+    credits = game_rosters(log).selectExpr(*_LINE, "event_type = 'start' AS started")
+    of_plays = (_batting_credits(plays), _pitching_credits(plays), _fielding_credits(plays))
+    for more in (*of_plays, _run_credits(runs), _decision_credits(decide(records, runs, games))):
+        credits = credits.unionByName(more, allowMissingColumns=True)
+    figures = (
+        F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in (*BATTING, *SCORING, *FIELDING, *PITCHING, *CHARGED)
     )
+    lines = credits.dropna(subset=_LINE).groupBy(*_LINE)
+    decision = F.get(F.lit(list(_DECISIONS)), F.min("decision")).alias("decision")
+    return lines.agg(F.expr("count_if(started) > 0 AS started"), *figures, decision)
 
 
 def _batting_credits(plays: DataFrame) -> DataFrame:
@@ -77,30 +62,18 @@ def _pitching_credits(plays: DataFrame) -> DataFrame:
         "game_id",
         "NOT is_home_team AS is_home_team",
         "pitcher_id AS player_id",
-        "record_id AS pitched_at",
-        "if(is_home_team, -home_lead, home_lead) AS lead",
-        "runners_on",
         *(f"{credit} AS {name}" for name, credit in PITCHING.items()),
     )
 
 
-@per_game
-def _fielding_credits(log: DataFrame, games: OrderedGroups) -> DataFrame:
-    """Give a play one row per position that took part in it, and look up who last entered at that position."""
-    records = with_fielding(games.gather(placeable(typed_records(log, ["play", *ROSTER_TAGS]))))
-    involved = "array_distinct(concat(putouts, assists, errors))"
-    rows = records.selectExpr("*", f"explode(if(is_play, {involved}, array(string(fielding_position)))) AS position")
-    rows = rows.selectExpr(
-        "record_id",
+def _fielding_credits(plays: DataFrame) -> DataFrame:
+    involved = "explode(array_distinct(concat(putouts, assists, errors))) AS position"
+    return with_fielding(plays).selectExpr("*", involved).selectExpr(
         "game_id",
-        "is_play",
-        "is_home_team != is_play AS is_home_team",
-        "position",
-        "if(is_play, NULL, struct(player_id)) AS holder",
+        "NOT is_home_team AS is_home_team",
+        "fielders[int(position) - 1] AS player_id",
         *(f"size({name}) - size(array_remove({name}, position)) AS {name}" for name in FIELDING),
     )
-    rows = games.refine("is_home_team", "position").running(rows, holder=latest(F.col("holder")))
-    return rows.where("is_play").select("game_id", "is_home_team", "holder.player_id", *FIELDING)
 
 
 def _run_credits(runs: DataFrame) -> DataFrame:
@@ -112,39 +85,10 @@ def _run_credits(runs: DataFrame) -> DataFrame:
     return runs.selectExpr("game_id", credits)
 
 
-def _decisions(lines: DataFrame, runs: DataFrame) -> DataFrame:
-    """Name the winning and losing pitcher of each game that has a winner, and the pitcher who saved it.
-
-    The loss goes to the pitcher charged with the run that put the winners ahead for good, and the
-    win to their own pitcher at that moment. If that is a starter who left too early, the rules
-    leave the choice to the scorer; here it falls on the reliever with the most outs.
-    """
-    decisive = "struct(is_home_team, own_pitcher_id, charged_pitcher_id)"
-    results = runs.groupBy("game_id").agg(
-        F.expr("sum(if(is_home_team, 1, -1)) AS margin"),
-        F.expr(f"max_by({decisive}, if(takes_lead, record_id, NULL)) AS decisive"),
-    )
-    results = results.where("margin != 0").select("game_id", "decisive.*")
-    left_early = f"started_pitching AND outs_pitched < {STARTER_WIN_OUTS}"
-    staffs = (
-        lines.where("first_pitched IS NOT NULL")
-        .groupBy("game_id", "is_home_team")
-        .agg(
-            F.expr(f"min(if({left_early}, player_id, NULL)) AS short_starter"),
-            F.expr("max_by(player_id, if(started_pitching, NULL, struct(outs_pitched, -first_pitched))) AS reliever"),
-            F.expr("max_by(struct(player_id, started_pitching, outs_pitched, entry), last_pitched) AS closer"),
-        )
-    )
-    winner = "coalesce(if(own_pitcher_id = short_starter, reliever, NULL), own_pitcher_id) AS winner"
-    saved = f"""closer.player_id != winner AND NOT closer.started_pitching
-        AND closer.outs_pitched > 0 AND closer.entry.lead > 0 AND (
-            closer.entry.lead <= {CLOSE_LEAD} AND closer.outs_pitched >= {CLOSE_SAVE_OUTS}
-            OR closer.entry.lead <= closer.entry.runners_on + 2
-            OR closer.outs_pitched >= {LONG_SAVE_OUTS})"""
-    decisions = f"""stack(3,
-        is_home_team, winner, 'W',
-        NOT is_home_team, charged_pitcher_id, 'L',
-        is_home_team, if({saved}, closer.player_id, NULL), 'S'
+def _decision_credits(decisions: DataFrame) -> DataFrame:
+    credits = """stack(3,
+        home_won, winning_pitcher_id, 0,
+        NOT home_won, losing_pitcher_id, 1,
+        home_won, saving_pitcher_id, 2
     ) AS (is_home_team, player_id, decision)"""
-    decided = results.join(staffs, ["game_id", "is_home_team"], "left").selectExpr("*", winner)
-    return decided.selectExpr("game_id", decisions)
+    return decisions.selectExpr("game_id", credits)

@@ -30,21 +30,32 @@ FIELDERS = {
     9: "right_field_id",
 }
 
+FACED_PITCHER = "CASE is_home_team WHEN true THEN away_pitcher WHEN false THEN home_pitcher END.player_id AS pitcher_id"
 
-def with_pitchers(records: DataFrame, games: OrderedGroups, **folds: Fold) -> DataFrame:
-    """Give each play among typed records its ``pitcher_id``, and the batting side's ``own_pitcher_id``.
 
-    Further ``folds`` are computed in the same pass.
-    """
-    entries = {
+def mound_folds() -> dict[str, Fold]:
+    """Folds ``home_pitcher`` and ``away_pitcher`` over typed records, from which :data:`FACED_PITCHER` picks."""
+    return {
         name: latest(F.expr(f"if({side} AND fielding_position = 1, struct(player_id), NULL)"))
         for name, side in (("home_pitcher", "is_home_team"), ("away_pitcher", "NOT is_home_team"))
     }
-    return games.running(records, **entries, **folds).selectExpr(
-        "* EXCEPT (home_pitcher, away_pitcher)",
-        "CASE is_home_team WHEN true THEN away_pitcher WHEN false THEN home_pitcher END.player_id AS pitcher_id",
-        "CASE is_home_team WHEN true THEN home_pitcher WHEN false THEN away_pitcher END.player_id AS own_pitcher_id",
-    )
+
+
+def with_pitchers(records: DataFrame, games: OrderedGroups, **folds: Fold) -> DataFrame:
+    """Give each play among typed records its ``pitcher_id``. Further ``folds`` are computed in the same pass."""
+    return games.running(records, **mound_folds(), **folds).selectExpr("*", FACED_PITCHER).drop(*mound_folds())
+
+
+def with_fielders(records: DataFrame, games: OrderedGroups) -> DataFrame:
+    """Give each play among typed records its ``fielders``: the players at positions 1 to 9, null where unknown."""
+    holders = {
+        f"holder_{position}": latest(
+            F.expr(f"if(in_field IS NOT NULL AND fielding_position = {position}, struct(player_id), NULL)")
+        )
+        for position in FIELDERS
+    }
+    sides = games.refine("in_field").running(records.selectExpr("*", "is_home_team != is_play AS in_field"), **holders)
+    return sides.withColumn("fielders", F.array(*(f"{name}.player_id" for name in holders))).drop("in_field", *holders)
 
 
 @per_game

@@ -5,12 +5,15 @@ from pyspark.sql import DataFrame, SparkSession
 from scorebook.analytics import (
     batting,
     box_scores,
+    decisions,
     elo,
+    fielding,
     lineups,
     narrative,
     pitching,
     players,
     plays,
+    run_values,
     runners,
     sketches,
     states,
@@ -91,6 +94,21 @@ def official_box_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return box_scores.official_box_scores(read_staged_log(spark, data_dir))
 
 
+def pitching_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name each decided game's winning, losing and saving pitcher."""
+    return decisions.pitching_decisions(read_staged_log(spark, data_dir))
+
+
+def fielding_credits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credit every putout, assist and error to the fielder who made it."""
+    return fielding.fielding_credits(read_staged_log(spark, data_dir))
+
+
+def player_run_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value every batter's and pitcher's season in runs above average."""
+    return run_values.player_run_values(read_staged_log(spark, data_dir))
+
+
 def batting_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every batter's totals and rates per season."""
     return batting.batting_lines(read_staged_log(spark, data_dir))

@@ -13,19 +13,21 @@ through a half-inning, both as running values:
 Three passes over the same sorted rows thus replace a step-by-step replay.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.analytics.lineups import with_pitchers
+from scorebook.analytics.lineups import FACED_PITCHER, mound_folds, with_fielders
 from scorebook.analytics.records import per_game, typed_records
-from scorebook.analytics.states import HALF_INNING, base_occupancy, half_inning_of_next_play, placeable, with_base_moves
+from scorebook.analytics.states import HALF_INNING, base_occupancy, with_base_moves
 from scorebook.functions.notation import BASES, BATTER, OUTCOME_COLUMNS, RUNNERS, with_outcomes
-from scorebook.layout import ROSTER_TAGS
-from scorebook.operators.ordered import OrderedGroups, latest, sum_after, sum_before
+from scorebook.layout import ROSTER_TAGS, UNKNOWN_PLAYER
+from scorebook.operators.ordered import OrderedGroups, latest, sum_after, sum_before, upcoming
 
 PINCH_RUNNER = 12
 
-_PLAY = ["record_id", "game_id", *HALF_INNING]
+_PLAY = ["record_id", "game_id", *HALF_INNING, "logged_side"]
 _MOVES = [f"to_{runner}" for runner in RUNNERS]
 
 # What a run takes over from the play on which it scored.
@@ -40,42 +42,83 @@ def charge_runs_to_pitchers(log: DataFrame, games: OrderedGroups) -> DataFrame:
     the runner on base, and ``adjustment`` if a ``presadj`` record says so. Runs marked unearned,
     and those of runners placed on base by a ``radj`` record, have ``is_earned`` false. The runner
     is null where lost records leave no trace of anyone reaching that base.
+
+    Runs count even if their play's inning or side is unreadable. ``inning`` is then the one in which
+    the play was placed, while ``is_home_team`` stays as it was logged.
     """
     return scored_runs(situations(log, games), games).drop("own_pitcher_id")
 
 
-def situations(log: DataFrame, games: OrderedGroups) -> DataFrame:
-    """Return the decoded plays, runner adjustments and pinch runners, each with the state of the game before it.
+def situations(log: DataFrame, games: OrderedGroups, fielders: bool = False) -> DataFrame:
+    """Return all decoded plays, runner adjustments, pinch runners and pitchers' entries, with the state before each.
 
-    That is the half-inning, ``outs_before``, ``on_1`` to ``on_3``, ``runners_on``, ``home_lead``,
-    both sides' pitchers and the player's ``batting_order``.
+    That is the half-inning, ``outs_before``, ``on_1`` to ``on_3``, ``runners_on``, ``home_lead``, the
+    ``pitcher_id`` faced, the ``own_pitcher_id`` of the record's ``logged_side``, the player's
+    ``batting_order`` and, if asked for, the ``fielders``. ``stated_runners_on`` counts the runners as if
+    there were only the plays that state their half-inning, and is null on all other rows.
     """
-    records = games.gather(placeable(typed_records(log, ["play", *ROSTER_TAGS, "radj", "presadj"])))
-    own_slot = latest(F.col("batting_order"), inclusive=True)
-    records = games.refine("player_id").running(records, batting_order=own_slot)
-    lead = sum_before(F.expr("if(is_home_team, runs, -runs)"))
-    records = with_outcomes(games.store_if_split(records.drop("pitches")))
-    records = with_pitchers(records, games, home_lead=lead, **half_inning_of_next_play())
-
-    rows = records.where(f"is_play OR setting IN ('1', '2', '3') OR fielding_position = {PINCH_RUNNER}").selectExpr(
-        *_PLAY,
-        "event_type",
-        "player_id",
-        "batting_order",
-        "setting",
-        "play_description",
-        "home_lead",
-        *OUTCOME_COLUMNS,
-        "pitcher_id",
-        "own_pitcher_id",
+    records = games.gather(typed_records(log, ["play", *ROSTER_TAGS, "radj", "presadj"]).drop("pitches"))
+    if fielders:
+        records = games.store_if_split(with_fielders(records, games))
+    records = games.refine("player_id").running(
+        records,
+        batting_order=latest(F.col("batting_order"), inclusive=True),
+        usual_side=latest(F.when(F.col("player_id") != UNKNOWN_PLAYER, F.col("is_home_team"))),
     )
+    records = _in_half_innings(games.store_if_split(with_base_moves(with_outcomes(records))), games)
+    wanted = f"is_play OR takes_mound OR setting IN ('1', '2', '3') OR fielding_position = {PINCH_RUNNER}"
+    details = ["event_type", "player_id", "batting_order", "setting", "play_description", "takes_mound", "is_stated"]
+    context = ["home_lead", "pitcher_id", "own_pitcher_id", *(["fielders"] if fielders else [])]
+    rows = records.where(wanted).select(*_PLAY, *details, *context, *OUTCOME_COLUMNS, *_MOVES, "outs_on_play")
+    stated = {
+        f"stated_{name}": replace(on, value=F.when(F.col("is_stated"), on.value))
+        for name, on in base_occupancy().items()
+    }
     rows = games.refine(*HALF_INNING).running(
-        with_base_moves(games.store_if_split(rows)),
+        games.store_if_split(rows),
         **base_occupancy(),
+        **stated,
         outs_before=sum_before(F.col("outs_on_play")),
         runs_to_end=sum_after(F.col("runs"), inclusive=True),
     )
-    return rows.selectExpr("*", f"{_count_ahead(BATTER, 'on_{0}')} AS runners_on")
+    stated_runners = f"if(is_stated AND event_type = 'play', {_count_ahead(BATTER, 'stated_on_{0}')}, NULL)"
+    counts = (f"{_count_ahead(BATTER, 'on_{0}')} AS runners_on", f"{stated_runners} AS stated_runners_on")
+    return rows.selectExpr("*", *counts).drop(*stated)
+
+
+def _in_half_innings(records: DataFrame, games: OrderedGroups) -> DataFrame:
+    """Place every decoded record in a half-inning, and add the score and the pitchers before it.
+
+    A record between plays goes with the next play that states its half-inning. A play that lacks its side
+    takes its batter's, or else a neighbour's. One that lacks its inning takes that of the stated play just
+    before or after it on the same side; if there is none, the inning stays null.
+    """
+    stated_half = F.expr("if(is_play AND is_stated, struct(inning, is_home_team), NULL)")
+    scored = " + ".join(f"int({move} <=> 'H')" for move in _MOVES)
+    records = records.selectExpr(
+        "*",
+        "is_home_team AS logged_side",
+        "NOT is_play OR inning IS NOT NULL AND is_home_team IS NOT NULL AS is_stated",
+        "fielding_position <=> 1 AND player_id IS NOT NULL AS takes_mound",
+    )
+    records = games.running(
+        records,
+        **mound_folds(),
+        home_named=latest(F.expr("if(takes_mound AND logged_side, player_id, NULL)")),
+        away_named=latest(F.expr("if(takes_mound AND NOT logged_side, player_id, NULL)")),
+        home_lead=sum_before(F.expr(f"({scored}) * (2 * int(logged_side) - 1)")),
+        before=latest(stated_half),
+        after=upcoming(stated_half),
+    )
+    side = "if(is_play, coalesce(logged_side, usual_side, before.is_home_team, after.is_home_team), after.is_home_team)"
+    nearby = """CASE is_home_team
+        WHEN before.is_home_team THEN before.inning WHEN after.is_home_team THEN after.inning END"""
+    own_pitcher = "CASE logged_side WHEN true THEN home_named WHEN false THEN away_named END AS own_pitcher_id"
+    return (
+        records.withColumn("is_home_team", F.expr(side))
+        .withColumn("inning", F.expr(f"if(is_play, coalesce(inning, {nearby}), after.inning)"))
+        .selectExpr("*", FACED_PITCHER, own_pitcher)
+    )
 
 
 def scored_runs(rows: DataFrame, games: OrderedGroups) -> DataFrame:
@@ -94,7 +137,10 @@ def scored_runs(rows: DataFrame, games: OrderedGroups) -> DataFrame:
         OR outcome = 'error' AND from_base = '3' AND outs_before < 2)"""
     runs = _runs_with_scorers(runners, games).selectExpr("*", marks)
     return runs.selectExpr(
-        *_PLAY,
+        "record_id",
+        "game_id",
+        "inning",
+        "logged_side AS is_home_team",
         "from_base",
         "runner_id",
         "runner.record_id AS reached_record_id",
@@ -105,7 +151,7 @@ def scored_runs(rows: DataFrame, games: OrderedGroups) -> DataFrame:
             ELSE 'inherited' END AS basis""",
         "NOT (runner.is_placed <=> true OR contains(marks, '(UR)')) AS is_earned",
         f"{batted_in} AS is_batted_in",
-        "if(is_home_team, home_lead, -home_lead) + ahead = 0 AS takes_lead",
+        "logged_side IS NOT NULL AND if(logged_side, home_lead, -home_lead) + ahead = 0 AS takes_lead",
         "own_pitcher_id",
     )
 
@@ -117,8 +163,8 @@ def _trace(rows: DataFrame, games: OrderedGroups) -> DataFrame:
     """
     changes = "coalesce(nullif(to_B, 'X'), to_1, to_2, to_3) IS NOT NULL OR event_type != 'play'"
     state = ["event_type", "setting", "batting_order", "runners_on", *base_occupancy()]
-    rows = rows.where("runs_to_end > 0").where(changes).select(*_PLAY, *_RUN_CONTEXT, *_MOVES, *state)
-    rows = _with_queue_places(rows)
+    rows = rows.where("runs_to_end > 0 AND NOT takes_mound").where(changes)
+    rows = _with_queue_places(rows.select(*_PLAY, *_RUN_CONTEXT, *_MOVES, *state))
     for base, place in zip(BASES, (3, 2, 1)):
         folds = {f"runner_{base}": latest(_arrival(base)), f"queued_{place}": latest(_new_charge(place))}
         rows = games.refine(*HALF_INNING).running(games.store_if_split(rows), **folds)

@@ -5,8 +5,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorebook.analytics.lineups import with_pitchers
 from scorebook.analytics.records import per_game, typed_records
 from scorebook.functions.notation import BASES, RUNNERS, with_moves, with_outcomes
+from scorebook.layout import ROSTER_TAGS
 from scorebook.operators.ordered import Fold, OrderedGroups, latest, sum_after, sum_before, upcoming
 from scorebook.plans.seasons import with_calendar
 
@@ -44,10 +46,20 @@ def base_occupancy() -> dict[str, Fold]:
     }
 
 
-def replayed_plays(log: DataFrame, games: OrderedGroups) -> DataFrame:
-    """Return the columns of :func:`base_out_states`, plus ``is_plate_appearance`` and the half-inning's ``outs``."""
-    records = games.running(placeable(typed_records(log, ["play", "radj"])), **half_inning_of_next_play())
-    records = records.select("record_id", "game_id", *HALF_INNING, "event_type", "setting", "play_description")
+def replayed_plays(log: DataFrame, games: OrderedGroups, with_players: bool = False) -> DataFrame:
+    """Return the columns of :func:`base_out_states`, plus ``is_plate_appearance`` and the half-inning's ``outs``.
+
+    ``with_players`` adds ``batter_id`` and ``pitcher_id`` in the same shuffle.
+    """
+    players = ["batter_id", "pitcher_id"] if with_players else []
+    records = placeable(typed_records(log, ["play", "radj", *(ROSTER_TAGS if with_players else ())]))
+    if with_players:
+        records = with_pitchers(records, games, **half_inning_of_next_play()).where("event_type IN ('play', 'radj')")
+    else:
+        records = games.running(records, **half_inning_of_next_play())
+    records = records.withColumnRenamed("player_id", "batter_id").select(
+        "record_id", "game_id", *HALF_INNING, "event_type", "setting", "play_description", *players
+    )
     moves = with_base_moves(with_outcomes(records))
     moves = moves.drop("setting", "play_description", "outcome", "is_at_bat", "hit_bases")
     outs, runs = F.col("outs_on_play"), F.col("runs")
@@ -69,6 +81,7 @@ def replayed_plays(log: DataFrame, games: OrderedGroups) -> DataFrame:
         "int(runs_to_end) AS runs_to_end",
         "is_plate_appearance",
         "outs_before + outs_to_end AS outs",
+        *players,
     )
 
 

@@ -1,7 +1,7 @@
 """Charging runs and box scores: worked cases from the scoring rules, and a play-by-play replay."""
 
 from collections import Counter, defaultdict
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import pytest
 
@@ -37,6 +37,9 @@ CASES = {
         ["a W", "b W.1-2", "sub,x,X,0,1,12", "sub,y,Y,0,2,12", "sub,w,W,0,1,12", "c T9.2-H;1-H"],
         [("w", "first", "own"), ("y", "first", "own")],
     ),
+    "junk inning": (["a W", RELIEF, "play,x,0,b,00,X,HR.1-H"], [("a", "first", "inherited"), ("b", "second", "own")]),
+    "junk inning alone": (["play,x,0,a,00,X,HR"], [("a", "first", "own")]),
+    "junk side": (["play,1,?,a,00,X,T9", RELIEF, "play,,,b,00,X,S8.3-H", "c K"], [("a", "first", "inherited")]),
     "lost record": (["a S8.3-H"], [(None, "first", "own")]),
 }
 
@@ -90,7 +93,7 @@ def test_runs_equal_a_replay_of_each_consistent_half_inning(request, spark, data
     for record_id, runner, end in rows_of(run_statement("runner_moves", data_dir), "record_id", "runner", "to_base"):
         moves[record_id][runner] = end
     columns = ["game_id", "inning", "is_home_team", "record_id", "batter_id", "pitcher_id", "outcome"]
-    plays = [play for play in rows_of(run_statement("pitched_plays", data_dir), *columns) if None not in play[:3]]
+    plays = rows_of(run_statement("pitched_plays", data_dir), *columns)
     adjustments = rows_of(run_statement("adjustment_records", data_dir), "event_type", "game_id", "record_id")
     adjusted = {
         min((play[3] for play in plays if play[0] == game and play[3] > record_id), default=None)
@@ -101,6 +104,9 @@ def test_runs_equal_a_replay_of_each_consistent_half_inning(request, spark, data
     runs = rows_of(charged, "record_id", "from_base", "reached_record_id", "charged_pitcher_id")
     assert len(runs) == sum(end == "H" for play in plays for end in moves[play[3]].values())
 
+    # The replay knows neither adjustments nor where a play belongs that does not state its half-inning.
+    in_order = sorted(plays, key=lambda play: (play[0], play[3]))
+    adjusted |= {play[3] for pair in pairwise(in_order) if None in pair[0][:3] + pair[1][:3] for play in pair}
     halves = (list(half) for _, half in groupby(plays, key=lambda play: play[:3]))
     replays = [replay(half, moves) for half in halves if adjusted.isdisjoint(play[3] for play in half)]
     expected = {run for each in replays if each for run in each}
@@ -177,7 +183,7 @@ def test_box_scores_add_up_to_the_plays(request, spark, data):
 
     columns = ["game_id", "inning", "is_home_team", "hit_bases", "batter_id", "pitcher_id"]
     plays = rows_of(run_statement("pitched_plays", data_dir), *columns)
-    hits = [play for play in plays if None not in play[:3] and play[3]]
+    hits = [play for play in plays if play[2] is not None and play[3]]
     for figure, player in (("hits", 4), ("hits_allowed", 5)):
         credited = Counter()
         for game, name, amount in rows_of(lines, "game_id", "player_id", figure):
