@@ -76,7 +76,9 @@ def _in_parts(messages: DataFrame, part_turns: int) -> DataFrame:
     if long.isEmpty():
         return whole
     order = ["conversation", *_MESSAGE]
-    runs = with_offsets(messages.join(long, "conversation", "left_semi").groupBy(*order).count(), order, "offset", "count")
+    runs = with_offsets(
+        messages.join(long, "conversation", "left_semi").groupBy(*order).count(), order, "offset", "count"
+    )
     runs = lookup(runs, runs.groupBy("conversation").agg(F.min("offset").alias("origin")), "conversation")
     first, last = F.expr("offset - origin"), F.expr("offset - origin + count - 1")
     runs = runs.withColumn("part", F.explode(F.sequence(F.floor(first / part_turns), F.floor(last / part_turns))))
@@ -87,7 +89,7 @@ def _in_parts(messages: DataFrame, part_turns: int) -> DataFrame:
 
 def _rendered(message: Column, template: ChatTemplate) -> Column:
     own = message.speaker.eqNullSafe(F.col("perspective"))
-    name = F.regexp_replace(template.defused(message.speaker), r"\s", "_")
+    name = F.regexp_replace(message.speaker, r"\s", "_")
     role = F.when(own, template.own_role).when(message.speaker == SYSTEM, SYSTEM)
     role = role.otherwise(F.concat(F.lit(template.other_role), template.defused(name)))
     return F.struct(
@@ -102,7 +104,11 @@ def _own_spans(rendered: Column) -> Column:
         start = state.position + F.length(message.head)
         end = start + F.length(message.body)
         extended = F.array_append(state.spans, F.struct(start.alias("start"), end.alias("end")))
-        return F.struct((end + 1).alias("position"), F.when(message.own, extended).otherwise(state.spans).alias("spans"))
+        return F.struct(
+            (end + 1).alias("position"), F.when(message.own, extended).otherwise(state.spans).alias("spans")
+        )
 
-    nothing = F.struct(F.lit(0), F.array()).cast("struct<position: bigint, spans: array<struct<start: bigint, end: bigint>>>")
+    nothing = F.struct(F.lit(0), F.array()).cast(
+        "struct<position: bigint, spans: array<struct<start: bigint, end: bigint>>>"
+    )
     return F.aggregate(rendered, nothing, advance, lambda state: state.spans)

@@ -56,7 +56,9 @@ def embedding_groups(
         members = scratch_table(one_vector_per_id(embeddings).withColumn("digest", digest))
         originals = members.where("digest IS NOT NULL").groupBy("digest")
         originals = scratch_table(
-            originals.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
+            originals.agg(
+                F.min("vec_id").alias("node"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")
+            )
         )
         count, width = originals.agg(F.count("*"), F.max(F.size("embedding"))).first()
         search = _LinkSearch.sized(max(count, 1) / bucket_rows, width or 1, threshold, miss_rate, seed)

@@ -39,7 +39,9 @@ def alias_references(html: Column | str) -> Column:
     def target(tag: Column) -> Column:
         canonical = F.lower(tag).startswith("<link") & _attribute(tag, "rel").rlike(r"(?i)(^|\s)canonical(\s|$)")
         redirect = _part(_attribute(tag, "content"), r"""(?i)^[\d.\s]*[;,]\s*(?:url\s*=\s*)?['"]?([^'"]*)""")
-        found = F.when(canonical, _attribute(tag, "href")).when(F.lower(_attribute(tag, "http-equiv")) == "refresh", redirect)
+        found = F.when(canonical, _attribute(tag, "href")).when(
+            F.lower(_attribute(tag, "http-equiv")) == "refresh", redirect
+        )
         return F.replace(F.trim(found), F.lit("&amp;"), F.lit("&"))
 
     tags = F.regexp_extract_all(markup, F.lit(r"(?i)<(?:link|meta)\s(?=[^<>]*(?:canonical|refresh))[^<>]*>"), 0)

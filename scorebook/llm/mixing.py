@@ -74,11 +74,8 @@ def mix_sources(docs: DataFrame, mixture: Mixture, tokens: Column | None = None)
     measured = _measured(docs, mixture, tokens)
     with scratch_scope(docs.sparkSession) as keep:
         sizes = scratch_table(measured.drop("document"))
-        plan = lookup_table(
-            _budgets(sizes, mixture).selectExpr(
-                "path", "budget div supply AS full_epochs", "budget % supply AS rest", "ceil(sqrt(documents)) AS buckets"
-            )
-        )
+        epochs = ("budget div supply AS full_epochs", "budget % supply AS rest", "ceil(sqrt(documents)) AS buckets")
+        plan = lookup_table(_budgets(sizes, mixture).selectExpr("path", *epochs))
         cutoffs = keep(plan.join(_last_draws(sizes, plan, mixture.seed), "path", "left"))
     in_last_epoch = F.coalesce(_draw(mixture.seed) <= F.col("last_draw"), F.lit(False))
     uses = (F.col("full_epochs") + in_last_epoch.cast("int")).cast("int")
@@ -106,7 +103,9 @@ def _budgets(sizes: DataFrame, mixture: Mixture) -> DataFrame:
     nodes = nodes.select(F.array().cast("array<string>").alias("path"), "target", "budget")
     for depth, weight in enumerate(weights, 1):
         children = leaves.groupBy(F.slice("path", 1, depth).alias("path")).agg(F.sum(capacity).alias("capacity"))
-        children = children.where("capacity > 0").withColumns({"weight": weight, "parent": F.slice("path", 1, depth - 1)})
+        children = children.where("capacity > 0").withColumns(
+            {"weight": weight, "parent": F.slice("path", 1, depth - 1)}
+        )
         nodes = _share_among_siblings(children.join(nodes.toDF("parent", "parent_target", "parent_budget"), "parent"))
     return leaves.join(nodes, "path", "left").fillna(0, ["target", "budget"])
 

@@ -64,7 +64,9 @@ def pack_documents(
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     id_type = np.dtype("<u2" if max(TextEncoder(definition).id_limit - 1, end_id) < 1 << 16 else "<u4")
     # The row number is stored with its row, so every later reader sees the same one.
-    tokenised = _tokenised(docs, definition, end_id, id_type, curve).withColumn("row_no", F.monotonically_increasing_id())
+    tokenised = _tokenised(docs, definition, end_id, id_type, curve).withColumn(
+        "row_no", F.monotonically_increasing_id()
+    )
     tokenised = scratch_table(tokenised.withColumn("content", F.xxhash64("ids")))
     placed = tokenised.join(broadcast_if_small(_positions(tokenised)), "row_no")
 
@@ -104,7 +106,9 @@ def assemble_sequences(pieces: DataFrame, sequence_tokens: int = 2048, pad_id: i
     joined = F.aggregate("pieces.token_ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     padded_length = F.when(F.bit_count("n_tokens") == 1, F.col("n_tokens")).otherwise(sequence_tokens)
     padded = F.rpad(joined, (4 * padded_length).cast("int"), F.lit(pad_id.to_bytes(4, "little")))
-    return sequences.select("sequence_id", "n_tokens", F.col("pieces.offset").alias("piece_offsets"), padded.alias("token_ids"))
+    return sequences.select(
+        "sequence_id", "n_tokens", F.col("pieces.offset").alias("piece_offsets"), padded.alias("token_ids")
+    )
 
 
 def _tokenised(docs: DataFrame, definition: str, end_id: int, id_type: np.dtype, curve: Curve) -> DataFrame:
@@ -116,7 +120,12 @@ def _tokenised(docs: DataFrame, definition: str, end_id: int, id_type: np.dtype,
             counts, closed = np.diff(offsets), np.insert(ids.astype(id_type), offsets[1:], end_id)
             stored = binary_array(closed, (offsets + np.arange(len(offsets))) * id_type.itemsize).cast(pa.binary())
             yield pa.record_batch(
-                {"doc_id": rows["doc_id"], "curve_key": curve.keys(ids, counts), "doc_tokens": counts + 1, "ids": stored}
+                {
+                    "doc_id": rows["doc_id"],
+                    "curve_key": curve.keys(ids, counts),
+                    "doc_tokens": counts + 1,
+                    "ids": stored,
+                }
             )
 
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
@@ -125,7 +134,9 @@ def _tokenised(docs: DataFrame, definition: str, end_id: int, id_type: np.dtype,
 
 def _positions(tokenised: DataFrame) -> DataFrame:
     """Give each ``row_no`` its ``copy`` and its ``position`` in the stream. Keys and sizes are sorted, not ids."""
-    same_document = Window.partitionBy("doc_id", F.when(F.isnull("doc_id"), F.col("row_no"))).orderBy("content", "row_no")
+    same_document = Window.partitionBy(
+        "doc_id", F.when(F.isnull("doc_id"), F.col("row_no"))
+    ).orderBy("content", "row_no")
     with scratch_scope(tokenised.sparkSession) as keep:
         sizes = tokenised.drop("ids").withColumn("copy", F.row_number().over(same_document) - 1)
         order = ["copy", "curve_key", "doc_id", "content", "row_no"]

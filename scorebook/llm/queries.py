@@ -28,9 +28,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every use that the training mixture makes of a document."""
-    docs = read_corpus_table(spark, data_dir, "documents").select(
-        "doc_id", recipe.domain_of(F.col("source")).alias("domain"), "lang", "source", document_tokens().alias("n_tokens")
-    )
+    domain, n_tokens = recipe.domain_of(F.col("source")).alias("domain"), document_tokens().alias("n_tokens")
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", domain, "lang", "source", n_tokens)
     return mix_sources(scratch_table(docs), recipe.mixture(), F.col("n_tokens"))
 
 
@@ -56,7 +55,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     kept = F.col("kept")
     kept_words = F.octet_length(kept) - F.octet_length(F.replace(kept, F.lit(" "))) + (kept != "").cast("int")
     return cleaned.withColumn("kept", single_spaced("text")).select(
-        "doc_id", (kept_words + F.col("n_removed")).alias("n_words"), "n_removed", F.sha2(kept, 256).alias("kept_sha256")
+        "doc_id", (
+            kept_words + F.col("n_removed")
+        ).alias("n_words"), "n_removed", F.sha2(kept, 256).alias("kept_sha256")
     )
 
 

@@ -42,7 +42,9 @@ def train_toxicity_model(
     if not chosen:
         return SubwordClassifier.fit(pa.array([], pa.string()), np.empty(0, int), settings)
     wanted = F.broadcast(docs.sparkSession.createDataFrame(pa.concat_tables(chosen)))
-    examples = texts.join(wanted, ["doc_id", "digest"]).select("digest", "toxic", F.make_valid_utf8("text").alias("text"))
+    examples = texts.join(wanted, ["doc_id", "digest"]).select(
+        "digest", "toxic", F.make_valid_utf8("text").alias("text")
+    )
     sample = examples.distinct().toArrow().sort_by("digest")
     return SubwordClassifier.fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), settings)
 

@@ -65,7 +65,9 @@ def filter_urls(
         ruled = scratch_table(matching_rules(every_url, rules))
         decided = with_group(ruled).groupBy("alias_group")
         decided = decided.agg(
-            F.expr("min(url) FILTER (WHERE action = 'block') AS blocked_alias"), F.expr("any(action = 'allow') AS allowed")
+            F.expr(
+                "min(url) FILTER (WHERE action = 'block') AS blocked_alias"
+            ), F.expr("any(action = 'allow') AS allowed")
         )
         blocks = decided.where(F.isnotnull("blocked_alias") & ~(F.col("allowed") & allow_shields_aliases))
         judged = lookup(with_group(pages).join(ruled, "url", "left"), blocks, "alias_group")

@@ -88,7 +88,9 @@ class ShardTree:
             splits.append(split or no_split)
             first_child.append(len(nodes) if split else -1)
             if split:
-                nodes += [points[enters & resides] for enters, resides in split.sides(points, np.ones(len(points), bool))]
+                nodes += [
+                    points[enters & resides] for enters, resides in split.sides(points, np.ones(len(points), bool))
+                ]
         return cls(Split(*map(np.array, zip(*splits))), np.array(first_child))
 
     def route(self, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -110,7 +112,7 @@ class ShardTree:
 def close_pairs(
     points: np.ndarray, resident: np.ndarray, metrics: Sequence[Metric], max_distance: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Continue the tree inside a shard, and yield the positions of pairs that differ in at most ``max_distance`` bits."""
+    """Continue the tree inside a shard, and yield the positions of pairs within ``max_distance`` bits."""
     pending = [(np.arange(len(points)), resident)]
     while pending:
         rows, resident = pending.pop()

@@ -17,7 +17,9 @@ def one_vector_per_id(embeddings: DataFrame) -> DataFrame:
     A vector is usable unless it is null or has a null, infinite or not-a-number component.
     """
     usable = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x.cast("double")) < float("inf")))
-    rows = embeddings.where("vec_id IS NOT NULL").select("vec_id", F.when(usable, F.col("embedding")).alias("embedding"))
+    rows = embeddings.where("vec_id IS NOT NULL").select(
+        "vec_id", F.when(usable, F.col("embedding")).alias("embedding")
+    )
     return rows.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.max("embedding").alias("embedding"))
 
 

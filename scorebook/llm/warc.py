@@ -87,7 +87,9 @@ def write_archives(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is not None:
             file = f"{target}/part-{TaskContext.get().partitionId():05d}.warc.gz"
-            yield pa.record_batch({"file": [file], "records": [_write_file(file, _tuples(chain([first], batches)), level)]})
+            yield pa.record_batch(
+                {"file": [file], "records": [_write_file(file, _tuples(chain([first], batches)), level)]}
+            )
 
     ordered = rows.repartition(files, "record_id").sortWithinPartitions("record_id", "chunk_no")
     written = scratch_table(ordered.mapInArrow(write, "file string, records bigint"))

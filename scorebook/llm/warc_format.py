@@ -47,7 +47,7 @@ class Chunk(NamedTuple):
 
 
 def encode_record(head: Head, pieces: Iterable[bytes], level: int) -> Iterator[bytes]:
-    """Yield one record as a gzip member of its own, and fail if the pieces are not the payload that its head declares."""
+    """Yield one record as a gzip member of its own, and fail if the pieces are not the declared payload."""
     packer, digest, size = zlib.compressobj(level, wbits=31), hashlib.sha1(), 0
     length = f"Content-Length: {len(head.http_head) + head.payload_bytes}\r\n\r\n"
     yield packer.compress(_VERSION_LINE + (head.fields + length).encode() + head.http_head)

@@ -46,7 +46,9 @@ def smallest_reachable(ids, linked):
 def plain_simhash(text, shingle_words=4):
     words = words_of(re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
     starts = range(max(len(words) - shingle_words, 0) + 1) if words else []
-    hashes = np.array([xxhash.xxh64_intdigest(" ".join(words[at : at + shingle_words]), 42) for at in starts], np.uint64)
+    hashes = np.array(
+        [xxhash.xxh64_intdigest(" ".join(words[at : at + shingle_words]), 42) for at in starts], np.uint64
+    )
     return sum(1 << bit for bit in range(64) if 2 * np.count_nonzero(hashes >> bit & 1) > len(hashes))
 
 

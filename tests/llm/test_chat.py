@@ -15,13 +15,21 @@ def views(spark, rows, **options):
     turns = with_clashing_columns(table(spark, "conversations", rows), "perspective", "part", "speaker")
     found = rotate_perspectives(turns, template=BRIEF, **options).collect()
     return {
-        (row.conv_id, row.part, row.perspective): (row.text, [row.text[span.start : span.end] for span in row.loss_mask])
+        (row.conv_id, row.part, row.perspective): (
+            row.text, [row.text[span.start : span.end] for span in row.loss_mask]
+        )
         for row in found
     }
 
 
 def test_every_participant_is_the_assistant_once(spark):
-    rows = [(1, 4, "ann", "Bye"), (1, 0, "system", "Be kind"), (1, 1, "ann", "Hi 😀"), (1, 2, "bo b", "Yo"), (1, 3, "cy", "?")]
+    rows = [
+        (1, 4, "ann", "Bye"),
+        (1, 0, "system", "Be kind"),
+        (1, 1, "ann", "Hi 😀"),
+        (1, 2, "bo b", "Yo"),
+        (1, 3, "cy", "?"),
+    ]
     found = views(spark, rows)
     assert found[1, 0, "ann"] == (
         "<s>system\nBe kind</s>\n<s>me\nHi 😀</s>\n<s>@bo_b\nYo</s>\n<s>@cy\n?</s>\n<s>me\nBye</s>\n",

@@ -12,15 +12,21 @@ SIZED = "doc_id bigint, domain string, lang string, source string, size bigint"
 
 
 def budgets(spark, supplies, mixture):
-    docs = spark.createDataFrame([(n, *path.split("/"), size) for n, (path, size) in enumerate(supplies.items())], SIZED)
+    docs = spark.createDataFrame(
+        [(n, *path.split("/"), size) for n, (path, size) in enumerate(supplies.items())], SIZED
+    )
     return {"/".join(row.path): row.budget for row in leaf_budgets(docs, mixture, F.col("size")).collect()}
 
 
 def test_shortages_go_to_siblings_before_ancestors(spark):
     levels = [Level("domain", {"a": 1, "b": 1}), Level("lang", {"b/en": 3}), Level("source", {"banned": 0})]
-    supplies = {"a/en/x": 50, "a/en/y": 900, "a/de/x": 900, "b/en/x": 30, "b/en/banned": 900, "b/de/x": 60, "b/fr/x": 10}
+    supplies = {
+        "a/en/x": 50, "a/en/y": 900, "a/de/x": 900, "b/en/x": 30, "b/en/banned": 900, "b/de/x": 60, "b/fr/x": 10
+    }
     # Branch b can give only 200 of its 500, so a gets 800. Within a/en, y alone makes up for x.
-    expected = {"a/en/x": 100, "a/en/y": 300, "a/de/x": 400, "b/en/x": 60, "b/en/banned": 0, "b/de/x": 120, "b/fr/x": 20}
+    expected = {
+        "a/en/x": 100, "a/en/y": 300, "a/de/x": 400, "b/en/x": 60, "b/en/banned": 0, "b/de/x": 120, "b/fr/x": 20
+    }
     assert budgets(spark, supplies, Mixture(levels, total_tokens=1000, max_epochs=2)) == expected
 
 

@@ -9,7 +9,9 @@ from scorebook.statements import statement, statement_names
 from tests.llm.support import table
 from tests.support import assert_same_table
 
-JOBS = {name: job for name, job in inspect.getmembers(queries, inspect.isfunction) if job.__module__ == queries.__name__}
+JOBS = {
+    name: job for name, job in inspect.getmembers(queries, inspect.isfunction) if job.__module__ == queries.__name__
+}
 
 
 @pytest.fixture(scope="module")
@@ -17,7 +19,10 @@ def on_empty_tables(application, pool, tmp_path_factory):
     folder = tmp_path_factory.mktemp("empty_corpus")
     for name in SCHEMAS:
         table(application, name, []).write.parquet(str(folder / f"{name}.parquet"))
-    return {name: pool.submit(lambda job=job: job(application.newSession(), str(folder)).count()) for name, job in JOBS.items()}
+    return {
+        name: pool.submit(lambda job=job: job(application.newSession(), str(folder)).count())
+        for name, job in JOBS.items()
+    }
 
 
 @pytest.mark.parametrize("name", JOBS)

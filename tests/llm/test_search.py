@@ -36,13 +36,17 @@ def test_clusters_ties_and_a_crowd_of_copies_in_small_tiles(spark):
 def test_doubles_of_very_different_lengths(spark):
     random = np.random.default_rng(1)
     data = list(enumerate((random.normal(size=(400, 3)) * random.lognormal(0, 2, (400, 1))).tolist()))
-    found = top_inner_products(vectors(spark, data[:40], "double"), vectors(spark, data, "double"), 3, skip_own_id=False)
+    found = top_inner_products(
+        vectors(spark, data[:40], "double"), vectors(spark, data, "double"), 3, skip_own_id=False
+    )
     assert_same_rows(rows_of(found), list(brute_force(data[:40], data, 3, skip_own_id=False)))
 
 
 def test_odd_vectors_and_scores_beyond_double_precision(spark):
     usable = [(1, [2**30 + 1, 1]), (2, [2**30 + 1, 2]), (3, []), (-4, [1, 1, 5])]
-    rows = with_clashing_columns(vectors(spark, [*usable, usable[0], (5, None), (6, [1, None]), (None, [9, 9])]), "score")
+    rows = with_clashing_columns(
+        vectors(spark, [*usable, usable[0], (5, None), (6, [1, None]), (None, [9, 9])]), "score"
+    )
     assert rows_of(top_inner_products(rows, rows, 5)) == list(brute_force(usable, usable, 5))
 
 
@@ -61,5 +65,7 @@ def test_bounds_keep_most_clustered_data_from_most_groups():
     nearest = np.array([np.append(cell, [np.inf] * 5)[:5] for cell in cells])
     radii = DataSummary(np.array([len(cell) for cell in cells]), np.zeros(60), nearest).search_radii(from_queries)
     own = from_queries.argmin(axis=1) == np.arange(60)[:, None]
-    summary = QuerySummary(own.sum(axis=1), (own * radii).max(axis=1), (own * (radii + from_queries.min(axis=1))).max(1))
+    summary = QuerySummary(
+        own.sum(axis=1), (own * radii).max(axis=1), (own * (radii + from_queries.min(axis=1))).max(1)
+    )
     assert JoinPlan.of(pivots, summary, 15).needed_by(from_data).mean() == pytest.approx(0.25, abs=0.2)

@@ -33,7 +33,9 @@ def test_small_shards_and_tiles_lose_no_link(spark, max_distance, trees):
 
     base = random.integers(0, 2**64, 900, np.uint64)
     crowd = flipped(np.repeat(base[:1], 900), 4)
-    prints = np.unique(np.concatenate([base, flipped(base, max_distance), flipped(base[:300], max_distance + 1), crowd]))
+    prints = np.unique(
+        np.concatenate([base, flipped(base, max_distance), flipped(base[:300], max_distance + 1), crowd])
+    )
     distinct = spark.createDataFrame([(value,) for value in prints.view(np.int64).tolist()], "fingerprint bigint")
     edges = hamming_links(distinct, max_distance, trees, shard_rows=400, block_rows=500).toArrow()
     forest = Forest(len(prints))
@@ -53,7 +55,9 @@ def test_a_fingerprint_has_one_home_and_visits_few_shards():
 def test_one_document_of_each_group_stays(spark):
     text = prose(1, 2000)
     rows = [(5, text), (3, text + " more"), (3, text + " more"), (9, text.upper()), (4, prose(2, 50))]
-    docs = with_clashing_columns(table(spark, "documents", [*rows, (7, None), (8, ""), (None, "x")]), "fingerprint", "kept")
+    docs = with_clashing_columns(
+        table(spark, "documents", [*rows, (7, None), (8, ""), (None, "x")]), "fingerprint", "kept"
+    )
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id", "kept") == [(None, "clash"), (3, "clash"), (4, "clash"), (7, "clash")]

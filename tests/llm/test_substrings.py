@@ -14,7 +14,9 @@ from tests.support import rows_of
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(["a", "a a a", "b", "a b", "é"]), max_size=25), min_size=1), st.integers(1, 14))
+@given(
+    st.lists(st.lists(st.sampled_from(["a", "a a a", "b", "a b", "é"]), max_size=25), min_size=1), st.integers(1, 14)
+)
 def test_the_sparse_tree_finds_every_repeated_window(word_lists, window):
     texts, anchoring = [" ".join(words) for words in word_lists], Anchoring(window)
     words = Words.of(pa.array(texts))
@@ -37,7 +39,9 @@ def test_planted_passages_copies_and_odd_rows(spark, subtree_leaves):
         quote = draw.choice([" ", "\n", " \t"]).join(passage[start : start + draw.choice([49, 50, 51, 140])])
         rows.append((doc_id, f"{prose(doc_id, draw.randrange(70))} {quote} {prose(doc_id + 0.5, draw.randrange(70))}"))
     rows += [(100 + n, prose("copy", 120)) for n in range(40)]
-    rows += [(200, None), (201, ""), (202, prose("twice", 60) + " " + prose("twice", 60)), (203, prose("copy", 120).upper())]
+    rows += [
+        (200, None), (201, ""), (202, prose("twice", 60) + " " + prose("twice", 60)), (203, prose("copy", 120).upper())
+    ]
     rows += [(300, prose("own", 60)), (300, prose("own", 60)), (300, prose("copy", 70)), (None, prose("copy", 120))]
     docs = spark.createDataFrame([(*row, n) for n, row in enumerate(rows)], "doc_id bigint, text string, cuts int")
     docs = with_clashing_columns(docs, "n_removed", "text_hash", "document")

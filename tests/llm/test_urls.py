@@ -47,7 +47,9 @@ def test_blocks_spread_to_aliases_but_never_over_an_allow(spark, shielded):
         (7, "http://mirror.test/c", canonical("http://good.test/c")),
     ]
     hops = [(f"http://short.test/{n}", f"/{n + 1}") for n in range(40)] + [(None, "/x"), ("http://short.test/9", None)]
-    redirects = spark.createDataFrame([*hops, ("http://bad.test/z", "http://short.test/40")], "url string, target string")
+    redirects = spark.createDataFrame(
+        [*hops, ("http://bad.test/z", "http://short.test/40")], "url string, target string"
+    )
     found = filter_urls(table(spark, "pages", pages), rules, redirects, allow_shields_aliases=shielded)
     assert rows_of(found, "page_id", "verdict", "blocked_alias") == [
         *((page_id, "block", "https://bad.test/a") for page_id in (0, 1, 2)),
@@ -63,7 +65,8 @@ def test_only_live_tags_in_the_head_are_links(spark):
     cases = {
         "<link href=/a?x=1&amp;y=2 rel='alternate Canonical'>": ["/a?x=1&y=2"],
         "<meta content=\"5;url='/b'\" http-equiv=\"refresh\"><meta http-equiv=refresh content=30>": ["/b"],
-        f"<!-- <link rel=canonical href=/c> --><script>'<link rel=canonical href=/d>'</script><body>{canonical('/e')}": [],
+        "<!-- <link rel=canonical href=/c> --><script>'<link rel=canonical href=/d>'</script>": [],
+        "<body>" + canonical("/e"): [],
         "<link rel=stylesheet href=canonical.css>" + "x" * 1_000_000: [],
     }
     pages = spark.createDataFrame(list(enumerate(cases)), "n int, html string").orderBy("n")
