@@ -23,7 +23,7 @@ from scorebook.operators.joins import broadcast_if_small
 from scorebook.operators.numbering import with_offsets
 from scorebook.storage import scratch_scope, scratch_table
 
-_SLICE_BYTES = 6 << 20
+_SLICE_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)

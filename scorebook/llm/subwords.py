@@ -17,8 +17,6 @@ import pyarrow.compute as pc
 from scorebook.llm.arrays import binary_parts, mix, offsets_of, owners, ranges
 from scorebook.llm.words import Words, text_slices
 
-_SLICE_BYTES = 3 << 20
-
 
 @dataclass(frozen=True)
 class SubwordSettings:
@@ -132,7 +130,7 @@ class _Shares(NamedTuple):
 
 
 def _bags(texts: pa.Array, settings: SubwordSettings) -> Iterator[tuple[slice, Bags]]:
-    return ((rows, Bags.of(texts[rows], settings)) for rows in text_slices(texts, _SLICE_BYTES))
+    return ((rows, Bags.of(texts[rows], settings)) for rows in text_slices(texts))
 
 
 def _second_class(margins: np.ndarray) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 import os
 from collections.abc import Sequence
-from itertools import batched, pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -41,11 +41,14 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        if hasattr(self._tokenizer.model, "_resize_cache"):
+            # The model's own cache outlives it, and so would grow in a worker with every task.
+            self._tokenizer.model._resize_cache(0)
         vocabulary, suffix = self._tokenizer.get_vocab(), getattr(self._tokenizer.model, "end_of_word_suffix", None)
         self.id_limit = max(vocabulary.values()) + 1
         self._ends_word = np.zeros(self.id_limit, bool)
         self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
-        self._cache: dict[str, bytes] = {}
+        self._forget()
         self.by_word = bool(suffix) and self._encode_by_word(pa.array([_PROBE]))[0].tobytes() == self._ids(_PROBE)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -61,24 +64,35 @@ class TextEncoder:
         distinct = pc.ascii_rtrim(distinct.cast(pa.string()), " ")
         bare = pc.ascii_rtrim(distinct, _CLOSING_MARKS)
         plain = pc.match_substring_regex(bare, f"^{_LETTERS}$")
-        stems = self._piece_ids(pc.if_else(plain, pc.ascii_lower(bare), distinct))
+        stems = pc.if_else(plain, pc.ascii_lower(bare), distinct)
         marked = pc.if_else(pc.and_(plain, pc.not_equal(bare, distinct)), distinct, None)
-        marks = self._piece_ids(pc.replace_substring_regex(marked, f"^{_LETTERS}", "").fill_null(""))
-        per_word = pc.binary_join_element_wise(stems, marks, pa.scalar(b"", pa.large_binary()))
+        marks = pc.replace_substring_regex(marked, f"^{_LETTERS}", "").fill_null("")
+        ids, nothing = self._piece_ids(pa.concat_arrays([stems, marks])), pa.scalar(b"", pa.large_binary())
+        per_word = pc.binary_join_element_wise(ids[: len(stems)], ids[len(stems) :], nothing)
         data, offsets = binary_parts(per_word.take(numbers))
         return data.view(np.uint32), offsets[words.first] // 4
 
     def _piece_ids(self, pieces: pa.Array) -> pa.Array:
-        if len(self._cache) > _CACHED_PIECES:
-            self._cache.clear()
+        """Look pieces up among those already encoded, which are kept as Arrow arrays to spare memory."""
+        if len(self._known) > _CACHED_PIECES:
+            self._forget()
         encoded = pieces.dictionary_encode()
-        distinct = encoded.dictionary.to_numpy(zero_copy_only=False)
-        new = np.flatnonzero([piece not in self._cache for piece in distinct])
-        plain = pc.match_substring_regex(encoded.dictionary.take(new), f"^{_LETTERS}$").to_numpy(zero_copy_only=False)
-        for stems in batched(distinct[new[plain]], _WORDS_PER_CALL):
-            self._cache.update(zip(stems, self._stem_ids(stems)))
-        self._cache.update((piece, self._ids(piece)) for piece in distinct[new[~plain]])
-        return pa.array(map(self._cache.get, distinct), pa.large_binary()).take(encoded.indices)
+        # Probing with the known pieces keeps the hash table as small as this batch's vocabulary.
+        wanted = pc.is_in(self._known, encoded.dictionary)
+        old, old_ids = self._known.filter(wanted), self._known_ids.filter(wanted)
+        new = encoded.dictionary.filter(pc.invert(pc.is_in(encoded.dictionary, old)))
+        plain = pc.match_substring_regex(new, f"^{_LETTERS}$")
+        stems, others = new.filter(plain), new.filter(pc.invert(plain))
+        calls = (stems.slice(start, _WORDS_PER_CALL).to_pylist() for start in range(0, len(stems), _WORDS_PER_CALL))
+        each = chain(chain.from_iterable(map(self._stem_ids, calls)), (self._ids(other.as_py()) for other in others))
+        new, new_ids = pa.concat_arrays([stems, others]), pa.array(each, pa.large_binary(), size=len(new))
+        self._known = pa.concat_arrays([self._known, new])
+        self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        places = pc.index_in(encoded.dictionary, pa.concat_arrays([old, new]))
+        return pa.concat_arrays([old_ids, new_ids]).take(places.take(encoded.indices))
+
+    def _forget(self) -> None:
+        self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
 
     def _stem_ids(self, stems: Sequence[str]) -> list[bytes]:
         """Encode runs of letters in one call, and part the result at the tokens that end a word."""

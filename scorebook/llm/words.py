@@ -32,7 +32,9 @@ def single_spaced(text: Column | str) -> Column:
 
 def text_slices(texts: pa.Array, limit: int = _SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch into runs of whole texts of about ``limit`` bytes, so that memory follows the longest text only."""
-    return bounded_runs(pc.binary_length(texts).fill_null(0).to_numpy() + _BYTES_PER_ROW, limit)
+    yield from bounded_runs(pc.binary_length(texts).fill_null(0).to_numpy() + _BYTES_PER_ROW, limit)
+    # Workers outlive their tasks, and would otherwise carry one operator's freed buffers into the next.
+    pa.default_memory_pool().release_unused()
 
 
 @dataclass(frozen=True)
