@@ -6,12 +6,12 @@ words, by :mod:`scorebook.llm.suffix_tree`. A branch that one document has to it
 is never built, so text that is unique in the corpus is not sent to any tree.
 
 A passage in very many documents overflows a subtree even at the longest prefix. There the prefix grows
-to a whole window, named by a 128-bit digest. Each subtree is then a single node, whose first document
-is an ordinary aggregate.
+to a whole window, named by a 128-bit digest. Each subtree is then a single node, and a task sends it
+only the first of its own documents that has the window; the later ones are repeats already.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +19,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from scorebook.llm.arrays import numpy_columns, owners, ranges
+from scorebook.llm.arrays import mix, numpy_columns, owners, ranges
 from scorebook.llm.partitioning import shuffle_partitions
 from scorebook.llm.suffix_tree import Anchoring, repeated_extents
 from scorebook.llm.words import Words, is_space, text_slices
-from scorebook.operators.joins import broadcast_if_small, lookup, lookup_table
+from scorebook.operators.joins import broadcast_if_small, lookup_table
 from scorebook.storage import scratch_scope, scratch_table
 
 WINDOW_WORDS = 50
@@ -31,6 +31,11 @@ WINDOW_WORDS = 50
 # A hash of the text tells apart rows that share an id.
 _ROW = ["doc_id", "text_hash"]
 _SPAN = "doc_id bigint, text_hash int, start bigint, end bigint"
+_LEAF = (
+    "doc_id bigint, text_hash int, position bigint, start bigint, end bigint, "
+    "group bigint, excerpt binary, digest binary"
+)
+_CROWDED = -1
 _SUBTREES_PER_GROUP = 8
 _REMEMBERED_WINDOWS = 1 << 19
 
@@ -48,10 +53,9 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS, subtree_leaves:
     anchoring = Anchoring(window)
     texts = docs.select(*_row_key(), F.col("text").cast("binary")).dropna()
     with scratch_scope(docs.sparkSession) as keep:
-        shared = _shared_anchors(texts, anchoring, subtree_leaves)
-        in_trees = _spans_in_subtrees(texts, shared.where("group IS NOT NULL"), anchoring)
-        crowded = _spans_of_crowded_seeds(texts, shared.where("group IS NULL"), anchoring)
-        return keep(_merged(in_trees.unionByName(crowded)))
+        anchors, groups = _shared_anchors(texts, anchoring, subtree_leaves)
+        grouped = _leaves(texts, anchors, window, groups).groupBy("group")
+        return keep(_merged(grouped.applyInArrow(lambda leaves: _spans_in_group(leaves, anchoring), _SPAN)))
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS, subtree_leaves: int = 2048) -> DataFrame:
@@ -76,99 +80,112 @@ def _row_key() -> list[Column]:
     return [F.col("doc_id").cast("long"), F.hash("text").alias("text_hash")]
 
 
-def _shared_anchors(texts: DataFrame, anchoring: Anchoring, subtree_leaves: int) -> DataFrame:
-    """Find the anchors whose seed several documents have, each with its ``group`` of subtrees; null if crowded."""
+def _shared_anchors(texts: DataFrame, anchoring: Anchoring, subtree_leaves: int) -> tuple[DataFrame, int]:
+    """Return the anchors whose seed several documents have, each with its ``group``, and the number of groups."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[part] for batch in batches for part in text_slices(batch["text"])):
             found = anchoring.anchors(Words.of(rows["text"]))
-            yield pa.record_batch([*rows.select(_ROW).take(found.text).columns, *found[1:]], [*_ROW, *found._fields[1:]])
+            yield pa.record_batch(
+                [*rows.select(_ROW).take(found.text).columns, *found[1:]], [*_ROW, *found._fields[1:]]
+            )
 
     with scratch_scope(texts.sparkSession) as keep:
         schema = "doc_id bigint, text_hash int, position bigint, before bigint, after bigint, path bigint"
         anchors = scratch_table(texts.mapInArrow(find, schema))
         seeds = anchors.groupBy("path").agg(F.count("*").alias("leaves"), F.expr("min(doc_id) < max(doc_id) AS shared"))
-        groups = _subtree_groups(scratch_table(seeds.where("shared").drop("shared")), anchoring, subtree_leaves)
-        return keep(anchors.join(lookup_table(groups), "path").drop("path"))
+        seeds = scratch_table(seeds.where("shared").drop("shared"))
+        full_groups = (seeds.agg(F.sum("leaves")).first()[0] or 0) / (_SUBTREES_PER_GROUP * subtree_leaves)
+        groups = max(math.ceil(full_groups), 4 * shuffle_partitions(texts.sparkSession))
+        filed = lookup_table(_file_seeds(seeds, anchoring, subtree_leaves, groups))
+        return keep(anchors.join(filed, "path").drop("path")), groups
 
 
-def _subtree_groups(seeds: DataFrame, anchoring: Anchoring, subtree_leaves: int) -> DataFrame:
-    """File each seed under its shortest prefix that has at most ``subtree_leaves`` leaves, and deal those into groups."""
-    total = seeds.agg(F.sum(F.when(F.col("leaves") <= subtree_leaves, F.col("leaves")))).first()[0] or 0
-    groups = max(math.ceil(total / (_SUBTREES_PER_GROUP * subtree_leaves)), 4 * shuffle_partitions(seeds.sparkSession))
+def _file_seeds(seeds: DataFrame, anchoring: Anchoring, subtree_leaves: int, groups: int) -> DataFrame:
+    """Give each seed the ``group`` of its shortest prefix that has at most ``subtree_leaves`` leaves, if any has."""
     shortened = F.array(*(F.shiftrightunsigned("path", shift) for shift in anchoring.prefix_shifts))
     prefixes = seeds.select("*", F.posexplode(shortened).alias("level", "prefix"))
     sizes = prefixes.groupBy("level", "prefix").agg((F.sum("leaves") > subtree_leaves).alias("overflows"))
     marked = prefixes.join(lookup_table(sizes.where("overflows")), ["level", "prefix"], "left")
     fitting_level = F.when(F.col("overflows").isNull(), F.col("level"))
     group = F.pmod(F.xxhash64("level", "prefix"), F.lit(groups))
-    return marked.groupBy("path").agg(F.min_by(group, fitting_level).alias("group"))
+    return marked.groupBy("path").agg(F.coalesce(F.min_by(group, fitting_level), F.lit(_CROWDED)).alias("group"))
 
 
-def _map_anchors(texts: DataFrame, anchors: DataFrame, function: Callable, schema: str) -> DataFrame:
-    """Bring anchors to their texts, and give ``function`` a task's runs of words, each with its anchors.
+def _leaves(texts: DataFrame, anchors: DataFrame, window: int, groups: int) -> DataFrame:
+    """Bring anchors to their texts, and cut out what their groups need.
 
-    An anchor's ``origin`` is the number of its text's first word in the run.
+    A leaf covers the words from ``start`` to ``end``. It has either an ``excerpt`` with an anchor at
+    ``position``, or the ``digest`` of a crowded window, or neither if it is known to be a repeat.
     """
 
-    def located(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, pa.RecordBatch]]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first_seen: dict[bytes, int] = {}
         for rows in (batch[part] for batch in batches for part in text_slices(batch["text"])):
             words, text = Words.of(rows["text"]), owners(rows["anchors"].value_lengths().to_numpy())
             found = pa.RecordBatch.from_struct_array(rows["anchors"].flatten())
             columns = [*rows.select(_ROW).take(text).columns, *found.columns, words.first[text]]
-            yield words, pa.record_batch(columns, [*_ROW, *found.schema.names, "origin"])
+            found = pa.record_batch(columns, [*_ROW, *found.schema.names, "origin"])
+            crowded = found["group"].to_numpy() == _CROWDED
+            yield _excerpt_leaves(words, found.filter(~crowded))
+            if crowded.any():
+                yield _window_leaves(words, found.filter(crowded), window, groups, first_seen)
 
     per_text = anchors.repartition(*_ROW).groupBy(*_ROW)
     per_text = per_text.agg(F.collect_set(F.struct("position", "before", "after", "group")).alias("anchors"))
-    return texts.join(per_text, _ROW).mapInArrow(lambda batches: function(located(batches)), schema)
-
-
-def _spans_in_subtrees(texts: DataFrame, anchors: DataFrame, anchoring: Anchoring) -> DataFrame:
-    def cut_excerpts(runs: Iterator[tuple[Words, pa.RecordBatch]]) -> Iterator[pa.RecordBatch]:
-        for words, found in runs:
-            origin, position, before, after = numpy_columns(found, "origin", "position", "before", "after")
-            excerpts = pa.array(words.phrases(origin + position - before, origin + position + after), pa.binary())
-            yield found.select([*_ROW, "group", "position", "before"]).append_column("excerpt", excerpts)
+    return texts.join(per_text, _ROW).sortWithinPartitions(*_ROW).mapInArrow(cut, _LEAF)
+
+
+def _excerpt_leaves(words: Words, anchors: pa.RecordBatch) -> pa.RecordBatch:
+    origin, position, before, after = numpy_columns(anchors, "origin", "position", "before", "after")
+    start, end = position - before, position + after
+    excerpts = pa.array(words.phrases(origin + start, origin + end), pa.binary())
+    return _leaf_batch(anchors, start, end, anchors["group"], excerpts, pa.nulls(len(anchors), pa.binary()))
+
+
+def _window_leaves(
+    words: Words, anchors: pa.RecordBatch, window: int, groups: int, first_seen: dict[bytes, int]
+) -> pa.RecordBatch:
+    """Name the windows of crowded anchors. Those that the task has seen in an earlier document are settled in runs."""
+    doc_ids, origin, position, before, after = numpy_columns(anchors, "doc_id", "origin", "position", "before", "after")
+    counts = before + after - window + 1
+    anchor, start = owners(counts), ranges(position - before, counts)
+    begin, doc_ids = origin[anchor] + start, doc_ids[anchor]
+    digests = list(map(xxhash.xxh3_128_digest, words.phrases(begin, begin + window)))
+    if len(first_seen) > _REMEMBERED_WINDOWS:
+        first_seen.clear()
+    settled = doc_ids > np.fromiter(map(first_seen.setdefault, digests, doc_ids.tolist()), np.int64)
+    continues = settled[1:] & settled[:-1] & (anchor[1:] == anchor[:-1])
+    first, last = np.flatnonzero(np.append(True, ~continues)), np.flatnonzero(np.append(~continues, True))
+    sent = [digests[row] for row in first]
+    spread = np.where(
+        settled[first], mix(doc_ids[first].view(np.uint64)), np.frombuffer(b"".join(sent), np.uint64)[::2]
+    )
+    names, no_excerpts = pa.array(sent, pa.binary(), mask=settled[first]), pa.nulls(len(first), pa.binary())
+    group = (spread % groups).view(np.int64)
+    return _leaf_batch(anchors.take(anchor[first]), start[first], start[last] + window, group, no_excerpts, names)
 
-    def search(group: pa.Table) -> pa.Table:
-        group = group.sort_by("doc_id")
-        doc_ids, position, before = numpy_columns(group, "doc_id", "position", "before")
-        left, right = repeated_extents(Words.of(group["excerpt"].combine_chunks()), before, doc_ids, anchoring)
-        spans = pa.table([*group.select(_ROW).columns, position - left, position + right], [*_ROW, "start", "end"])
-        return spans.filter(right > 0)
 
-    schema = "doc_id bigint, text_hash int, group bigint, position bigint, before bigint, excerpt binary"
-    return _map_anchors(texts, anchors, cut_excerpts, schema).groupBy("group").applyInArrow(search, _SPAN)
+def _leaf_batch(anchors: pa.RecordBatch, *columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    own = anchors.select([*_ROW, "position"])
+    return pa.record_batch([*own.columns, *columns], [*own.schema.names, "start", "end", "group", "excerpt", "digest"])
 
 
-def _spans_of_crowded_seeds(texts: DataFrame, anchors: DataFrame, anchoring: Anchoring) -> DataFrame:
-    """Judge window by window. A window that its task has seen in an earlier document is settled on the spot."""
-    window = anchoring.window
+def _spans_in_group(leaves: pa.Table, anchoring: Anchoring) -> pa.Table:
+    """Build a group's subtrees, and return the spans in which its leaves repeat an earlier document."""
+    leaves, names = leaves.sort_by("doc_id").combine_chunks().to_batches()[0], [*_ROW, "start", "end"]
+    suffixes, windows = leaves.filter(leaves["excerpt"].is_valid()), leaves.filter(leaves["excerpt"].is_null())
+    doc_ids, start, position = numpy_columns(suffixes, "doc_id", "start", "position")
+    left, right = repeated_extents(Words.of(suffixes["excerpt"]), position - start, doc_ids, anchoring)
+    in_trees = pa.record_batch([*suffixes.select(_ROW).columns, position - left, position + right], names)
 
-    def name_windows(runs: Iterator[tuple[Words, pa.RecordBatch]]) -> Iterator[pa.RecordBatch]:
-        first_seen: dict[bytes, int] = {}
-        for words, found in runs:
-            doc_ids, origin, position, before, after = numpy_columns(
-                found, "doc_id", "origin", "position", "before", "after"
-            )
-            counts = before + after - window + 1
-            anchor, start = owners(counts), ranges(position - before, counts)
-            begin, doc_ids = origin[anchor] + start, doc_ids[anchor]
-            digests = list(map(xxhash.xxh3_128_digest, words.phrases(begin, begin + window)))
-            if len(first_seen) > _REMEMBERED_WINDOWS:
-                first_seen.clear()
-            settled = doc_ids > np.fromiter(map(first_seen.setdefault, digests, doc_ids.tolist()), np.int64)
-            continues = settled[1:] & settled[:-1] & (anchor[1:] == anchor[:-1])
-            first, last = np.flatnonzero(np.append(True, ~continues)), np.flatnonzero(np.append(~continues, True))
-            open_digests = pa.array([digests[row] for row in first], pa.binary(), mask=settled[first])
-            columns = [*found.select(_ROW).take(anchor[first]).columns, start[first], start[last] + window, open_digests]
-            yield pa.record_batch(columns, [*_ROW, "start", "end", "digest"])
-
-    windows = _map_anchors(texts, anchors, name_windows, f"{_SPAN}, digest binary")
-    firsts = windows.where("digest IS NOT NULL").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    # Settled spans match nothing. Keys of their own, too short to be digests, keep them from meeting in one task.
-    keyed = windows.withColumn("digest", F.coalesce("digest", F.hash(*_ROW, "start").cast("string").cast("binary")))
-    return lookup(keyed, firsts, "digest").where("first_id IS NULL OR doc_id > first_id").select(*_ROW, "start", "end")
+    doc_ids = windows["doc_id"].to_numpy()
+    nodes = windows["digest"].dictionary_encode().indices.fill_null(-1).to_numpy()
+    _, first, node = np.unique(nodes, return_index=True, return_inverse=True)
+    repeats = pa.record_batch(windows.select(names).columns, names).filter(
+        (nodes < 0) | (doc_ids > doc_ids[first][node])
+    )
+    return pa.Table.from_batches([in_trees.filter(right > 0), repeats]).combine_chunks()
 
 
 def _merged(spans: DataFrame) -> DataFrame:
