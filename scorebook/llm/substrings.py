@@ -146,7 +146,10 @@ def _excerpt_leaves(words: Words, anchors: pa.RecordBatch) -> pa.RecordBatch:
 def _window_leaves(
     words: Words, anchors: pa.RecordBatch, window: int, groups: int, first_seen: dict[bytes, int]
 ) -> pa.RecordBatch:
-    """Name the windows of crowded anchors. Those that the task has seen in an earlier document are settled in runs."""
+    """Name the windows of crowded anchors, and settle those that the task has seen in an earlier document.
+
+    Overlapping windows of a text that share their fate, being settled or being equal, make one leaf.
+    """
     doc_ids, origin, position, before, after = numpy_columns(anchors, "doc_id", "origin", "position", "before", "after")
     counts = before + after - window + 1
     anchor, start = owners(counts), ranges(position - before, counts)
@@ -155,15 +158,15 @@ def _window_leaves(
     if len(first_seen) > _REMEMBERED_WINDOWS:
         first_seen.clear()
     settled = doc_ids > np.fromiter(map(first_seen.setdefault, digests, doc_ids.tolist()), np.int64)
-    continues = settled[1:] & settled[:-1] & (anchor[1:] == anchor[:-1])
-    first, last = np.flatnonzero(np.append(True, ~continues)), np.flatnonzero(np.append(~continues, True))
-    sent = [digests[row] for row in first]
-    spread = np.where(
-        settled[first], mix(doc_ids[first].view(np.uint64)), np.frombuffer(b"".join(sent), np.uint64)[::2]
-    )
-    names, no_excerpts = pa.array(sent, pa.binary(), mask=settled[first]), pa.nulls(len(first), pa.binary())
-    group = (spread % groups).view(np.int64)
-    return _leaf_batch(anchors.take(anchor[first]), start[first], start[last] + window, group, no_excerpts, names)
+    names = pa.array(digests, pa.binary(), mask=settled)
+    node = names.dictionary_encode().indices.fill_null(-1).to_numpy()
+    order = np.lexsort((begin, node))
+    breaks = (np.diff(node[order]) != 0) | (np.diff(origin[anchor[order]]) != 0) | (np.diff(begin[order]) > window)
+    first, last = order[np.append(True, breaks)], order[np.append(breaks, True)]
+    by_digest = np.frombuffer(b"".join(digests[row] for row in first), np.uint64)[::2]
+    group = (np.where(settled[first], mix(doc_ids[first].view(np.uint64)), by_digest) % groups).view(np.int64)
+    contents = pa.nulls(len(first), pa.binary()), names.take(first)
+    return _leaf_batch(anchors.take(anchor[first]), start[first], start[last] + window, group, *contents)
 
 
 def _leaf_batch(anchors: pa.RecordBatch, *columns: np.ndarray | pa.Array) -> pa.RecordBatch:

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from scorebook.llm.substrings import remove_repeats, repeated_spans
+from scorebook.llm.substrings import _window_leaves, remove_repeats, repeated_spans
 from scorebook.llm.suffix_tree import Anchoring, repeated_extents
 from scorebook.llm.words import Words
 from tests.llm.support import plain_kept_words, prose, table, with_clashing_columns, words_of
@@ -56,3 +56,11 @@ def test_spans_are_maximal_and_the_rest_keeps_its_layout(spark):
     docs = table(spark, "documents", [(1, "a b c d"), (2, "x y z"), (3, " p\n\na b c d x y z  q\tr b c d\n")])
     assert rows_of(repeated_spans(docs, window=3), "doc_id", "start", "end") == [(3, 1, 8), (3, 10, 13)]
     assert remove_repeats(docs, window=3).where("doc_id = 3").first().text == " p\n\nq\tr"
+
+
+def test_a_task_sends_a_crowded_window_once_however_often_its_texts_repeat_it():
+    words = Words.of(pa.array(["a b " * 100] * 2))
+    anchors = {"doc_id": [1, 2], "text_hash": [0, 0], "origin": [0, 200], "position": [0, 0], "before": [0, 0]}
+    leaves = _window_leaves(words, pa.record_batch({**anchors, "after": [200, 200]}), 50, 8, {}).to_pylist()
+    found = sorted((leaf["doc_id"], leaf["start"], leaf["end"], leaf["digest"] is None) for leaf in leaves)
+    assert found == [(1, 0, 200, False), (1, 1, 199, False), (2, 0, 200, True)]
