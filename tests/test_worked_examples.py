@@ -144,13 +144,17 @@ EXAMPLES = {
         [(2019, 0, 0, 2, 0.5, 0.5), (2019, 0, 1, 1, 0.0, 0.0), (2019, 2, 0, 1, 0.0, 0.0)],
     ),
     "player_run_values": (
-        log(game("G", "2019-05-01", ACE, *map(turn, "abcc", ("HR", "W", "64(1)3", "K")), "play,2,0,d,,,T9")),
+        log(
+            game("G", "2019-05-01", ACE, *map(turn, "abcc", ("HR", "W", "64(1)3", "K"))),
+            "play,2,0,d,,,T9\nplay,2,0,e,,,NP\nplay,3,0,f,,,T9",
+        ),
         [
             ("batter", "a", 2019, 1, 1, 1.0),
             ("batter", "b", 2019, 1, 1, -0.5),
             ("batter", "c", 2019, 2, 2, 0.0),
             ("batter", "d", 2019, 1, 0, None),
-            ("pitcher", "ace", 2019, 5, 4, -0.5),
+            ("batter", "f", 2019, 1, 1, -0.5),
+            ("pitcher", "ace", 2019, 6, 5, 0.0),
         ],
     ),
     "frequent_pitch_sequences": (
