@@ -103,9 +103,8 @@ def _budgets(sizes: DataFrame, mixture: Mixture) -> DataFrame:
     nodes = nodes.select(F.array().cast("array<string>").alias("path"), "target", "budget")
     for depth, weight in enumerate(weights, 1):
         children = leaves.groupBy(F.slice("path", 1, depth).alias("path")).agg(F.sum(capacity).alias("capacity"))
-        children = children.where("capacity > 0").withColumns(
-            {"weight": weight, "parent": F.slice("path", 1, depth - 1)}
-        )
+        parent = F.slice("path", 1, depth - 1)
+        children = children.where("capacity > 0").withColumns({"weight": weight, "parent": parent})
         nodes = _share_among_siblings(children.join(nodes.toDF("parent", "parent_target", "parent_budget"), "parent"))
     return leaves.join(nodes, "path", "left").fillna(0, ["target", "budget"])
 

@@ -54,11 +54,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = remove_repeats(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
     kept = F.col("kept")
     kept_words = F.octet_length(kept) - F.octet_length(F.replace(kept, F.lit(" "))) + (kept != "").cast("int")
-    return cleaned.withColumn("kept", single_spaced("text")).select(
-        "doc_id", (
-            kept_words + F.col("n_removed")
-        ).alias("n_words"), "n_removed", F.sha2(kept, 256).alias("kept_sha256")
-    )
+    n_words, digest = (kept_words + F.col("n_removed")).alias("n_words"), F.sha2(kept, 256).alias("kept_sha256")
+    return cleaned.withColumn("kept", single_spaced("text")).select("doc_id", n_words, "n_removed", digest)
 
 
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -86,9 +86,8 @@ def _shared_anchors(texts: DataFrame, anchoring: Anchoring, subtree_leaves: int)
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[part] for batch in batches for part in text_slices(batch["text"])):
             found = anchoring.anchors(Words.of(rows["text"]))
-            yield pa.record_batch(
-                [*rows.select(_ROW).take(found.text).columns, *found[1:]], [*_ROW, *found._fields[1:]]
-            )
+            keys = rows.select(_ROW).take(found.text)
+            yield pa.record_batch([*keys.columns, *found[1:]], [*_ROW, *found._fields[1:]])
 
     with scratch_scope(texts.sparkSession) as keep:
         schema = "doc_id bigint, text_hash int, position bigint, before bigint, after bigint, path bigint"
@@ -185,9 +184,8 @@ def _spans_in_group(leaves: pa.Table, anchoring: Anchoring) -> pa.Table:
     doc_ids = windows["doc_id"].to_numpy()
     nodes = windows["digest"].dictionary_encode().indices.fill_null(-1).to_numpy()
     _, first, node = np.unique(nodes, return_index=True, return_inverse=True)
-    repeats = pa.record_batch(windows.select(names).columns, names).filter(
-        (nodes < 0) | (doc_ids > doc_ids[first][node])
-    )
+    is_repeat = (nodes < 0) | (doc_ids > doc_ids[first][node])
+    repeats = pa.record_batch(windows.select(names).columns, names).filter(is_repeat)
     return pa.Table.from_batches([in_trees.filter(right > 0), repeats]).combine_chunks()
 
 

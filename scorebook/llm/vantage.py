@@ -88,9 +88,8 @@ class ShardTree:
             splits.append(split or no_split)
             first_child.append(len(nodes) if split else -1)
             if split:
-                nodes += [
-                    points[enters & resides] for enters, resides in split.sides(points, np.ones(len(points), bool))
-                ]
+                sides = split.sides(points, np.ones(len(points), bool))
+                nodes += [points[enters & resides] for enters, resides in sides]
         return cls(Split(*map(np.array, zip(*splits))), np.array(first_child))
 
     def route(self, points: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
