@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.operators.joins import lookup, lookup_table
-from scorebook.operators.numbering import with_offsets
+from scorebook.llm.partitioning import offsets_within
+from scorebook.operators.joins import lookup_table
 
 SYSTEM = "system"
 UNKNOWN_SPEAKER = "unknown"
@@ -76,11 +76,9 @@ def _in_parts(messages: DataFrame, part_turns: int) -> DataFrame:
     if long.isEmpty():
         return whole
     order = ["conversation", *_MESSAGE]
-    runs = with_offsets(
-        messages.join(long, "conversation", "left_semi").groupBy(*order).count(), order, "offset", "count"
-    )
-    runs = lookup(runs, runs.groupBy("conversation").agg(F.min("offset").alias("origin")), "conversation")
-    first, last = F.expr("offset - origin"), F.expr("offset - origin + count - 1")
+    equal_messages = messages.join(long, "conversation", "left_semi").groupBy(*order).count()
+    runs = offsets_within(equal_messages, "conversation", _MESSAGE, "offset", size="count")
+    first, last = F.col("offset"), F.expr("offset + count - 1")
     runs = runs.withColumn("part", F.explode(F.sequence(F.floor(first / part_turns), F.floor(last / part_turns))))
     part_start = F.col("part") * part_turns
     places = F.sequence(F.greatest(first, part_start), F.least(last, part_start + part_turns - 1))

@@ -11,11 +11,12 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scorebook.llm.arrays import binary_array, binary_parts, owners
 from scorebook.llm.hilbert import hilbert_keys
+from scorebook.llm.partitioning import offsets_within
 from scorebook.llm.tokens import TextEncoder
 from scorebook.llm.vectors import unit_rows
 from scorebook.llm.words import text_slices
@@ -64,10 +65,8 @@ def pack_documents(
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     id_type = np.dtype("<u2" if max(TextEncoder(definition).id_limit - 1, end_id) < 1 << 16 else "<u4")
     # The row number is stored with its row, so every later reader sees the same one.
-    tokenised = _tokenised(docs, definition, end_id, id_type, curve).withColumn(
-        "row_no", F.monotonically_increasing_id()
-    )
-    tokenised = scratch_table(tokenised.withColumn("content", F.xxhash64("ids")))
+    identity = {"row_no": F.monotonically_increasing_id(), "content": F.xxhash64("ids")}
+    tokenised = scratch_table(_tokenised(docs, definition, end_id, id_type, curve).withColumns(identity))
     placed = tokenised.join(broadcast_if_small(_positions(tokenised)), "row_no")
 
     @F.arrow_udf("binary")
@@ -119,14 +118,8 @@ def _tokenised(docs: DataFrame, definition: str, end_id: int, id_type: np.dtype,
             ids, offsets = encoder.encode(rows["text"])
             counts, closed = np.diff(offsets), np.insert(ids.astype(id_type), offsets[1:], end_id)
             stored = binary_array(closed, (offsets + np.arange(len(offsets))) * id_type.itemsize).cast(pa.binary())
-            yield pa.record_batch(
-                {
-                    "doc_id": rows["doc_id"],
-                    "curve_key": curve.keys(ids, counts),
-                    "doc_tokens": counts + 1,
-                    "ids": stored,
-                }
-            )
+            columns = [rows["doc_id"], curve.keys(ids, counts), counts + 1, stored]
+            yield pa.record_batch(columns, ["doc_id", "curve_key", "doc_tokens", "ids"])
 
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     return texts.mapInArrow(run, "doc_id bigint, curve_key bigint, doc_tokens bigint, ids binary")
@@ -134,10 +127,7 @@ def _tokenised(docs: DataFrame, definition: str, end_id: int, id_type: np.dtype,
 
 def _positions(tokenised: DataFrame) -> DataFrame:
     """Give each ``row_no`` its ``copy`` and its ``position`` in the stream. Keys and sizes are sorted, not ids."""
-    same_document = Window.partitionBy(
-        "doc_id", F.when(F.isnull("doc_id"), F.col("row_no"))
-    ).orderBy("content", "row_no")
     with scratch_scope(tokenised.sparkSession) as keep:
-        sizes = tokenised.drop("ids").withColumn("copy", F.row_number().over(same_document) - 1)
+        sizes = offsets_within(tokenised.drop("ids"), "doc_id", ["content", "row_no"], "copy")
         order = ["copy", "curve_key", "doc_id", "content", "row_no"]
         return keep(with_offsets(sizes, order, "position", "doc_tokens").select("row_no", "copy", "position"))

@@ -1,10 +1,13 @@
 """Ways to divide work so that no task, and no sample, outgrows a stated bound."""
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorebook.operators.joins import lookup_table
+from scorebook.operators.joins import lookup, lookup_table
+from scorebook.operators.numbering import with_offsets
 
 TILE = ("low_block", "high_block")
 
@@ -20,6 +23,18 @@ def bounded_sample(rows: DataFrame, key: Column | str, size: int, row_count: int
     return rows.where(draw < 2 * size + 32).orderBy(draw, key).limit(size)
 
 
+def offsets_within(rows: DataFrame, group: str, order: Sequence[str], name: str, size: str | None = None) -> DataFrame:
+    """Add ``name``: the total ``size``, or else the number, of the rows before this one in its group.
+
+    Unlike a window, this spreads a large group over many tasks. ``order`` must tell a group's rows
+    apart. A row whose ``group`` is null stands alone.
+    """
+    placed = with_offsets(rows, [group, *order], name, size)
+    origins = placed.groupBy(group).agg(F.min(name).alias("_origin"))
+    own_offset = F.col(name) - F.coalesce("_origin", name)
+    return lookup(placed, origins, group).withColumn(name, own_offset).drop("_origin")
+
+
 def tiled(rows: DataFrame, group: str, member: str, block_rows: int) -> DataFrame:
     """Prepare groups of any size for comparing their members with each other in bounded tasks.
 

@@ -69,9 +69,8 @@ def test_neighbours_on_the_curve_mostly_share_their_topic():
 
 def test_the_sample_is_packed_without_gaps_along_the_curve(spark, sample_dir, ids_of):
     ids = {doc["doc_id"]: np.array([*ids_of(doc["text"]), 1], "<u4") for doc in sample_rows(sample_dir, "documents")}
-    pieces, position, done = packed_sequences(spark, sample_dir).orderBy(
-        "sequence_id", "offset"
-    ).collect(), 0, defaultdict(int)
+    pieces = packed_sequences(spark, sample_dir).orderBy("sequence_id", "offset").collect()
+    position, done = 0, defaultdict(int)
     for piece in pieces:
         assert (piece.sequence_id, piece.offset) == divmod(position, 2048) and 0 < piece.length <= 2048 - piece.offset
         assert (piece.start, piece.doc_tokens) == (done[piece.doc_id], len(ids[piece.doc_id]))
