@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from scorebook.llm.links import address_of, alias_references, host_of, lower_ascii, path_of, resolved
 from scorebook.operators.graph import connected_components
-from scorebook.operators.joins import broadcast_if_small, lookup
+from scorebook.operators.joins import broadcast_if_small, lookup, lookup_table
 from scorebook.storage import scratch_scope, scratch_table
 
 RULE_SCHEMA = "action string, host string, path string"
@@ -17,6 +17,9 @@ def matching_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     A rule fits its host and all subdomains if the URL's path starts with the rule's, which may be null
     for any path. The longest rule wins, and of equally long ones an ``allow``. A rule without a host, or
     with an action other than ``allow`` and ``block``, is an error.
+
+    A path is cut to each length that its host's rules have and then looked up, so the work per URL is
+    bounded by the URL's own length, however many rules its host has.
     """
     rules = rules.select("action", lower_ascii("host").alias("domain"), F.coalesce("path", F.lit("")).alias("prefix"))
     valid = F.coalesce(F.col("action").isin("allow", "block") & (F.col("domain") != ""), F.lit(False))
@@ -26,7 +29,11 @@ def matching_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     endings = (F.substring_index("host", ".", -labels) for labels in range(1, (most_labels or 1) + 1))
     parts = urls.select("url", host_of("url").alias("host"), path_of("url").alias("path"))
     parts = parts.withColumn("domain", F.explode(F.array_distinct(F.array(*endings))))
-    fitting = parts.join(broadcast_if_small(rules), "domain").where(F.col("path").startswith(F.col("prefix")))
+    rules = scratch_table(rules.distinct())
+    lengths = lookup_table(rules.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths")))
+    cut = parts.join(lengths, "domain").withColumn("length", F.explode("lengths")).where("length <= length(path)")
+    starts = cut.select("url", "domain", F.left("path", "length").alias("prefix"))
+    fitting = starts.join(broadcast_if_small(rules), ["domain", "prefix"])
     rule = F.concat("domain", "prefix")
     best = F.max(F.struct(F.length(rule), F.col("action") == "allow", rule.alias("rule"), "action"))
     return fitting.groupBy("url").agg(best.alias("best")).select("url", "best.rule", "best.action")
@@ -63,12 +70,9 @@ def filter_urls(
 
         every_url = pages.select("url").union(links.select(F.explode(F.array("url", "target"))))
         ruled = scratch_table(matching_rules(every_url, rules))
-        decided = with_group(ruled).groupBy("alias_group")
-        decided = decided.agg(
-            F.expr(
-                "min(url) FILTER (WHERE action = 'block') AS blocked_alias"
-            ), F.expr("any(action = 'allow') AS allowed")
-        )
+        first_blocked = F.expr("min(url) FILTER (WHERE action = 'block') AS blocked_alias")
+        any_allowed = F.expr("any(action = 'allow') AS allowed")
+        decided = with_group(ruled).groupBy("alias_group").agg(first_blocked, any_allowed)
         blocks = decided.where(F.isnotnull("blocked_alias") & ~(F.col("allowed") & allow_shields_aliases))
         judged = lookup(with_group(pages).join(ruled, "url", "left"), blocks, "alias_group")
         return keep(

@@ -1,11 +1,13 @@
 """All addresses in these tests are made up."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from scorebook.llm.links import alias_references, resolved
 from scorebook.llm.recipe import URL_RULES
-from scorebook.llm.urls import RULE_SCHEMA, filter_urls
+from scorebook.llm.urls import RULE_SCHEMA, filter_urls, matching_rules
 from tests.llm.support import table, with_clashing_columns
 from tests.support import rows_of
 
@@ -89,3 +91,29 @@ def test_references_are_resolved_against_their_page(spark):
 def test_a_rule_with_an_unknown_action_is_refused(spark):
     with pytest.raises(ValueError):
         filter_urls(table(spark, "pages", []), spark.createDataFrame([("deny", "a.test", "/")], RULE_SCHEMA))
+
+
+def test_matching_equals_trying_every_rule_on_every_url(spark):
+    draw, hosts = random.Random(0), ["test", "a.test", "b.a.test", "ba.test", "other"]
+
+    def path():
+        return "/" + "".join(draw.choices("aé/", k=draw.randrange(5)))
+
+    rules = [(draw.choice(["allow", "block"]), draw.choice(hosts[:4]), path()) for _ in range(120)]
+    urls, expected = {(draw.choice(hosts), path()) for _ in range(400)}, []
+    for host, own_path in urls:
+        fitting = [
+            (len(domain + prefix), action == "allow", domain + prefix, action)
+            for action, domain, prefix in rules
+            if f".{host}".endswith(f".{domain}") and own_path.startswith(prefix)
+        ]
+        if fitting:
+            expected.append((f"http://{host}{own_path}", *max(fitting)[2:]))
+    frame = spark.createDataFrame([(f"http://{host}{own_path}",) for host, own_path in urls], "url string")
+    assert rows_of(matching_rules(frame, spark.createDataFrame(rules, RULE_SCHEMA))) == sorted(expected)
+
+
+def test_one_host_may_have_very_many_pages_and_rules(spark):
+    urls = spark.range(200_000).selectExpr("concat('http://hot.test/user/', id, '/post') AS url")
+    rules = spark.range(0, 200_000, 2).selectExpr("'block'", "'hot.test'", "concat('/user/', id, '/')")
+    assert matching_rules(urls, rules.toDF("action", "host", "path")).count() == 100_000
