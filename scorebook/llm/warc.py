@@ -87,9 +87,8 @@ def write_archives(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is not None:
             file = f"{target}/part-{TaskContext.get().partitionId():05d}.warc.gz"
-            yield pa.record_batch(
-                {"file": [file], "records": [_write_file(file, _tuples(chain([first], batches)), level)]}
-            )
+            records = _write_file(file, _tuples(chain([first], batches)), level)
+            yield pa.record_batch({"file": [file], "records": [records]})
 
     ordered = rows.repartition(files, "record_id").sortWithinPartitions("record_id", "chunk_no")
     written = scratch_table(ordered.mapInArrow(write, "file string, records bigint"))
@@ -143,6 +142,18 @@ def resolve_records(chunks: DataFrame) -> DataFrame:
     return stored.unionByName(resolved, allowMissingColumns=True)
 
 
+def http_redirects(chunks: DataFrame) -> DataFrame:
+    """List the ``url`` and ``target`` of every archived HTTP redirect, for :func:`~scorebook.llm.urls.filter_urls`.
+
+    A target stays as it was written, and so may be relative. Records that lack either part give no row.
+    """
+    head = F.make_valid_utf8(F.col("http_head").cast("string"))
+    moved = chunks.where(F.col("last") & head.rlike(r"\AHTTP/\S+ +30[12378]\b"))
+    # Some writers of WARC 1.0 put the address in angle brackets.
+    url = F.btrim(warc_field("WARC-Target-URI"), F.lit("<>"))
+    return moved.select(url.alias("url"), warc_field("Location", head).alias("target")).dropna()
+
+
 def _page_heads(facts: DataFrame, captured_at: datetime) -> DataFrame:
     revisits = F.coalesce(F.col("original") != F.col("record_id"), F.lit(False))
     uri = F.coalesce("url", F.lit("about:blank"))
@@ -185,23 +196,34 @@ def _tuples(batches: Iterator[pa.RecordBatch], step: int = 256) -> Iterator[tupl
 
 
 def _write_file(file: str, rows: Iterator[tuple], level: int) -> int:
-    """Write sorted rows of record id, chunk number, the fields of a head, and data. Returns the number of records."""
+    """Write a file that appears whole or not at all, and return its number of records."""
     filesystem, path = _open_filesystem(file)
-    folder, records = path.rpartition("/")[0], 0
+    folder = path.rpartition("/")[0]
     filesystem.create_dir(folder)
     pending = f"{folder}/.pending-{uuid.uuid4().hex}"
-    with filesystem.open_output_stream(pending, compression=None, buffer_size=1 << 20) as sink:
-        for _, record in groupby(rows, itemgetter(0)):
-            parts = (next(repeats) for _, repeats in groupby(record, itemgetter(1)))
-            head = Head(*next(parts)[2:-1])
-            if head.fields is not None:
-                for packed in encode_record(head, map(itemgetter(-1), parts) if head.payload_bytes else (), level):
-                    sink.write(packed)
-                records += 1
+    sink = filesystem.open_output_stream(pending, compression=None, buffer_size=1 << 20)
+    try:
+        with sink:
+            records = _write_records(sink, rows, level)
+    except BaseException:
+        filesystem.delete_file(pending)
+        raise
     filesystem.move(pending, path)
     return records
 
 
+def _write_records(sink: pa.NativeFile, rows: Iterator[tuple], level: int) -> int:
+    """Write sorted rows of record id, chunk number, the fields of a head, and data. Returns the number of records."""
+    records = 0
+    for _, record in groupby(rows, itemgetter(0)):
+        parts = (next(repeats) for _, repeats in groupby(record, itemgetter(1)))
+        head = Head(*next(parts)[2:-1])
+        if head.fields is not None:
+            sink.writelines(encode_record(head, map(itemgetter(-1), parts) if head.payload_bytes else (), level))
+            records += 1
+    return records
+
+
 def _read_file(file: str, chunk_bytes: int) -> Iterator[dict]:
     filesystem, path = _open_filesystem(file)
     with io.BufferedReader(filesystem.open_input_stream(path, compression=None)) as stream:

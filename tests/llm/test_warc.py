@@ -7,9 +7,11 @@ import tracemalloc
 from itertools import repeat
 
 import pytest
+from pyspark.errors import PythonException
 
 from scorebook.llm.queries import archived_pages
-from scorebook.llm.warc import page_records, read_chunks, resolve_records, warc_field, write_archives
+from scorebook.llm.urls import RULE_SCHEMA, filter_urls
+from scorebook.llm.warc import http_redirects, page_records, read_chunks, resolve_records, warc_field, write_archives
 from scorebook.llm.warc_format import Head, decode_records, encode_record
 from tests.llm.support import sample_rows, table, with_clashing_columns
 from tests.support import rows_of
@@ -89,3 +91,30 @@ def test_a_large_payload_is_never_held_whole(tmp_path):
 def test_a_missing_chunk_fails_the_write():
     with pytest.raises(ValueError, match="do not make up"):
         list(encode_record(Head("", b"", 4, digest(b"abcd")), [b"ab"], 1))
+
+
+def test_a_failed_write_leaves_no_file(spark, tmp_path):
+    heads, chunks = page_records(table(spark, "pages", [(1, "a", "three chunks")]), chunk_bytes=4)
+    with pytest.raises(PythonException, match="do not make up"):
+        write_archives(heads, chunks.where("chunk_no != 1"), str(tmp_path))
+    assert not list(tmp_path.iterdir())
+
+
+def test_archived_redirects_carry_a_block_to_the_pages_that_lead_there(spark, tmp_path):
+    def response(url, status, header):
+        message = f"HTTP/1.1 {status}\r\n{header}\r\n\r\n"
+        fields = f"WARC-Target-URI: {url}\r\nContent-Type: application/http\r\nContent-Length: {len(message)}"
+        return f"WARC/1.0\r\n{fields}\r\n\r\n{message}\r\n\r\n".encode()
+
+    responses = [
+        ("<http://short.test/0>", "301 Moved", "location: /1"),
+        ("http://short.test/1", "308", "Location: http://bad.test/"),
+        ("http://short.test/2", "201 Created", "Location: http://bad.test/"),
+        ("http://short.test/3", "302 Found", "Content-Location: http://bad.test/"),
+    ]
+    (tmp_path / "crawl.warc").write_bytes(b"".join(response(*parts) for parts in responses))
+    redirects = http_redirects(read_chunks(spark, str(tmp_path), keep_data=False))
+    assert rows_of(redirects) == [("http://short.test/0", "/1"), ("http://short.test/1", "http://bad.test/")]
+    pages = table(spark, "pages", [(n, f"http://short.test/{n}") for n in range(4)])
+    judged = filter_urls(pages, spark.createDataFrame([("block", "bad.test", "/")], RULE_SCHEMA), redirects)
+    assert rows_of(judged, "page_id", "verdict") == [(0, "block"), (1, "block"), (2, "allow"), (3, "allow")]
