@@ -1,8 +1,11 @@
 """Score whole texts for toxicity with a subword classifier that is trained on labelled documents."""
 
+import json
+from dataclasses import asdict
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorebook.llm.partitioning import bounded_sample
@@ -11,6 +14,10 @@ from scorebook.storage import materialize
 
 THRESHOLD = 0.5
 
+_MODEL_SCHEMA = (
+    "settings string, subwords array<bigint>, embeddings array<double>, weights array<double>, bias array<double>"
+)
+
 
 def is_held_out(doc_id: Column, folds: int = 5) -> Column:
     """Mark the fold of documents whose labels are kept for evaluation; null for a null id."""
@@ -42,13 +49,27 @@ def train_toxicity_model(
     if not chosen:
         return SubwordClassifier.fit(pa.array([], pa.string()), np.empty(0, int), settings)
     wanted = F.broadcast(docs.sparkSession.createDataFrame(pa.concat_tables(chosen)))
-    examples = texts.join(wanted, ["doc_id", "digest"]).select(
-        "digest", "toxic", F.make_valid_utf8("text").alias("text")
-    )
-    sample = examples.distinct().toArrow().sort_by("digest")
+    examples = texts.join(wanted, ["doc_id", "digest"]).withColumn("text", F.make_valid_utf8("text"))
+    sample = examples.select("digest", "toxic", "text").distinct().toArrow().sort_by("digest")
     return SubwordClassifier.fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), settings)
 
 
+def save_model(spark: SparkSession, model: SubwordClassifier, folder: str) -> None:
+    """Store a model as one Parquet row in a new folder, so that later corpora can be judged by the same one."""
+    arrays = (model.subwords, model.embeddings, model.weights, model.bias)
+    row = (json.dumps(asdict(model.settings)), *(values.ravel().tolist() for values in arrays))
+    spark.createDataFrame([row], _MODEL_SCHEMA).coalesce(1).write.parquet(folder)
+
+
+def load_model(spark: SparkSession, folder: str) -> SubwordClassifier:
+    """Read what :func:`save_model` stored. The model gives exactly the scores that it gave before."""
+    row = spark.read.schema(_MODEL_SCHEMA).parquet(folder).first()
+    stored = json.loads(row.settings)
+    settings = SubwordSettings(**stored | {"gram_lengths": tuple(stored["gram_lengths"])})
+    embeddings, weights = np.reshape(row.embeddings, (-1, settings.dimensions)), np.reshape(row.weights, (-1, 2))
+    return SubwordClassifier(settings, np.array(row.subwords, np.int64), embeddings, weights, np.array(row.bias))
+
+
 def toxicity_score(text: Column | str, model: SubwordClassifier) -> Column:
     """Give the probability that a whole text is toxic. Null and empty texts get that of a text without words."""
 

@@ -7,8 +7,8 @@ import pyarrow as pa
 import pytest
 
 from scorebook.llm.queries import toxicity_scores
-from scorebook.llm.subwords import SubwordClassifier
-from scorebook.llm.toxicity import drop_toxic, toxicity_score, train_toxicity_model
+from scorebook.llm.subwords import SubwordClassifier, SubwordSettings
+from scorebook.llm.toxicity import drop_toxic, load_model, save_model, toxicity_score, train_toxicity_model
 from tests.llm.support import prose, sample_rows, table, with_clashing_columns
 
 INSULTS = ("blockhead", "nincompoop", "scoundrel")
@@ -73,3 +73,13 @@ def test_filtering_keeps_all_columns_and_survives_invalid_bytes(spark, model):
     assert [(row.doc_id, row.score) for row in drop_toxic(docs, model).collect()] == [(1, "clash")] * 2
     # Deliberately corrupted text.
     assert spark.sql("SELECT string(X'61FF62') AS text").select(toxicity_score("text", model)).first()[0] < 0.5
+
+
+@pytest.mark.parametrize("examples", [0, 40])
+def test_a_stored_model_gives_the_same_scores(spark, tmp_path, examples):
+    settings = SubwordSettings(gram_lengths=(2, 4), hash_bits=12, dimensions=3)
+    trained = SubwordClassifier.fit(pa.array(TEXTS)[:examples], np.array(LABELS)[:examples], settings)
+    save_model(spark, trained, str(tmp_path / "model"))
+    loaded = load_model(spark, str(tmp_path / "model"))
+    assert loaded.settings == settings
+    assert np.array_equal(loaded.probabilities(pa.array(TEXTS)), trained.probabilities(pa.array(TEXTS)))
