@@ -5,6 +5,9 @@ tables. All but the last return the columns of ``documents`` and drop any others
 rows and empty tables are treated as the stage's operator describes.
 """
 
+import argparse
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +17,7 @@ from scorebook.llm.simhash import drop_near_duplicates
 from scorebook.llm.substrings import remove_repeats
 from scorebook.llm.tables import read_corpus_table
 from scorebook.llm.toxicity import drop_toxic
-from scorebook.storage import list_names, scratch_folder, scratch_scope
+from scorebook.storage import list_names, qualified, scratch_folder, scratch_scope, stored_bytes, write_marker
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -58,17 +61,44 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply all stages to ``documents``, writing each result as Parquet and reading it back for the next.
 
-    With ``output_dir`` the results stay there, and a later run continues after the last finished stage.
-    Otherwise they last until the application ends.
+    With ``output_dir`` the results stay there, and a later run goes on from the first unfinished stage.
+    It refuses to if the input tables have another path or size by then. Without ``output_dir`` the
+    results last until the application ends.
     """
     folder, docs = output_dir or scratch_folder(spark), read_corpus_table(spark, sf_dir, "documents")
+    resuming = bool(output_dir) and _claim(spark, folder, sf_dir)
     for number, (name, stage) in enumerate(STAGES, 1):
         stage_folder = f"{folder}/{number}-{name}"
-        attempts = [f"{stage_folder}/{attempt}" for attempt in list_names(spark, stage_folder)]
-        path = next((attempt for attempt in attempts if "_SUCCESS" in list_names(spark, attempt)), None)
-        if path is None:
-            path = f"{stage_folder}/attempt-{len(attempts) + 1}"
+        attempts = _latest_attempt(spark, stage_folder)
+        resuming = resuming and "_SUCCESS" in list_names(spark, f"{stage_folder}/attempt-{attempts}")
+        path = f"{stage_folder}/attempt-{attempts if resuming else attempts + 1}"
+        if not resuming:
             with scratch_scope(spark):
                 stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs
+
+
+def _claim(spark: SparkSession, folder: str, sf_dir: str) -> bool:
+    """Tie an output folder to these input tables, and say whether an earlier run has done so already."""
+    tables = [qualified(spark, f"{sf_dir}/{name}.parquet") for name in ("documents", "labels")]
+    description = " ".join(f"{table} {stored_bytes(spark, table)}" for table in tables)
+    digest, earlier = hashlib.sha256(description.encode()).hexdigest(), list_names(spark, f"{folder}/_input")
+    if not earlier:
+        write_marker(spark, f"{folder}/_input/{digest}")
+    elif earlier != [digest]:
+        raise ValueError(f"{folder} holds the stages of other input tables; choose a new output folder")
+    return bool(earlier)
+
+
+def _latest_attempt(spark: SparkSession, stage_folder: str) -> int:
+    numbers = (name.removeprefix("attempt-") for name in list_names(spark, stage_folder))
+    return max((int(number) for number in numbers if number.isdecimal()), default=0)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder with the tables documents and labels")
+    parser.add_argument("output_dir", help="where each stage's result is kept; name it again to resume")
+    options = parser.parse_args()
+    run(SparkSession.builder.appName("corpus pipeline").getOrCreate(), options.data_dir, options.output_dir)
