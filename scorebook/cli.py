@@ -60,9 +60,8 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _superseded(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return spark.createDataFrame(
-        [(path,) for path in Warehouse(spark, options.warehouse).superseded()], "folder string"
-    )
+    folders = Warehouse(spark, options.warehouse).superseded()
+    return spark.createDataFrame([(folder,) for folder in folders], "folder string")
 
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

@@ -112,9 +112,7 @@ class StoredTable:
         partition_by: str | None = None,
     ) -> Version:
         """Write a full version, or one ``changing`` a full version, that no reader sees until :meth:`commit`."""
-        generation = changing.generation if changing else max(
-            (v.generation for v in self._marked("full")), default=0
-        ) + 1
+        generation = changing.generation if changing else self._next_generation()
         version = Version(generation, number, "changes" if changing else "full", kind, uuid.uuid4().hex[:8])
         self._claim_folder()
         make_own_folder(self.spark, self.path(version))
@@ -151,6 +149,9 @@ class StoredTable:
         live = set(self.live_versions())
         return [self.path(version) for version in self._stored() if version not in live]
 
+    def _next_generation(self) -> int:
+        return max((full.generation for full in self._marked("full")), default=0) + 1
+
     def _marked(self, group: str) -> list[Version]:
         return sorted(map(Version.parse, list_names(self.spark, f"{self.folder}/{_MARKERS}/{group}")))
 

@@ -76,9 +76,8 @@ def connected_league(spark):
     pairs = [(date(2019, 1, 1) + timedelta(number // 3), *draw.sample(clubs, 2)) for number in range(1080)]
     games = [(*pair, "home" if draw.random() < (0.7 if pair[1] < pair[2] else 0.3) else "away") for pair in pairs]
     text = "id,G{}\ninfo,date,{}\ninfo,hometeam,{}\ninfo,visteam,{}\nplay,1,{},p1,00,X,HR"
-    return log_of(
-        spark, "\n".join(text.format(n, *game[:3], int(game[3] == "home")) for n, game in enumerate(games))
-    ), games
+    blocks = (text.format(n, *game[:3], int(game[3] == "home")) for n, game in enumerate(games))
+    return log_of(spark, "\n".join(blocks)), games
 
 
 def test_elo_streams_a_connected_league_without_a_job_per_date(spark, connected_league):
