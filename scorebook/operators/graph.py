@@ -46,15 +46,22 @@ def hop_counts(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """Give each reachable ``node`` its ``distance`` from ``sources``, where sharing a group is one hop.
 
     ``memberships`` has ``node`` and the columns that name a group. The search goes from nodes to
-    groups and back, so the pairs within a group are never formed.
+    groups and back, so the pairs within a group are never formed. Whenever half of the nodes that
+    are left have been visited, their memberships are dropped, so a long tail of levels reads little.
     """
     group = [name for name in memberships.columns if name != "node"]
     levels = [sources.select("node")]
-    while not levels[-1].isEmpty():
+    held, visited, first_held_level = memberships.select("node").distinct().count(), 0, 0
+    while reached := levels[-1].count():
         groups = memberships.join(levels[-1], "node", "left_semi").select(*group).distinct()
         neighbours = lookup(memberships, groups, group, "left_semi").select("node").distinct()
         # Hops go both ways, so a neighbour that is not new lies in one of the last two levels.
         levels.append(checkpoint(neighbours.join(union_all(levels[-2:]), "node", "left_anti")))
+        visited += reached
+        if held <= 2 * visited and not levels[-1].isEmpty():
+            done = union_all(levels[first_held_level:-1])
+            memberships = scratch_table(memberships.join(done, "node", "left_anti"))
+            held, visited, first_held_level = held - visited, 0, len(levels) - 1
     return union_all([level.withColumn("distance", F.lit(hops)) for hops, level in enumerate(levels)])
 
 
