@@ -60,12 +60,13 @@ def situations(log: DataFrame, games: OrderedGroups, fielders: bool = False) ->
     records = games.gather(typed_records(log, ["play", *ROSTER_TAGS, "radj", "presadj"]).drop("pitches"))
     if fielders:
         records = games.store_if_split(with_fielders(records, games))
+    # Outcomes and moves are decoded on either side of a window; as one method they are too long for the JVM to compile.
     records = games.refine("player_id").running(
-        records,
+        with_outcomes(records),
         batting_order=latest(F.col("batting_order"), inclusive=True),
         usual_side=latest(F.when(F.col("player_id") != UNKNOWN_PLAYER, F.col("is_home_team"))),
     )
-    records = _in_half_innings(games.store_if_split(with_base_moves(with_outcomes(records))), games)
+    records = _in_half_innings(games.store_if_split(with_base_moves(records)), games)
     wanted = f"is_play OR takes_mound OR setting IN ('1', '2', '3') OR fielding_position = {PINCH_RUNNER}"
     details = ["event_type", "player_id", "batting_order", "setting", "play_description", "takes_mound", "is_stated"]
     context = ["home_lead", "pitcher_id", "own_pitcher_id", *(["fielders"] if fielders else [])]
