@@ -19,7 +19,7 @@ from scorebook.operators.blocks import BlockIndex
 from scorebook.operators.numbering import with_offsets
 from scorebook.sinks.warehouse import Warehouse
 from scorebook.sources.archives import CHUNK_BYTES, inflate_archives, without_damaged
-from scorebook.sources.files import current_deliveries, game_records, join_chunks, orphan_lines, spread, stored_pieces
+from scorebook.sources.files import current_deliveries, game_records, join_chunks, orphan_lines, stored_pieces
 from scorebook.sources.lines import header_key, only_logs, split_fields
 from scorebook.versions import Version
 
@@ -94,7 +94,8 @@ def stage_archives(archives: DataFrame, warehouse: Warehouse, chunk_bytes: int =
     file_key = ["source_file", "archive_id"]
     refused = chunks.where("status != 'ok'").select("archive_id", "member", "status")
     steps = [
-        lambda: stored_pieces(files, [*file_key, "chunk_no"]), lambda: warehouse.write(ARCHIVE_QUARANTINE, refused)
+        lambda: stored_pieces(files, [*file_key, "chunk_no"]),
+        lambda: warehouse.write(ARCHIVE_QUARANTINE, refused),
     ]
     pieces = run_together(warehouse.spark, steps)[0]
     return stage_pieces(join_chunks(pieces, file_key) if has_split_files else pieces.drop("chunk_no"), file_key)
@@ -110,14 +111,15 @@ def stage_pieces(pieces: DataFrame, file_key: Sequence[str], first_id: int = 0)
     pieces = pieces.drop("line_count")
     pages = with_offsets(pages, page_key, "page_offset", size="page_size")
     shifts = pages.select(*page_key, (F.expr("page_offset - page_start") + first_id).alias("id_shift"))
-    records = game_records(spread(pieces, file_key).join(shifts, page_key))
+    # Stored pieces are split like any Parquet table, so they move only if the shifts are too many to broadcast.
+    records = game_records(pieces.join(shifts, page_key))
     record_id = F.expr("id_shift + record_no AS record_id")
     return Staging(records.select(*file_key, "record_no", *FIELDS, "game_id", record_id), orphan_lines(pieces))
 
 
-def for_table_builders(records: DataFrame) -> DataFrame:
+def for_table_builders(records: DataFrame, *keep: str) -> DataFrame:
     """Lay out a log that is stored only to build tables from: sorted by tag, each scan skips the other tags' pages."""
-    return records.select("record_id", "game_id", *FIELDS).sortWithinPartitions("event_type", "record_id")
+    return records.select("record_id", "game_id", *FIELDS, *keep).sortWithinPartitions("event_type", "record_id")
 
 
 def require_no_orphans(orphans: DataFrame) -> None:

@@ -1,6 +1,8 @@
 """Turn log lines into records of seven text fields."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,9 +11,13 @@ from scorebook.functions.text import csv_field, csv_fields, has_text
 from scorebook.layout import FIELDS, HEADER_TAG, LOG_FOLDERS
 
 
-def in_log_folder(path: Column, folders: Sequence[str] = LOG_FOLDERS) -> Column:
-    """Tell whether a relative path names a file directly inside one of the log folders."""
-    return path.rlike(r"\A(?:" + "|".join(rf"\Q{folder}\E" for folder in folders) + r")/[^/]+\z")
+def in_log_folder(path: Column) -> Column:
+    """Tell whether a relative path names a file directly inside one of the log folders.
+
+    The folders are tested as prefixes, which a Parquet scan can use to skip the pages of other files.
+    """
+    is_below = reduce(or_, (path.startswith(f"{folder}/") for folder in LOG_FOLDERS))
+    return is_below & (F.substring_index(path, "/", 2) == path) & ~path.endswith("/")
 
 
 def only_logs(rows: DataFrame) -> DataFrame:

@@ -5,12 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from scorebook.concurrency import run_together
 from scorebook.operators.joins import broadcast_if_small
 from scorebook.operators.rows import fan_out
 from scorebook.plans.publish import TableSet
-from scorebook.plans.staging import ORPHAN_QUARANTINE, stage_pieces
+from scorebook.plans.staging import ORPHAN_QUARANTINE, for_table_builders, stage_pieces
 from scorebook.plans.tables import game_info
 from scorebook.sinks.keyed import KeyedTable
 from scorebook.sinks.warehouse import Warehouse
@@ -36,6 +37,7 @@ class FileIngest:
 
     def __init__(self, warehouse: Warehouse):
         self._warehouse = warehouse
+        self._schemas: dict[str, StructType] = {}
 
     def start(self, deliveries: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the stream."""
@@ -46,17 +48,18 @@ class FileIngest:
         file_key = ["delivery_id", "source_file"]
         pieces = stored_pieces(fan_out(deliveries, deliveries), file_key)
         records, orphans = stage_pieces(pieces, file_key, first_id=batch_id << _RANK_BITS)
-        log = scratch_table(records.drop("source_file", "record_no"))
+        log = scratch_table(for_table_builders(records, "delivery_id"))
         builders = TableSet.standard().only(*APPENDED_TABLES)
         outputs = {name: build(log, keep=["delivery_id"]) for name, build in builders.items()}
         outputs[ORPHAN_QUARANTINE] = orphans
         appends = [partial(self._warehouse.append, name, rows, batch_id) for name, rows in outputs.items()]
         run_together(deliveries.sparkSession, appends)
+        self._schemas = {name: rows.schema for name, rows in outputs.items()}
 
     def publish(self) -> dict[str, DataFrame]:
         """Publish a view of each table as it stands, and return their rows."""
-        views = run_together(self._warehouse.spark, [partial(self._warehouse.view, name) for name in APPENDED_TABLES])
-        return dict(zip(APPENDED_TABLES, views))
+        views = [partial(self._warehouse.view, name, self._schemas.get(name)) for name in APPENDED_TABLES]
+        return dict(zip(APPENDED_TABLES, run_together(self._warehouse.spark, views)))
 
 
 class CurrentGameInfo:

@@ -5,13 +5,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from scorebook.analytics.runners import situations
 from scorebook.catalog import entry_points
 from scorebook.operators.joins import broadcast_if_small, lookup
-from scorebook.operators.ordered import SEGMENT_BITS_SETTING, over_groups, sum_before
+from scorebook.operators.ordered import SEGMENT_BITS_SETTING, OrderedGroups, over_groups, sum_before
 from scorebook.plans.publish import TableSet
 from scorebook.plans.staging import stage_current_files, stage_lines
+from scorebook.sources.lines import only_logs
 from scorebook.sources.tables import read_staged_log, read_table
-from tests.support import executed_plan, rows_of
+from tests.support import executed_plan, rows_of, write_tables
 
 
 def shuffles(plan):
@@ -34,6 +36,20 @@ def test_staging_uses_neither_python_nor_a_single_partition(spark, odd_dir, stag
     assert "Python" not in plan and "SinglePartition" not in plan and "Broadcast" not in plan
 
 
+def test_the_log_folders_are_pushed_to_the_scan(spark, tmp_path):
+    logs = ["allstar/é\n", "events/a.EVN", "ngl_b/.b"]
+    others = ["/events/a", "Events/a", "events", "events/", "events//a", "events/a/", "events/a/b", "events2/a"]
+    data_dir = write_tables(tmp_path, log_lines=[(path, 0, "id,x") for path in logs + others])
+    kept = only_logs(read_table(spark, data_dir, "log_lines"))
+    assert rows_of(kept, "source_file") == [(path,) for path in logs]
+    assert re.search(r"PushedFilters: \[[^\]]*StringStartsWith\(source_file", executed_plan(kept))
+
+
+def test_decoded_lines_are_not_shuffled_to_meet_a_small_table_of_ids(spark, odd_dir):
+    plan = executed_plan(stage_current_files(read_table(spark, odd_dir, "log_files")).records)
+    assert ("hashpartitioning", "source_file") not in shuffles(plan)
+
+
 @pytest.mark.parametrize(
     ("name", "expected"),
     [
@@ -50,6 +66,13 @@ def test_the_log_is_scanned_once_and_shuffled_at_most_once(spark, odd_dir, name,
     assert plan.count("FileScan") == 1 and "Python" not in plan
 
 
+def test_the_code_that_decodes_situations_is_short_enough_to_be_compiled(spark, odd_dir, capsys):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    games = OrderedGroups(("game_id",), "record_id", splits=())
+    situations(read_staged_log(spark, odd_dir), games, fielders=True).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_leaders_are_cut_down_before_the_shuffle(spark, odd_dir):
     plan = executed_plan(entry_points()["season_leaders"](spark, odd_dir))
     assert re.search(r"WindowGroupLimit .*, 10, Partial", plan)
