@@ -15,6 +15,9 @@ from scorebook.operators.numbering import with_offsets
 from scorebook.operators.ordered import OrderedGroups, latest, segment_bits
 from scorebook.storage import checkpoint
 
+# Up to this many segments with orphans have their sources named to the scan. If there are more, it reads all sources.
+MAX_NAMED_SEGMENTS = 1000
+
 
 class Place(NamedTuple):
     """The columns that say where a row stands: its source, and its unique position in that source."""
@@ -49,7 +52,7 @@ class BlockIndex:
 
     def __init__(self, rows: DataFrame, header: Column, place: Place = Place(), numbered: bool = True):
         segment = F.shiftright(place.position, segment_bits(rows.sparkSession))
-        self._position = place.position
+        self._source, self._position = place
         self._segment_key = [place.source, "_segment"]
         self._rows = rows.withColumns({"_segment": segment, "_header": header})
 
@@ -75,13 +78,23 @@ class BlockIndex:
         return self._label(self._rows)
 
     def orphans(self) -> DataFrame:
-        """Return the rows outside any block, with a ``reason``. Only segments that hold some are sorted."""
+        """Return the rows outside any block, with a ``reason``.
+
+        The index knows which segments hold some. Only those are sorted, and a log without any is not read again.
+        """
         starts_outside = ~F.col("_opens_block") & orphan_reason(F.col("_inherited")).isNotNull()
         affected = self._segments.where(starts_outside | F.col("_has_empty_key")).select(*self._segment_key)
-        rows = self._label(self._rows.join(broadcast_if_small(affected), self._segment_key, "left_semi"))
-        rows = rows.withColumn("reason", orphan_reason(F.col("block_key")))
+        rows = self._label(self._rows_in(affected)).withColumn("reason", orphan_reason(F.col("block_key")))
         return rows.where("reason IS NOT NULL").drop("block_key", "record_id")
 
+    def _rows_in(self, segments: DataFrame) -> DataFrame:
+        """Keep the rows of some segments. A join alone would not let the scan skip the pages of other sources."""
+        named = segments.take(MAX_NAMED_SEGMENTS + 1)
+        if len(named) > MAX_NAMED_SEGMENTS:
+            return self._rows.join(broadcast_if_small(segments), self._segment_key, "left_semi")
+        in_sources = F.col(self._source).isin(list({segment[self._source] for segment in named}))
+        return self._rows.where(in_sources).join(F.broadcast(segments), self._segment_key, "left_semi")
+
     def _label(self, rows: DataFrame) -> DataFrame:
         so_far = (
             Window.partitionBy(*self._segment_key).orderBy(self._position).rowsBetween(Window.unboundedPreceding, 0)

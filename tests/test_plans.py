@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scorebook.analytics.runners import situations
 from scorebook.catalog import entry_points
+from scorebook.operators.blocks import MAX_NAMED_SEGMENTS
 from scorebook.operators.joins import broadcast_if_small, lookup
 from scorebook.operators.ordered import SEGMENT_BITS_SETTING, OrderedGroups, over_groups, sum_before
 from scorebook.plans.publish import TableSet
@@ -45,6 +46,27 @@ def test_the_log_folders_are_pushed_to_the_scan(spark, tmp_path):
     assert re.search(r"PushedFilters: \[[^\]]*StringStartsWith\(source_file", executed_plan(kept))
 
 
+def test_only_files_with_orphans_are_read_again_to_list_them(spark, tmp_path):
+    lines = [("events/clean", 0, "id,G"), ("events/clean", 1, "com,kept"), ("events/headless", 0, "com,lost")]
+    orphans = stage_lines(read_table(spark, write_tables(tmp_path, log_lines=lines), "log_lines")).orphans
+    assert rows_of(orphans) == [("events/headless", 0, "com,lost", "no_header")]
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(source_file,events/headless\)", executed_plan(orphans.select("*")))
+
+
+def test_a_log_without_orphans_is_not_read_again_to_list_them(spark, tmp_path):
+    data_dir = write_tables(tmp_path, log_lines=[("events/clean", 0, "id,G"), ("events/clean", 1, "com,kept")])
+    orphans = stage_lines(read_table(spark, data_dir, "log_lines")).orphans
+    assert rows_of(orphans) == [] and "FileScan" not in executed_plan(orphans)
+
+
+def test_orphans_in_more_files_than_can_be_named_are_all_listed(spark, tmp_path):
+    lost = [(f"events/{number:05d}", 0, "com,lost") for number in range(MAX_NAMED_SEGMENTS + 5)]
+    data_dir = write_tables(tmp_path, log_lines=[*lost, ("events/clean", 0, "id,G")])
+    orphans = stage_lines(read_table(spark, data_dir, "log_lines")).orphans
+    assert rows_of(orphans) == [(*line, "no_header") for line in lost]
+
+
 def test_decoded_lines_are_not_shuffled_to_meet_a_small_table_of_ids(spark, odd_dir):
     plan = executed_plan(stage_current_files(read_table(spark, odd_dir, "log_files")).records)
     assert ("hashpartitioning", "source_file") not in shuffles(plan)
