@@ -37,9 +37,8 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch["text"]
-            found = [_simhash(Words.of(pc.ascii_lower(texts[rows])), shingle_words) for rows in text_slices(texts)]
-            yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": np.concatenate(found)})
+            found = _text_fingerprints(batch["text"], shingle_words)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "fingerprint": found})
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id bigint, fingerprint bigint")
 
@@ -105,17 +104,37 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep, with all its columns, the document with the smallest id in each of the :func:`simhash_groups`.
 
-    Of rows that share a kept id, one stays. Rows with a null id cannot be told apart, and all stay.
+    Of rows that share a kept id, one stays: always the same, and never a near copy of an earlier
+    document. Rows with a null id cannot be told apart, and all stay.
     """
     with scratch_scope(docs.sparkSession) as keep:
         per_id = simhash_groups(docs, shingle_words, max_distance).groupBy("doc_id")
-        verdicts = per_id.agg(F.expr("any(doc_id = component_id) AS kept"), F.expr("count(*) > 1 AS repeated"))
-        exceptions = keep(verdicts.where("repeated OR NOT kept"))
+        to_keep = F.expr("min(fingerprint) FILTER (WHERE doc_id = component_id) AS fingerprint")
+        verdicts = per_id.agg(to_keep, F.expr("count(*) > 1 AS repeated"))
+        exceptions = keep(verdicts.where("repeated OR fingerprint IS NULL").drop("repeated"))
     plain = docs.join(broadcast_if_small(exceptions.select("doc_id")), "doc_id", "left_anti")
-    repeated = exceptions.where("kept").select("doc_id")
+    repeated = exceptions.where("fingerprint IS NOT NULL")
     if repeated.isEmpty():
         return plain
-    return plain.union(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    return plain.unionByName(_one_row_each(docs, repeated, shingle_words))
+
+
+def _one_row_each(docs: DataFrame, chosen: DataFrame, shingle_words: int) -> DataFrame:
+    """For each chosen ``doc_id`` and ``fingerprint``, return the row with both whose JSON text sorts first."""
+
+    @F.arrow_udf("bigint")
+    def fingerprint(texts: pa.Array) -> pa.Array:
+        return pa.array(_text_fingerprints(texts, shingle_words))
+
+    rows = docs.join(chosen.select("doc_id"), "doc_id", "left_semi")
+    rows = rows.select("doc_id", fingerprint("text").alias("fingerprint"), F.struct("*").alias("document"))
+    matching = rows.join(chosen, ["doc_id", "fingerprint"], "left_semi").groupBy("doc_id")
+    return matching.agg(F.min_by("document", F.to_json("document")).alias("document")).select("document.*")
+
+
+def _text_fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
+    found = [_simhash(Words.of(pc.ascii_lower(texts[rows])), shingle_words) for rows in text_slices(texts)]
+    return np.concatenate(found)
 
 
 def _simhash(words: Words, shingle_words: int) -> np.ndarray:

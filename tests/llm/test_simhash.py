@@ -61,3 +61,12 @@ def test_one_document_of_each_group_stays(spark):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert rows_of(kept, "doc_id", "kept") == [(None, "clash"), (3, "clash"), (4, "clash"), (7, "clash")]
+
+
+def test_a_shared_id_keeps_its_own_text_and_not_its_copy_of_an_earlier_one(spark):
+    copied, first_own, second_own = prose(1, 200), prose(2, 200), prose(3, 200)
+    copy_first = [(2, copied, "de"), (2, first_own, "fr"), (2, first_own, "en")]
+    copy_last = [(3, second_own, "en"), (3, second_own, "fr"), (3, copied, "de")]
+    rows = [(1, copied, "en"), *copy_first, *copy_last, (4, copied), (4, copied), (5, None), (5, None)]
+    kept = rows_of(drop_near_duplicates(table(spark, "documents", rows)), "doc_id", "text", "lang")
+    assert kept == [(1, copied, "en"), (2, first_own, "en"), (3, second_own, "en"), (5, None, None)]
