@@ -46,15 +46,18 @@ def with_pitchers(records: DataFrame, games: OrderedGroups, **folds: Fold) -> Da
     return games.running(records, **mound_folds(), **folds).selectExpr("*", FACED_PITCHER).drop(*mound_folds())
 
 
-def with_fielders(records: DataFrame, games: OrderedGroups) -> DataFrame:
-    """Give each play among typed records its ``fielders``: the players at positions 1 to 9, null where unknown."""
+def with_fielders(records: DataFrame, games: OrderedGroups, side: str = "is_home_team") -> DataFrame:
+    """Give each play among typed records its ``fielders``: the players at positions 1 to 9, null where unknown.
+
+    ``side`` names the column that holds each record's side as it was logged.
+    """
     holders = {
         f"holder_{position}": latest(
             F.expr(f"if(in_field IS NOT NULL AND fielding_position = {position}, struct(player_id), NULL)")
         )
         for position in FIELDERS
     }
-    sides = games.refine("in_field").running(records.selectExpr("*", "is_home_team != is_play AS in_field"), **holders)
+    sides = games.refine("in_field").running(records.selectExpr("*", f"{side} != is_play AS in_field"), **holders)
     return sides.withColumn("fielders", F.array(*(f"{name}.player_id" for name in holders))).drop("in_field", *holders)
 
 

@@ -58,8 +58,6 @@ def situations(log: DataFrame, games: OrderedGroups, fielders: bool = False) ->
     there were only the plays that state their half-inning, and is null on all other rows.
     """
     records = games.gather(typed_records(log, ["play", *ROSTER_TAGS, "radj", "presadj"]).drop("pitches"))
-    if fielders:
-        records = games.store_if_split(with_fielders(records, games))
     # Outcomes and moves are decoded on either side of a window; as one method they are too long for the JVM to compile.
     records = games.refine("player_id").running(
         with_outcomes(records),
@@ -67,6 +65,9 @@ def situations(log: DataFrame, games: OrderedGroups, fielders: bool = False) ->
         usual_side=latest(F.when(F.col("player_id") != UNKNOWN_PLAYER, F.col("is_home_team"))),
     )
     records = _in_half_innings(games.store_if_split(with_base_moves(records)), games)
+    if fielders:
+        # Nine ids make a row much wider, so they are added after most of the sorting.
+        records = with_fielders(games.store_if_split(records), games, side="logged_side")
     wanted = f"is_play OR takes_mound OR setting IN ('1', '2', '3') OR fielding_position = {PINCH_RUNNER}"
     details = ["event_type", "player_id", "batting_order", "setting", "play_description", "takes_mound", "is_stated"]
     context = ["home_lead", "pitcher_id", "own_pitcher_id", *(["fielders"] if fielders else [])]

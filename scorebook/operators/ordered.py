@@ -12,8 +12,12 @@ While all are small it uses a plain window. Otherwise it
 
 Positions are unique within a group, so a segment's size is bounded by arithmetic. Both ways give
 the same result; the measurement only decides which is cheaper.
+
+A task sorts all the groups or segments that it is given, once for each order that is asked for.
+The number of tasks therefore follows the number of rows, not the session's shuffle partitions.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cache
@@ -27,6 +31,9 @@ from scorebook.storage import scratch_table
 SEGMENT_BITS_SETTING = "spark.scorebook.segmentBits"
 DEFAULT_SEGMENT_BITS = 14
 
+ROWS_PER_TASK_SETTING = "spark.scorebook.rowsPerTask"
+DEFAULT_ROWS_PER_TASK = 250_000
+
 # Summaries are few, so a task takes this many more bits' worth of them than of rows.
 _EXTRA_SUMMARY_BITS = 6
 
@@ -89,34 +96,42 @@ def segment_bits(spark: SparkSession) -> int:
 class OrderedGroups:
     """Rows grouped by ``keys`` and ordered by ``position``, a non-null whole number unique in its group.
 
-    ``splits`` holds the segment width, in bits, of each level of splitting.
+    ``splits`` holds the segment width, in bits, of each level of splitting. ``tasks`` is the number
+    of tasks that share the rows; none leaves that to Spark. ``subkeys`` divide the groups further.
     """
 
     keys: tuple[str, ...]
     position: str
     splits: tuple[int, ...]
+    tasks: int | None = None
+    subkeys: tuple[str, ...] = ()
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], position: str) -> Self:
-        """Sample the keys and positions to learn how far the largest group must be split.
+        """Count the rows, and sample the keys and positions to learn how far the largest group must be split.
 
         The result also serves any frame made from ``rows`` by filtering or adding columns.
         """
-        widest = _large_groups(rows, keys, position, limit=1)
-        return cls(tuple(keys), position, _splits(rows.sparkSession, widest[0].span) if widest else ())
+        spark, widest = rows.sparkSession, _large_groups(rows, keys, position, limit=1)
+        return cls(tuple(keys), position, _splits(spark, widest[0].span) if widest else (), _tasks(spark, rows.count()))
 
     def refine(self, *keys: str) -> Self:
         """Divide the groups by further keys. Rows that are already grouped need no new shuffle."""
-        return replace(self, keys=(*self.keys, *keys))
+        return replace(self, subkeys=(*self.subkeys, *keys))
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Bring each group's rows together, if all are small, so that runs over refinements share one shuffle."""
-        return rows if self.splits else rows.repartition(*self.keys)
+        if self.splits:
+            return rows
+        return rows.repartition(self.tasks, *self.keys) if self.tasks else rows.repartition(*self.keys)
 
     def running(self, rows: DataFrame, /, **folds: Fold) -> DataFrame:
         """Add one column per fold, or replace the column of that name."""
         inputs = rows.withColumns({name: fold.value for name, fold in folds.items()})
-        return _run(inputs, self.keys, self.position, folds, self.splits)
+        if self.tasks:
+            # Spark leaves this shuffle out where the rows are gathered already.
+            inputs = self.gather(inputs)
+        return _run(inputs, (*self.keys, *self.subkeys), self.position, folds, self.splits, self.tasks)
 
     def store_if_split(self, rows: DataFrame) -> DataFrame:
         """Call between two runs: a split run reads its input twice, which must not repeat the run before."""
@@ -131,14 +146,16 @@ def over_groups(
     A few large groups are computed apart from the rest, so that one huge group does not put the
     whole table through the extra passes.
     """
-    whole = OrderedGroups((key,), position, ())
+    spark = rows.sparkSession
+    whole = OrderedGroups((key,), position, (), _tasks(spark, rows.count()))
     large = _large_groups(rows, [key], position, limit=_MAX_GROUPS_APART + 1)
     if not large:
         return compute(rows, whole)
-    split = replace(whole, splits=_splits(rows.sparkSession, large[0].span))
+    split = replace(whole, splits=_splits(spark, large[0].span))
     names = [group[key] for group in large]
     if len(names) > _MAX_GROUPS_APART or None in names:
         return compute(rows, split)
+    split = replace(split, tasks=_tasks(spark, sum(group.size for group in large)))
     is_large = F.col(key).isin(names)
     others = rows.where(~is_large | F.col(key).isNull())
     return compute(others, whole).unionByName(compute(rows.where(is_large), split))
@@ -168,8 +185,24 @@ def _splits(spark: SparkSession, span: int) -> tuple[int, ...]:
     return (bits, *[summary_bits] * (max(0, span.bit_length() - 1) // summary_bits))
 
 
+def _tasks(spark: SparkSession, row_count: float) -> int | None:
+    """Return how many tasks this many rows need, as a multiple of the cores; none if one task can hold them all."""
+    rows_per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+    if rows_per_task < 1:
+        raise ValueError(f"{ROWS_PER_TASK_SETTING} must be positive, not {rows_per_task}")
+    if row_count <= rows_per_task:
+        return None
+    cores = spark.sparkContext.defaultParallelism
+    return cores * math.ceil(row_count / (cores * rows_per_task))
+
+
 def _run(
-    rows: DataFrame, keys: Sequence[str], position: str, folds: Mapping[str, Fold], splits: Sequence[int]
+    rows: DataFrame,
+    keys: Sequence[str],
+    position: str,
+    folds: Mapping[str, Fold],
+    splits: Sequence[int],
+    tasks: int | None = None,
 ) -> DataFrame:
     if not splits:
         return _run_windows(rows, keys, position, folds)
@@ -181,6 +214,8 @@ def _run(
     inherited = {name: replace(fold, inclusive=False) for name, fold in folds.items()}
     seeds = _run(summaries, keys, segment, inherited, splits[1:])
     seeded = rows.unionByName(seeds, allowMissingColumns=True)
+    if tasks:
+        seeded = seeded.repartition(tasks, *keys, segment)
     return _run_windows(seeded, [*keys, segment], position, folds).where(F.col(position).isNotNull()).drop(segment)
 
 
