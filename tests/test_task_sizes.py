@@ -59,6 +59,7 @@ def test_the_fielders_are_carried_through_one_sort_only(spark, odd_dir, runs):
     "name",
     [
         "official_box_scores",
+        "pitching_decisions",
     ],
 )
 def test_games_are_sorted_by_as_many_tasks_as_the_log_needs(spark, odd_dir, runs, name):
