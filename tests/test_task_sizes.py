@@ -15,7 +15,7 @@ from scorebook.operators.ordered import (
     sum_before,
 )
 from scorebook.sources.tables import read_staged_log
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, executed_plan, rows_of
 
 
 @pytest.fixture
@@ -50,6 +50,12 @@ def test_more_rows_make_more_tasks_instead_of_larger_ones(spark, size, group_siz
         assert max(held for _, held, _ in per_task) < 2000
 
 
+def test_runs_over_refined_groups_share_one_shuffle(spark, odd_dir):
+    spark.conf.set(ROWS_PER_TASK_SETTING, read_staged_log(spark, odd_dir).count() // 2)
+    plan = executed_plan(entry_points()["charge_runs_to_pitchers"](spark, odd_dir))
+    assert re.findall(r"Exchange .*\), (\w+)", plan) == ["REPARTITION_BY_NUM"]
+
+
 def test_the_fielders_are_carried_through_one_sort_only(spark, odd_dir, runs):
     situations(read_staged_log(spark, odd_dir), OrderedGroups(("game_id",), "record_id", splits=()), fielders=True)
     assert sum("fielders" in run.columns for run in runs) == 1
@@ -60,6 +66,7 @@ def test_the_fielders_are_carried_through_one_sort_only(spark, odd_dir, runs):
     [
         "official_box_scores",
         "pitching_decisions",
+        "charge_runs_to_pitchers",
     ],
 )
 def test_games_are_sorted_by_as_many_tasks_as_the_log_needs(spark, odd_dir, runs, name):
