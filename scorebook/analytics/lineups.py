@@ -128,7 +128,8 @@ def plate_appearance_hands(log: DataFrame, players: DataFrame) -> DataFrame:
     An adjustment holds for the game's next plate appearance if it names that batter or pitcher.
     Otherwise the register decides, and a switch hitter bats opposite the pitcher's hand.
     """
-    register = current_register(players)
+    # With a hash join a task holds only its share of the register; a merge join would sort all its plate appearances.
+    register = current_register(players).hint("shuffle_hash")
     turns = _turns_with_logged_hands(log)
     turns = lookup(turns, register.selectExpr("player_id AS pitcher_id", "throws"), "pitcher_id")
     turns = lookup(turns, register.selectExpr("player_id AS batter_id", "bats"), "batter_id")

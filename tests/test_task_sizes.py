@@ -67,6 +67,7 @@ def test_the_fielders_are_carried_through_one_sort_only(spark, odd_dir, runs):
         "official_box_scores",
         "pitching_decisions",
         "charge_runs_to_pitchers",
+        "plate_appearance_hands",
     ],
 )
 def test_games_are_sorted_by_as_many_tasks_as_the_log_needs(spark, odd_dir, runs, name):
@@ -79,3 +80,9 @@ def test_games_are_sorted_by_as_many_tasks_as_the_log_needs(spark, odd_dir, runs
         plan = run._jdf.queryExecution().executedPlan().toString()
         tasks, origin = re.search(r"Exchange hashpartitioning\(game_id.*, (\d+)\), (\w+)", plan).groups()
         assert int(tasks) >= 12 and origin == "REPARTITION_BY_NUM"
+
+
+def test_plate_appearances_are_not_sorted_to_meet_the_register(spark, odd_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plan = executed_plan(entry_points()["plate_appearance_hands"](spark, odd_dir))
+    assert plan.count("ShuffledHashJoin") == 2 and "SortMergeJoin" not in plan
