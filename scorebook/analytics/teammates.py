@@ -7,7 +7,7 @@ from scorebook.layout import UNKNOWN_PLAYER
 from scorebook.operators.graph import connected_components, hop_counts
 from scorebook.operators.joins import lookup
 from scorebook.plans.tables import game_rosters
-from scorebook.storage import checkpoint
+from scorebook.storage import checkpoint, scratch_table
 
 _SIDE = ["game_id", "is_home_team"]
 
@@ -34,4 +34,4 @@ def teammate_distance(log: DataFrame) -> DataFrame:
 
 def _memberships(log: DataFrame) -> DataFrame:
     entries = game_rosters(log).where(F.col("is_home_team").isNotNull() & (F.col("player_id") != UNKNOWN_PLAYER))
-    return checkpoint(entries.select(F.col("player_id").alias("node"), *_SIDE).distinct())
+    return scratch_table(entries.select(F.col("player_id").alias("node"), *_SIDE).distinct())

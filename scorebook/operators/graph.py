@@ -7,9 +7,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scorebook.operators.joins import lookup
+from scorebook.operators.joins import broadcast_if_small, lookup
 from scorebook.operators.rows import union_all
-from scorebook.storage import checkpoint, scratch_scope, scratch_table
+from scorebook.storage import checkpoint, materialize, scratch_scope, scratch_table
 
 EDGES_PER_TASK = 500_000
 
@@ -48,18 +48,22 @@ def hop_counts(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     ``memberships`` has ``node`` and the columns that name a group. The search goes from nodes to
     groups and back, so the pairs within a group are never formed. Whenever half of the nodes that
     are left have been visited, their memberships are dropped, so a long tail of levels reads little.
+
+    Every level reads ``memberships``, so pass a stored frame. A level's nodes and groups are measured
+    and sent to the memberships, which are shuffled only for a level that is too wide to broadcast.
     """
     group = [name for name in memberships.columns if name != "node"]
     levels = [sources.select("node")]
     held, visited, first_held_level = memberships.select("node").distinct().count(), 0, 0
     while reached := levels[-1].count():
-        groups = memberships.join(levels[-1], "node", "left_semi").select(*group).distinct()
-        neighbours = lookup(memberships, groups, group, "left_semi").select("node").distinct()
-        # Hops go both ways, so a neighbour that is not new lies in one of the last two levels.
-        levels.append(checkpoint(neighbours.join(union_all(levels[-2:]), "node", "left_anti")))
+        of_level = memberships.join(broadcast_if_small(levels[-1]), "node", "left_semi")
+        with materialize(of_level.select(*group).distinct()) as groups:
+            neighbours = memberships.join(broadcast_if_small(groups), group, "left_semi").select("node").distinct()
+            # Hops go both ways, so a neighbour that is not new lies in one of the last two levels.
+            levels.append(checkpoint(neighbours.join(union_all(levels[-2:]), "node", "left_anti")))
         visited += reached
         if held <= 2 * visited and not levels[-1].isEmpty():
-            done = union_all(levels[first_held_level:-1])
+            done = broadcast_if_small(union_all(levels[first_held_level:-1]))
             memberships = scratch_table(memberships.join(done, "node", "left_anti"))
             held, visited, first_held_level = held - visited, 0, len(levels) - 1
     return union_all([level.withColumn("distance", F.lit(hops)) for hops, level in enumerate(levels)])

@@ -1,15 +1,17 @@
 """Graph and similarity operators against brute force."""
 
 import random
+import re
 from itertools import combinations, pairwise
 
 import pytest
 
-from scorebook.operators import similarity
+from scorebook import storage
+from scorebook.operators import graph, similarity
 from scorebook.operators.graph import connected_components, hop_counts
 from scorebook.operators.similarity import SetIndex
 from scorebook.quality import queries
-from tests.support import assert_same_rows, rows_of, run_statement
+from tests.support import assert_same_rows, executed_plan, rows_of, run_statement
 
 
 def groups_by_loop(edges):
@@ -46,6 +48,23 @@ def test_hops_follow_a_chain_to_its_end_and_take_shortcuts(spark, coalesce):
     assert rows_of(hops) == [(0, 0), (1, 1), *((node, node - 1) for node in range(2, 9)), (20, 1)]
 
 
+def test_narrow_levels_do_not_shuffle_the_memberships(spark, monkeypatch):
+    def noting_joins(store):
+        def noted(frame):
+            joins.update(re.findall(r"(\w+Join) .*LeftSemi", executed_plan(frame.select("*"))))
+            return store(frame)
+
+        return noted
+
+    joins = set()
+    for name in ("checkpoint", "materialize"):
+        monkeypatch.setattr(graph, name, noting_joins(getattr(storage, name)), raising=False)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    memberships = spark.range(3).selectExpr("explode(array(id, id + 1)) AS node", "id AS team")
+    assert rows_of(hop_counts(memberships, spark.range(1).toDF("node"))) == [(node, node) for node in range(4)]
+    assert joins == {"BroadcastHashJoin"}
+
+
 def test_similar_sets_equal_brute_force_when_groups_span_several_tiles(spark, monkeypatch):
     monkeypatch.setattr(similarity, "_TILE", 3)
     sets = {f"copy{number}": set(range(20)) for number in range(8)}
