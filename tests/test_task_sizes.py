@@ -69,6 +69,7 @@ def test_the_fielders_are_carried_through_one_sort_only(spark, odd_dir, runs):
         "charge_runs_to_pitchers",
         "plate_appearance_hands",
         "player_run_values",
+        "batter_pitcher_matchups",
     ],
 )
 def test_games_are_sorted_by_as_many_tasks_as_the_log_needs(spark, odd_dir, runs, name):
