@@ -71,6 +71,7 @@ def test_the_fielders_are_carried_through_one_sort_only(spark, odd_dir, runs):
         "player_run_values",
         "batter_pitcher_matchups",
         "plays_with_defense",
+        "win_probability_model",
     ],
 )
 def test_games_are_sorted_by_as_many_tasks_as_the_log_needs(spark, odd_dir, runs, name):
