@@ -73,6 +73,7 @@ def test_the_fielders_are_carried_through_one_sort_only(spark, odd_dir, runs):
         "plays_with_defense",
         "win_probability_model",
         "base_out_states",
+        "batters_not_in_lineup",
     ],
 )
 def test_games_are_sorted_by_as_many_tasks_as_the_log_needs(spark, odd_dir, runs, name):
