@@ -74,6 +74,7 @@ def test_the_fielders_are_carried_through_one_sort_only(spark, odd_dir, runs):
         "win_probability_model",
         "base_out_states",
         "batters_not_in_lineup",
+        "markov_run_expectancy",
     ],
 )
 def test_games_are_sorted_by_as_many_tasks_as_the_log_needs(spark, odd_dir, runs, name):
