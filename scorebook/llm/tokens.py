@@ -1,26 +1,27 @@
 """Turn batches of texts into token ids with a ``tokenizers`` vocabulary."""
 
 import os
-from collections.abc import Sequence
-from itertools import chain, pairwise
+from array import array
+from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
-from scorebook.llm.arrays import binary_parts
+from scorebook.llm.arrays import binary_array, binary_parts, offsets_of
 from scorebook.llm.words import Words
 
 _CACHED_PIECES = 600_000
 _WORDS_PER_CALL = 256
-_CLOSING_MARKS = ".,;:!?"
 
 # The letters of Latin-1, which normalising and lower-casing turn into single letters again.
-_LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
+_LETTERS = "".join(letter for letter in map(chr, (*range(0x80), *range(0xC0, 0x100))) if letter.isalpha())
 
 # Made-up text with every kind of boundary that encoding word by word relies on.
 _PROBE = " The  QUICK, brown\tfox's Élan...\r\n\x0b\x0cjumped?! 1984; naïve: (twice) é ́x. İ. a-b The end "
+_PROBE += " ".join(f"Cut{chr(code)}short" for code in range(0x80))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -33,7 +34,8 @@ class TextEncoder:
 
     Most of a tokenizer's time goes into words that it has met before. If the vocabulary marks word ends,
     and a probe shows that it ignores case and white space and cuts before punctuation, each different
-    word is encoded only once. Any other vocabulary gets the texts as they are.
+    word is encoded only once: its leading letters, the stem, apart from whatever follows them. Any other
+    vocabulary gets the texts as they are.
     """
 
     def __init__(self, definition: str):
@@ -49,7 +51,13 @@ class TextEncoder:
         self._ends_word = np.zeros(self.id_limit, bool)
         self._ends_word[[number for token, number in vocabulary.items() if suffix and token.endswith(suffix)]] = True
         self._forget()
-        self.by_word = bool(suffix) and self._encode_by_word(pa.array([_PROBE]))[0].tobytes() == self._ids(_PROBE)
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        # An added token of letters could lie inside a stem, which would then not have exactly one word end.
+        marks_ends = bool(suffix) and not any(map(str.isalpha, added))
+        stems = " ".join([_LETTERS, *_LETTERS]).lower()
+        self._by_model = marks_ends and self._model_ids(stems) == self._ids(stems)
+        probe = " ".join([_PROBE, *(f"{token} in{token}side" for token in added)])
+        self.by_word = marks_ends and self._encode_by_word(pa.array([probe]))[0].tobytes() == self._ids(probe)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts in one array, and where each text's ids start. A null text has none."""
@@ -61,13 +69,8 @@ class TextEncoder:
     def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words.of(texts)
         distinct, numbers = words.distinct()
-        distinct = pc.ascii_rtrim(distinct.cast(pa.string()), " ")
-        bare = pc.ascii_rtrim(distinct, _CLOSING_MARKS)
-        plain = pc.match_substring_regex(bare, f"^{_LETTERS}$")
-        stems = pc.if_else(plain, pc.ascii_lower(bare), distinct)
-        marked = pc.if_else(pc.and_(plain, pc.not_equal(bare, distinct)), distinct, None)
-        marks = pc.replace_substring_regex(marked, f"^{_LETTERS}", "").fill_null("")
-        ids, nothing = self._piece_ids(pa.concat_arrays([stems, marks])), pa.scalar(b"", pa.large_binary())
+        stems, rests = _stems_and_rests(pc.ascii_rtrim(distinct.cast(pa.string()), " "))
+        ids, nothing = self._piece_ids(pa.concat_arrays([stems, rests])), pa.scalar(b"", pa.large_binary())
         per_word = pc.binary_join_element_wise(ids[: len(stems)], ids[len(stems) :], nothing)
         data, offsets = binary_parts(per_word.take(numbers))
         return data.view(np.uint32), offsets[words.first] // 4
@@ -78,29 +81,62 @@ class TextEncoder:
             self._forget()
         encoded = pieces.dictionary_encode()
         # Probing with the known pieces keeps the hash table as small as this batch's vocabulary.
-        wanted = pc.is_in(self._known, encoded.dictionary)
-        old, old_ids = self._known.filter(wanted), self._known_ids.filter(wanted)
-        new = encoded.dictionary.filter(pc.invert(pc.is_in(encoded.dictionary, old)))
-        plain = pc.match_substring_regex(new, f"^{_LETTERS}$")
-        stems, others = new.filter(plain), new.filter(pc.invert(plain))
-        calls = (stems.slice(start, _WORDS_PER_CALL).to_pylist() for start in range(0, len(stems), _WORDS_PER_CALL))
-        each = chain(chain.from_iterable(map(self._stem_ids, calls)), (self._ids(other.as_py()) for other in others))
-        new, new_ids = pa.concat_arrays([stems, others]), pa.array(each, pa.large_binary(), size=len(new))
-        self._known = pa.concat_arrays([self._known, new])
-        self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
-        places = pc.index_in(encoded.dictionary, pa.concat_arrays([old, new]))
-        return pa.concat_arrays([old_ids, new_ids]).take(places.take(encoded.indices))
+        places = pc.index_in(self._known, encoded.dictionary)
+        old, old_ids = places.drop_null().to_numpy(), self._known_ids.filter(places.is_valid())
+        new = np.delete(np.arange(len(encoded.dictionary)), old)
+        unknown = encoded.dictionary.take(new)
+        is_stem = (_lengths(pc.utf8_ltrim(unknown, _LETTERS)) == 0) & (_lengths(unknown) > 0)
+        stems, others = unknown.filter(is_stem), unknown.filter(~is_stem)
+        new_ids = [*map(self._stem_ids, _calls(stems)), *map(self._each_ids, _calls(others))]
+        self._known = pa.concat_arrays([self._known, stems, others])
+        self._known_ids = pa.concat_arrays([self._known_ids, *new_ids])
+        order = np.empty(len(encoded.dictionary), np.int64)
+        order[np.concatenate([old, new[is_stem], new[~is_stem]])] = np.arange(len(order))
+        return pa.concat_arrays([old_ids, *new_ids]).take(order[encoded.indices.to_numpy()])
 
     def _forget(self) -> None:
         self._known, self._known_ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
 
-    def _stem_ids(self, stems: Sequence[str]) -> list[bytes]:
+    def _stem_ids(self, stems: pa.Array) -> pa.Array:
         """Encode runs of letters in one call, and part the result at the tokens that end a word."""
-        ids = self._ids(" ".join(stems))
-        ends = 4 * (np.flatnonzero(self._ends_word[np.frombuffer(ids, np.uint32)]) + 1)
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(stems)], stems), " ")[0].as_py()
+        ids = np.frombuffer(self._model_ids(joined) if self._by_model else self._ids(joined), np.uint32)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
         if len(ends) != len(stems):
-            return [self._ids(stem) for stem in stems]
-        return [ids[start:end] for start, end in pairwise([0, *ends.tolist()])]
+            return self._each_ids(stems)
+        return binary_array(ids, 4 * np.concatenate([[0], ends]))
+
+    def _each_ids(self, pieces: pa.Array) -> pa.Array:
+        each = [own.ids for own in self._tokenizer.encode_batch_fast(pieces.to_pylist(), add_special_tokens=False)]
+        return binary_array(np.fromiter(chain.from_iterable(each), np.uint32), 4 * offsets_of([*map(len, each)]))
+
+    def _model_ids(self, stems: str) -> bytes:
+        """Hand lower-case stems straight to a byte-level model; they need no normalising and no search for words."""
+        as_bytes, tokenize = normalizers.ByteLevel().normalize_str, self._tokenizer.model.tokenize
+        ids = [token.id for stem in as_bytes(stems).split(as_bytes(" ")) for token in tokenize(stem)]
+        return array("I", ids).tobytes()
 
     def _ids(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32).tobytes()
+
+
+def _stems_and_rests(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Cut words after their leading letters, and lower-case those.
+
+    Only an ASCII character is sure to end the letters. Before any other, the whole word is the rest.
+    """
+    data, offsets = binary_parts(words)
+    starts, ends = offsets[:-1], offsets[1:]
+    cuts = ends - _lengths(pc.utf8_ltrim(words, _LETTERS))
+    cuts = np.where((cuts == ends) | (data[np.minimum(cuts, ends - 1)] < 0x80), cuts, starts)
+    parts = binary_array(data, np.append(np.column_stack([starts, cuts]), len(data))).cast(pa.string())
+    stem_places = np.arange(0, len(parts), 2)
+    return pc.utf8_lower(parts.take(stem_places)), parts.take(stem_places + 1)
+
+
+def _calls(pieces: pa.Array) -> Iterator[pa.Array]:
+    return (pieces.slice(start, _WORDS_PER_CALL) for start in range(0, len(pieces), _WORDS_PER_CALL))
+
+
+def _lengths(pieces: pa.Array) -> np.ndarray:
+    return pc.binary_length(pieces).to_numpy()

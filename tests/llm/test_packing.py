@@ -2,6 +2,7 @@ import zlib
 from collections import defaultdict
 from itertools import product
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,34 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(encoder, ids_of, text
     assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == [ids_of(text) for text in texts]
 
 
+def test_stems_and_what_follows_them_are_each_encoded_once(path, ids_of):
+    # Made-up words, each with every one of these endings.
+    stems, endings = ["".join(letters) for letters in product("bRéÖk", repeat=4)], ["", "'d", ")", "-ish", "42", '!"']
+    text = " ".join(stem + ending for stem in stems for ending in endings)
+    encoder = TextEncoder(Path(path).read_text(encoding="utf-8"))
+    encoder._tokenizer = watched = Mock(wraps=encoder._tokenizer)
+    ids, _ = encoder.encode(pa.array([text]))
+    assert ids.tolist() == ids_of(text)
+    in_full = [piece for call in watched.encode_batch_fast.call_args_list for piece in call.args[0]]
+    assert len(in_full) == len(set(in_full)) and set(in_full) <= set(endings)
+    assert watched.model.tokenize.call_count == len(stems)
+
+
+def test_any_character_may_follow_a_stem(encoder, ids_of):
+    # Made-up words around every character up to the general punctuation.
+    texts = [f"Él{mark} e{mark}s {mark}Y" for mark in map(chr, range(0x2070))]
+    ids, offsets = encoder.encode(pa.array(texts))
+    assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == [ids_of(text) for text in texts]
+
+
+@pytest.mark.parametrize("added", ["e-mail", "bookish", "<sep>"])
+def test_added_tokens_are_not_cut(path, added):
+    tokenizer, text = Tokenizer.from_file(path), f"An {added}, un{added}ly ({added})"
+    tokenizer.add_tokens([added])
+    ids, _ = TextEncoder(tokenizer.to_str()).encode(pa.array([text]))
+    assert ids.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_a_vocabulary_that_keeps_white_space_gets_whole_texts():
     path, text = tokenizer_file("byte_bpe_50k.json"), "Two  spaces,\nand Case."
     ids, _ = TextEncoder(Path(path).read_text(encoding="utf-8")).encode(pa.array([text, None]))
