@@ -41,7 +41,8 @@ def game_calendar(log: DataFrame, facts: Sequence[str] = ()) -> DataFrame:
 
 def with_calendar(rows: DataFrame, log: DataFrame, *names: str) -> DataFrame:
     """Add columns of the calendar to rows that have a ``game_id``; null for a game without info records."""
-    return lookup(rows, game_calendar(log).select("game_id", *names), "game_id")
+    # With a hash join a task holds only its share of the games; a merge join would sort all their rows.
+    return lookup(rows, game_calendar(log).select("game_id", *names).hint("shuffle_hash"), "game_id")
 
 
 def plays_with_seasons(log: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from scorebook.analytics.runners import situations
 from scorebook.catalog import entry_points
+from scorebook.operators.joins import lookup
 from scorebook.operators.ordered import (
     ROWS_PER_TASK_SETTING,
     SEGMENT_BITS_SETTING,
@@ -93,3 +94,24 @@ def test_plate_appearances_are_not_sorted_to_meet_the_register(spark, odd_dir):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     plan = executed_plan(entry_points()["plate_appearance_hands"](spark, odd_dir))
     assert plan.count("ShuffledHashJoin") == 2 and "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize(
+    ("name", "module"),
+    [
+        ("player_run_values", "plans.seasons"),
+    ],
+)
+def test_plays_are_not_sorted_to_meet_their_games(spark, odd_dir, monkeypatch, name, module):
+    joins = []
+
+    def recorded(*args):
+        joins.append(lookup(*args))
+        return joins[-1]
+
+    monkeypatch.setattr(f"scorebook.{module}.lookup", recorded)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    entry_points()[name](spark, odd_dir)
+    [joined] = joins
+    outermost = re.search(r"\w+Join .*", joined._jdf.queryExecution().executedPlan().toString())[0]
+    assert outermost.startswith("ShuffledHashJoin") and "BuildRight" in outermost
