@@ -100,6 +100,7 @@ def test_plate_appearances_are_not_sorted_to_meet_the_register(spark, odd_dir):
     ("name", "module"),
     [
         ("player_run_values", "plans.seasons"),
+        ("batter_pitcher_matchups", "plans.seasons"),
     ],
 )
 def test_plays_are_not_sorted_to_meet_their_games(spark, odd_dir, monkeypatch, name, module):
