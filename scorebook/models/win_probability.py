@@ -36,7 +36,8 @@ def win_probability_model(log: DataFrame) -> DataFrame:
     """
     decided = game_scores(log).where("winner != 'tie'").join(game_calendar(log).where("season IS NOT NULL"), "game_id")
     results = decided.selectExpr("game_id", "season", "winner = 'home' AS home_won")
-    plays = scratch_table(lookup(_game_states(log), results, "game_id", "inner"))
+    # With a hash join a task holds only its share of the results; a merge join would sort all its plays.
+    plays = scratch_table(lookup(_game_states(log), results.hint("shuffle_hash"), "game_id", "inner"))
     latest_season = plays.agg(F.max("season")).first()[0]
 
     # States after a third out come from doubled records and would only add noise.
