@@ -102,6 +102,7 @@ def test_plate_appearances_are_not_sorted_to_meet_the_register(spark, odd_dir):
         ("player_run_values", "plans.seasons"),
         ("batter_pitcher_matchups", "plans.seasons"),
         ("win_probability_model", "models.win_probability"),
+        ("markov_run_expectancy", "plans.seasons"),
     ],
 )
 def test_plays_are_not_sorted_to_meet_their_games(spark, odd_dir, monkeypatch, name, module):
