@@ -1,6 +1,6 @@
 """Batters' totals, leaders, matchups and streaks.
 
-Plays are tallied per game before anything is joined to them, and all later aggregates combine on
+Plays are tallied per game before anything is joined to them, and later aggregates by player combine on
 the map side, so the placeholder id that holds a tenth of all plays loads no single task.
 """
 
@@ -12,7 +12,7 @@ from scorebook.analytics.plays import plate_appearances
 from scorebook.layout import UNKNOWN_PLAYER
 from scorebook.operators.joins import lookup
 from scorebook.operators.numbering import with_offsets
-from scorebook.operators.ordered import OrderedGroups, sum_before
+from scorebook.operators.ordered import OrderedGroups, spread, sum_before
 from scorebook.plans.seasons import game_calendar, with_calendar
 from scorebook.storage import checkpoint
 
@@ -74,14 +74,18 @@ def season_leaders(log: DataFrame, places: int = 10) -> DataFrame:
 
 
 def batter_pitcher_matchups(log: DataFrame) -> DataFrame:
-    """Sum up how every batter has fared against every pitcher they faced."""
-    turns = pitched_plays(log).where("is_plate_appearance AND batter_id IS NOT NULL AND pitcher_id IS NOT NULL")
-    per_game = turns.groupBy("game_id", "batter_id", "pitcher_id").agg(*tallies(*_BASIC))
-    return (
-        with_calendar(per_game, log, "game_date")
-        .groupBy("batter_id", "pitcher_id")
-        .agg(*totals(*_BASIC), F.max("game_date").alias("last_met"))
-    )
+    """Sum up how every batter has fared against every pitcher they faced.
+
+    The pairs grow in number with the log, and so do the tasks that sum them. A pair brings one row per game.
+    """
+    pair = ["batter_id", "pitcher_id"]
+
+    def tally(plays: DataFrame) -> DataFrame:
+        turns = plays.where("is_plate_appearance AND batter_id IS NOT NULL AND pitcher_id IS NOT NULL")
+        return with_calendar(turns.groupBy("game_id", *pair).agg(*tallies(*_BASIC)), log, "game_date")
+
+    meetings = spread(pitched_plays(log, tally), pair, log.count())
+    return meetings.groupBy(*pair).agg(*totals(*_BASIC), F.max("game_date").alias("last_met"))
 
 
 def hitting_streaks(log: DataFrame) -> DataFrame:

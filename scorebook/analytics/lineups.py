@@ -4,7 +4,7 @@ These are as-of joins. Each is computed as a running value over the game's inter
 which takes one shuffle and never pairs plays with roster rows.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,10 +62,17 @@ def with_fielders(records: DataFrame, games: OrderedGroups, side: str = "is_home
 
 
 @per_game
-def pitched_plays(log: DataFrame, games: OrderedGroups) -> DataFrame:
-    """Return every decoded play with its ``batter_id`` and ``pitcher_id``."""
+def pitched_plays(
+    log: DataFrame, games: OrderedGroups, tally: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
+    """Return every decoded play with its ``batter_id`` and ``pitcher_id``, or what ``tally`` makes of these plays.
+
+    ``tally`` must treat each game on its own. It runs in the tasks that sorted the small games, before
+    any large ones are added; grouping or joining by game after that would shuffle all games again.
+    """
     records = typed_records(log, ["play", *ROSTER_TAGS]).where("is_play OR fielding_position = 1")
-    return with_outcomes(with_pitchers(records, games).where("is_play")).withColumnRenamed("player_id", "batter_id")
+    plays = with_outcomes(with_pitchers(records, games).where("is_play")).withColumnRenamed("player_id", "batter_id")
+    return tally(plays) if tally else plays
 
 
 @per_game

@@ -42,12 +42,16 @@ def pitcher_workload(log: DataFrame) -> DataFrame:
 
     The windows run over one row per calendar day, which bounds a pitcher's partition.
     """
-    turns = pitched_plays(log).where(F.col("is_plate_appearance") & (F.col("pitcher_id") != UNKNOWN_PLAYER))
-    per_game = turns.groupBy("game_id", "pitcher_id").agg(
-        F.count("*").alias("batters_faced"), F.sum(F.length(pitch_letters())).alias("pitches")
-    )
+
+    def tally(plays: DataFrame) -> DataFrame:
+        turns = plays.where(F.col("is_plate_appearance") & (F.col("pitcher_id") != UNKNOWN_PLAYER))
+        per_game = turns.groupBy("game_id", "pitcher_id").agg(
+            F.count("*").alias("batters_faced"), F.sum(F.length(pitch_letters())).alias("pitches")
+        )
+        return with_calendar(per_game, log, "game_date")
+
     days = (
-        with_calendar(per_game, log, "game_date")
+        pitched_plays(log, tally)
         .where("game_date IS NOT NULL")
         .groupBy("pitcher_id", "game_date")
         .agg(F.sum("batters_faced").alias("batters_faced"), F.expr("coalesce(sum(pitches), 0) AS pitches"))

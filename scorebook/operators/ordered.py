@@ -161,6 +161,15 @@ def over_groups(
     return compute(others, whole).unionByName(compute(rows.where(is_large), split))
 
 
+def spread(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Deal at most ``row_count`` rows by key to as many tasks as they need, so that each aggregates few keys.
+
+    The rows of one key meet in one task without being combined first, so reduce those of a hot key beforehand.
+    """
+    tasks = _tasks(rows.sparkSession, row_count)
+    return rows.repartition(tasks, *keys) if tasks else rows
+
+
 def _large_groups(rows: DataFrame, keys: Sequence[str], position: str, limit: int) -> list[Row]:
     """Return groups with more rows than a segment, first those whose segments are too many for one task."""
     bits = segment_bits(rows.sparkSession)

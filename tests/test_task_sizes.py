@@ -16,7 +16,7 @@ from scorebook.operators.ordered import (
     sum_before,
 )
 from scorebook.sources.tables import read_staged_log
-from tests.support import assert_same_rows, executed_plan, rows_of
+from tests.support import assert_same_rows, executed_plan, rows_of, run_statement, staged_rows, write_tables
 
 
 @pytest.fixture
@@ -118,3 +118,31 @@ def test_plays_are_not_sorted_to_meet_their_games(spark, odd_dir, monkeypatch, n
     [joined] = joins
     outermost = re.search(r"\w+Join .*", joined._jdf.queryExecution().executedPlan().toString())[0]
     assert outermost.startswith("ShuffledHashJoin") and "BuildRight" in outermost
+
+
+@pytest.fixture(scope="module")
+def uneven_dir(tmp_path_factory):
+    """A log made up for the tests: one game of 200 plays among thirty of six, in which the same players meet."""
+    lines = []
+    for game, plays in enumerate([200, *[6] * 30]):
+        lines += [f"id,G{game}", f"info,date,2024/05/{game + 1:02d}", f"start,pitcher{game % 4},Name,1,0,1"]
+        lines += [f"play,{play // 3 + 1},0,batter{play % 5},02,CCS,K" for play in range(plays)]
+    return write_tables(tmp_path_factory.mktemp("uneven"), staged_records=staged_rows("\n".join(lines)))
+
+
+@pytest.mark.parametrize("name", ["batter_pitcher_matchups", "pitcher_workload"])
+def test_small_games_are_tallied_and_dated_where_they_were_sorted(spark, uneven_dir, name):
+    spark.conf.set(ROWS_PER_TASK_SETTING, "40")
+    spark.conf.set(SEGMENT_BITS_SETTING, "5")
+    result = entry_points()[name](spark, uneven_dir)
+    after_union, union, _ = executed_plan(result).partition("Union")
+    assert union and "game_id" not in after_union
+    assert_same_rows(rows_of(result), rows_of(run_statement(name, uneven_dir)))
+
+
+def test_matchups_are_summed_by_as_many_tasks_as_the_log_needs(spark, uneven_dir):
+    spark.conf.set(ROWS_PER_TASK_SETTING, read_staged_log(spark, uneven_dir).count() // 12)
+    result = entry_points()["batter_pitcher_matchups"](spark, uneven_dir)
+    [tasks] = re.findall(r"Exchange hashpartitioning\(batter_id.*, (\d+)\)", executed_plan(result))
+    assert int(tasks) >= 12
+    assert_same_rows(rows_of(result), rows_of(run_statement("batter_pitcher_matchups", uneven_dir)))
