@@ -17,6 +17,16 @@ PLAYS_BY_SEASON = "plays_by_season"
 # A season is dealt into this many shares before adaptive execution splits the large ones further.
 _SHARES_PER_SEASON = 8
 
+# The info key that each column of the calendar is read from.
+_CALENDAR_KEYS = {
+    "game_date": "date",
+    "season": "date",
+    "input_time": "inputtime",
+    "home_team": "hometeam",
+    "away_team": "visteam",
+    "site": "site",
+}
+
 
 def game_calendar(log: DataFrame, facts: Sequence[str] = ()) -> DataFrame:
     """Give each game with info records its date, season, time of entry, clubs and site.
@@ -41,8 +51,10 @@ def game_calendar(log: DataFrame, facts: Sequence[str] = ()) -> DataFrame:
 
 def with_calendar(rows: DataFrame, log: DataFrame, *names: str) -> DataFrame:
     """Add columns of the calendar to rows that have a ``game_id``; null for a game without info records."""
+    # The pivot sorts every record that a task gives it, so those of other keys are left out while reading.
+    facts = log.where(F.col("col2").isin([_CALENDAR_KEYS[name] for name in names]))
     # With a hash join a task holds only its share of the games; a merge join would sort all their rows.
-    return lookup(rows, game_calendar(log).select("game_id", *names).hint("shuffle_hash"), "game_id")
+    return lookup(rows, game_calendar(facts).select("game_id", *names).hint("shuffle_hash"), "game_id")
 
 
 def plays_with_seasons(log: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -15,8 +15,9 @@ from scorebook.operators.ordered import (
     over_groups,
     sum_before,
 )
+from scorebook.plans.seasons import game_calendar, with_calendar
 from scorebook.sources.tables import read_staged_log
-from tests.support import assert_same_rows, executed_plan, rows_of, run_statement, staged_rows, write_tables
+from tests.support import assert_same_rows, executed_plan, log_of, rows_of, run_statement, staged_rows, write_tables
 
 
 @pytest.fixture
@@ -146,3 +147,34 @@ def test_matchups_are_summed_by_as_many_tasks_as_the_log_needs(spark, uneven_dir
     [tasks] = re.findall(r"Exchange hashpartitioning\(batter_id.*, (\d+)\)", executed_plan(result))
     assert int(tasks) >= 12
     assert_same_rows(rows_of(result), rows_of(run_statement("batter_pitcher_matchups", uneven_dir)))
+
+
+@pytest.mark.parametrize("name", ["markov_run_expectancy", "run_expectancy", "batter_pitcher_matchups"])
+def test_of_the_info_records_only_dates_are_read_to_date_the_games(spark, uneven_dir, name):
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    scans = re.findall(r"PushedFilters: .*", executed_plan(entry_points()[name](spark, uneven_dir)))
+    [info_scan] = [scan for scan in scans if "EqualTo(event_type,info)" in scan]
+    assert "EqualTo(col2,date)" in info_scan
+
+
+def test_each_column_of_the_calendar_can_be_looked_up_alone(spark):
+    log = log_of(
+        spark,
+        """
+        id,FULL
+        info,date,
+        info,date,2024/05/01
+        info,date,2023/05/01
+        info,inputtime,2024/05/02 09:30PM
+        info,hometeam,AAA
+        info,visteam,BBB
+        info,site,PARK1
+        id,UNDATED
+        info,site,PARK2
+        id,BARE
+        """,
+    )
+    games, calendar = log.select("game_id").distinct(), game_calendar(log)
+    expected = games.join(calendar, "game_id", "left").toArrow()
+    for name in calendar.drop("game_id").columns:
+        assert rows_of(with_calendar(games, log, name)) == rows_of(expected, "game_id", name)
